@@ -1,4 +1,4 @@
-"""Every query, job and stream by name, grouped by the module that it lives in."""
+"""Every query, job and stream by name."""
 
 import inspect
 from collections.abc import Callable
@@ -11,6 +11,7 @@ from tenderloom.plans import (
     chat,
     collection,
     dumping,
+    maintenance,
     monitoring,
     niches,
     predictions,
@@ -37,6 +38,7 @@ _MODULES = (
     contract_streams,
     notice_streams,
     chat_streams,
+    maintenance,
 )
 
 # An entry point is a function that takes a session and the folder of input tables.

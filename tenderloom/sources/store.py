@@ -108,6 +108,10 @@ class Store:
         layout = self._layout(table)
         return self._base_paths(table, layout) + [f"{self.root}/{patch}" for patch in layout.patches]
 
+    def format(self, table: str) -> str:
+        """The file format of a table."""
+        return self._layout(table).format
+
     def step(self, name: str, run_id: str | None = None) -> "Step":
         """Begin an all-or-nothing change. It is `done` already if it was committed under `run_id`."""
         number = self._finished.get(name, {}).get(run_id)
