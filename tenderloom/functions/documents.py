@@ -1,10 +1,11 @@
 """Tolerant, exact reading of JSON.
 
 Documents are parsed once into Spark's variant type. Unlike `from_json`, that keeps every digit of
-a number, tells numbers from text, and lets one bad field leave its neighbours readable. Paths are
-dotted keys, matched with their case.
+a number, tells numbers from text, and lets one bad field leave its neighbours readable.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,55 +15,67 @@ _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 _END_MARK = "end of document"
 
 
-def with_document(frame: DataFrame, text: str, name: str = "document") -> DataFrame:
-    """Add the parsed form of a JSON text column; null where the text is not one valid JSON value."""
-    # Spark stops reading after the first value, so the text is framed in an array with an end
-    # mark, which trailing rubbish displaces. The one-element `explode` keeps the optimizer from
-    # copying the parse into every filter on a field.
-    framed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    is_whole = f"size(_parts) = 2 AND try_cast(get(_parts, 1) AS string) = '{_END_MARK}'"
-    return frame.selectExpr("*", f"explode(array(try_cast({framed} AS array<variant>))) AS _parts").selectExpr(
-        "* EXCEPT (_parts)", f"CASE WHEN {is_whole} THEN get(_parts, 0) END AS {name}"
-    )
+@dataclass(frozen=True)
+class Json:
+    """A place in a variant column. Indexing goes to a field, whose key is matched with its case."""
 
+    column: str
+    path: str = "$"
 
-def elements(document: Column | str) -> Column:
-    """The elements of a JSON array; null for any other value."""
-    return F.try_variant_get(document, "$", "array<variant>")
+    def __getitem__(self, key: str) -> "Json":
+        return Json(self.column, f"{self.path}.{key}")
 
+    def text(self) -> Column:
+        """The value as text, whatever its JSON type; null if it is missing or null."""
+        return F.expr(self._as("string"))
 
-def text_at(document: Column | str, path: str) -> Column:
-    """A field as text, whatever its JSON type; null if it is missing or null."""
-    return F.try_variant_get(document, f"$.{path}", "string")
+    def texts(self) -> Column:
+        """An array as a list of text, with its order, repeats and nulls; null for any other value."""
+        return F.expr(self._as(TEXT_LIST))
 
+    def elements(self) -> Column:
+        """An array as a list of variants; null for any other value."""
+        return F.expr(self._as("array<variant>"))
 
-def list_at(document: Column | str, path: str) -> Column:
-    """A field as a list of text, with its order, repeats and nulls; null if it is no array."""
-    return F.try_variant_get(document, f"$.{path}", TEXT_LIST)
+    def is_string(self) -> Column:
+        """Whether the value is a JSON string, as opposed to one that merely prints as text."""
+        return F.expr(f"{self._type()} = 'STRING'")
 
+    def decimal(self, decimal_type: str) -> Column:
+        """A JSON number or plain decimal text, rounded half away from zero to fit `decimal_type`.
 
-def _type_at(document: Column | str, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, f"$.{path}", "variant"))
+        Anything else is null, and so is a value that is too large.
+        """
+        plain = f"regexp_extract({self._as('string')}, r'{_PLAIN_DECIMAL}', 0)"
+        # Only numbers may have an exponent, and those that do are parsed as doubles.
+        readable = f"if({self._type()} = 'DOUBLE', {self._as('string')}, {plain})"
+        return F.expr(f"try_cast({readable} AS {decimal_type})")
 
+    def integer(self) -> Column:
+        """A whole 32-bit number, given as a JSON number or plain decimal text; else null."""
+        value = self.decimal("decimal(38,28)")
+        whole = value.try_cast("decimal(10,0)")
+        return F.when(value == whole, whole).try_cast("int")
 
-def is_string_at(document: Column | str, path: str) -> Column:
-    """Whether a field is a JSON string, as opposed to a value that merely prints as text."""
-    return _type_at(document, path) == "STRING"
+    def _as(self, kind: str) -> str:
+        return f"try_variant_get({self.column}, '{self.path}', '{kind}')"
 
+    def _type(self) -> str:
+        return f"schema_of_variant({self._as('variant')})"
 
-def decimal_at(document: Column | str, path: str, decimal_type: str) -> Column:
-    """A JSON number or plain decimal text, rounded half away from zero to fit `decimal_type`.
 
-    Anything else is null, and so is a value that is too large.
-    """
-    text = text_at(document, path)
-    # Only numbers may have an exponent, and those that do are parsed as doubles.
-    is_readable = text.rlike(_PLAIN_DECIMAL) | (_type_at(document, path) == "DOUBLE")
-    return F.when(is_readable, text).try_cast(decimal_type)
+# The value that `with_document` parsed.
+DOCUMENT = Json("document", "$[0]")
 
 
-def integer_at(document: Column | str, path: str) -> Column:
-    """A whole 32-bit number, given as a JSON number or plain decimal text; else null."""
-    value = decimal_at(document, path, "decimal(38,28)")
-    whole = value.try_cast("decimal(10,0)")
-    return F.when(value == whole, whole).try_cast("int")
+def with_document(frame: DataFrame, text: str) -> DataFrame:
+    """Parse a JSON text column into `document`, which is null unless the text is one valid value.
+
+    Read it through `DOCUMENT`.
+    """
+    # Spark stops reading after the first value, so the text is framed in an array with an end
+    # mark, which trailing rubbish displaces. The one-element `explode` keeps the optimizer from
+    # copying the parse into every filter on a field.
+    framed = f"""explode(array(try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')))) AS _framed"""
+    whole = f"if(try_variant_get(_framed, '$[1]', 'string') = '{_END_MARK}', _framed, NULL) AS document"
+    return frame.selectExpr("*", framed).selectExpr("* EXCEPT (_framed)", whole)

@@ -27,4 +27,5 @@ def leading_integer(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """All runs of letters and digits in a text, lower-cased and in order."""
-    return F.array_remove(F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), " "), "")
+    # Lower-casing a dotted capital I leaves a combining dot, which must not split its word.
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}][\p{L}\p{N}\u0307]*"), 0)

@@ -2,7 +2,7 @@
 
 Newcomers to a code come from close by: those who sell its sibling codes, and resellers who sell
 everything. A supplier's score is the largest share of sales that it holds in any circle around the
-code.
+code. The baseline simply offers the suppliers who sold the most distinct codes.
 """
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,17 @@ from tenderloom.functions.lists import each_distinct
 from tenderloom.operators.joins import lookup
 from tenderloom.operators.ranking import number_rows, top_per_group
 
-# A circle is the codes that share this many leading characters: an OKPD2 code, or nothing.
-SIBLINGS = len("NN.NN.NN.NNN")
-EVERYTHING = 0
+# Sibling codes share their OKPD2 code, with which they begin.
+_OKPD2_LENGTH = len("NN.NN.NN.NNN")
+
+# The circles around a code that each method looks at, and what a supplier's sales of it weigh there.
+_CIRCLES = f"""
+    stack(3,
+        'model', 'siblings of ' || left(ktru_code, {_OKPD2_LENGTH}), sales,
+        'model', 'all sales', sales,
+        'baseline', 'all codes', 1L
+    ) AS (method, circle, weight)
+"""
 
 
 def sales(contracts: DataFrame) -> DataFrame:
@@ -24,48 +32,41 @@ def sales(contracts: DataFrame) -> DataFrame:
 
 
 def recommend(history: DataFrame, codes: DataFrame, count: int) -> DataFrame:
-    """For each of `codes` that was sold in `history`, the `count` best suppliers that never sold it."""
-    return _best_outsiders(history, codes, count, (SIBLINGS, EVERYTHING))
-
-
-def recommend_broadest(history: DataFrame, codes: DataFrame, count: int) -> DataFrame:
-    """The baseline: those outsiders who sold the most distinct codes."""
-    return _best_outsiders(history.withColumn("sales", F.lit(1)), codes, count, (EVERYTHING,))
-
+    """For each of `codes` that has `sales` in `history`, the `count` best suppliers that never sold it.
 
-def count_hits(recommended: DataFrame, later: DataFrame) -> int:
-    """How many recommendations came true in the `later` sales."""
-    return later.join(recommended, ["ktru_code", "inn"], "left_semi").count()
+    There is one list with `method` 'model' and one with 'baseline'.
 
-
-def _best_outsiders(history: DataFrame, codes: DataFrame, count: int, circles: tuple[int, ...]) -> DataFrame:
-    """Rank each circle's suppliers once, and read every code's best outsiders off that ranking.
-
-    Trying all of a circle's suppliers for every code would be quadratic. But each of the first
-    `count` outsiders stands at most `count` places below the top or below an insider, so looking
-    just there is exact, and linear in the number of sales.
+    Each circle's suppliers are ranked once. Trying them all for every code would be quadratic, but
+    each of a code's first `count` outsiders stands at most `count` places below the top or below an
+    insider. Looking just there is exact, and linear in the number of sales.
     """
-    prefixes = ", ".join(f"left(ktru_code, {length})" for length in circles)
-    circled = history.selectExpr("*", f"explode(array_distinct(array({prefixes}))) AS circle")
-    totals = circled.groupBy("circle", "inn").agg(F.sum("sales").alias("circle_sales"))
-    ranking = number_rows(totals, ["circle", F.desc("circle_sales"), "inn"], "position")
-    tops = ranking.groupBy("circle").agg(F.expr("min(position) - 1 AS position"), F.expr("sum(circle_sales) AS total"))
+    circled = history.selectExpr("ktru_code", "inn", _CIRCLES)
+    weights = circled.groupBy("circle", "inn").agg(F.sum("weight").alias("weight"))
+    ranking = number_rows(weights, ["circle", F.desc("weight"), "inn"], "position")
+    tops = ranking.groupBy("circle").agg(F.expr("min(position) - 1 AS top"), F.expr("sum(weight) AS total"))
 
-    wanted = lookup(circled, codes.select("ktru_code").distinct(), ["ktru_code"], "left_semi")
-    spot = ["ktru_code", "circle", "position"]
-    insiders = lookup(wanted, ranking, ["circle", "inn"]).select(*spot)
-    starts = lookup(wanted.select("ktru_code", "circle").distinct(), tops, ["circle"]).select(*spot)
+    sellers = history.groupBy("ktru_code").agg(F.count("*").alias("insiders")).join(codes, "ktru_code", "left_semi")
+    wanted = lookup(circled.drop("weight"), sellers, ["ktru_code"])
     free_spots = (
-        insiders.union(starts)
-        .selectExpr("*", f"explode(sequence(0, {count:d})) AS step")
-        .groupBy("ktru_code", "circle", F.expr("position + step AS position"))
+        lookup(lookup(wanted, ranking, ["circle", "inn"]), tops, ["circle"])
+        .withColumn("taken", F.explode(F.array("top", "position")))
+        # Further down than this, enough outsiders have been passed already.
+        .where(f"taken - top < insiders + {count:d}")
+        .withColumn("step", F.explode(F.lit(list(range(count + 1)))))
+        .groupBy("method", "ktru_code", "circle", "total", F.expr("taken + step AS position"))
         .agg(F.min("step").alias("distance"))
         .where("distance > 0")
     )
     scored = (
-        lookup(lookup(free_spots, ranking, ["circle", "position"]), tops.drop("position"), ["circle"])
-        .groupBy("ktru_code", "inn")
-        .agg(F.expr("max(circle_sales / total) AS score"))
+        lookup(free_spots, ranking, ["circle", "position"])
+        .groupBy("method", "ktru_code", "inn")
+        .agg(F.expr("max(weight / total) AS score"))
     )
-    best = top_per_group(scored, ["ktru_code"], [F.desc("score"), "inn"], count)
-    return best.select("ktru_code", "place", "inn", "score")
+    best = top_per_group(scored, ["method", "ktru_code"], [F.desc("score"), "inn"], count)
+    return best.select("method", "ktru_code", "place", "inn", "score")
+
+
+def with_hits(recommended: DataFrame, later: DataFrame) -> DataFrame:
+    """Add `is_hit`: whether the supplier has `sales` of the code in the `later` period."""
+    came_true = later.selectExpr("ktru_code", "inn", "true AS is_hit")
+    return recommended.join(came_true, ["ktru_code", "inn"], "left").fillna({"is_hit": False})

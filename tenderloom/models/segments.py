@@ -36,12 +36,14 @@ def segment_suppliers(footprints: DataFrame, segments: int = 4) -> DataFrame:
     many suppliers have them. All segments are used if there are enough distinct footprints.
     """
     footprints = materialize(footprints)
-    points, measured = materialize_measured(footprints.groupBy(*MEASURES).count(), points=F.count("*"))
+    # K-means draws its first centres by position, so a fixed layout makes it repeatable.
+    laid_out = footprints.groupBy(*MEASURES).count().repartition(*MEASURES).sortWithinPartitions(*MEASURES)
+    points, measured = materialize_measured(laid_out, points=F.count("*"))
     if measured["points"] < 2:
         return footprints.withColumn("segment", F.lit(0))
 
     vectors = points.select("count", array_to_vector(F.expr(_POINT)).alias("features"))
-    fitted = KMeans(k=segments, weightCol="count", tol=0.01, seed=1).fit(vectors)
+    fitted = KMeans(k=segments, weightCol="count", solver="row", tol=0.01, seed=1).fit(vectors)
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
     while True:
         clusters = (

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.functions.documents import text_at, with_document
+from tenderloom.functions.documents import DOCUMENT, with_document
 from tenderloom.functions.lists import filled_entries, or_empty
 from tenderloom.functions.numbers import mean_price
 from tenderloom.functions.text import null_if_empty
@@ -96,8 +96,8 @@ def understand(questions: DataFrame, history: DataFrame, rules: Rules = Rules())
     asking = lookup(history, questions.select("session_id").distinct(), ["session_id"], "left_semi")
     remembered = (
         with_document(session_context(asking, rules), "message")
-        .where(text_at("document", "type") == "human")
-        .withColumn("text", text_at("document", "content"))
+        .where(DOCUMENT["type"].text() == "human")
+        .withColumn("text", DOCUMENT["content"].text())
     )
     recalled = _with_mentions(remembered).groupBy("session_id")
     recalled = recalled.agg(

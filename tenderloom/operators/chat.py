@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderloom.functions.documents import is_string_at, text_at, with_document
+from tenderloom.functions.documents import DOCUMENT, Json, with_document
 from tenderloom.functions.text import null_if_empty
 from tenderloom.operators.ranking import top_per_group
 from tenderloom.settings import Rules
@@ -23,10 +23,10 @@ def _payloads(traffic: DataFrame, direction: str) -> DataFrame:
     return with_document(items, "payload")
 
 
-def _chat_id(path: str) -> Column:
+def _chat_id(field: Json) -> Column:
     """A chat id as text with all its digits. Empty text and the number 0 name no chat."""
-    text = null_if_empty(text_at("document", path))
-    is_zero = text.try_cast("double").eqNullSafe(0) & ~is_string_at("document", path)
+    text = null_if_empty(field.text())
+    is_zero = text.try_cast("double").eqNullSafe(0) & ~field.is_string()
     return F.when(~is_zero, text)
 
 
@@ -34,8 +34,8 @@ def normalize_messages(traffic: DataFrame) -> DataFrame:
     """The session, chat and text of each incoming update. A broken payload still gives its row."""
     messages = _payloads(traffic, "update").select(
         "item_id",
-        F.coalesce(_chat_id("message.chat.id"), F.lit(UNKNOWN_CHAT)).alias("chat_id"),
-        F.coalesce(text_at("document", "message.text"), F.lit("")).alias("text"),
+        F.coalesce(_chat_id(DOCUMENT["message"]["chat"]["id"]), F.lit(UNKNOWN_CHAT)).alias("chat_id"),
+        F.coalesce(DOCUMENT["message"]["text"].text(), F.lit("")).alias("text"),
     )
     session = F.concat(F.lit(MESSENGER_SESSION_PREFIX), "chat_id")
     return messages.select("item_id", session.alias("session_id"), F.lit(MESSENGER).alias("source"), "chat_id", "text")
@@ -57,11 +57,11 @@ def fit_to_channel(replies: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def route_replies(traffic: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Each reply that the assistant produced, ready for its channel."""
-    texts = [null_if_empty(text_at("document", field)) for field in ("output", "text")]
+    texts = [null_if_empty(DOCUMENT[field].text()) for field in ("output", "text")]
     replies = _payloads(traffic, "reply").select(
         "item_id",
-        text_at("document", "source").alias("source"),
-        _chat_id("chatId").alias("chat_id"),
+        DOCUMENT["source"].text().alias("source"),
+        _chat_id(DOCUMENT["chatId"]).alias("chat_id"),
         F.coalesce(*texts, F.lit(NO_ANSWER)).alias("text"),
     )
     return fit_to_channel(replies, rules)

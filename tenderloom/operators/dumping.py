@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.functions.documents import decimal_at, with_document
+from tenderloom.functions.documents import DOCUMENT, with_document
 from tenderloom.functions.numbers import START_PRICE, dumping_pct, mean_pct
 from tenderloom.operators.contracts import eligible_contracts
 from tenderloom.operators.joins import lookup
@@ -25,7 +25,7 @@ AWAITS_CHECK = "status = 'pending' AND avg_dumping IS NULL"
 
 def read_start_prices(details: DataFrame) -> DataFrame:
     """Each lookup answer's `start_price`: its first non-zero price field, or null."""
-    fields = {f"_price_{n}": decimal_at("document", name, START_PRICE) for n, name in enumerate(START_PRICE_FIELDS)}
+    fields = {f"_price_{n}": DOCUMENT[name].decimal(START_PRICE) for n, name in enumerate(START_PRICE_FIELDS)}
     first_non_zero = " ".join(f"WHEN {name} <> 0 THEN {name}" for name in fields)
     parsed = with_document(details, "body").withColumns(fields)
     return parsed.selectExpr("purchase_number", f"CASE {first_non_zero} END AS start_price")
@@ -67,14 +67,18 @@ def unchecked_contracts(
             "published_at",
         )
     )
+    return still_unchecked(entries, niches, checks)
+
+
+def still_unchecked(entries: DataFrame, niches: DataFrame, checks: DataFrame) -> DataFrame:
+    """Of contracts listed per market, those whose niche awaits a check and whose tender has none."""
     in_niche = lookup(entries, niches.where(AWAITS_CHECK).select(*MARKET_KEY), MARKET_KEY, "left_semi")
     return lookup(in_niche, checks.select("purchase_number"), ["purchase_number"], "left_anti")
 
 
 def latest_per_niche(unchecked: DataFrame, count: int) -> DataFrame:
     """A sample: the `count` latest of each niche's `unchecked_contracts`, numbered in `place`."""
-    latest = top_per_group(unchecked, MARKET_KEY, [F.desc("published_at"), "reg_num"], count)
-    return latest.select(*MARKET_KEY, "place", "reg_num", "purchase_number", "contract_price")
+    return top_per_group(unchecked, MARKET_KEY, [F.desc("published_at"), "reg_num"], count)
 
 
 def with_check_result(sample: DataFrame, details: DataFrame, as_of: datetime) -> DataFrame:

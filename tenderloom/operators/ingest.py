@@ -5,15 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.functions.documents import (
-    decimal_at,
-    elements,
-    integer_at,
-    is_string_at,
-    list_at,
-    text_at,
-    with_document,
-)
+from tenderloom.functions.documents import DOCUMENT, Json, with_document
 from tenderloom.functions.lists import or_empty
 from tenderloom.functions.text import null_if_empty
 from tenderloom.functions.times import parse_instant
@@ -39,6 +31,8 @@ DEFAULT_CURRENCY = "RUB"
 
 ARRIVAL_ORDER = ["page_id", "record_index"]
 
+_RECORD = Json("record")
+
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace each page's body by its `outcome` and its `records`, which are null unless it is 'ok'."""
@@ -49,7 +43,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                 WHEN records IS NULL THEN 'not_array'
                 ELSE 'ok' END"""
     )
-    parsed = with_document(answered, "body").withColumn("records", elements("document"))
+    parsed = with_document(answered, "body").withColumn("records", DOCUMENT.elements())
     return parsed.withColumn("outcome", outcome).drop("body", "document")
 
 
@@ -62,11 +56,11 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
 
 
 def _cut_text(field: str) -> Column:
-    return F.substring(text_at("record", field), 1, FIELD_WIDTHS[field])
+    return F.substring(_RECORD[field].text(), 1, FIELD_WIDTHS[field])
 
 
 def _price() -> Column:
-    return decimal_at("record", "price", MONEY)
+    return _RECORD["price"].decimal(MONEY)
 
 
 def _stage() -> Column:
@@ -74,7 +68,7 @@ def _stage() -> Column:
 
 
 def _time(field: str) -> Column:
-    return parse_instant(text_at("record", field)).cast(TIME_FIELDS[field])
+    return parse_instant(_RECORD[field].text()).cast(TIME_FIELDS[field])
 
 
 def normalize_contracts(records: DataFrame, as_of: datetime) -> DataFrame:
@@ -87,13 +81,13 @@ def normalize_contracts(records: DataFrame, as_of: datetime) -> DataFrame:
         "purchase_number": null_if_empty(_cut_text("purchase_number")),
         "plan_number": null_if_empty(_cut_text("plan_number")),
         "position_number": null_if_empty(_cut_text("position_number")),
-        "subject": text_at("record", "subject"),
+        "subject": _RECORD["subject"].text(),
         "price": _price(),
         "currency_code": F.coalesce(_cut_text("currency_code"), F.lit(DEFAULT_CURRENCY)),
         "stage": _stage(),
         "customer": null_if_empty(_cut_text("customer")),
-        **{field: or_empty(list_at("record", field)) for field in LIST_FIELDS},
-        "region_code": integer_at("record", "region"),
+        **{field: or_empty(_RECORD[field].texts()) for field in LIST_FIELDS},
+        "region_code": _RECORD["region"].integer(),
         **{field: _time(field) for field in TIME_FIELDS},
         "source": F.to_json("record"),
         "created_at": F.lit(as_of),
@@ -133,17 +127,17 @@ def audit_pages(pages: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def field_errors(records: DataFrame) -> DataFrame:
     """One row per value that loading would drop, blank or cut, with the whole record as `raw_record`."""
-    typed = {"price": _price(), "region": integer_at("record", "region")} | {name: _time(name) for name in TIME_FIELDS}
+    typed = {"price": _price(), "region": _RECORD["region"].integer()} | {name: _time(name) for name in TIME_FIELDS}
 
     def is_lost(field: str, value: Column) -> Column:
-        return value.isNull() & (text_at("record", field) != "")
+        return value.isNull() & (_RECORD[field].text() != "")
 
     problems = {
-        **{name: F.when(F.length(text_at("record", name)) > width, "too_long") for name, width in FIELD_WIDTHS.items()},
-        **{name: F.when(is_lost(name, list_at("record", name)), "not_list") for name in LIST_FIELDS},
+        **{name: F.when(F.length(_RECORD[name].text()) > width, "too_long") for name, width in FIELD_WIDTHS.items()},
+        **{name: F.when(is_lost(name, _RECORD[name].texts()), "not_list") for name in LIST_FIELDS},
         **{name: F.when(is_lost(name, value), "unreadable") for name, value in typed.items()},
     }
-    has_key = text_at("record", "reg_num").isNotNull()
+    has_key = _RECORD["reg_num"].text().isNotNull()
     problems["reg_num"] = F.when(has_key, problems["reg_num"]).otherwise("missing")
     return (
         records.withColumns(problems | {"has_key": has_key})
@@ -178,12 +172,12 @@ def ignored_amendments(records: DataFrame, contracts: DataFrame) -> DataFrame:
 def promote_source_fields(contracts: DataFrame) -> DataFrame:
     """Add, or recompute, `method`, `funding_level` and `advance_pct` from each contract's raw record."""
 
-    def label(path: str) -> Column:
-        return F.when(is_string_at("document", path), null_if_empty(text_at("document", path)))
+    def label(field: Json) -> Column:
+        return F.when(field.is_string(), null_if_empty(field.text()))
 
     promoted = {
-        "method": label("method"),
-        "funding_level": label("funding.level"),
-        "advance_pct": decimal_at("document", "funding.advance_pct", PERCENT),
+        "method": label(DOCUMENT["method"]),
+        "funding_level": label(DOCUMENT["funding"]["level"]),
+        "advance_pct": DOCUMENT["funding"]["advance_pct"].decimal(PERCENT),
     }
     return with_document(contracts, "source").withColumns(promoted).drop("document")

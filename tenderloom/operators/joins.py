@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most bytes, as measured in an earlier pass, that are broadcast on request.
+BROADCAST_LIMIT = 64 * 2**20
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts, which may crowd on one key, to a dimension with few rows per key.

@@ -143,7 +143,7 @@ def consortia(contracts: DataFrame) -> DataFrame:
 def _with_group(rows: DataFrame, teams: DataFrame) -> DataFrame:
     """Add `group_inn`: the smallest supplier that `inn` is linked to through joint wins, or itself."""
     # Linking every member to the first connects a team without listing its pairs.
-    roots = connected_components(teams.selectExpr("team[0] AS left", "explode(team) AS right"))
+    roots = connected_components(teams.selectExpr("team[0] AS left", "team").selectExpr("left", "explode(team) AS right"))
     joined = lookup(rows, roots.withColumnRenamed("node", "inn"), ["inn"], "left")
     return joined.selectExpr("* EXCEPT (root)", "coalesce(root, inn) AS group_inn")
 
@@ -154,7 +154,8 @@ def _partner_counts(teams: DataFrame) -> DataFrame:
     A supplier's largest team is counted by its size. Only its other teams are listed, to find
     partners that the largest lacks, so one huge team never turns into all of its pairs.
     """
-    members = teams.selectExpr("sha2(to_json(team), 256) AS team_id", "size(team) AS size", "explode(team) AS inn")
+    named = teams.selectExpr("sha2(to_json(team), 256) AS team_id", "size(team) AS size", "team")
+    members = named.selectExpr("team_id", "size", "explode(team) AS inn")
     largest = members.groupBy("inn").agg(leader("team_id", "size").alias("largest_id"), F.max("size").alias("largest"))
     seats = members.selectExpr("team_id", "inn AS partner")
     other_teams = lookup(members, largest, ["inn"]).where("team_id <> largest_id")

@@ -36,11 +36,12 @@ class Stride:
     effort: DataFrame
 
 
-def next_stride(
-    unchecked: DataFrame, checks: DataFrame, details: DataFrame, lookahead: int, as_of: datetime, rules: Rules = Rules()
-) -> Stride:
-    """Take at least one run and at most `lookahead`, given the `unchecked_contracts` and stored checks."""
-    plan = materialize(_plan_runs(unchecked, checks, details, lookahead, as_of, rules))
+def next_stride(queue: DataFrame, checks: DataFrame, lookahead: int, rules: Rules = Rules()) -> Stride:
+    """Take at least one run and at most `lookahead`.
+
+    `queue` holds the unchecked contracts, each with the result that checking it would have.
+    """
+    plan = materialize(_plan_runs(queue, checks, lookahead, rules))
     turn = F.struct("run", *MARKET_KEY, "place")
     claims = plan.groupBy("purchase_number").agg(F.min(turn).alias("claim"))
     claimed, limits = materialize_measured(
@@ -48,7 +49,7 @@ def next_stride(
         planned=F.max("run"),
         # A tender checked in an earlier run would not have been in this sample.
         before_stale_sample=F.expr("min(if(claim.run < run, run - 1, NULL))"),
-        # A usable check that went to another entry leaves the niche with fewer than it planned on.
+        # A usable check that went to another niche leaves this one with fewer than it planned on.
         at_lost_check=F.expr("min(if(is_usable AND NOT is_credited, run, NULL))"),
     )
     runs = min((limit for limit in limits.values() if limit is not None), default=0)
@@ -58,17 +59,17 @@ def next_stride(
     return Stride(runs, is_last, taken.where("is_credited").selectExpr(*DUMPING_CHECKS.names), effort)
 
 
-def _plan_runs(
-    unchecked: DataFrame, checks: DataFrame, details: DataFrame, lookahead: int, as_of: datetime, rules: Rules
-) -> DataFrame:
-    """The samples that each niche would take if no tender were shared, numbered by `run`."""
-    upcoming = with_check_result(latest_per_niche(unchecked, lookahead * rules.sample_size), details, as_of)
+def _plan_runs(queue: DataFrame, checks: DataFrame, lookahead: int, rules: Rules) -> DataFrame:
+    """The samples that each niche would take if no tender dropped out, numbered by `run`."""
     stored = checks.where(USABLE_CHECK).groupBy(*MARKET_KEY).agg(F.count("*").alias("stored"))
+    is_first_entry = F.row_number().over(Window.partitionBy(*MARKET_KEY, "purchase_number").orderBy("place")) == 1
     earlier_runs = Window.partitionBy(*MARKET_KEY).orderBy("run").rangeBetween(Window.unboundedPreceding, -1)
     return (
-        upcoming.selectExpr("*", f"(place - 1) div {rules.sample_size:d} + 1 AS run", f"{USABLE_CHECK} AS is_usable")
-        .join(stored, MARKET_KEY, "left")
+        latest_per_niche(queue, lookahead * rules.sample_size)
+        .withColumn("run", F.expr(f"(place - 1) div {rules.sample_size:d} + 1"))
+        .withColumn("is_usable", F.expr(USABLE_CHECK) & is_first_entry)
         .withColumn("gained", F.count_if("is_usable").over(earlier_runs))
+        .join(stored, MARKET_KEY, "left")
         # A figure is only set after a run, so even a niche with enough stored checks samples once.
         .where(f"run = 1 OR coalesce(stored, 0) + gained < {rules.min_checks:d}")
     )

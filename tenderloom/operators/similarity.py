@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.functions.text import words
-from tenderloom.operators.joins import lookup
+from tenderloom.operators.joins import BROADCAST_LIMIT, lookup
 from tenderloom.operators.ranking import Order, top_per_group
-from tenderloom.session import materialize
+from tenderloom.session import materialize, materialize_measured
 
 # Subjects of up to this many words are signed by every way of leaving out at most two words.
 _SHORT_SUBJECT = 16
@@ -39,25 +39,37 @@ def comparable_contracts(
     The closest one returned is within `tolerance` of the closest there is: always for short
     subjects, and with high probability for long ones.
     """
-    tenders = materialize(_with_word_set(active).select("purchase_number", "words"))
+    tenders, tender_bytes = _materialize_sized(_with_word_set(active).select("purchase_number", "words"))
     subjects = materialize(_distinct_subjects(contracts, count))
 
-    quick = materialize(_closest(_verified(_signature_matches(tenders, subjects, count), min_similarity), count))
+    candidates = _signature_matches(tenders, tender_bytes, subjects, count)
+    quick = materialize(_closest(_verified(candidates, min_similarity), count))
     # A short subject that the first pass could not see differs by at least three words.
     best_unseen = F.expr(f"if(size(words) < {_LONG_SUBJECT}, size(words) / (size(words) + 3), 0)")
     found = quick.groupBy("purchase_number").agg(F.count("*").alias("found"), F.max("similarity").alias("best"))
-    unsettled = materialize(
+    unsettled, unsettled_bytes = _materialize_sized(
         tenders.join(found, "purchase_number", "left")
         .where(~F.col("found").eqNullSafe(count) | (F.col("best") + tolerance < best_unseen + _SLACK))
-        .selectExpr("purchase_number", "words AS wanted")
+        .select("purchase_number", "words")
     )
 
-    exhaustive = _verified(_rare_word_matches(unsettled, subjects, min_similarity), min_similarity).distinct()
-    shortlists = _shortlist(exhaustive, ["wanted"], _closest_first(), count)
+    unsettled = unsettled.withColumnRenamed("words", "wanted")
+    candidates = _rare_word_matches(unsettled, unsettled_bytes, subjects, min_similarity)
+    shortlists = _shortlist(_verified(candidates, min_similarity).distinct(), ["wanted"], _closest_first(), count)
     thorough = _closest(lookup(unsettled, shortlists, ["wanted"]), count)
     return quick.join(unsettled, "purchase_number", "left_anti").unionByName(thorough)
 
 
+def _materialize_sized(tenders: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize tenders, and bound the bytes of their signatures or probes.
+
+    The planner cannot see how far exploding words multiplies rows, so it is not left to choose
+    which side of those joins to broadcast.
+    """
+    stored, measured = materialize_measured(tenders, size=F.expr("sum(8L * (size(words) + 6) * size(words))"))
+    return stored, measured["size"] or 0
+
+
 def _with_word_set(rows: DataFrame) -> DataFrame:
     """Keep the rows whose subject has words, and add those as a sorted set of 64-bit hashes."""
     worded = rows.where(F.col("subject").rlike(r"[\p{L}\p{N}]"))
@@ -104,17 +116,19 @@ def _signed(rows: DataFrame) -> DataFrame:
     return short.union(long)
 
 
-def _signature_matches(tenders: DataFrame, subjects: DataFrame, count: int) -> DataFrame:
+def _signature_matches(tenders: DataFrame, tender_bytes: int, subjects: DataFrame, count: int) -> DataFrame:
     """Pair tenders with the shortest subjects under each of their signatures, which are the most similar."""
+    asked = _signed(tenders)
     signed = _signed(subjects.select("subject_id", "words")).selectExpr("signature", "subject_id", "size(words) AS size")
+    if tender_bytes <= BROADCAST_LIMIT:
+        signed = signed.join(F.broadcast(asked.select("signature")), "signature", "left_semi")
     best = top_per_group(signed, ["signature"], ["size", "subject_id"], count + 1)
-    # Signing multiplies the rows far beyond the planner's estimate, so neither side may be broadcast.
-    pairs = lookup(_signed(tenders).hint("merge"), best, ["signature"])
+    pairs = lookup(asked.hint("merge"), best, ["signature"])
     distinct_pairs = pairs.selectExpr("purchase_number", "words AS wanted", "subject_id").distinct()
     return lookup(distinct_pairs, subjects, ["subject_id"])
 
 
-def _rare_word_matches(tenders: DataFrame, subjects: DataFrame, min_similarity: float) -> DataFrame:
+def _rare_word_matches(tenders: DataFrame, tender_bytes: int, subjects: DataFrame, min_similarity: float) -> DataFrame:
     """Pair each distinct `wanted` set with every subject that could reach `min_similarity` with it.
 
     A subject that lacks the set's `missed` rarest words shares at most the others, and has all of
@@ -131,6 +145,7 @@ def _rare_word_matches(tenders: DataFrame, subjects: DataFrame, min_similarity:
         .selectExpr("wanted", "posexplode(rarest_first) AS (missed, word)")
         .where(F.expr("(size(wanted) - missed) / size(wanted)") >= floor)
     )
+    probes = probes.hint("broadcast" if tender_bytes <= BROADCAST_LIMIT else "merge")
     at_best = F.expr("least(size(words) / size(wanted), (size(wanted) - missed) / (size(words) + missed))")
     return postings.join(probes, "word").where(at_best >= floor).select("wanted", "words", "offers")
 

@@ -38,10 +38,11 @@ def _measure(paired: DataFrame, as_of: datetime) -> DataFrame:
         mean_price(F.sum("price"), F.count("price")).alias("avg_price"),
         F.stddev_samp("price").alias("stddev_unrounded"),
         F.count_distinct("inn").alias("unique_suppliers"),
-        F.count_distinct("customer").alias("unique_customers"),
     )
+    # Two distinct counts in one aggregate would triple every row. Apart, they end up partitioned alike.
+    customers = paired.where("opens_contract").groupBy(*STATS_KEY).agg(F.expr("count(DISTINCT customer) AS unique_customers"))
     stamped = {"stddev_price": F.col("stddev_unrounded").try_cast(MONEY), "refreshed_at": F.lit(as_of)}
-    return measured.withColumns(stamped).selectExpr(*CONTRACT_STATS.names)
+    return measured.join(customers, STATS_KEY).withColumns(stamped).selectExpr(*CONTRACT_STATS.names)
 
 
 def monthly_stats(contracts: DataFrame, as_of: datetime, classifiers: Sequence[str] = CLASSIFIERS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checking niches for dumping, and studying discounts."""
 
+from collections.abc import Iterator
+from functools import cache, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tenderloom.operators import discounts, dumping
 from tenderloom.operators.settlement import next_stride
 from tenderloom.schemas import MARKET_KEY
+from tenderloom.session import materialize
 from tenderloom.settings import Run
 from tenderloom.sources.inputs import spread
 from tenderloom.sources.store import Step, Store
@@ -58,7 +61,8 @@ def check_niche_dumping(spark: SparkSession, data_dir: str, run: Run = Run()) ->
 
 def dumping_sample(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Pick the latest unchecked contracts of each niche that still lacks a dumping figure."""
-    return _sample(Store(spark, data_dir, run.store_dir), run)
+    sample = _sample(Store(spark, data_dir, run.store_dir), run)
+    return sample.select(*MARKET_KEY, "place", "reg_num", "purchase_number", "contract_price")
 
 
 def record_dumping_checks(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
@@ -77,24 +81,35 @@ def settle_niche_dumping(spark: SparkSession, data_dir: str, run: Run = Run()) -
     Runs are taken in strides. Each stride is committed, and a retry goes on after the last one.
     """
     store = Store(spark, data_dir, run.store_dir)
-    efforts = spark.sql("SELECT 0 AS region_code, '' AS ktru_code, 0L AS new_checks, 0L AS runs").limit(0)
+    strides = reduce(DataFrame.union, [step.written("target_niches") for step in _settlement_steps(store, run)])
+    efforts = strides.groupBy(*MARKET_KEY).agg(F.expr("sum(new_checks) AS new_checks"), F.expr("int(sum(runs)) AS runs"))
+    niches = store.read("target_niches").select(*MARKET_KEY, "avg_dumping", "status")
+    return niches.join(efforts, MARKET_KEY, "left").fillna(0, ["new_checks", "runs"])
+
+
+def _settlement_steps(store: Store, run: Run) -> Iterator[Step]:
+    """Commit stride after stride until nothing is left to sample, passing over those already committed."""
+
+    @cache
+    def queue() -> DataFrame:
+        """Contracts and lookup answers are read once, however many strides follow."""
+        return materialize(dumping.with_check_result(_unchecked(store, run), store.read("purchase_details"), run.as_of))
+
     lookahead = _FIRST_LOOKAHEAD
     for number in count(1):
         step = store.step("settle_niche_dumping", f"{run.identity}/{number}")
         if not step.done:
-            tables = _unchecked(store, run), store.read("dumping_checks"), store.read("purchase_details")
-            stride = next_stride(*tables, lookahead, run.as_of, run.rules)
-            judged = _judged_niches(store, _add_checks(step, stride.checks), run).join(stride.effort, MARKET_KEY, "left")
-            step.replace("target_niches", judged, notes=["changed", "new_checks", "runs"])
+            niches, checks = store.read("target_niches"), store.read("dumping_checks")
+            stride = next_stride(dumping.still_unchecked(queue(), niches, checks), checks, lookahead, run.rules)
+            judged = _judged_niches(store, _add_checks(step, stride.checks), run)
+            notes = ["changed", "new_checks", "runs"]
+            step.replace("target_niches", judged.join(stride.effort, MARKET_KEY, "left"), notes=notes)
             step.commit(runs=stride.runs, settled=stride.is_last)
-        efforts = efforts.union(step.written("target_niches").select(*efforts.columns))
+        yield step
         if step.metrics["settled"]:
-            break
+            return
         if step.metrics["runs"] == lookahead:
             lookahead = min(4 * lookahead, _MAX_LOOKAHEAD)
-    totals = efforts.groupBy(*MARKET_KEY).agg(F.expr("sum(new_checks) AS new_checks"), F.expr("int(sum(runs)) AS runs"))
-    niches = store.read("target_niches").select(*MARKET_KEY, "avg_dumping", "status")
-    return niches.join(totals, MARKET_KEY, "left").fillna(0, ["new_checks", "runs"])
 
 
 def niche_dumping_means(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderloom.operators import contracts, niche_review, niches
 from tenderloom.operators.merge import ACTION, action_counts, upsert_counts
 from tenderloom.schemas import MARKET_KEY
-from tenderloom.session import materialize
 from tenderloom.settings import Run
 from tenderloom.sources.store import Store
 
@@ -86,9 +85,8 @@ def flag_toxic_niches(spark: SparkSession, data_dir: str, run: Run = Run()) -> D
 def top_niches_report(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Replace the CSV report of the least contested niches that are not toxic."""
     store = Store(spark, data_dir, run.store_dir)
-    report = materialize(niches.top_niches_report(store.read("target_niches"), run.rules))
-    store.publish("top_niches_report", report, format="csv")
-    return report
+    report = niches.top_niches_report(store.read("target_niches"), run.rules)
+    return store.publish("top_niches_report", report, run_id=run.run_id, format="csv")
 
 
 def niche_scorecard(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:

@@ -72,7 +72,7 @@ def predict_termination(spark: SparkSession, data_dir: str, run: Run = Run(), *,
     store = Store(spark, data_dir, run.store_dir)
     step = store.step("predict_termination", run.run_id)
     if not step.done:
-        known = termination.with_outcome(store.read("contracts"))
+        known = termination.with_outcome(spread(store.read("contracts")))
         priced = with_start_price(known, spread(store.read("purchase_details")))
         contracts = materialize(priced.select("published_at", *termination.INPUT_COLUMNS))
         is_history = _is_history(run, held_out_months)
@@ -100,12 +100,15 @@ def recommend_suppliers(
         is_history = _is_history(run, held_out_months)
         history = materialize(recommendation.sales(contracts.where(is_history)))
         later = recommendation.sales(contracts.where(~is_history))
-        recommended = step.replace("supplier_recommendations", recommendation.recommend(history, niches, count))
-        step.commit(
-            hits=recommendation.count_hits(recommended, later),
-            baseline_hits=recommendation.count_hits(recommendation.recommend_broadest(history, niches, count), later),
-        )
-    return step.written("supplier_recommendations")
+        judged = recommendation.with_hits(recommendation.recommend(history, niches, count), later)
+        hits = {
+            "hits": F.expr("count_if(is_hit AND method = 'model')"),
+            "baseline_hits": F.expr("count_if(is_hit AND method = 'baseline')"),
+        }
+        step.replace("supplier_recommendations", judged, measures=hits)
+        step.commit()
+    recommended = step.written("supplier_recommendations").where("method = 'model'")
+    return recommended.select("ktru_code", "place", "inn", "score")
 
 
 def forecast_code_demand(

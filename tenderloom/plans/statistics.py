@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tenderloom.operators import statistics
 from tenderloom.operators.merge import ACTION, action_counts
 from tenderloom.schemas import STATS_KEY
-from tenderloom.session import materialize
 from tenderloom.settings import Run
 from tenderloom.sources.inputs import spread
 from tenderloom.sources.store import Store
@@ -57,9 +56,8 @@ def _fresh_stats(store: Store, run: Run, classifier: str) -> DataFrame:
 def top_stats_report(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Replace the CSV report of the largest monthly markets."""
     store = Store(spark, data_dir, run.store_dir)
-    report = materialize(statistics.top_stats_report(store.read("contract_stats"), run.as_of, run.rules))
-    store.publish("top_stats_report", report, format="csv")
-    return report
+    report = statistics.top_stats_report(store.read("contract_stats"), run.as_of, run.rules)
+    return store.publish("top_stats_report", report, run_id=run.run_id, format="csv")
 
 
 def classifier_price_profile(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:

@@ -8,7 +8,7 @@ overwritten or removed.
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
 from typing import Any
@@ -32,15 +32,10 @@ MAX_PATCHES = 8
 REMEMBERED_RUNS = 500
 
 # Reports open in a spreadsheet with their padding, quotes and line breaks intact.
-FORMAT_OPTIONS = {
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
-}
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+WRITE_OPTIONS = {"csv": _CSV}
+# With no usual text standing for null, only a bare empty cell reads as null and `""` stays text.
+READ_OPTIONS = {"csv": _CSV | {"multiLine": True, "nullValue": "\0"}}
 
 
 class ConcurrentChange(RuntimeError):
@@ -66,6 +61,10 @@ class Layout:
     format: str = "parquet"
 
 
+# What a write does to a table, given its layout at the moment of the commit.
+Change = Callable[[Layout], Layout]
+
+
 class Store:
     """One consistent view of all tables: the inputs in `data_dir` with the changes in `store_dir`.
 
@@ -117,12 +116,13 @@ class Store:
         number = self._finished.get(name, {}).get(run_id)
         return Step(self, name, run_id, self._journal.read(number) if number else None)
 
-    def publish(self, table: str, rows: DataFrame, **options: Any) -> DataFrame:
+    def publish(self, table: str, rows: DataFrame, run_id: str | None = None, **options: Any) -> DataFrame:
         """Replace one table in a step of its own; see `Step.replace`."""
-        step = self.step(f"replace {table}")
-        written = step.replace(table, rows, **options)
-        step.commit()
-        return written
+        step = self.step(f"replace {table}", run_id)
+        if not step.done:
+            step.replace(table, rows, **options)
+            step.commit()
+        return step.written(table)
 
     def history(self, entries: int = 20) -> list[dict[str, Any]]:
         """The latest finished steps with the figures that they reported, oldest first."""
@@ -149,7 +149,7 @@ class Store:
 
     def _scan(self, table: str, layout: Layout) -> DataFrame:
         reader = self.spark.read.format(layout.format).schema(Schema(layout.columns).ddl)
-        rows = reader.options(**FORMAT_OPTIONS.get(layout.format, {})).load(self._base_paths(table, layout))
+        rows = reader.options(**READ_OPTIONS.get(layout.format, {})).load(self._base_paths(table, layout))
         if layout.patches:
             patches = [
                 reader.load(f"{self.root}/{folder}").withColumn("_patch", F.lit(number))
@@ -167,17 +167,18 @@ class Store:
             self._layouts = {table: Layout(**layout) for table, layout in entry["tables"].items()}
             self._finished = entry["finished"]
 
-    def _commit(self, receipt: dict[str, Any], before: dict[str, Layout], after: dict[str, Layout]) -> None:
-        """Add a journal entry on top of whatever other jobs have published meanwhile."""
+    def _commit(self, receipt: dict[str, Any], changes: dict[str, Change]) -> None:
+        """Add a journal entry on top of whatever other jobs have committed meanwhile."""
+        name, run_id = receipt["step"], receipt["run_id"]
         while True:
             self._catch_up()
-            changed = [table for table, layout in before.items() if self._layout(table) != layout]
-            if changed:
-                raise ConcurrentChange(f"{', '.join(changed)} changed while {receipt['step']} was running")
-            number, layouts, finished = self._number + 1, self._layouts | after, dict(self._finished)
-            if receipt["run_id"] is not None:
-                runs = [*finished.get(receipt["step"], {}).items(), (receipt["run_id"], number)]
-                finished[receipt["step"]] = dict(runs[-REMEMBERED_RUNS:])
+            runs = self._finished.get(name, {})
+            if run_id in runs:
+                raise ConcurrentChange(f"another attempt has finished {name} for {run_id}")
+            number, finished = self._number + 1, dict(self._finished)
+            if run_id is not None:
+                finished[name] = dict([*runs.items(), (run_id, number)][-REMEMBERED_RUNS:])
+            layouts = self._layouts | {table: change(self._layout(table)) for table, change in changes.items()}
             tables = {table: asdict(layout) for table, layout in layouts.items()}
             if self._journal.add(number, receipt | {"tables": tables, "finished": finished}):
                 self._number, self._layouts, self._finished = number, layouts, finished
@@ -196,11 +197,11 @@ class Step:
     """
 
     def __init__(self, store: Store, name: str, run_id: str | None, receipt: dict[str, Any] | None) -> None:
+        self.name = name
         self.done = receipt is not None
         self._store = store
         self._receipt = receipt or {"step": name, "run_id": run_id, "metrics": {}, "written": {}}
-        self._before: dict[str, Layout] = {}
-        self._after: dict[str, Layout] = {}
+        self._changes: dict[str, Change] = {}
 
     @property
     def metrics(self) -> dict[str, Any]:
@@ -223,7 +224,7 @@ class Step:
     ) -> DataFrame:
         """Make `rows` the whole table."""
         written = self._write(table, rows, measures, partition_by, format)
-        self._after[table] = replace(written, columns=_without(written.columns, notes))
+        self._rewrite(table, replace(written, columns=_without(written.columns, notes)))
         return self.written(table)
 
     def append(
@@ -234,11 +235,23 @@ class Step:
         notes: Sequence[str] = (),
         measures: dict[str, Column] | None = None,
         format: str = "parquet",
+        blind: bool = False,
     ) -> DataFrame:
-        """Add `rows` to the table, without rewriting what it holds."""
-        written, old = self._write(table, rows, measures, (), format), self._store._layout(table)
-        columns = old.columns | _without(written.columns, notes)
-        self._after[table] = replace(old, columns=columns, folders=old.folders + written.folders, format=format)
+        """Add `rows` to the table, without rewriting what it holds.
+
+        Rows that were chosen by what the table lacks conflict with any other change to it. Pass
+        `blind` for rows that are right whatever it holds, so that several jobs can share it.
+        """
+        written = self._write(table, rows, measures, (), format)
+
+        def extended(old: Layout) -> Layout:
+            columns = old.columns | _without(written.columns, notes)
+            return replace(old, columns=columns, folders=old.folders + written.folders, format=format)
+
+        if blind:
+            self._changes[table] = extended
+        else:
+            self._rewrite(table, extended(self._store._layout(table)))
         return self.written(table)
 
     def upsert(
@@ -259,30 +272,35 @@ class Step:
             layout = replace(old, columns=columns, patches=old.patches + written.folders, key=list(key))
         if len(layout.patches) > MAX_PATCHES:
             layout = self._save(table, self._store._scan(table, layout), (), "parquet")
-        self._after[table] = layout
+        self._rewrite(table, layout)
         return self.written(table)
 
     def clear(self, table: str) -> None:
         """Empty a table, keeping its columns."""
-        self._claim(table)
-        self._after[table] = Layout(self._before[table].columns)
+        self._rewrite(table, Layout(self._store._layout(table).columns))
 
     def commit(self, **metrics: Any) -> None:
         """Make all writes visible at once, and record `metrics` beside them."""
         self.metrics.update(metrics)
-        self._store._commit(self._receipt, self._before, self._after)
+        self._store._commit(self._receipt, self._changes)
         self.done = True
         log.info("%s finished in %s: %s", self._receipt["step"], self._store.root, self.metrics)
 
-    def _claim(self, table: str) -> None:
-        if self.done or table in self._before:
-            raise ValueError(f"a step writes {table} at most once, and before it commits")
-        self._before[table] = self._store._layout(table)
+    def _rewrite(self, table: str, layout: Layout) -> None:
+        seen = self._store._layout(table)
+
+        def unless_changed(current: Layout) -> Layout:
+            if current != seen:
+                raise ConcurrentChange(f"{table} changed while {self.name} was running")
+            return layout
+
+        self._changes[table] = unless_changed
 
     def _write(
         self, table: str, rows: DataFrame, measures: dict[str, Column] | None, partition_by: Sequence[str], format: str
     ) -> Layout:
-        self._claim(table)
+        if self.done or table in self._changes:
+            raise ValueError(f"a step writes {table} at most once, and before it commits")
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
@@ -294,7 +312,7 @@ class Step:
 
     def _save(self, table: str, rows: DataFrame, partition_by: Sequence[str], format: str) -> Layout:
         folder = f"{table}/{self._store._number + 1:010d}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(format).options(**FORMAT_OPTIONS.get(format, {}))
+        writer = rows.write.format(format).options(**WRITE_OPTIONS.get(format, {}))
         writer.save(f"{self._store.root}/{folder}", partitionBy=list(partition_by) or None)
         return Layout(dict(rows.dtypes), [folder], format=format)
 

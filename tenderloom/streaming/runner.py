@@ -11,8 +11,15 @@ from tenderloom.sources.store import Step, Store
 
 BatchWriter = Callable[[DataFrame, Store, Step], None]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the history, so it is kept on disk and only its changes are checkpointed. A
+# session's own choices take precedence.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -51,9 +58,8 @@ def run_stream(name: str, rows: DataFrame, write: BatchWriter, store: Store, pac
             write(batch, current, step)
             step.commit()
 
-    # State grows with the history, so it belongs on disk, unless the session has its own choice.
-    if spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    for setting, value in STATE_SETTINGS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         rows.writeStream.foreachBatch(commit_once)

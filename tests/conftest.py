@@ -1,14 +1,20 @@
-"""The shared Spark session, and folders of input tables."""
+"""The shared Spark session, empty tables to fill, and ways to stop a job midway."""
 
 import os
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from functools import partial
+from itertools import count
 from pathlib import Path
+from typing import Any
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tenderloom import start_session
+from tenderloom.sources.store import Step
 from tests.world import World
 
 
@@ -27,3 +33,53 @@ def spark() -> Iterator[SparkSession]:
 def world(spark: SparkSession, tmp_path: Path) -> World:
     """Empty input tables and an empty store, for a test to fill."""
     return World(spark, tmp_path)
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, Any]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep small data spread over several partitions and shuffled for joins, as large data would be."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+@contextmanager
+def _stopping(name: str, after: int = 0, *, commits: bool) -> Iterator[None]:
+    commit, attempts = Step.commit, count()
+
+    def stopping_commit(step: Step, **metrics: Any) -> None:
+        stops = step.name == name and next(attempts) == after
+        if commits or not stops:
+            commit(step, **metrics)
+        if stops:
+            raise RuntimeError("stopped by the test")
+
+    with patch.object(Step, "commit", stopping_commit), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+@pytest.fixture
+def stop_before_commit() -> Callable[..., AbstractContextManager]:
+    """A block in which the named step, having committed `after` times, dies with its files written."""
+    return partial(_stopping, commits=False)
+
+
+@pytest.fixture
+def stop_after_commit() -> Callable[..., AbstractContextManager]:
+    """A block in which the process dies right after the named step has committed."""
+    return partial(_stopping, commits=True)

@@ -1,5 +1,6 @@
-"""Every result that SQL can state equals DuckDB's answer on the shared tables."""
+"""Every result that SQL can state equals DuckDB's answer, on realistic and on hostile tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,20 +9,36 @@ from tenderloom.catalog import PLANS
 from tenderloom.plans.collection_sql import CONTRACTS_AFTER_LOAD
 from tests.compare import assert_matches_sql, shared_tables
 from tests.expected import EXPECTED_SQL
+from tests.messy import fill_messy
+from tests.world import World
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def data_dir(request):
-    folder = shared_tables(request.param)
-    if request.param == "odd" and not Path(folder).exists():
-        pytest.skip("the optional tables with extra nulls and repeats are not present")
-    return folder
+@pytest.fixture(scope="module", params=["shared", "messy"])
+def data_dir(request, spark, tmp_path_factory):
+    if request.param == "shared":
+        with_extra_nulls = shared_tables("odd")
+        return with_extra_nulls if Path(with_extra_nulls).exists() else shared_tables("sf0.01")
+    world = World(spark, tmp_path_factory.mktemp("messy"))
+    fill_messy(world, seed=1)
+    return world.data_dir
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run a few at a time, since small queries leave most cores idle."""
+
+    def compare(name):
+        return assert_matches_sql(PLANS[name](spark, data_dir), EXPECTED_SQL[name], data_dir)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_result_matches_sql(spark, data_dir, name):
-    rows = assert_matches_sql(PLANS[name](spark, data_dir), EXPECTED_SQL[name], data_dir)
-    assert rows > 0, "two empty results prove nothing"
+def test_result_matches_sql(comparisons, name):
+    assert comparisons[name].result() > 0, "two empty results prove nothing"
 
 
 def test_loaded_contracts_match_sql(spark, data_dir):

@@ -143,9 +143,11 @@ class World:
     def land_file(self, table: str, rows: pa.Table) -> None:
         """Add one file to an input table, visibly later than all files before it."""
         number = next(self._numbers)
-        path = Path(self.data_dir, f"{table}.parquet", f"{number:08}.parquet")
-        pq.write_table(rows, path)
-        os.utime(path, (number, number))
+        # A running stream must not see the file until it is complete.
+        hidden = Path(self.data_dir, f"{table}.parquet", f".{number}")
+        pq.write_table(rows, hidden)
+        os.utime(hidden, (number, number))
+        hidden.rename(hidden.with_name(f"{number:08}.parquet"))
 
     def run(self, plan: str, changes: dict[str, Any] | None = None, **options: Any) -> DataFrame:
         """Call an entry point on these tables, with `changes` to the run and its own `options`."""
