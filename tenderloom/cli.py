@@ -1,4 +1,4 @@
-"""The command line: one command per query, job and stream, and `status` to look into a store."""
+"""The command line: one command per query, job and stream, plus `init` and `status` for a store."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from datetime import date, datetime, timezone
 from typing import Any, get_args, get_origin
 
 from tenderloom.catalog import PLANS, Plan
+from tenderloom.plans.maintenance import start_empty
 from tenderloom.session import start_session
 from tenderloom.settings import Rules, Run
 from tenderloom.sources.store import Store
@@ -23,6 +24,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tenderloom").setLevel(logging.INFO)
     spark = start_session(args.master)
 
+    if args.command == "init":
+        start_empty(Store(spark, args.data, args.store))
+        return
     if args.command == "status":
         store = Store(spark, args.data, args.store)
         status = {"tables": {table: store.paths(table) for table in store.tables}, "latest_steps": store.history()}
@@ -57,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tenderloom", description="Public-procurement analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands.add_parser("init", parents=[places], help="Start a store empty instead of from the input tables.")
     commands.add_parser("status", parents=[places], help="Show where each table lies and what the last jobs reported.")
     for name, plan in PLANS.items():
         summary = inspect.getdoc(plan).splitlines()[0]

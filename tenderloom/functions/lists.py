@@ -41,7 +41,7 @@ def each_entry(frame: DataFrame, entries: str, name: str) -> DataFrame:
     """
     # A descending sort puts equal entries side by side and nulls at the end.
     return (
-        frame.selectExpr("*", f"sort_array({entries}, false) AS _sorted")
+        frame.selectExpr("*", f"if(size({entries}) > 1, sort_array({entries}, false), {entries}) AS _sorted")
         .selectExpr("*", f"posexplode(_sorted) AS (_index, {name})")
         .where(f"{name} IS NOT NULL")
         .selectExpr(

@@ -12,7 +12,8 @@ from tenderloom.functions.lists import distinct_entries
 from tenderloom.functions.numbers import discount
 from tenderloom.operators.discounts import measured_contracts
 from tenderloom.operators.joins import lookup
-from tenderloom.schemas import MARKET_KEY
+from tenderloom.schemas import MARKET_KEY, MONEY
+from tenderloom.settings import Rules
 
 # How many contracts' worth of weight the wider estimate has at each level.
 CODE_PRIOR = 5.0
@@ -59,3 +60,14 @@ def predict_discounts(model: DataFrame, tenders: DataFrame, keep: list[str], cod
         .groupBy(*keep)
         .agg(F.expr(f"double(avg(cast(local AS {_EXACT}))) AS predicted_discount"))
     )
+
+
+def suggest_bids(model: DataFrame, tenders: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """For tracked tenders with a starting price: that price less the predicted discount, as `suggested_bid`."""
+    predicted = predict_discounts(model, tenders.where("max_price > 0"), ["purchase_number", "max_price"], "ktru_codes")
+    return predicted.withColumns(
+        {
+            "suggested_bid": F.expr(f"max_price * (100 - cast(predicted_discount AS {_EXACT})) / 100").cast(MONEY),
+            "is_dumping": F.col("predicted_discount") > rules.dumping_discount,
+        }
+    )

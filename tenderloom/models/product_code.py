@@ -13,6 +13,7 @@ from tenderloom.functions.lists import filled_entries
 from tenderloom.functions.text import words
 from tenderloom.operators.joins import lookup
 from tenderloom.operators.ranking import first_per_group, leader
+from tenderloom.schemas import MARKET_KEY
 
 # Imagined counter-examples that make a clue seen once less convincing than one seen often.
 DOUBT = 2
@@ -49,3 +50,10 @@ def predict_codes(model: DataFrame, tenders: DataFrame, key: str = "purchase_num
     suggested = lookup(_each_clue(tenders, "subject"), model, ["clue"], "left")
     best = first_per_group(suggested, [key], [F.desc_nulls_last("confidence"), "predicted_code"])
     return best.select(*tenders.columns, "predicted_code", "confidence")
+
+
+def place_in_markets(model: DataFrame, tenders: DataFrame, markets: DataFrame, min_confidence: float) -> DataFrame:
+    """The tenders whose region and confidently predicted code form one of `markets`."""
+    predicted = predict_codes(model, tenders).withColumnRenamed("predicted_code", "ktru_code")
+    placed = lookup(predicted.where(F.col("confidence") >= min_confidence), markets, MARKET_KEY, "left_semi")
+    return placed.select("purchase_number", *MARKET_KEY, "confidence", "max_price", "collecting_end", "subject")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderloom.functions.lists import each_distinct
 from tenderloom.operators.suppliers import PRODUCT_GROUP_LENGTH
-from tenderloom.session import materialize, materialize_measured
+from tenderloom.session import materialize_measured
 
 MEASURES = ("contracts_count", "regions_count", "customers_count", "okpd2_groups")
 
@@ -32,33 +32,33 @@ def supplier_footprints(contracts: DataFrame) -> DataFrame:
 def segment_suppliers(footprints: DataFrame, segments: int = 4) -> DataFrame:
     """Add each supplier's `segment`, numbered from 0 by rising number of contracts.
 
-    Most suppliers are small and alike, so the distinct footprints are clustered, weighted by how
-    many suppliers have them. All segments are used if there are enough distinct footprints.
+    Equal footprints share a segment, and all segments are used if enough footprints differ.
     """
-    footprints = materialize(footprints)
     # K-means draws its first centres by position, so a fixed layout makes it repeatable.
-    laid_out = footprints.groupBy(*MEASURES).count().repartition(*MEASURES).sortWithinPartitions(*MEASURES)
-    points, measured = materialize_measured(laid_out, points=F.count("*"))
-    if measured["points"] < 2:
+    laid_out = footprints.repartition("inn").sortWithinPartitions("inn")
+    footprints, measured = materialize_measured(laid_out, suppliers=F.count("*"))
+    if not measured["suppliers"]:
         return footprints.withColumn("segment", F.lit(0))
 
-    vectors = points.select("count", array_to_vector(F.expr(_POINT)).alias("features"))
-    fitted = KMeans(k=segments, weightCol="count", solver="row", tol=0.01, seed=1).fit(vectors)
+    vectors = footprints.select(array_to_vector(F.expr(_POINT)).alias("features"))
+    fitted = KMeans(k=segments, solver="row", tol=0.02, seed=1).fit(vectors)
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
     while True:
         clusters = (
-            _with_nearest(points, centres)
+            _with_nearest(footprints, centres)
             .groupBy("nearest.cluster")
             .agg(
-                F.expr(f"sum(count * log1p({MEASURES[0]})) / sum(count) AS size"),
+                F.expr("avg(log1p(contracts_count)) AS size"),
                 F.expr(f"max(struct(nearest.distance, {_POINT} AS point)) AS outlier"),
+                F.expr(f"min({_POINT}) <> max({_POINT}) AS is_mixed"),
             )
             .collect()
         )
-        if len(clusters) >= min(segments, measured["points"]):
+        outliers = [row.outlier for row in clusters if row.is_mixed]
+        if len(clusters) == segments or not outliers:
             break
-        # K-means left a cluster empty: give its place to the point that is served worst.
-        centres = [centres[row.cluster] for row in clusters] + [max(row.outlier for row in clusters).point]
+        # K-means left a cluster empty: give its place to the footprint that is served worst.
+        centres = [centres[row.cluster] for row in clusters] + [max(outliers).point]
 
     by_size = [row.cluster for row in sorted(clusters, key=lambda row: (row.size, row.cluster))]
     segment = F.array_position(F.lit(by_size), F.col("nearest.cluster")) - 1

@@ -1,24 +1,24 @@
 """The risk that a contract is terminated rather than completed, as a scorecard.
 
 Every trait of a contract (its supplier, its market, its band of discount and so on) is worth the
-log-odds by which past contracts with that trait departed from the norm. A logistic regression
-weighs the kinds of trait against each other, and the weighted sum gives a probability.
+log-odds by which past contracts with that trait departed from the norm, and the points add up to a
+probability. Each record is shrunk toward the norm by empirical Bayes: hardly at all for a kind of
+trait whose values truly differ, and almost wholly for one that shows only noise. Fitting takes a
+single aggregation over the contracts.
 """
 
-import math
-
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.functions.numbers import discount
 from tenderloom.operators.joins import lookup
-from tenderloom.session import materialize, materialize_measured
+from tenderloom.schemas import TEXT_LIST
+from tenderloom.session import materialize
 
-# Each kind of trait, with the SQL for a contract's list of values.
+# Each kind of trait, with the SQL for a contract's list of values. All contracts share the base.
 TRAITS = {
+    "base": "array('')",
     "supplier": "suppliers",
     "customer": "array(customer)",
     "region": "array(string(region_code))",
@@ -28,25 +28,6 @@ TRAITS = {
     "price": "array(string(floor(log2(price))))",
 }
 
-INPUT_COLUMNS = (
-    "reg_num",
-    "was_terminated",
-    "suppliers",
-    "customer",
-    "region_code",
-    "ktru",
-    "price",
-    "start_price",
-    "exe_start",
-    "exe_end",
-)
-
-# The scorecard row that every contract starts from.
-BASE = "base"
-
-# How many average contracts are mixed into the record of each trait.
-PRIOR = 10
-
 
 def with_outcome(contracts: DataFrame) -> DataFrame:
     """Running, terminated and completed contracts, with `was_terminated`: null while they run."""
@@ -54,60 +35,60 @@ def with_outcome(contracts: DataFrame) -> DataFrame:
     return known.withColumn("was_terminated", F.expr("nullif(stage, 'E') = 'ET'"))
 
 
-def _each_trait(contracts: DataFrame) -> DataFrame:
-    """One row per contract, kind of `trait` and `value`. An unknown value is the empty text."""
-    cells = ", ".join(f"'{trait}', {values}" for trait, values in TRAITS.items())
+def with_traits(contracts: DataFrame) -> DataFrame:
+    """Reduce contracts that have an outcome column and a `start_price` to one list per kind of trait."""
+    # One type for all lists: `unpivot` would take from the first whether entries can be null.
+    traits = [f"cast(array_distinct({values}) AS {TEXT_LIST}) AS {trait}" for trait, values in TRAITS.items()]
+    discounted = contracts.withColumn("discount", discount(F.col("price"), F.col("start_price")))
+    return discounted.selectExpr("reg_num", "published_at", "was_terminated", *traits)
+
+
+def _each_trait(described: DataFrame) -> DataFrame:
+    """One row per contract, kind of `trait` and `value`, with that value's `share` of the kind.
+
+    An unknown value is the empty text.
+    """
     return (
-        contracts.withColumn("discount", discount(F.col("price"), F.col("start_price")))
-        .selectExpr("reg_num", "was_terminated", f"explode(map({cells})) AS (trait, entries)")
-        .selectExpr("reg_num", "was_terminated", "trait", "explode_outer(array_distinct(entries)) AS value")
+        described.unpivot(["reg_num", "was_terminated"], list(TRAITS), "trait", "entries")
+        .withColumn("share", F.expr("1 / greatest(size(entries), 1)"))
+        .withColumn("value", F.explode_outer("entries"))
         .fillna({"value": ""})
     )
 
 
 def fit_scorecard(finished: DataFrame) -> DataFrame:
-    """The model: the `points` of each `trait` and `value`, from contracts with an outcome and `start_price`."""
-    is_contract = F.col("trait") == "price"
-    traits, seen = materialize_measured(
-        _each_trait(finished).withColumn("label", F.col("was_terminated").cast("int")),
-        contracts=F.count_if(is_contract),
-        terminated=F.count_if(is_contract & F.col("was_terminated")),
+    """The model: the `points` of each `trait` and `value`, from the traits of contracts that have ended."""
+    records = materialize(
+        _each_trait(finished)
+        .groupBy("trait", "value")
+        .agg(F.expr("double(count(*)) AS n"), F.expr("double(count_if(was_terminated)) AS bad"))
     )
-    norm = (seen["terminated"] + 1) / (seen["contracts"] + 2)
-    norm_odds = math.log(norm / (1 - norm))
-
-    def evidence(bad: str, good: str) -> str:
-        return f"ln(({bad} + {PRIOR * norm}D) / ({good} + {PRIOR * (1 - norm)}D)) - ({norm_odds}D)"
-
-    records = traits.groupBy("trait", "value").agg(F.expr("sum(label) AS bad"), F.expr("sum(1 - label) AS good"))
-    intercept, weights = norm_odds, [0.0] * len(TRAITS)
-    if 0 < seen["terminated"] < seen["contracts"]:
-        # A contract's own outcome is taken out of its evidence, or rare traits would look infallible.
-        held_out = lookup(traits, records, ["trait", "value"]).selectExpr(
-            "reg_num", "label", "trait", f"{evidence('bad - label', 'good - 1 + label')} AS evidence"
+    # The beta-binomial moment estimate: how much more the values' rates vary than chance explains
+    # gives the correlation within a value, and from that the weight of the norm, in contracts.
+    kinds = (
+        records.groupBy("trait")
+        .agg(
+            F.expr("(sum(bad) + 1) / (sum(n) + 2) AS norm"),
+            F.expr("sum(bad * bad / n) - sum(bad) * sum(bad) / sum(n) AS scatter"),
+            F.expr("count(*) - 1 AS by_chance"),
+            F.expr("sum(n) - sum(n * n) / sum(n) - (count(*) - 1) AS at_most"),
         )
-        intercept, weights = _weigh_traits(held_out)
-
-    weight = " ".join(f"WHEN '{trait}' THEN {weight:.6f}D" for trait, weight in zip(TRAITS, weights))
-    points = records.selectExpr("trait", "value", f"CASE trait {weight} END * ({evidence('bad', 'good')}) AS points")
-    return points.union(finished.sparkSession.sql(f"SELECT '{BASE}', '', {intercept:.6f}D"))
-
-
-def _weigh_traits(evidence: DataFrame) -> tuple[float, list[float]]:
-    means = ", ".join(f"avg(evidence) FILTER (WHERE trait = '{trait}')" for trait in TRAITS)
-    examples = evidence.groupBy("reg_num", "label").agg(array_to_vector(F.expr(f"array({means})")).alias("features"))
-    fitted = LogisticRegression(regParam=0.001, tol=1e-4).fit(materialize(examples.select("label", "features")))
-    return fitted.intercept, list(fitted.coefficients)
+        .withColumn("correlation", F.expr("(scatter / (norm * (1 - norm)) - by_chance) / greatest(at_most, 1)"))
+        .selectExpr("trait", "norm", "round(1 / least(greatest(correlation, 1e-4), 0.5) - 1, 1) AS prior")
+    )
+    odds = "ln((bad + prior * norm) / (n - bad + prior * (1 - norm)))"
+    # The broadcast holds one row per kind of trait.
+    return records.join(F.broadcast(kinds), "trait").selectExpr(
+        "trait", "value", f"{odds} - if(trait = 'base', 0, ln(norm / (1 - norm))) AS points"
+    )
 
 
-def score_contracts(scorecard: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Each contract's `risk`, beside its outcome. A trait that was never seen is worth no points."""
-    base = scorecard.where(F.col("trait") == BASE).agg(F.max("points")).scalar()
-    points = " + ".join(f"avg(nvl(points, 0)) FILTER (WHERE trait = '{trait}')" for trait in TRAITS)
-    # Rounding hides the last bits, which depend on the order in which points are added.
-    risk = F.round(1 / (1 + F.exp(-base - F.expr(points))), 9)
-    scored = lookup(_each_trait(contracts), scorecard, ["trait", "value"], "left")
-    return scored.groupBy("reg_num", "was_terminated").agg(risk.alias("risk"))
+def score_contracts(scorecard: DataFrame, described: DataFrame) -> DataFrame:
+    """Each contract's `risk` from its traits, beside its outcome. An unseen value is worth no points."""
+    # Points are added as decimals, so that the order of rows cannot change a risk.
+    risk = F.expr("1 / (1 + exp(-sum(cast(nvl(points, 0) * share AS decimal(8,6))))) AS risk")
+    scored = lookup(_each_trait(described), scorecard, ["trait", "value"], "left")
+    return scored.groupBy("reg_num", "was_terminated").agg(risk)
 
 
 def ranking_quality(scored: DataFrame) -> float:

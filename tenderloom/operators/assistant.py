@@ -19,7 +19,7 @@ from tenderloom.functions.text import null_if_empty
 from tenderloom.operators.chat import fit_to_channel, session_context
 from tenderloom.operators.contracts import eligible_contracts
 from tenderloom.operators.dumping import USABLE_CHECK
-from tenderloom.operators.joins import lookup
+from tenderloom.operators.joins import lookup, narrow_to
 from tenderloom.operators.monitor import expire_purchases
 from tenderloom.operators.ranking import leader, number_rows
 from tenderloom.operators.sequences import carry_forward
@@ -42,13 +42,19 @@ class Topic(NamedTuple):
 
 TOPICS = {
     "niches": Topic("ниш|niche", "Verified niches: %1$s. The busiest is %4$s, with %5$s contracts."),
-    "suppliers": Topic("поставщик|supplier", "Candidate suppliers: %1$s. The most active is %4$s, with %5$s contracts."),
+    "suppliers": Topic(
+        "поставщик|supplier",
+        "Candidate suppliers: %1$s. The most active is %4$s, with %5$s contracts.",
+    ),
     "customers": Topic("заказчик|customer", "Customers: %1$s. The most active is %4$s, with %5$s of %2$s contracts."),
     "prices": Topic(
         "цен|контракт|объ[её]м|спрос|price|contract|volume|demand",
         "Contracts: %2$s, at %3$s RUB on average. The most traded code is %4$s, with %5$s.",
     ),
-    "discounts": Topic("скидк|демпинг|риск|discount|dumping|risk", "Checked tenders: %2$s. The mean discount is %3$s%%."),
+    "discounts": Topic(
+        "скидк|демпинг|риск|discount|dumping|risk",
+        "Checked tenders: %2$s. The mean discount is %3$s%%.",
+    ),
     "tenders": Topic("закупк|тендер|заявк|tender|purchase|bid", "Open tenders: %2$s, starting at %3$s RUB on average."),
 }
 NOTHING_FOUND = "The tables hold no %s for this."
@@ -63,28 +69,25 @@ _SCOPE = ["topic", "region", "code"]
 
 def topic_facts(tables: dict[str, DataFrame], as_of: datetime, rules: Rules = Rules()) -> DataFrame:
     """The rows behind all topics: where each applies, the `item` it is about, its `weight` and `value`."""
-    open_tenders, _ = expire_purchases(tables["active_purchases"], as_of)
-    sources = {
-        "niches": tables["target_niches"]
-        .where("status = 'verified'")
-        .selectExpr("region_code", "array(ktru_code)", "ktru_code || ' in region ' || region_code", "total_contracts", "0"),
-        "suppliers": tables["supplier_candidates"].selectExpr("NULL", "array(ktru_code)", "inn", "contracts_count", "0"),
-        "customers": eligible_contracts(tables["contracts"], as_of, rules)
-        .where("customer IS NOT NULL")
-        .selectExpr("region_code", "ktru", "customer", "1", "0"),
-        "prices": tables["contract_stats"]
-        .where("classifier_type = 'ktru' AND avg_price IS NOT NULL")
-        .selectExpr("region_code", "array(classifier_code)", "classifier_code", "contracts_count", "avg_price"),
-        "discounts": tables["dumping_checks"]
-        .where(USABLE_CHECK)
-        .selectExpr("region_code", "array(ktru_code)", "NULL", "1", "dumping_pct"),
-        "tenders": open_tenders.where("max_price > 0").selectExpr("region_code", "ktru_codes", "NULL", "1", "max_price"),
-    }
-    labelled = (
-        rows.toDF("region_code", "codes", "item", "weight", "value").withColumn("topic", F.lit(topic))
-        for topic, rows in sources.items()
-    )
-    return reduce(DataFrame.union, labelled)
+
+    def facts(topic: str, rows: DataFrame, **sql: str) -> DataFrame:
+        usual = {"region_code": "region_code", "codes": "array(ktru_code)", "item": "NULL", "weight": "1", "value": "0"}
+        return rows.selectExpr(f"'{topic}' AS topic", *[f"{value} AS {name}" for name, value in (usual | sql).items()])
+
+    niches = tables["target_niches"].where("status = 'verified'")
+    contracts = eligible_contracts(tables["contracts"], as_of, rules).where("customer IS NOT NULL")
+    stats = tables["contract_stats"].where("classifier_type = 'ktru' AND avg_price IS NOT NULL")
+    stats = stats.withColumnRenamed("classifier_code", "ktru_code")
+    open_tenders, _ = expire_purchases(tables["active_purchases"].where("max_price > 0"), as_of)
+    sources = [
+        facts("niches", niches, item="ktru_code || ' in region ' || region_code", weight="total_contracts"),
+        facts("suppliers", tables["supplier_candidates"], region_code="NULL", item="inn", weight="contracts_count"),
+        facts("customers", contracts, codes="ktru", item="customer"),
+        facts("prices", stats, item="ktru_code", weight="contracts_count", value="avg_price"),
+        facts("discounts", tables["dumping_checks"].where(USABLE_CHECK), value="dumping_pct"),
+        facts("tenders", open_tenders, codes="ktru_codes", value="max_price"),
+    ]
+    return reduce(DataFrame.union, sources)
 
 
 def understand(questions: DataFrame, history: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -93,7 +96,7 @@ def understand(questions: DataFrame, history: DataFrame, rules: Rules = Rules())
     What it does not name comes from the session's earlier questions, or else from what the user
     wrote in the session's remembered messages.
     """
-    asking = lookup(history, questions.select("session_id").distinct(), ["session_id"], "left_semi")
+    asking = narrow_to(history, questions, ["session_id"])
     remembered = (
         with_document(session_context(asking, rules), "message")
         .where(DOCUMENT["type"].text() == "human")
@@ -115,7 +118,7 @@ def understand(questions: DataFrame, history: DataFrame, rules: Rules = Rules())
 def answer_questions(questions: DataFrame, history: DataFrame, facts: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Answer normalized messages from `topic_facts`: the `question`, its scope and the reply as `text`."""
     understood = materialize(understand(questions, history, rules))
-    figures = _figures(facts, understood.select(*_SCOPE).distinct())
+    figures = _figures(facts, understood)
 
     finding = F.when(F.isnull("items"), F.format_string(NOTHING_FOUND, "topic"))
     for name, topic in TOPICS.items():
@@ -159,21 +162,22 @@ def _with_mentions(messages: DataFrame) -> DataFrame:
         return null_if_empty(F.regexp_extract(F.lower("text"), pattern, group))
 
     any_stem = "|".join(topic.stems for topic in TOPICS.values())
+    topics = [F.when(F.col("stem").rlike(f"^({topic.stems})"), name) for name, topic in TOPICS.items()]
     mentions = {
-        "topic": F.coalesce(*[F.when(F.col("stem").rlike(f"^({topic.stems})"), name) for name, topic in TOPICS.items()]),
+        "topic": F.coalesce(*topics),
         "region": first_match(_REGION, 1).cast("int").cast("string"),
         "code": first_match(_KTRU_CODE),
     }
     return messages.withColumn("stem", first_match(rf"(?U)\b({any_stem})")).withColumns(mentions).drop("stem")
 
 
-def _figures(facts: DataFrame, scopes: DataFrame) -> DataFrame:
+def _figures(facts: DataFrame, questions: DataFrame) -> DataFrame:
     """Summarise the facts for each scope that was asked about."""
     scoped = facts.withColumn("region", F.expr("explode(array('', string(region_code)))")).withColumn(
         "code", F.explode(F.array_append(filled_entries(or_empty("codes")), ""))
     )
     return (
-        lookup(scoped, scopes, _SCOPE, "left_semi")
+        narrow_to(scoped, questions, _SCOPE)
         .groupBy(*_SCOPE, "item")
         .agg(F.expr("sum(weight) AS item_weight"), F.expr("sum(value * weight) AS item_value"))
         .groupBy(*_SCOPE)

@@ -18,9 +18,7 @@ from tenderloom.settings import Rules
 def bid_advice(active: DataFrame, niches: DataFrame, as_of: datetime, rules: Rules = Rules()) -> DataFrame:
     """For each open tender: bid, skip or review, going by its niches, and the prices that are safe to offer."""
     still_open, _ = expire_purchases(active, as_of)
-    per_code = still_open.select(
-        "purchase_number", "max_price", "region_code", F.explode_outer(distinct_entries("ktru_codes")).alias("ktru_code")
-    )
+    per_code = still_open.drop("status").withColumn("ktru_code", F.explode_outer(distinct_entries("ktru_codes")))
     advice = """CASE WHEN any(status IN ('toxic', 'risky')) THEN 'skip'
                      WHEN any(status = 'verified') THEN 'bid'
                      ELSE 'review' END AS advice"""

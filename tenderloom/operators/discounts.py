@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderloom.functions.lists import distinct_entries, each_distinct
 from tenderloom.functions.numbers import discount, dumping_pct
 from tenderloom.operators.contracts import eligible_contracts, niche_contracts
-from tenderloom.operators.dumping import mean_dumping, start_prices, with_start_price
+from tenderloom.operators.dumping import mean_dumping, start_prices, with_start_price_of_few
 from tenderloom.operators.joins import lookup
 from tenderloom.operators.monitor import watchlist
 from tenderloom.schemas import MARKET_KEY, MONEY
@@ -36,12 +36,19 @@ def contract_discounts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame
     return discounts.withColumn("is_dumping", F.coalesce(F.col("dumping_pct") > rules.dumping_discount, F.lit(False)))
 
 
+def _priced_niche_contracts(
+    niches: DataFrame, contracts: DataFrame, details: DataFrame, as_of: datetime, rules: Rules
+) -> DataFrame:
+    in_niches = niche_contracts(eligible_contracts(contracts, as_of, rules), niches)
+    return with_start_price_of_few(in_niches.select(*MARKET_KEY, "purchase_number", "price", "suppliers"), details)
+
+
 def dumping_census(
     niches: DataFrame, contracts: DataFrame, details: DataFrame, as_of: datetime, rules: Rules = Rules()
 ) -> DataFrame:
     """Each niche's mean discount over all its eligible contracts, beside the sampled figure."""
     census = (
-        measured_contracts(niche_contracts(eligible_contracts(contracts, as_of, rules), niches), details)
+        _priced_niche_contracts(niches, contracts, details, as_of, rules)
         .withColumn("dumping_pct", dumping_pct(F.col("price"), F.col("start_price")))
         .groupBy(*MARKET_KEY)
         .agg(F.count("dumping_pct").alias("measured"), mean_dumping().alias("mean"))
@@ -86,7 +93,7 @@ def supplier_margins(
     niches: DataFrame, contracts: DataFrame, details: DataFrame, as_of: datetime, rules: Rules = Rules()
 ) -> DataFrame:
     """The past winners of each verified niche, with their mean and deepest discount."""
-    won = with_start_price(niche_contracts(eligible_contracts(contracts, as_of, rules), watchlist(niches)), details)
+    won = _priced_niche_contracts(watchlist(niches), contracts, details, as_of, rules)
     discounted = won.withColumn("discount", discount(F.col("price"), F.col("start_price")))
     return (
         each_distinct(discounted, "suppliers", "inn")

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tenderloom.functions.documents import DOCUMENT, with_document
 from tenderloom.functions.numbers import START_PRICE, dumping_pct, mean_pct
 from tenderloom.operators.contracts import eligible_contracts
-from tenderloom.operators.joins import lookup
+from tenderloom.operators.joins import lookup, materialize_with_keys
 from tenderloom.operators.ranking import first_per_group, top_per_group
 from tenderloom.schemas import DUMPING_CHECKS, MARKET_KEY, MONEY, PERCENT
-from tenderloom.session import materialize
 from tenderloom.settings import Rules
 
-# The spellings under which a lookup answer gives the starting price, in order of preference.
+# The spellings under which a lookup answer gives the starting price, in the order in which they are tried.
 START_PRICE_FIELDS = ("maxPrice", "max_price")
 
 # A failed lookup is stored with a starting price of 0, and says nothing about discounts.
@@ -43,8 +42,7 @@ def with_start_price(contracts: DataFrame, details: DataFrame) -> DataFrame:
 
 def with_start_price_of_few(contracts: DataFrame, details: DataFrame) -> DataFrame:
     """`with_start_price` for a narrow selection: only the answers that it needs are parsed."""
-    contracts = materialize(contracts)
-    needed = contracts.select("purchase_number").distinct()
+    contracts, needed = materialize_with_keys(contracts, ["purchase_number"])
     return with_start_price(contracts, lookup(details, needed, ["purchase_number"], "left_semi"))
 
 

@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderloom.session import materialize_measured
+
 # The most bytes, as measured in an earlier pass, that are broadcast on request.
 BROADCAST_LIMIT = 64 * 2**20
 
+# What a row costs in a broadcast table, besides its values.
+_ROW_OVERHEAD = 48
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts, which may crowd on one key, to a dimension with few rows per key.
@@ -19,3 +24,26 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str
     """
     restated = dimension.withColumns({name: F.expr(f"greatest({name}, {name})") for name in key})
     return facts.join(restated, list(key), how)
+
+
+def fits_broadcast(rows: int, value_bytes: int) -> bool:
+    """Whether a measured number of rows, whose values take `value_bytes` in all, may be broadcast."""
+    return rows * _ROW_OVERHEAD + value_bytes <= BROADCAST_LIMIT
+
+
+def materialize_with_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Materialize a selection, and return it with its keys, ready to filter a large table by semi-join.
+
+    The planner sizes a selection by the table it came from, and would shuffle the large table even
+    for a handful of keys. So the keys are measured here, and broadcast if they are within the limit.
+    """
+    key_bytes = F.coalesce(F.sum(F.octet_length(F.concat_ws("", *key))), F.lit(0))
+    rows, measured = materialize_measured(rows, rows=F.count("*"), value_bytes=key_bytes)
+    keys = rows.select(*key)
+    return rows, F.broadcast(keys) if fits_broadcast(**measured) else keys.distinct()
+
+
+def narrow_to(table: DataFrame, selection: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in a selection that is usually, but not always, small."""
+    _, keys = materialize_with_keys(selection.select(*key).distinct(), key)
+    return lookup(table, keys, key, "left_semi")

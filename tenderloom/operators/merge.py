@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.session import materialize
+from tenderloom.operators.joins import materialize_with_keys
 
 # The column in which `upsert` says what it did to a row: 'inserted', 'updated' or null.
 ACTION = "merge_action"
@@ -17,8 +17,8 @@ def absent_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
     An anti-join can only broadcast its right side, so the stored keys are first narrowed to the
     incoming ones. A small load then scans the key of a huge table without shuffling it.
     """
-    incoming = materialize(incoming)
-    known = stored.select(*key).join(incoming.select(*key), list(key), "left_semi")
+    incoming, incoming_keys = materialize_with_keys(incoming, key)
+    known = stored.select(*key).join(incoming_keys, list(key), "left_semi")
     return incoming.join(known, list(key), "left_anti")
 
 

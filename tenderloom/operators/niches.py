@@ -92,13 +92,14 @@ def failed_test(rules: Rules, max_suppliers: Column | None = None, factor: Colum
     """
     max_suppliers = F.lit(rules.max_suppliers) if max_suppliers is None else max_suppliers
     factor = F.lit(rules.median_factor) if factor is None else factor
+    # Both ratios are brought to one denominator. The casts leave room for the factor's decimals:
+    # at 38 whole digits, Spark would round them away before comparing.
+    own = F.expr("cast(total_contracts * median_denominator AS decimal(32,0))")
+    median = F.expr("cast(unique_suppliers * median_numerator AS decimal(32,0))")
     return (
         F.when(F.col("regions") < rules.min_regions, "few_regions")
         .when(F.col("unique_suppliers") > max_suppliers, "many_suppliers")
-        .when(
-            F.expr("total_contracts * median_denominator") <= F.expr("unique_suppliers * median_numerator") * factor,
-            "low_ratio",
-        )
+        .when(own <= median * factor, "low_ratio")
     )
 
 
@@ -146,9 +147,12 @@ def refresh_niches(niches: DataFrame, contracts: DataFrame, as_of: datetime, rul
 
 
 def niche_wins(niches: DataFrame, contracts: DataFrame, as_of: datetime, rules: Rules = Rules()) -> DataFrame:
-    """The `supplier_wins` of the given niches only."""
-    paired = market_pairings(contracts, as_of, rules)
-    return supplier_wins(lookup(paired, niches.select(*MARKET_KEY), MARKET_KEY, "left_semi"))
+    """The `supplier_wins` of the given niches only.
+
+    If the niches are few enough to broadcast, Spark moves their filter ahead of the aggregation.
+    """
+    wins = supplier_wins(market_pairings(contracts, as_of, rules))
+    return lookup(wins, niches.select(*MARKET_KEY), MARKET_KEY, "left_semi")
 
 
 def top_winners(wins: DataFrame) -> DataFrame:

@@ -7,12 +7,11 @@ runs up to that point together means that long stretches of failed lookups cost
 """
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderloom.operators.dumping import USABLE_CHECK, latest_per_niche, with_check_result
+from tenderloom.operators.dumping import USABLE_CHECK, latest_per_niche
 from tenderloom.operators.joins import lookup
 from tenderloom.schemas import DUMPING_CHECKS, MARKET_KEY
 from tenderloom.session import materialize, materialize_measured

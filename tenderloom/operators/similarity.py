@@ -11,11 +11,11 @@ and listing all similar pairs would be quadratic. The search therefore has two p
 So a tender always gets as many comparables as were asked for, or all there are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderloom.functions.text import words
-from tenderloom.operators.joins import BROADCAST_LIMIT, lookup
+from tenderloom.operators.joins import fits_broadcast, lookup
 from tenderloom.operators.ranking import Order, top_per_group
 from tenderloom.session import materialize, materialize_measured
 
@@ -27,6 +27,8 @@ _SHORT_SUBJECT = 16
 _LONG_SUBJECT = _SHORT_SUBJECT - 1
 _SKETCH_WIDTHS = (2, 4, 8, 16) * 8
 
+_MOST_SIGNATURES = 1 + _SHORT_SUBJECT * (_SHORT_SUBJECT + 1) // 2 + len(_SKETCH_WIDTHS)
+
 # Keeps float noise from tightening a bound that a pair meets exactly.
 _SLACK = 1e-9
 
@@ -36,40 +38,35 @@ def comparable_contracts(
 ) -> DataFrame:
     """Up to `count` priced contracts from other tenders for each tracked tender, with their `similarity`.
 
-    The closest one returned is within `tolerance` of the closest there is: always for short
-    subjects, and with high probability for long ones.
+    The closest one returned is within `tolerance` of the closest there is. That can fail, rarely,
+    for long subjects, whose signatures are random, and where a tender's own lots crowd a signature.
     """
-    tenders, tender_bytes = _materialize_sized(_with_word_set(active).select("purchase_number", "words"))
+    # The planner cannot see how far exploding words multiplies rows, so the tenders are measured
+    # to decide whether their signatures and probes may be broadcast.
+    worded = _with_word_set(active).select("purchase_number", "words")
+    tenders, measured = materialize_measured(worded, signatures=F.count("*") * _MOST_SIGNATURES)
     subjects = materialize(_distinct_subjects(contracts, count))
-
-    candidates = _signature_matches(tenders, tender_bytes, subjects, count)
+    are_few = fits_broadcast(measured["signatures"], 8 * measured["signatures"])
+    candidates = _signature_matches(tenders, are_few, subjects, count)
     quick = materialize(_closest(_verified(candidates, min_similarity), count))
+
     # A short subject that the first pass could not see differs by at least three words.
     best_unseen = F.expr(f"if(size(words) < {_LONG_SUBJECT}, size(words) / (size(words) + 3), 0)")
     found = quick.groupBy("purchase_number").agg(F.count("*").alias("found"), F.max("similarity").alias("best"))
-    unsettled, unsettled_bytes = _materialize_sized(
+    unsettled, probes = materialize_measured(
         tenders.join(found, "purchase_number", "left")
         .where(~F.col("found").eqNullSafe(count) | (F.col("best") + tolerance < best_unseen + _SLACK))
-        .select("purchase_number", "words")
+        .selectExpr("purchase_number", "words AS wanted"),
+        rows=F.expr("nvl(sum(size(wanted)), 0)"),
+        value_bytes=F.expr("nvl(sum(size(wanted) * (24L + octet_length(purchase_number))), 0)"),
     )
 
-    unsettled = unsettled.withColumnRenamed("words", "wanted")
-    candidates = _rare_word_matches(unsettled, unsettled_bytes, subjects, min_similarity)
-    shortlists = _shortlist(_verified(candidates, min_similarity).distinct(), ["wanted"], _closest_first(), count)
+    candidates = _rare_word_matches(unsettled, fits_broadcast(**probes), subjects, min_similarity)
+    shortlists = _shortlist(_verified(candidates, min_similarity), ["wanted"], _closest_first(), count)
     thorough = _closest(lookup(unsettled, shortlists, ["wanted"]), count)
     return quick.join(unsettled, "purchase_number", "left_anti").unionByName(thorough)
 
 
-def _materialize_sized(tenders: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize tenders, and bound the bytes of their signatures or probes.
-
-    The planner cannot see how far exploding words multiplies rows, so it is not left to choose
-    which side of those joins to broadcast.
-    """
-    stored, measured = materialize_measured(tenders, size=F.expr("sum(8L * (size(words) + 6) * size(words))"))
-    return stored, measured["size"] or 0
-
-
 def _with_word_set(rows: DataFrame) -> DataFrame:
     """Keep the rows whose subject has words, and add those as a sorted set of 64-bit hashes."""
     worded = rows.where(F.col("subject").rlike(r"[\p{L}\p{N}]"))
@@ -116,11 +113,11 @@ def _signed(rows: DataFrame) -> DataFrame:
     return short.union(long)
 
 
-def _signature_matches(tenders: DataFrame, tender_bytes: int, subjects: DataFrame, count: int) -> DataFrame:
+def _signature_matches(tenders: DataFrame, are_few: bool, subjects: DataFrame, count: int) -> DataFrame:
     """Pair tenders with the shortest subjects under each of their signatures, which are the most similar."""
     asked = _signed(tenders)
-    signed = _signed(subjects.select("subject_id", "words")).selectExpr("signature", "subject_id", "size(words) AS size")
-    if tender_bytes <= BROADCAST_LIMIT:
+    signed = _signed(subjects).selectExpr("signature", "subject_id", "size(words) AS size")
+    if are_few:
         signed = signed.join(F.broadcast(asked.select("signature")), "signature", "left_semi")
     best = top_per_group(signed, ["signature"], ["size", "subject_id"], count + 1)
     pairs = lookup(asked.hint("merge"), best, ["signature"])
@@ -128,26 +125,39 @@ def _signature_matches(tenders: DataFrame, tender_bytes: int, subjects: DataFram
     return lookup(distinct_pairs, subjects, ["subject_id"])
 
 
-def _rare_word_matches(tenders: DataFrame, tender_bytes: int, subjects: DataFrame, min_similarity: float) -> DataFrame:
+def _rare_word_matches(tenders: DataFrame, are_few: bool, subjects: DataFrame, min_similarity: float) -> DataFrame:
     """Pair each distinct `wanted` set with every subject that could reach `min_similarity` with it.
 
     A subject that lacks the set's `missed` rarest words shares at most the others, and has all of
     those missed words against it. This is the prefix filter of Xiao et al., "Efficient Similarity
-    Joins for Near Duplicate Detection" (2008).
+    Joins for Near Duplicate Detection" (2008). Most pairs that pass it are then ruled out by their
+    word masks, before the subject's words are fetched.
     """
-    postings = subjects.withColumn("word", F.explode("words"))
-    wanted_words = tenders.select("wanted").distinct().withColumn("word", F.explode("wanted"))
+    postings = _each_word(subjects, "subject_id", "words")
+    wanted_sets = tenders.groupBy("wanted").agg(F.min("purchase_number").alias("wanted_id"))
+    asked = _each_word(wanted_sets, "wanted_id", "wanted").toDF("wanted_id", "wanted_size", "wanted_mask", "word")
     floor = min_similarity - _SLACK
     probes = (
-        lookup(wanted_words, postings.groupBy("word").count(), ["word"], "left")
-        .groupBy("wanted")
-        .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS rarest_first"))
-        .selectExpr("wanted", "posexplode(rarest_first) AS (missed, word)")
-        .where(F.expr("(size(wanted) - missed) / size(wanted)") >= floor)
+        lookup(asked, postings.groupBy("word").count(), ["word"], "left")
+        .withColumn("missed", F.row_number().over(Window.partitionBy("wanted_id").orderBy("count", "word")) - 1)
+        .where(F.expr("(wanted_size - missed) / wanted_size") >= floor)
+        .hint("broadcast" if are_few else "merge")
     )
-    probes = probes.hint("broadcast" if tender_bytes <= BROADCAST_LIMIT else "merge")
-    at_best = F.expr("least(size(words) / size(wanted), (size(wanted) - missed) / (size(words) + missed))")
-    return postings.join(probes, "word").where(at_best >= floor).select("wanted", "words", "offers")
+    most_shared = "least(size, wanted_size - missed, (size + wanted_size - bit_count(mask ^ wanted_mask)) div 2)"
+    at_best = F.expr(f"{most_shared} / (size + wanted_size - {most_shared})")
+    pairs = postings.join(probes, "word").where(at_best >= floor).select("wanted_id", "subject_id").distinct()
+    return lookup(lookup(pairs, wanted_sets, ["wanted_id"]), subjects, ["subject_id"])
+
+
+def _each_word(sets: DataFrame, key: str, word_set: str) -> DataFrame:
+    """One narrow row per `word` of each set, with the set's `size` and `mask`.
+
+    A mask has one of 64 bits for each word, so two sets differ in at least as many words as their
+    masks do in bits.
+    """
+    mask = f"aggregate({word_set}, 0L, (mask, word) -> mask | shiftleft(1L, int(word & 63))) AS mask"
+    summarised = sets.selectExpr(key, word_set, f"size({word_set}) AS size", mask)
+    return summarised.selectExpr(key, "size", "mask", f"explode({word_set}) AS word")
 
 
 def _verified(pairs: DataFrame, min_similarity: float) -> DataFrame:

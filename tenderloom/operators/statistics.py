@@ -10,7 +10,7 @@ from tenderloom.functions.lists import distinct_entries, each_classifier, each_d
 from tenderloom.functions.numbers import mean_price
 from tenderloom.functions.times import month_of
 from tenderloom.operators.contracts import pairings
-from tenderloom.operators.joins import lookup
+from tenderloom.operators.joins import narrow_to
 from tenderloom.operators.medians import median_price
 from tenderloom.operators.merge import mark_inserts, upsert
 from tenderloom.operators.ranking import top_rows
@@ -40,7 +40,8 @@ def _measure(paired: DataFrame, as_of: datetime) -> DataFrame:
         F.count_distinct("inn").alias("unique_suppliers"),
     )
     # Two distinct counts in one aggregate would triple every row. Apart, they end up partitioned alike.
-    customers = paired.where("opens_contract").groupBy(*STATS_KEY).agg(F.expr("count(DISTINCT customer) AS unique_customers"))
+    purchases = paired.where("opens_contract")
+    customers = purchases.groupBy(*STATS_KEY).agg(F.count_distinct("customer").alias("unique_customers"))
     stamped = {"stddev_price": F.col("stddev_unrounded").try_cast(MONEY), "refreshed_at": F.lit(as_of)}
     return measured.join(customers, STATS_KEY).withColumns(stamped).selectExpr(*CONTRACT_STATS.names)
 
@@ -67,8 +68,7 @@ def touched_stats(stats: DataFrame, contracts: DataFrame, as_of: datetime) -> Da
     """
     last_refresh = stats.agg(F.max("refreshed_at")).scalar()
     arrivals = contracts.where(F.coalesce(F.col("created_at") > last_refresh, F.lit(True)))
-    touched = monthly_pairings(arrivals).select(*STATS_KEY).distinct()
-    measured = _measure(lookup(monthly_pairings(contracts), touched, STATS_KEY, "left_semi"), as_of)
+    measured = _measure(narrow_to(monthly_pairings(contracts), monthly_pairings(arrivals), STATS_KEY), as_of)
     return mark_inserts(stats, measured, STATS_KEY)
 
 

@@ -30,16 +30,13 @@ def active_suppliers(niches: DataFrame, contracts: DataFrame, as_of: datetime, r
     """
     codes = niches.where(AWAITS_SUPPLIER).select("ktru_code").distinct()
     recent = pairings(eligible_contracts(contracts, as_of, rules, rules.supplier_months))
-    return (
-        lookup(recent, codes, ["ktru_code"], "left_semi")
-        .groupBy(*CANDIDATE_KEY)
-        .agg(
-            F.expr("count_if(ktru_code_is_first AND inn_is_first) AS contracts_count"),
-            F.sum("price").try_cast(MONEY).alias("total_volume"),
-            F.count_distinct("region_code").alias("regions_count"),
-        )
-        .where(f"contracts_count >= {rules.min_supplier_contracts:d}")
+    activity = recent.groupBy(*CANDIDATE_KEY).agg(
+        F.expr("count_if(ktru_code_is_first AND inn_is_first) AS contracts_count"),
+        F.sum("price").try_cast(MONEY).alias("total_volume"),
+        F.count_distinct("region_code").alias("regions_count"),
     )
+    repeated = activity.where(f"contracts_count >= {rules.min_supplier_contracts:d}")
+    return lookup(repeated, codes, ["ktru_code"], "left_semi").select(*activity.columns)
 
 
 def refresh_candidates(candidates: DataFrame, active: DataFrame, as_of: datetime) -> DataFrame:
@@ -70,10 +67,10 @@ def supplier_coverage(candidates: DataFrame, niches: DataFrame) -> DataFrame:
 
 def _group_sales(candidates: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per candidate supplier and `product_group`, the number of its contracts (`sales`)."""
-    won = lookup(each_distinct(contracts, "suppliers", "inn"), candidates.select("inn").distinct(), ["inn"], "left_semi")
     product_groups = F.explode(filled_entries(prefixes("okpd2", PRODUCT_GROUP_LENGTH)))
-    sold = won.select("inn", product_groups.alias("product_group"))
-    return sold.groupBy("inn", "product_group").agg(F.count("*").alias("sales"))
+    sold = each_distinct(contracts.select("suppliers", product_groups.alias("product_group")), "suppliers", "inn")
+    sales = sold.groupBy("inn", "product_group").agg(F.count("*").alias("sales"))
+    return lookup(sales, candidates.select("inn").distinct(), ["inn"], "left_semi")
 
 
 def _with_range(candidates: DataFrame, group_sales: DataFrame) -> DataFrame:

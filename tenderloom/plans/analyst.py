@@ -60,12 +60,17 @@ _EXPORTED_COLUMNS = (
 )
 
 
+def analytic_tables(store: Store) -> dict[str, DataFrame]:
+    """The tables that analysts and the chat assistant may ask about."""
+    return {name: store.read(name) for name in ANALYTIC_TABLES}
+
+
 def run_analyst_sql(
     spark: SparkSession, data_dir: str, run: Run = Run(), *, statement: str = REGIONAL_OVERVIEW
 ) -> DataFrame:
     """Answer a read-only Spark SQL statement over the analytic tables, and store a JSON preview of it."""
     store = Store(spark, data_dir, run.store_dir)
-    answer = materialize(analyst.read_only_query(spark, {name: store.read(name) for name in ANALYTIC_TABLES}, statement))
+    answer = materialize(analyst.read_only_query(spark, analytic_tables(store), statement))
     store.publish("analyst_preview", analyst.result_preview(answer, rows=run.rules.report_rows), format="json")
     return answer
 

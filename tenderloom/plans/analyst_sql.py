@@ -14,7 +14,8 @@ FROM contracts here WHERE region_code IS NOT NULL GROUP BY region_code
 """
 
 TERMINATED_CONTRACTS_PREVIEW = """
-SELECT '[' || coalesce(array_to_string(list(item ORDER BY price DESC NULLS LAST, reg_num)[:50], ','), '') || ']' AS result,
+SELECT '[' || coalesce(array_to_string(list(item ORDER BY price DESC NULLS LAST, reg_num)[:50], ','), '') || ']'
+           AS result,
        count(*) AS row_count
 FROM (
     SELECT *, CAST(json_object('reg_num', reg_num, 'purchase_number', purchase_number,

@@ -13,7 +13,8 @@ VERIFIED = "(FROM target_niches WHERE status = 'verified')"
 
 def with_table(table: str, rows: str, statement: str) -> str:
     """`statement`, reading the result of `rows` in place of `table`."""
-    return f"WITH changed AS MATERIALIZED ({rows}) FROM (WITH {table} AS MATERIALIZED (FROM changed) FROM ({statement}))"
+    return f"""WITH changed AS MATERIALIZED ({rows})
+               FROM (WITH {table} AS MATERIALIZED (FROM changed) FROM ({statement}))"""
 
 
 def paired(contracts: str, codes: str = "ktru") -> str:
@@ -43,8 +44,10 @@ def plain_decimal(text: str, decimal_type: str) -> str:
 def instant(text: str) -> str:
     """An ISO 8601 date or date-time as an instant; otherwise null."""
     day, time = "[0-9]{4}-[0-9]{2}-[0-9]{2}", "T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
-    return f"""CASE WHEN regexp_full_match({text}, '{day}({time})?') THEN timezone('UTC', TRY_CAST({text} AS TIMESTAMP))
-                    WHEN regexp_full_match({text}, '{day}{time}(Z|[+-][0-9:]+)') THEN TRY_CAST({text} AS TIMESTAMPTZ) END"""
+    return f"""CASE WHEN regexp_full_match({text}, '{day}({time})?')
+                    THEN timezone('UTC', TRY_CAST({text} AS TIMESTAMP))
+                    WHEN regexp_full_match({text}, '{day}{time}(Z|[+-][0-9:]+)')
+                    THEN TRY_CAST({text} AS TIMESTAMPTZ) END"""
 
 
 def utc_date(moment: str, unit: str = "day") -> str:

@@ -82,7 +82,9 @@ def settle_niche_dumping(spark: SparkSession, data_dir: str, run: Run = Run()) -
     """
     store = Store(spark, data_dir, run.store_dir)
     strides = reduce(DataFrame.union, [step.written("target_niches") for step in _settlement_steps(store, run)])
-    efforts = strides.groupBy(*MARKET_KEY).agg(F.expr("sum(new_checks) AS new_checks"), F.expr("int(sum(runs)) AS runs"))
+    efforts = strides.groupBy(*MARKET_KEY).agg(
+        F.sum("new_checks").alias("new_checks"), F.sum("runs").cast("int").alias("runs")
+    )
     niches = store.read("target_niches").select(*MARKET_KEY, "avg_dumping", "status")
     return niches.join(efforts, MARKET_KEY, "left").fillna(0, ["new_checks", "runs"])
 
@@ -132,7 +134,7 @@ def discount_bands(spark: SparkSession, data_dir: str, run: Run = Run()) -> Data
 def niche_dumping_census(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Measure each niche's dumping over all its contracts, and show where the sampled figure misleads."""
     store = Store(spark, data_dir, run.store_dir)
-    tables = store.read("target_niches"), store.read("contracts"), _details(store)
+    tables = store.read("target_niches"), store.read("contracts"), store.read("purchase_details")
     return discounts.dumping_census(*tables, run.as_of, run.rules)
 
 
@@ -145,7 +147,7 @@ def repeat_dumpers(spark: SparkSession, data_dir: str, run: Run = Run()) -> Data
 def niche_supplier_margins(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """List the past winners of each verified niche with their usual discount."""
     store = Store(spark, data_dir, run.store_dir)
-    tables = store.read("target_niches"), store.read("contracts"), _details(store)
+    tables = store.read("target_niches"), store.read("contracts"), store.read("purchase_details")
     return discounts.supplier_margins(*tables, run.as_of, run.rules)
 
 

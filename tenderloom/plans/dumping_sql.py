@@ -18,7 +18,8 @@ _DISCOUNT = "CASE WHEN start_price > 0 THEN 100 * (start_price - price) / start_
 
 DUMPING_SAMPLE = f"""
 SELECT region_code, ktru_code,
-       CAST(row_number() OVER (PARTITION BY region_code, ktru_code ORDER BY published_at DESC, reg_num) AS INT) AS place,
+       CAST(row_number() OVER (PARTITION BY region_code, ktru_code ORDER BY published_at DESC, reg_num) AS INT)
+           AS place,
        reg_num, purchase_number, price AS contract_price
 FROM (SELECT *, unnest(ktru) AS ktru_code FROM {ELIGIBLE}) JOIN target_niches USING (region_code, ktru_code)
 WHERE status = 'pending' AND avg_dumping IS NULL AND purchase_number IS NOT NULL
@@ -30,7 +31,8 @@ RECORD_DUMPING_CHECKS = f"""
 FROM dumping_checks
 UNION ALL
 SELECT purchase_number, region_code, ktru_code, CAST(coalesce(start_price, 0) AS DECIMAL(20,2)), contract_price,
-       CAST(CASE WHEN start_price > 0 THEN {stored_discount("contract_price", "start_price")} ELSE 0 END AS DECIMAL(5,1)),
+       CAST(CASE WHEN start_price > 0 THEN {stored_discount("contract_price", "start_price")} ELSE 0 END
+            AS DECIMAL(5,1)),
        {NOW}
 FROM ({DUMPING_SAMPLE}) LEFT JOIN {START_PRICES} USING (purchase_number)
 QUALIFY row_number() OVER (PARTITION BY purchase_number ORDER BY region_code, ktru_code, place) = 1

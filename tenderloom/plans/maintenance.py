@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderloom.schemas import STATE_TABLES
 from tenderloom.settings import Run
 from tenderloom.sources.store import Store
 
@@ -14,8 +15,21 @@ _CLUSTERING = {
 }
 
 
+def start_empty(store: Store) -> None:
+    """Begin a new store with empty tables, so that only the feeds need input files."""
+    if store.history(1):
+        raise ValueError(f"{store.root} is already in use")
+    step = store.step("start_empty")
+    for table in STATE_TABLES:
+        step.clear(table)
+    step.commit()
+
+
 def compact_table(spark: SparkSession, data_dir: str, run: Run = Run(), *, table: str = "contracts") -> DataFrame:
-    """Rewrite a table that many appends have scattered into one folder of well-sized files."""
+    """Rewrite a table that many appends have scattered into one folder of well-sized files.
+
+    Pause whatever writes to the table meanwhile, or one of the two will fail and need another run.
+    """
     store = Store(spark, data_dir, run.store_dir)
     rows = store.read(table)
     arranged = rows.orderBy(*map(F.expr, _CLUSTERING[table])) if table in _CLUSTERING else rows.hint("rebalance")

@@ -172,7 +172,8 @@ WITH steps AS (
     FROM {TYPED_NOTICES} WHERE purchase_number <> '' WINDOW polls AS (PARTITION BY purchase_number ORDER BY arrival_id)
 ),
 numbered AS (
-    SELECT *, CAST(count(*) FILTER (is_new) OVER (PARTITION BY purchase_number ORDER BY arrival_id) AS INT) AS version_no
+    SELECT *,
+           CAST(count(*) FILTER (is_new) OVER (PARTITION BY purchase_number ORDER BY arrival_id) AS INT) AS version_no
     FROM steps
 )
 SELECT purchase_number, version_no, stage, max_price, collecting_end, min(arrival_id) AS first_arrival_id,

@@ -38,7 +38,8 @@ def refresh_target_niches(spark: SparkSession, data_dir: str, run: Run = Run())
 
 def eligible_contracts(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """List the recent contracts in the price band, on which the niche search and dumping checks rest."""
-    eligible = contracts.eligible_contracts(Store(spark, data_dir, run.store_dir).read("contracts"), run.as_of, run.rules)
+    store = Store(spark, data_dir, run.store_dir)
+    eligible = contracts.eligible_contracts(store.read("contracts"), run.as_of, run.rules)
     return eligible.select("reg_num", "purchase_number", "region_code", "ktru", "suppliers", "price", "published_at")
 
 

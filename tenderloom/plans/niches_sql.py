@@ -29,7 +29,9 @@ _MEDIAN = rounded("above", "below", 2, 10)
 _COMPARED = _with_median(f"FROM {_MARKETS} WHERE total_contracts >= 5")
 _QUALIFIES = "unique_suppliers <= 5 AND 2 * total_contracts * below > 3 * above * unique_suppliers"
 
-ELIGIBLE_CONTRACTS = f"SELECT reg_num, purchase_number, region_code, ktru, suppliers, price, published_at FROM {ELIGIBLE}"
+ELIGIBLE_CONTRACTS = f"""
+SELECT reg_num, purchase_number, region_code, ktru, suppliers, price, published_at FROM {ELIGIBLE}
+"""
 
 MARKET_COMPETITION = f"SELECT *, {_RATIO} AS competition_ratio FROM {_MARKETS} WHERE total_contracts >= 5"
 
@@ -53,7 +55,9 @@ _SHARES = f"""(
     SEMI JOIN target_niches USING (region_code, ktru_code)
 )"""
 
-NICHE_SUPPLIER_SHARES = f"SELECT region_code, ktru_code, inn, wins, 100 * wins / all_wins AS win_pct, is_top FROM {_SHARES}"
+NICHE_SUPPLIER_SHARES = f"""
+SELECT region_code, ktru_code, inn, wins, 100 * wins / all_wins AS win_pct, is_top FROM {_SHARES}
+"""
 
 NICHE_TOP_WINNERS = f"""
 SELECT region_code, ktru_code, inn AS winner_inn, wins, win_pct FROM ({NICHE_SUPPLIER_SHARES}) WHERE is_top

@@ -1,4 +1,4 @@
-"""Fitting the models, storing them, and judging each on data that it has not seen."""
+"""Fitting and storing the models, testing each on data that it has not seen, and applying them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,8 @@ from tenderloom.functions.lists import filled_entries
 from tenderloom.functions.times import months_before, shift_month
 from tenderloom.models import demand, discount, product_code, recommendation, segments, termination
 from tenderloom.operators.dumping import with_start_price
-from tenderloom.operators.notices import latest_listings
+from tenderloom.operators.monitor import expire_purchases, watchlist
+from tenderloom.operators.notices import is_biddable, latest_listings
 from tenderloom.session import materialize
 from tenderloom.settings import Run
 from tenderloom.sources.inputs import spread
@@ -18,6 +19,15 @@ def _is_history(run: Run, held_out_months: int) -> Column:
     return F.col("published_at") < months_before(run.as_of, held_out_months)
 
 
+def _has_codes() -> Column:
+    return F.size(filled_entries("ktru_codes")) > 0
+
+
+def _examples(store: Store) -> DataFrame:
+    examples = discount.discount_examples(store.read("contracts"), spread(store.read("purchase_details")))
+    return examples.select("reg_num", "published_at", "region_code", "ktru", "actual_discount")
+
+
 def predict_discount(spark: SparkSession, data_dir: str, run: Run = Run(), *, held_out_months: int = 2) -> DataFrame:
     """Learn the discount it takes to win, store the model, and predict it for the latest contracts.
 
@@ -26,8 +36,7 @@ def predict_discount(spark: SparkSession, data_dir: str, run: Run = Run(), *, he
     store = Store(spark, data_dir, run.store_dir)
     step = store.step("predict_discount", run.run_id)
     if not step.done:
-        examples = discount.discount_examples(store.read("contracts"), spread(store.read("purchase_details")))
-        examples = materialize(examples.select("reg_num", "published_at", "region_code", "ktru", "actual_discount"))
+        examples = materialize(_examples(store))
         is_history = _is_history(run, held_out_months)
         model = step.replace("discount_model", discount.fit_discounts(examples.where(is_history)))
         median = examples.where(is_history).agg(F.percentile_approx("actual_discount", 0.5)).scalar()
@@ -41,6 +50,18 @@ def predict_discount(spark: SparkSession, data_dir: str, run: Run = Run(), *, he
     return step.written("discount_predictions").drop("baseline")
 
 
+def suggest_bids(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """Suggest the price likely to win each open tracked tender, and say whether that would be dumping.
+
+    Uses the stored discount model, or one fitted on the spot to all history if none is stored.
+    """
+    store = Store(spark, data_dir, run.store_dir)
+    is_stored = "discount_model" in store.tables
+    model = store.read("discount_model") if is_stored else materialize(discount.fit_discounts(_examples(store)))
+    still_open, _ = expire_purchases(store.read("active_purchases"), run.as_of)
+    return discount.suggest_bids(model, still_open, run.rules)
+
+
 def predict_notice_code(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Learn product codes from contract subjects, store the model, and predict every tender's code.
 
@@ -53,7 +74,7 @@ def predict_notice_code(spark: SparkSession, data_dir: str, run: Run = Run()) ->
         tenders = latest_listings(store.read("notices")).select("purchase_number", "subject", "ktru_codes")
         predicted = product_code.predict_codes(model, tenders).select(
             "purchase_number",
-            (F.size(filled_entries("ktru_codes")) > 0).alias("has_codes"),
+            _has_codes().alias("has_codes"),
             "predicted_code",
             "confidence",
             F.expr("array_contains(ktru_codes, predicted_code) IS TRUE AS is_right"),
@@ -64,6 +85,20 @@ def predict_notice_code(spark: SparkSession, data_dir: str, run: Run = Run()) ->
     return step.written("code_predictions").drop("is_right")
 
 
+def match_uncoded_notices(
+    spark: SparkSession, data_dir: str, run: Run = Run(), *, min_confidence: float = 0.5
+) -> DataFrame:
+    """Find the tenders that came without codes but whose subject places them in a verified niche.
+
+    Uses the stored code model, or one fitted on the spot if none is stored.
+    """
+    store = Store(spark, data_dir, run.store_dir)
+    is_stored = "code_model" in store.tables
+    model = store.read("code_model") if is_stored else product_code.fit_codes(spread(store.read("contracts")))
+    uncoded = latest_listings(store.read("notices")).where(is_biddable(run.rules) & ~_has_codes())
+    return product_code.place_in_markets(model, uncoded, watchlist(store.read("target_niches")), min_confidence)
+
+
 def predict_termination(spark: SparkSession, data_dir: str, run: Run = Run(), *, held_out_months: int = 3) -> DataFrame:
     """Learn which contracts get terminated, store the scorecard, and score the latest contracts.
 
@@ -74,11 +109,11 @@ def predict_termination(spark: SparkSession, data_dir: str, run: Run = Run(), *,
     if not step.done:
         known = termination.with_outcome(spread(store.read("contracts")))
         priced = with_start_price(known, spread(store.read("purchase_details")))
-        contracts = materialize(priced.select("published_at", *termination.INPUT_COLUMNS))
+        contracts = materialize(termination.with_traits(priced))
         is_history = _is_history(run, held_out_months)
         finished = contracts.where(is_history & F.isnotnull("was_terminated"))
         scorecard = step.replace("termination_model", termination.fit_scorecard(finished))
-        outcomes = {"terminated": F.expr("count_if(was_terminated)"), "completed": F.expr("count_if(NOT was_terminated)")}
+        outcomes = {"terminated": F.count_if("was_terminated"), "completed": F.expr("count_if(NOT was_terminated)")}
         scored = termination.score_contracts(scorecard, contracts.where(~is_history))
         scored = step.replace("termination_risks", scored, measures=outcomes)
         can_rank = step.metrics["terminated"] and step.metrics["completed"]

@@ -7,7 +7,6 @@ from tenderloom.operators import statistics
 from tenderloom.operators.merge import ACTION, action_counts
 from tenderloom.schemas import STATS_KEY
 from tenderloom.settings import Run
-from tenderloom.sources.inputs import spread
 from tenderloom.sources.store import Store
 
 
@@ -16,7 +15,7 @@ def refresh_contract_stats(spark: SparkSession, data_dir: str, run: Run = Run())
     store = Store(spark, data_dir, run.store_dir)
     step = store.step("refresh_contract_stats", run.run_id)
     if not step.done:
-        merged = statistics.refresh_stats(store.read("contract_stats"), spread(store.read("contracts")), run.as_of)
+        merged = statistics.refresh_stats(store.read("contract_stats"), store.read("contracts"), run.as_of)
         stats = step.replace("contract_stats", merged, notes=[ACTION], measures=action_counts())
         step.replace("top_stats_report", statistics.top_stats_report(stats, run.as_of, run.rules), format="csv")
         step.commit()
@@ -49,7 +48,7 @@ def okpd2_monthly_stats(spark: SparkSession, data_dir: str, run: Run = Run()) ->
 
 
 def _fresh_stats(store: Store, run: Run, classifier: str) -> DataFrame:
-    stats = statistics.monthly_stats(spread(store.read("contracts")), run.as_of, [classifier])
+    stats = statistics.monthly_stats(store.read("contracts"), run.as_of, [classifier])
     return statistics.with_precise_deviation(stats).drop("refreshed_at")
 
 
@@ -67,7 +66,7 @@ def classifier_price_profile(spark: SparkSession, data_dir: str, run: Run = Run(
 
 def spend_rollup(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Total quarterly spending and terminations at every level of the product hierarchy."""
-    return statistics.spend_rollup(spread(Store(spark, data_dir, run.store_dir).read("contracts")))
+    return statistics.spend_rollup(Store(spark, data_dir, run.store_dir).read("contracts"))
 
 
 def approx_market_participants(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:

@@ -18,7 +18,8 @@ def _active_suppliers(store: Store, run: Run) -> DataFrame:
 
 def _verify(step: Step, niches: DataFrame, candidates: DataFrame) -> DataFrame:
     verified = suppliers.verify_niches(niches, candidates)
-    return step.replace("target_niches", verified, notes=["changed"], measures={"newly_verified": F.count_if("changed")})
+    counts = {"newly_verified": F.count_if("changed")}
+    return step.replace("target_niches", verified, notes=["changed"], measures=counts)
 
 
 def refresh_supplier_candidates(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
@@ -26,7 +27,8 @@ def refresh_supplier_candidates(spark: SparkSession, data_dir: str, run: Run = R
     store = Store(spark, data_dir, run.store_dir)
     step = store.step("refresh_supplier_candidates", run.run_id)
     if not step.done:
-        merged = suppliers.refresh_candidates(store.read("supplier_candidates"), _active_suppliers(store, run), run.as_of)
+        active = _active_suppliers(store, run)
+        merged = suppliers.refresh_candidates(store.read("supplier_candidates"), active, run.as_of)
         candidates = step.replace("supplier_candidates", merged, notes=[ACTION], measures=action_counts())
         niches = _verify(step, store.read("target_niches"), candidates)
         step.commit(**suppliers.supplier_coverage(candidates, niches).first().asDict())
@@ -102,4 +104,5 @@ def supplier_groups(spark: SparkSession, data_dir: str, run: Run = Run()) -> Dat
 def group_captured_niches(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Find niches that escape being toxic only because linked suppliers share the wins."""
     store = Store(spark, data_dir, run.store_dir)
-    return participants.group_captured_niches(store.read("target_niches"), store.read("contracts"), run.as_of, run.rules)
+    niches, contracts = store.read("target_niches"), store.read("contracts")
+    return participants.group_captured_niches(niches, contracts, run.as_of, run.rules)

@@ -83,7 +83,8 @@ totals AS (
     FROM bought GROUP BY customer
 ),
 favourites AS (
-    SELECT customer, count(*) AS unique_suppliers, first(inn ORDER BY deals DESC, inn) AS top_supplier, max(deals) AS most
+    SELECT customer, count(*) AS unique_suppliers, first(inn ORDER BY deals DESC, inn) AS top_supplier,
+           max(deals) AS most
     FROM (SELECT customer, inn, count(*) AS deals FROM {each("bought", "suppliers", "inn")} GROUP BY ALL)
     GROUP BY customer
 )

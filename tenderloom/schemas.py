@@ -168,11 +168,16 @@ ALERT_LOG = _schema(
 
 CHAT_HISTORY = _schema(seq="bigint", session_id="string", message="string", created_at="timestamp")
 
-INPUT_TABLES = {
+# What something else lands.
+FEEDS = {
     "contract_pages": CONTRACT_PAGES,
     "purchase_details": PURCHASE_DETAILS,
     "notices": NOTICES,
     "chat_traffic": CHAT_TRAFFIC,
+}
+
+# What jobs carry from run to run, starting from the input table of the same name.
+STATE_TABLES = {
     "contracts": CONTRACTS,
     "contract_stats": CONTRACT_STATS,
     "target_niches": TARGET_NICHES,
@@ -182,3 +187,5 @@ INPUT_TABLES = {
     "alert_log": ALERT_LOG,
     "chat_history": CHAT_HISTORY,
 }
+
+INPUT_TABLES = FEEDS | STATE_TABLES

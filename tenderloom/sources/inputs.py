@@ -23,7 +23,7 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores, ahead of work that costs far more than reading.
 
     Compressed JSON and prose fit into a few row groups, each of which only one task can read. A
-    scan with more splits than there are cores is left alone.
+    scan that already keeps most cores busy is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

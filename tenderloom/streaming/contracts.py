@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderloom.functions.lists import each_entry
+from tenderloom.functions.lists import each_entry, has_entry
 from tenderloom.functions.numbers import START_PRICE, mean_price
 from tenderloom.functions.times import month_of
 from tenderloom.operators import coverage, ingest
 from tenderloom.operators.discounts import contract_discounts
 from tenderloom.operators.dumping import start_prices
-from tenderloom.operators.joins import lookup
+from tenderloom.operators.joins import lookup, materialize_with_keys
 from tenderloom.operators.merge import absent_rows
 from tenderloom.schemas import MARKET_KEY, MONEY
 from tenderloom.session import materialize
@@ -33,8 +33,9 @@ def stream_contract_ingest(spark: SparkSession, data_dir: str, run: Run = Run(),
         added = ingest.new_contracts(store.read("contracts"), pages, pace.batch_time(run))
         step.append("contracts", added, measures={"inserted": F.count("*")})
         tallies = coverage.slice_tallies(pages)
-        tallies = coverage.merge_tallies(store.read_or_empty("slice_tallies", tallies.schema).union(tallies))
-        step.replace("collection_progress", coverage.collection_progress(step.replace("slice_tallies", tallies), run.rules))
+        earlier = store.read_or_empty("slice_tallies", tallies.schema)
+        tallies = step.replace("slice_tallies", coverage.merge_tallies(earlier.union(tallies)))
+        step.replace("collection_progress", coverage.collection_progress(tallies, run.rules))
 
     store = Store(spark, data_dir, run.store_dir)
     pages = stream_input(spark, data_dir, "contract_pages", pace.files_per_batch)
@@ -50,7 +51,7 @@ def running_monthly_stats(contracts: DataFrame) -> DataFrame:
     A stream cannot count distinct values. So each contract is taken apart into the members that it
     brings to a group (itself, its customer, its suppliers), and first appearances are counted.
     """
-    placed = contracts.where("region_code IS NOT NULL AND published_at IS NOT NULL AND array_min(suppliers) IS NOT NULL")
+    placed = contracts.where("region_code IS NOT NULL AND published_at IS NOT NULL").where(has_entry("suppliers"))
     members = (
         each_entry(placed.withColumn("period_month", month_of("published_at")), "ktru", "ktru_code")
         .where("ktru_code_is_first")
@@ -99,28 +100,31 @@ def stream_contract_discounts(
     """Report each contract's discount once it and its tender's details have both arrived; return all so far.
 
     Either may wait for the other without limit, and one tender may have very many contracts. Spark's
-    stream join would keep all of those in one partition for ever, so the waiting is done in tables:
-    `tender_prices` remembers every answer, and `unpriced_contracts` holds contracts until theirs comes.
+    stream join would keep all of those in one partition, so the waiting is done in two tables that a
+    batch scans and extends: `tender_prices` with every answer, and `early_contracts` with those that
+    came before theirs. A tender's answer is new only once, which is when it releases them.
     """
-    contract_columns = ["reg_num", "purchase_number", "price"]
 
     def match(arrivals: DataFrame, store: Store, step: Step) -> None:
-        contracts = arrivals.where("reg_num IS NOT NULL").select(*contract_columns)
-        waiting = store.read_or_empty("unpriced_contracts", contracts.schema).unionByName(contracts)
+        key = ["purchase_number"]
+        contracts, tenders = materialize_with_keys(arrivals.where("reg_num IS NOT NULL").drop("body"), key)
         known = store.read_or_empty("tender_prices", f"purchase_number string, start_price {START_PRICE}")
         answers = start_prices(spread(arrivals.where("reg_num IS NULL")))
-        prices = known.union(step.append("tender_prices", absent_rows(known, answers, ["purchase_number"])))
-        answered = prices.withColumn("is_answered", F.lit(True))
-        matched = materialize(lookup(waiting, answered, ["purchase_number"], "left"))
-        step.append("contract_discounts", contract_discounts(matched, run.rules), measures={"priced": F.count("*")})
-        step.replace("unpriced_contracts", matched.where("is_answered IS NULL").select(*contract_columns))
+        fresh = step.append("tender_prices", absent_rows(known, answers, key))
+
+        prices = lookup(known, tenders, key, "left_semi").union(fresh).withColumn("is_answered", F.lit(True))
+        matched = materialize(lookup(contracts, prices, key, "left"))
+        released = lookup(store.read_or_empty("early_contracts", contracts.schema), fresh, key)
+        priced = contract_discounts(released.unionByName(matched.drop("is_answered")), run.rules)
+        step.append("contract_discounts", priced, measures={"priced": F.count("*")})
+        step.append("early_contracts", matched.where("is_answered IS NULL").select(*contracts.columns))
 
     store = Store(spark, data_dir, run.store_dir)
     contracts = stream_input(spark, data_dir, "contracts", pace.files_per_batch)
     details = stream_input(spark, data_dir, "purchase_details", pace.files_per_batch)
     arrivals = (
         contracts.where("price > 0 AND purchase_number IS NOT NULL")
-        .select(*contract_columns)
+        .select("reg_num", "purchase_number", "price")
         .unionByName(details.select("purchase_number", "body"), allowMissingColumns=True)
     )
     store = run_stream("stream_contract_discounts", arrivals, match, store, pace)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderloom.functions.lists import each_distinct
 from tenderloom.operators.alerts import alert_digest, with_best_supplier
+from tenderloom.operators.joins import materialize_with_keys
 from tenderloom.operators.monitor import first_matches, watchlist
 from tenderloom.operators.notices import is_biddable, typed_notices
 from tenderloom.operators.ranking import first_per_group
@@ -53,17 +54,18 @@ def alerting_notices(notices: DataFrame, niches: DataFrame, earlier_alerts: Data
     in the batch, however often it was delivered.
     """
     still_open = typed_notices(notices).where("collecting_end >= polled_at")
-    matches = materialize(first_matches(still_open, watchlist(niches), ["purchase_number", "polled_at"], rules))
+    matches = first_matches(still_open, watchlist(niches), ["purchase_number", "polled_at"], rules)
+    matches, numbers = materialize_with_keys(matches, ["purchase_number"])
     tenders = matches.groupBy("purchase_number").agg(
         F.expr("sort_array(collect_list(struct(arrival_id, polled_at, collecting_end))) AS polls")
     )
     covered = (
-        earlier_alerts.join(matches.select("purchase_number").distinct(), "purchase_number", "left_semi")
+        earlier_alerts.join(numbers, "purchase_number", "left_semi")
         .groupBy("purchase_number")
         .agg(F.max("collecting_end").alias("quiet_until"))
     )
-    alerting = tenders.join(covered, "purchase_number", "left").selectExpr(f"explode({_ALERTING_ARRIVALS}) AS arrival_id")
-    return matches.join(alerting, "arrival_id", "left_semi")
+    histories = tenders.join(covered, "purchase_number", "left")
+    return matches.join(histories.selectExpr(f"explode({_ALERTING_ARRIVALS}) AS arrival_id"), "arrival_id", "left_semi")
 
 
 def stream_notice_monitor(spark: SparkSession, data_dir: str, run: Run = Run(), *, pace: Pace = Pace()) -> DataFrame:
@@ -92,10 +94,10 @@ def stream_notice_monitor(spark: SparkSession, data_dir: str, run: Run = Run(),
     return store.read_or_empty("notice_alerts", _ALERT.ddl).selectExpr(*_ALERT.names)
 
 
-def running_niche_activity(notices: DataFrame, niches: DataFrame, rules: Rules) -> DataFrame:
-    """Exact daily counts of listings and tenders per niche, from the first appearance of each."""
+def running_market_activity(notices: DataFrame, rules: Rules) -> DataFrame:
+    """Exact daily counts of listings and tenders per market, from the first appearance of each."""
     listed = each_distinct(typed_notices(notices.where(is_biddable(rules))), "ktru_codes", "ktru_code")
-    members = listed.join(niches.select(*MARKET_KEY), MARKET_KEY, "left_semi").selectExpr(
+    members = listed.selectExpr(
         *MARKET_KEY,
         "to_date(polled_at) AS poll_date",
         "max_price",
@@ -113,16 +115,19 @@ def running_niche_activity(notices: DataFrame, niches: DataFrame, rules: Rules)
 
 
 def stream_niche_activity(spark: SparkSession, data_dir: str, run: Run = Run(), *, pace: Pace = Pace()) -> DataFrame:
-    """Keep a daily count of the open tenders listed in each niche stored at the start, and return it.
+    """Keep a daily count of the open tenders listed in each stored niche, and return it.
 
-    There is no watermark: a late notice counts on the day of its own poll.
+    There is no watermark: a late notice counts on the day of its own poll. Niches are picked out
+    after counting, when even a hot market is down to one row per day.
     """
 
-    def upsert(changed: DataFrame, _: Store, step: Step) -> None:
-        step.upsert("niche_activity", changed, _DAY_KEY)
+    def upsert(changed: DataFrame, store: Store, step: Step) -> None:
+        # A join may skip its input, whereas Spark saves its state only for a batch read in full.
+        in_niches = materialize(changed).join(store.read("target_niches"), MARKET_KEY, "left_semi")
+        step.upsert("niche_activity", in_niches, _DAY_KEY)
 
     store = Store(spark, data_dir, run.store_dir)
     notices = stream_input(spark, data_dir, "notices", pace.files_per_batch)
-    activity = running_niche_activity(notices, store.read("target_niches"), run.rules)
+    activity = running_market_activity(notices, run.rules)
     store = run_stream("stream_niche_activity", activity, upsert, store, pace, "update")
     return store.read_or_empty("niche_activity", activity.schema)

@@ -23,7 +23,15 @@ def spark() -> Iterator[SparkSession]:
     # Collected timestamps are shown in the zone of the Python process.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = start_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            # Tiny tables never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        },
+    )
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -54,7 +62,8 @@ def settings(spark: SparkSession, changes: dict[str, Any]) -> Iterator[None]:
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep small data spread over several partitions and shuffled for joins, as large data would be."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, as_if_large), patch("tenderloom.operators.joins.BROADCAST_LIMIT", -1):
         yield
 
 

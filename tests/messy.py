@@ -12,7 +12,8 @@ SUPPLIERS = ["0000199001", "1", "10", "2", " 2", "", "s", "S", "Ａ", "\U0001f60
 REGIONS = [0, 1, 2, 3, 10, 77, 177]
 PRICES = [None, 0, -5, "0.01", "9999.99", 10_000, 200_000, "200000.01", 600_000, "600000.01", "987654321012.35"]
 SUBJECTS = [None, "", "?!", "Поставка бумаги", ' с "кавычками",\nи строкой ', "\U0001f600" * 80]
-DEADLINES = [None, "", "soon", "2026-02-30", "2026", "2026-03-01", "2026-03-01T02:59:59+03:00", "2026-03-05T10:00:00.5Z"]
+DEADLINES = [None, "", "soon", "2026-02-30", "2026"]
+DEADLINES += ["2026-03-01", "2026-03-01T02:59:59+03:00", "2026-03-05T10:00:00.5Z"]
 
 
 def fill_messy(world: World, seed: int) -> None:
@@ -55,7 +56,7 @@ class _Mess(random.Random):
             "exe_end": self.mostly(date(2026, 2, 27) + timedelta(self.randrange(97))),
             "source": self.choice(
                 [None, "{", [], {"method": 5, "funding": "x"}, {"Method": "x", "funding": {"advance_pct": "12.25"}}]
-                + [{"method": "auction", "funding": {"level": "", "advance_pct": pct}} for pct in (-0.05, 9999.95, "1e1")]
+                + [{"method": "m", "funding": {"level": "", "advance_pct": pct}} for pct in (-0.05, 9999.95, "1e1")]
             ),
             "created_at": self.mostly(self.moment(400)),
         }
@@ -95,7 +96,9 @@ class _Mess(random.Random):
             "published_at": self.mostly(self.moment(90)),
             "region": self.mostly(str(self.choice(REGIONS)), None, "x", " 077.5", "+1", "-1", "9" * 11),
             "max_price": self.price(),
-            "collecting_finished_at": self.mostly((polled_at + timedelta(self.randrange(-1, 4))).isoformat(), *DEADLINES),
+            "collecting_finished_at": self.mostly(
+                (polled_at + timedelta(self.randrange(-1, 4))).isoformat(), *DEADLINES
+            ),
             "ktru": self.entries(self.choice(CODES), CODES),
             "customers": self.entries(self.choice(["c1", ""]), ["c2"]),
             "object_info": self.choice(SUBJECTS),
@@ -120,7 +123,7 @@ class _Mess(random.Random):
             return self.choice([None, "-0.1", 5, 15, 20, "25.0", "25.1", 70, "70.1"])
 
         markets = [{"region_code": region, "ktru_code": code} for region in REGIONS + [5] for code in CODES]
-        start_prices = [0, "", None, -1, "0.004", 1_200, "100000.005", "n/a"]
+        odd_prices = [0, "", None, -1, "0.004", 1_200, "100000.005", "n/a"]
         tables = {
             "contracts": [self.contract(number) for number in range(1500)],
             "contract_pages": [self.page() for _ in range(30)],
@@ -129,7 +132,7 @@ class _Mess(random.Random):
                     {
                         "purchase_number": f"P{number}",
                         "body": self.mostly(
-                            {"maxPrice": self.mostly(0, *start_prices), "max_price": self.mostly(100_000, *start_prices)},
+                            {"maxPrice": self.mostly(0, *odd_prices), "max_price": self.mostly(100_000, *odd_prices)},
                             None,
                             '{"max_price":',
                         ),
@@ -202,8 +205,8 @@ class _Mess(random.Random):
                 for _ in range(200)
             ],
             "chat_history": [
-                {"seq": seq, "session_id": self.choice(["", "chat_ui_default", "tg_7", f"TG_{seq % 9}"]), "message": [seq]}
-                for seq in self.sample(range(-100, 900), 200)
+                {"seq": n, "session_id": self.choice(["", "chat_ui_default", "tg_7", f"TG_{n % 9}"]), "message": [n]}
+                for n in self.sample(range(-100, 900), 200)
             ],
         }
         for table, rows in tables.items():

@@ -21,7 +21,8 @@ def test_a_query_sees_the_current_tables_and_is_previewed_in_its_own_order(world
     assert world.run("run_analyst_sql", statement=statement).count() == 51
     preview = world.store.read("analyst_preview").first()
     assert preview.row_count == 51
-    assert json.loads(preview.result) == [{"reg_num": f"{n:02}", "price": None, "braces": "{x}"} for n in range(50, 0, -1)]
+    first_fifty = [{"reg_num": f"{n:02}", "price": None, "braces": "{x}"} for n in range(50, 0, -1)]
+    assert json.loads(preview.result) == first_fifty
 
 
 @pytest.mark.parametrize(
@@ -64,7 +65,8 @@ def check_against_all_pairs(spark, data_dir):
         return [(*row, set(re.findall(r"[^\W_]+", (subject or "").lower()))) for *row, subject in rows.fetchall()]
 
     database = connect(data_dir)
-    contracts = worded(database.execute("SELECT reg_num, purchase_number, price, subject FROM contracts WHERE price > 0"))
+    priced = "SELECT reg_num, purchase_number, price, subject FROM contracts WHERE price > 0"
+    contracts = worded(database.execute(priced))
     found = defaultdict(list)
     for number, *match in comparable_contracts(spark, data_dir).collect():
         found[number].append(tuple(match))
@@ -86,7 +88,7 @@ def test_comparables_on_realistic_subjects(spark):
     check_against_all_pairs(spark, shared_tables("sf0.01"))
 
 
-def test_comparables_among_long_texts_copies_and_a_tenders_own_lots(world, spark):
+def test_comparables_among_long_texts_copies_and_a_tenders_own_lots(world, spark, many_partitions):
     chance = random.Random(4)
 
     def variant(template):
@@ -97,7 +99,7 @@ def test_comparables_among_long_texts_copies_and_a_tenders_own_lots(world, spark
     world.land("contracts", [{"subject": variant(t)} for t in templates for _ in range(chance.choice([4, 40]))])
     world.land("active_purchases", [{"subject": variant(t)} for t in templates for _ in range(8)])
     world.land("contracts", [{"subject": "Own LOT", "purchase_number": "lots"}] * 200)
-    world.land("contracts", [{"subject": "lot, own!", "published_at": None, "price": price} for price in (0, None, 1, 2)])
+    world.land("contracts", [{"subject": "lot, own!", "published_at": None, "price": n} for n in (0, None, 1, 2)])
     world.land("active_purchases", [{"subject": "own lot", "purchase_number": number} for number in ("lots", "other")])
     for table in ("contracts", "active_purchases"):
         world.land(table, [{"subject": None}, {"subject": "?!"}])

@@ -64,7 +64,7 @@ def test_connected_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain, hub, ring = nodes[:500], nodes[500:850], nodes[850:]
     links = [*zip(chain, chain[1:]), *[(hub[0], spoke) for spoke in hub], *zip(ring, ring[1:] + ring), ("solo", "solo")]
     roots = connected_components(spark.createDataFrame(links + links[::7], "left string, right string"))
-    assert values(roots) == sorted((node, min(part)) for part in (chain, hub, ring) for node in part if node != min(part))
+    assert values(roots) == sorted((node, min(part)) for part in (chain, hub, ring) for node in sorted(part)[1:])
 
 
 @pytest.fixture
@@ -95,4 +95,5 @@ def test_values_are_carried_across_blocks(sequences):
         known = None
         for position, value in rows:
             known = expected[position] = value or known
-    assert dict(values(carry_forward(frame, "key", "position", ["value"], block_bits=2), "position", "value")) == expected
+    filled = carry_forward(frame, "key", "position", ["value"], block_bits=2)
+    assert dict(values(filled, "position", "value")) == expected

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+import shutil
 
 import pytest
 
@@ -21,6 +22,17 @@ def test_paths_rules_and_options_reach_the_job(world, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["tables"]["contract_export"] == world.store.paths("contract_export")
 
 
+def test_a_new_store_needs_only_the_feeds(world, tmp_path):
+    world.land("contract_pages", [{"body": [{"reg_num": "first"}]}])
+    shutil.copytree(f"{world.data_dir}/contract_pages.parquet", tmp_path / "feeds" / "contract_pages.parquet")
+    places = ["--data", str(tmp_path / "feeds"), "--store", world.base_run.store_dir]
+    main(["init", *places])
+    main(["stream_contract_ingest", *places, "--files-per-batch", "5"])
+    assert values(world.store.read("contracts"), "reg_num") == ["first"]
+    with pytest.raises(ValueError, match="already in use"):
+        main(["init", *places])
+
+
 def test_the_run_time_may_have_a_zone(world, capsys):
     world.land("active_purchases", [{"purchase_number": "still-open", "collecting_end": "2026-03-01T01:00"}])
     main(["tender_bid_advice", "--data", world.data_dir, "--as-of", "2026-03-01T04:00+03:00"])

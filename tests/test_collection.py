@@ -49,7 +49,8 @@ def test_the_first_write_wins_and_a_rerun_adds_only_what_is_new(world):
     ]
     assert values(world.run("collect_contracts"), "reg_num", "price") == [("a", "1.00"), ("stored", "10.00")]
     world.land("contract_pages", [{"page_id": 1, "body": [{"reg_num": "a"}, {"reg_num": "b"}]}])
-    assert values(world.run("collect_contracts"), "reg_num", "price") == [("a", "1.00"), ("b", None), ("stored", "10.00")]
+    reloaded = world.run("collect_contracts")
+    assert values(reloaded, "reg_num", "price") == [("a", "1.00"), ("b", None), ("stored", "10.00")]
     assert world.metrics == {"inserted": 1}
     assert sum(values(world.store.read("collection_progress"), "records_collected")) == 6
 

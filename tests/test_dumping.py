@@ -4,8 +4,6 @@ import random
 from collections import Counter
 from datetime import date, datetime, timedelta
 
-import pytest
-
 from tenderloom.plans import dumping_sql
 from tenderloom.plans.dumping import settle_niche_dumping
 from tests.compare import assert_same_rows, connect, shared_tables

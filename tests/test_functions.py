@@ -32,7 +32,8 @@ def test_only_iso_dates_and_times_are_read(spark):
         "2026-03-01T00:00:00-0130": datetime(2026, 3, 1, 1, 30),
         "2026-03-01T10:20:30.25Z": datetime(2026, 3, 1, 10, 20, 30, 250_000),
     }
-    others = [None, "", "2026", "2026-3-1", "2026-02-30", "01.03.2026", " 2026-03-01", "2026-03-01\n", "2026-03-01T25:00"]
+    others = [None, "", "2026", "2026-3-1", "2026-02-30", "01.03.2026"]
+    others += [" 2026-03-01", "2026-03-01\n", "2026-03-01T25:00"]
     check_on_text(spark, times.parse_instant(F.col("x")), readable | dict.fromkeys(others))
 
 
@@ -86,11 +87,13 @@ def test_dumping_pct_equals_exact_arithmetic(spark):
         return None if tenths is None or tenths < -99_999 else Decimal(tenths) / 10
 
     chance = random.Random(1)
-    pairs = [(112_250, 100_000), (87_750, 100_000), (100_999.5, 1000), (100_999.51, 1000), (1e17, 1e-12), (5, 0), (5, -1)]
+    pairs = [(112_250, 100_000), (87_750, 100_000), (100_999.5, 1000), (100_999.51, 1000)]
+    pairs += [(1e17, 1e-12), (5, 0), (5, -1)]
     pairs += [(chance.randrange(1, 10**5) / 100, chance.choice([200, 0.125, 333.33, 1e15])) for _ in range(500)]
     rows = [(Decimal(str(price)), Decimal(str(start))) for price, start in pairs]
     schema = f"price decimal(20,2), start {numbers.START_PRICE}"
-    assert evaluate(spark, schema, rows, numbers.dumping_pct(F.col("price"), F.col("start"))) == [exact(*r) for r in rows]
+    computed = evaluate(spark, schema, rows, numbers.dumping_pct(F.col("price"), F.col("start")))
+    assert computed == [exact(*row) for row in rows]
 
 
 def test_the_mean_of_a_huge_group_is_not_rounded_twice(spark):

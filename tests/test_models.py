@@ -47,6 +47,27 @@ def test_discounts_are_predicted_better_than_by_the_median(fit):
     assert scored.where("predicted_discount BETWEEN 0 AND 100").count() == tenders.count()
 
 
+def test_a_bid_follows_its_market_and_falls_back_on_the_national_mean(world):
+    past = {"purchase_number": "past", "published_at": "2025-06-01"}
+    world.land("purchase_details", [{"purchase_number": "past", "body": {"maxPrice": 100}}])
+    world.land("contracts", [{"price": 60, **past}, {"price": 100, "region_code": 2, **past}] * 2)
+    world.land("active_purchases", [{}, {"region_code": 2}, {"ktru_codes": None}, {"max_price": None}])
+    expected = [(4.0, "96000.00", False), (20.0, "80000.00", False), (36.0, "64000.00", True)]
+    assert values(world.run("suggest_bids").drop("purchase_number", "max_price")) == expected
+
+    world.run("predict_discount")
+    world.land("contracts", [{"price": 1, **past}])
+    assert values(world.run("suggest_bids").drop("purchase_number", "max_price")) == expected
+
+
+def test_an_uncoded_tender_is_placed_by_its_subject(world):
+    world.land("target_niches", [{"status": "verified"}])
+    world.land("contracts", [{"subject": "office paper"}, {"subject": "office chairs", "ktru": ["B"]}] * 3)
+    world.land("notices", [{"object_info": text, "ktru": [""]} for text in ("Paper", "chairs", "office", None)])
+    world.land("notices", [{"object_info": "coded paper"}, {"object_info": "far paper", "ktru": None, "region": "2"}])
+    assert values(world.run("match_uncoded_notices"), "subject", "ktru_code") == [("Paper", "A")]
+
+
 def test_a_contracts_own_award_does_not_change_any_predicted_discount(twins):
     for world, award in zip(twins, [{"price": 10, "suppliers": ["a"]}, {"price": 90, "suppliers": None}]):
         world.land("purchase_details", [{"purchase_number": "new", "body": {"maxPrice": 100}}])
@@ -58,7 +79,8 @@ def test_a_contracts_own_award_does_not_change_any_predicted_discount(twins):
 
 def test_codes_are_predicted_from_subjects(fit):
     rows, reported, store = fit("predict_notice_code")
-    latest = "SELECT purchase_number, last(ktru ORDER BY arrival_id) FROM notices WHERE purchase_number <> '' GROUP BY 1"
+    latest = """SELECT purchase_number, last(ktru ORDER BY arrival_id)
+                FROM notices WHERE purchase_number <> '' GROUP BY purchase_number"""
     codes = dict(connect(store.data_dir).execute(latest).fetchall())
     assert sorted(row[:2] for row in rows) == sorted((number, any(own or [])) for number, own in codes.items())
     accuracy = statistics.mean(row.predicted_code in codes[row.purchase_number] for row in rows if row.has_codes)
@@ -115,7 +137,7 @@ def test_outsiders_are_found_below_any_number_of_insiders(world):
     past = {"published_at": "2025-06-01"}
     world.land("target_niches", [{}, {"ktru_code": "never sold"}])
     world.land("contracts", [{"suppliers": [f"insider {n}" for n in range(300)], **past}] * 3)
-    world.land("contracts", [{"ktru": ["B"], "suppliers": suppliers, **past} for suppliers in (["y"], ["y", "x", None])])
+    world.land("contracts", [{"ktru": ["B"], "suppliers": team, **past} for team in (["y"], ["y", "x", None])])
     assert values(world.run("recommend_suppliers").drop("score")) == [("A", 1, "y"), ("A", 2, "x")]
 
 
@@ -126,7 +148,7 @@ def test_the_forecast_beats_repeating_last_month(fit):
 
 
 def test_the_forecast_month_is_only_counted(world):
-    world.land("contracts", [{"published_at": f"{month}-15", "ktru": ["A", "A"]} for month in ("2025-12", "2026-01")] * 4)
+    world.land("contracts", [{"published_at": day, "ktru": ["A", "A"]} for day in ("2025-12-15", "2026-01-15")] * 4)
     world.land("contracts", [{"published_at": day, "ktru": ["A", "B"]} for day in ("2026-02-01", "2026-03-01", None)])
     assert values(world.run("forecast_code_demand")) == [("A", 4, 1, 4.0)]
 

@@ -45,7 +45,7 @@ def test_a_tender_is_alerted_once_through_stops_retries_and_later_cycles(world,
     watch(world, (1, "A"))
     world.land("notices", [{"purchase_number": "T", "max_price": price} for price in (5, 20_000, 30_000)])
     world.land("supplier_candidates", [{"inn": inn, "total_volume": 12_500} for inn in ("9", "10")])
-    world.land("alert_log", [{"row_id": 7, "purchase_number": "edited", "collecting_end": "ask Olga"}])
+    world.land("alert_log", [{"row_id": 7, "purchase_number": "edited", "collecting_end": "to be confirmed"}])
     world.land("alert_log", [{"row_id": 8, "purchase_number": "expired", "collecting_end": "2026-02-28"}])
 
     with stop_before_commit("monitor_tenders"):
@@ -72,7 +72,8 @@ def test_a_retry_appends_nothing_to_the_log(world):
 def test_the_digest_shows_ten_alerts_and_counts_the_rest(world):
     assert world.run("alert_digest").isEmpty() and "outbox" not in world.store.tables
     world.land("supplier_candidates", [{"total_volume": 1_234_500}])
-    world.land("active_purchases", [{"subject": "я" * 71, "max_price": "12344.50", "collecting_end": "2026-03-05T23:59"}])
+    described = {"subject": "я" * 71, "max_price": "12344.50", "collecting_end": "2026-03-05T23:59"}
+    world.land("active_purchases", [described])
     world.land("active_purchases", [{"ktru_codes": None, "max_price": None, "region_code": None}] * 11)
     ((count, digest),) = values(world.run("alert_digest"))
     assert count == 12

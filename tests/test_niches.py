@@ -1,14 +1,22 @@
 """The competition test and the toxic flag, right at their thresholds."""
 
+import math
+import random
+import statistics
 from datetime import date, datetime
 from decimal import Decimal
+from fractions import Fraction
+
+import pytest
 
 from tenderloom import Rules
+from tenderloom.operators.niches import low_competition_niches
 from tests.world import values
 
 
 def market(code, region, contracts, suppliers, **fields):
-    return [{"ktru": [code], "region_code": region, "suppliers": [f"s{n % suppliers}"], **fields} for n in range(contracts)]
+    shared = {"ktru": [code], "region_code": region, **fields}
+    return [{"suppliers": [f"s{n % suppliers}"], **shared} for n in range(contracts)]
 
 
 def code_with_markets(code, *sizes, **fields):
@@ -16,7 +24,8 @@ def code_with_markets(code, *sizes, **fields):
 
 
 def test_the_price_band_and_the_history_include_their_ends(world):
-    world.land("contracts", [{"reg_num": price, "price": price} for price in ("9999.99", "10000", "200000", "200000.01")])
+    prices = ("9999.99", "10000", "200000", "200000.01")
+    world.land("contracts", [{"reg_num": price, "price": price} for price in prices])
     world.land("contracts", [{"reg_num": day, "published_at": day} for day in ("2025-02-28T23:59:59", "2025-03-01")])
     assert values(world.run("eligible_contracts"), "reg_num") == ["10000", "200000", "2025-03-01"]
     assert world.run("eligible_contracts", {"as_of": datetime(2026, 3, 1, 0, 0, 1)}).count() == 2
@@ -39,8 +48,26 @@ def test_the_competition_test(world):
     assert world.run("low_competition_niches", {"rules": Rules(median_factor=Decimal("1.49"))}).count() == 4
 
 
+@pytest.mark.parametrize("factor", ["1.5", "1.125"])
+def test_the_competition_test_equals_exact_arithmetic(spark, factor):
+    chance = random.Random(1)
+    summary, expected = [], []
+    for code in range(3000):
+        scale = chance.choice([1, 1, 1, 10**9])
+        sizes = [(chance.randint(5, 12) * scale, chance.randint(1, 6)) for _ in range(chance.randint(3, 6))]
+        median = statistics.median(Fraction(*size) for size in sizes)
+        shown = f"{Decimal(math.floor(median * 100 + Fraction(1, 2))) / 100:.2f}" if median < 10**8 else None
+        for region, (contracts, suppliers) in enumerate(sizes):
+            summary.append((code, region, contracts, suppliers))
+            if suppliers <= 5 and Fraction(contracts, suppliers) > Fraction(factor) * median:
+                expected.append((code, region, shown))
+    markets = spark.createDataFrame(summary, ["ktru_code", "region_code", "total_contracts", "unique_suppliers"])
+    found = low_competition_niches(markets, Rules(median_factor=Decimal(factor)))
+    assert values(found, "ktru_code", "region_code", "median_ratio") == expected
+
+
 def test_only_a_share_above_the_limit_is_toxic_and_that_never_clears(world):
-    wins = {"at the limit": (7, 3), "rounds to the limit": (701, 300), "recovered": (1, 1)}
+    wins = {"at the limit": (7, 3), "shown as the limit": (701, 300), "recovered": (1, 1)}
     for code, (top, rest) in wins.items():
         world.land("contracts", [{"ktru": [code], "suppliers": ["b"] * top + ["a"] * rest}])
     statuses = dict.fromkeys([*wins, "idle"], "verified") | {"recovered": "toxic"}
@@ -49,7 +76,7 @@ def test_only_a_share_above_the_limit_is_toxic_and_that_never_clears(world):
         ("at the limit", "b", "70.0", "verified"),
         ("idle", None, None, "verified"),
         ("recovered", "a", "50.0", "toxic"),
-        ("rounds to the limit", "b", "70.0", "toxic"),
+        ("shown as the limit", "b", "70.0", "toxic"),
     ]
 
 
@@ -75,4 +102,5 @@ def test_a_streak_starts_again_after_a_gap(world):
     for day in ("2025-10-31", "2025-11-01", "2026-01-15"):
         world.land("contracts", code_with_markets("A", (5, 1), (5, 5), (5, 5), published_at=day))
     history = world.run("niche_history", {"rules": Rules(history_months=1)})
-    assert values(history, "run_date", "streak") == [(date(2025, 11, 1), 1), (date(2025, 12, 1), 2), (date(2026, 2, 1), 1)]
+    streaks = values(history, "run_date", "streak")
+    assert streaks == [(date(2025, 11, 1), 1), (date(2025, 12, 1), 2), (date(2026, 2, 1), 1)]

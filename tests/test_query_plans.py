@@ -25,7 +25,8 @@ def test_the_niche_search_is_one_filtered_narrow_scan_without_joins(spark, plan_
     plan = plan_of(PLANS["low_competition_niches"](spark, shared_tables("sf0.001")))
     (scan,) = re.findall(r"FileScan.*", plan)
     assert "GreaterThanOrEqual(published_at" in scan and "LessThanOrEqual(price" in scan
-    assert re.findall(r"(\w+):", scan.split("ReadSchema: ")[1]) == ["price", "suppliers", "ktru", "region_code", "published_at"]
+    columns_read = re.findall(r"(\w+):", scan.split("ReadSchema: ")[1])
+    assert columns_read == ["price", "suppliers", "ktru", "region_code", "published_at"]
     assert "Join" not in plan and plan.count("Exchange") == 3
 
 
@@ -41,7 +42,7 @@ def test_json_is_parsed_once(spark, plan_of, name):
 
 
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, plan_of):
-    facts = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
+    facts = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS fill")
     dimension = spark.range(90_000).groupBy(F.expr("id div 2 AS key")).count()
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -43,3 +43,9 @@ def test_result_matches_sql(comparisons, name):
 
 def test_loaded_contracts_match_sql(spark, data_dir):
     assert_matches_sql(PLANS["collect_contracts"](spark, data_dir).drop("source"), CONTRACTS_AFTER_LOAD, data_dir)
+
+
+@pytest.mark.parametrize("name", ["incremental_stats_refresh", "record_dumping_checks", "stream_contract_ingest"])
+def test_selections_too_large_to_broadcast_give_the_same_result(world, many_partitions, name):
+    fill_messy(world, seed=5)
+    assert assert_matches_sql(world.run(name), EXPECTED_SQL[name], world.data_dir)

@@ -28,13 +28,14 @@ PARTS = 3
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_batches_and_restarts_do_not_change_the_result(spark, world, tmp_path, stop_before_commit, stop_after_commit, name):
+def test_batches_and_restarts_change_nothing(spark, world, tmp_path, stop_before_commit, stop_after_commit, name):
     source = World(spark, tmp_path / "source")
     fill_messy(source, seed=4)
     tables = {table: pq.read_table(f"{source.data_dir}/{table}.parquet") for table in INPUT_TABLES}
     for table, order in FEEDS[name].items():
         rows = tables[table]
-        tables[table] = rows.sort_by(order) if order else rows.take(random.Random(4).sample(range(len(rows)), len(rows)))
+        shuffled = rows.take(random.Random(4).sample(range(len(rows)), len(rows)))
+        tables[table] = rows.sort_by(order) if order else shuffled
     for table in tables.keys() - FEEDS[name].keys():
         world.land_file(table, tables[table])
 
@@ -58,7 +59,8 @@ def test_batches_and_restarts_do_not_change_the_result(spark, world, tmp_path, s
 
 def test_the_monitor_forgets_a_tender_at_its_deadline_but_not_for_late_notices(world):
     def poll(number, day, deadline):
-        return {"purchase_number": number, "polled_at": f"2026-02-{day}", "collecting_finished_at": f"2026-02-{deadline}"}
+        times = {"polled_at": f"2026-02-{day}", "collecting_finished_at": f"2026-02-{deadline}"}
+        return {"purchase_number": number, **times}
 
     world.land("target_niches", [{"status": "verified"}])
     batches = [

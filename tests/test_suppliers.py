@@ -53,8 +53,8 @@ def test_a_split_purchase_must_pass_the_limit_within_thirty_days(world):
         "day thirty-one": [("2026-01-01T23:59:59", 600_000), ("2026-01-31", 600_000)],
         "at the limit": [("2026-01-01", 300_000)] * 2,
     }
-    for customer, contracts in purchases.items():
-        world.land("contracts", [{"customer": customer, "published_at": day, "price": price} for day, price in contracts])
+    for customer, parts in purchases.items():
+        world.land("contracts", [{"customer": customer, "published_at": day, "price": price} for day, price in parts])
     assert values(world.run("split_purchase_suspects"), "customer", "total_price") == [("day thirty", "600000.01")]
 
 
