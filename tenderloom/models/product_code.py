@@ -9,7 +9,7 @@ size when there are millions of codes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.functions.lists import filled_entries
+from tenderloom.functions.lists import filled_entries, or_empty
 from tenderloom.functions.text import words
 from tenderloom.operators.joins import lookup
 from tenderloom.operators.ranking import first_per_group, leader
@@ -19,22 +19,24 @@ from tenderloom.schemas import MARKET_KEY
 DOUBT = 2
 
 
-def _each_clue(rows: DataFrame, text: str) -> DataFrame:
-    """One row per distinct `clue` of a text; a single null clue if it has no words.
+def _each_clue(rows: DataFrame) -> DataFrame:
+    """One row per distinct `clue` of each `subject`, with whether it `has_words`.
 
-    Every worded text has the empty clue, which points to the most common code of all.
+    Every subject has the empty clue, which therefore points to the most common code of all.
     """
-    pairs = "zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words)), (a, b) -> a || ' ' || b)"
-    clues = f"if(size(words) > 0, array_distinct(concat(array(''), words, {pairs})), NULL)"
-    return rows.withColumn("words", words(text)).selectExpr(*rows.columns, f"explode_outer({clues}) AS clue")
+    pairs = "transform(words, (word, index) -> concat_ws(' ', word, get(words, index + 1)))"
+    return (
+        rows.withColumn("words", or_empty(words("subject")))
+        .selectExpr("*", "size(words) > 0 AS has_words", f"array_union(array_append(words, ''), {pairs}) AS clues")
+        .selectExpr(*rows.columns, "has_words", "explode_outer(clues) AS clue")
+    )
 
 
 def fit_codes(contracts: DataFrame) -> DataFrame:
     """The model: each `clue` with its `predicted_code` and the `confidence` in it."""
     labelled = contracts.select("subject", F.posexplode(filled_entries("ktru")).alias("position", "code"))
     return (
-        _each_clue(labelled, "subject")
-        .where("clue IS NOT NULL")
+        _each_clue(labelled)
         .groupBy("clue", "code")
         .agg(F.count("*").alias("together"), F.expr("count_if(position = 0) AS contracts_led"))
         .groupBy("clue")
@@ -47,7 +49,8 @@ def fit_codes(contracts: DataFrame) -> DataFrame:
 
 def predict_codes(model: DataFrame, tenders: DataFrame, key: str = "purchase_number") -> DataFrame:
     """Add the `predicted_code` and `confidence` that each tender's `subject` leads to; null without words."""
-    suggested = lookup(_each_clue(tenders, "subject"), model, ["clue"], "left")
+    clues = _each_clue(tenders).withColumn("clue", F.expr("if(has_words, clue, NULL)"))
+    suggested = lookup(clues, model, ["clue"], "left")
     best = first_per_group(suggested, [key], [F.desc_nulls_last("confidence"), "predicted_code"])
     return best.select(*tenders.columns, "predicted_code", "confidence")
 

@@ -39,11 +39,12 @@ def _measure(paired: DataFrame, as_of: datetime) -> DataFrame:
         F.stddev_samp("price").alias("stddev_unrounded"),
         F.count_distinct("inn").alias("unique_suppliers"),
     )
-    # Two distinct counts in one aggregate would triple every row. Apart, they end up partitioned alike.
+    # Two distinct counts in one aggregate would triple every row. Apart, they end up partitioned
+    # alike, so joining them takes neither a shuffle nor a broadcast.
     purchases = paired.where("opens_contract")
     customers = purchases.groupBy(*STATS_KEY).agg(F.count_distinct("customer").alias("unique_customers"))
     stamped = {"stddev_price": F.col("stddev_unrounded").try_cast(MONEY), "refreshed_at": F.lit(as_of)}
-    return measured.join(customers, STATS_KEY).withColumns(stamped).selectExpr(*CONTRACT_STATS.names)
+    return measured.join(customers.hint("merge"), STATS_KEY).withColumns(stamped).selectExpr(*CONTRACT_STATS.names)
 
 
 def monthly_stats(contracts: DataFrame, as_of: datetime, classifiers: Sequence[str] = CLASSIFIERS) -> DataFrame:

@@ -23,7 +23,10 @@ def _chained(name: str, store: Store, run: Run) -> Run:
 
 
 def qualify_niches_from_scratch(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
-    """Set the stored niches, checks and candidates aside, and rebuild them from contract history."""
+    """Set the stored niches, checks and candidates aside, and rebuild them from contract history.
+
+    No niche is verified until the last stage, so pause the monitors of the same store meanwhile.
+    """
     store = Store(spark, data_dir, run.store_dir)
     run = _chained("qualify_niches_from_scratch", store, run)
     step = store.step("clear_niches", run.run_id)

@@ -20,6 +20,8 @@ from tenderloom.sources.store import Step, Store
 _FIRST_LOOKAHEAD = 8
 _MAX_LOOKAHEAD = 300
 
+_VERDICT = [*MARKET_KEY, "avg_dumping", "status", "changed"]
+
 
 def _details(store: Store) -> DataFrame:
     return spread(store.read("purchase_details"))
@@ -56,7 +58,7 @@ def check_niche_dumping(spark: SparkSession, data_dir: str, run: Run = Run()) ->
         judged = _judged_niches(store, added, run)
         step.replace("target_niches", judged, notes=["changed"], measures={"judged": F.count_if("changed")})
         step.commit()
-    return step.written("target_niches").select(*MARKET_KEY, "avg_dumping", "status", "changed")
+    return step.written("target_niches").select(*_VERDICT)
 
 
 def dumping_sample(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
@@ -119,6 +121,14 @@ def niche_dumping_means(spark: SparkSession, data_dir: str, run: Run = Run()) ->
     return dumping.niche_dumping(Store(spark, data_dir, run.store_dir).read("dumping_checks"), run.rules)
 
 
+def flag_risky_niches(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """Give pending niches the figure of their stored checks and mark the risky ones, without sampling."""
+    store = Store(spark, data_dir, run.store_dir)
+    figures = dumping.niche_dumping(store.read("dumping_checks"), run.rules)
+    judged = dumping.flag_risky(store.read("target_niches"), figures, run.rules)
+    return store.publish("target_niches", judged, notes=["changed"]).select(*_VERDICT)
+
+
 def prune_orphan_checks(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Remove the dumping checks whose niche no longer exists, and return the rest."""
     store = Store(spark, data_dir, run.store_dir)

@@ -44,14 +44,14 @@ FROM dumping_checks WHERE max_price > 0 AND region_code IS NOT NULL AND ktru_cod
 GROUP BY ALL HAVING samples >= 2
 """
 
-_JUDGED_NICHES = f"""
+FLAG_RISKY_NICHES = f"""
 SELECT niche.region_code, niche.ktru_code, coalesce(mean.avg_dumping, niche.avg_dumping) AS avg_dumping,
        CASE WHEN mean.avg_dumping > 25 THEN 'risky' ELSE status END AS status, samples IS NOT NULL AS changed
 FROM target_niches niche LEFT JOIN ({NICHE_DUMPING_MEANS}) mean
   ON mean.region_code = niche.region_code AND mean.ktru_code = niche.ktru_code AND status = 'pending'
 """
 
-CHECK_NICHE_DUMPING = with_table("dumping_checks", RECORD_DUMPING_CHECKS, _JUDGED_NICHES)
+CHECK_NICHE_DUMPING = with_table("dumping_checks", RECORD_DUMPING_CHECKS, FLAG_RISKY_NICHES)
 
 NICHES_AFTER_CHECK = f"""
 SELECT niche.* REPLACE (judged.avg_dumping AS avg_dumping, judged.status AS status)

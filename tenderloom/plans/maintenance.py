@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderloom.schemas import STATE_TABLES
+from tenderloom.schemas import FEEDS, STATE_TABLES
 from tenderloom.settings import Run
 from tenderloom.sources.store import Store
 
@@ -30,6 +30,8 @@ def compact_table(spark: SparkSession, data_dir: str, run: Run = Run(), *, table
 
     Pause whatever writes to the table meanwhile, or one of the two will fail and need another run.
     """
+    if table in FEEDS:
+        raise ValueError(f"{table} is a feed; a copy in the store would hide the files that land later")
     store = Store(spark, data_dir, run.store_dir)
     rows = store.read(table)
     arranged = rows.orderBy(*map(F.expr, _CLUSTERING[table])) if table in _CLUSTERING else rows.hint("rebalance")

@@ -72,6 +72,11 @@ def validate_notices(spark: SparkSession, data_dir: str, run: Run = Run()) -> Da
     return store.publish("validated_notices", sorted_out, partition_by=["verdict"]).drop("verdict")
 
 
+def watched_markets(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """List the markets whose tenders raise alerts."""
+    return _watchlist(Store(spark, data_dir, run.store_dir))
+
+
 def watchlist_groups(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Turn the verified niches into the groups of codes and regions that the tender feed is searched for."""
     return monitor.watchlist_groups(_watchlist(Store(spark, data_dir, run.store_dir)), run.rules)
@@ -119,6 +124,13 @@ def alert_digest(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFr
     return step.written("outbox")
 
 
+def mark_alerted(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """Mark the due tenders as alerted, after their digest and log rows were written by separate jobs."""
+    store = Store(spark, data_dir, run.store_dir)
+    marked = monitor.mark_alerted(store.read("active_purchases"), run.as_of, run.rules)
+    return store.publish("active_purchases", marked, notes=["changed"]).select("purchase_number", "status", "changed")
+
+
 def expire_alert_log(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Clear the alerts whose deadline has passed from the log, and return the rest."""
     store = Store(spark, data_dir, run.store_dir)

@@ -45,6 +45,8 @@ SELECT arrival_id, purchase_number, region_code, ktru_codes, max_price, subject,
 FROM {TYPED_NOTICES}
 """
 
+WATCHED_MARKETS = f"SELECT region_code, ktru_code FROM {VERIFIED}"
+
 WATCHLIST_GROUPS = f"""
 SELECT group_id, list(ktru_code ORDER BY ktru_code) AS codes,
        (SELECT list(DISTINCT region_code ORDER BY region_code) FROM {VERIFIED}) AS regions
@@ -122,6 +124,11 @@ SELECT count(*) AS alert_count, concat_ws(
 FROM blocks HAVING count(*) > 0
 """
 
+MARK_ALERTED = f"""
+SELECT purchase_number, CASE WHEN {_IS_DUE} THEN 'alerted' ELSE status END AS status, ({_IS_DUE}) IS TRUE AS changed
+FROM active_purchases
+"""
+
 EXPIRE_ALERT_LOG = f"FROM alert_log WHERE ({instant('collecting_end')} < {NOW}) IS NOT TRUE"
 
 ALERT_DELIVERY_AUDIT = f"""

@@ -1,22 +1,31 @@
-"""The input tables: Parquet files or folders named `<data_dir>/<table>.parquet`, never written to."""
+"""The input tables: files or folders named `<data_dir>/<table>.<format>`, which are never written to."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderloom.schemas import INPUT_TABLES
+from tenderloom.schemas import FEEDS, INPUT_TABLES
+from tenderloom.sources.files import READ_OPTIONS, exists
 
 
-def input_path(data_dir: str, table: str) -> str:
+def input_path(data_dir: str, table: str, format: str) -> str:
     """Where an input table lies."""
-    return f"{data_dir}/{table}.parquet"
+    return f"{data_dir}/{table}.{format}"
+
+
+def input_format(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Parquet, unless the table is a feed that is landed as JSON lines."""
+    return "json" if table in FEEDS and exists(spark, input_path(data_dir, table, "json")) else "parquet"
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(INPUT_TABLES[table].ddl)
+    format = input_format(spark, data_dir, table)
+    reader = spark.readStream.format(format).schema(INPUT_TABLES[table].ddl).options(**READ_OPTIONS[format])
+    # By default Spark would ignore a late file that is a week older than the newest it has seen.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path only for a folder; a pattern matches a single file too.
-    return reader.parquet(input_path(data_dir, "{" + table + "}"))
+    return reader.load(input_path(data_dir, "{" + table + "}", format))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -6,14 +6,16 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tenderloom.sources.files import file_system, hadoop_path
+
 
 class Journal:
     """Entries are numbered from 1, appear atomically and never change."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._files = file_system(spark, folder)
 
     def last_number(self) -> int:
         """The number of the newest entry, or 0. Bisects, as listing a long journal is slow."""
@@ -38,7 +40,7 @@ class Journal:
 
     def add(self, number: int, entry: dict[str, Any]) -> bool:
         """Publish an entry under `number`; false if another writer has taken that number."""
-        draft = self._hadoop_path(f"{self._folder}/.draft-{uuid.uuid4().hex}")
+        draft = hadoop_path(self._spark, f"{self._folder}/.draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(entry, indent=1, default=str).encode())
@@ -52,4 +54,4 @@ class Journal:
         return False
 
     def _entry(self, number: int) -> Any:
-        return self._hadoop_path(f"{self._folder}/{number:010d}.json")
+        return hadoop_path(self._spark, f"{self._folder}/{number:010d}.json")

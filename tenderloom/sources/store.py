@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from tenderloom.operators.ranking import first_per_group
 from tenderloom.schemas import INPUT_TABLES, Schema
 from tenderloom.session import configure, scratch_folder
-from tenderloom.sources.inputs import input_path
+from tenderloom.sources.files import READ_OPTIONS, WRITE_OPTIONS
+from tenderloom.sources.inputs import input_format, input_path
 from tenderloom.sources.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -31,12 +32,6 @@ MAX_PATCHES = 8
 # How many finished runs of each step are recognised when they are retried.
 REMEMBERED_RUNS = 500
 
-# Reports open in a spreadsheet with their padding, quotes and line breaks intact.
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-WRITE_OPTIONS = {"csv": _CSV}
-# With no usual text standing for null, only a bare empty cell reads as null and `""` stays text.
-READ_OPTIONS = {"csv": _CSV | {"multiLine": True, "nullValue": "\0"}}
-
 
 class ConcurrentChange(RuntimeError):
     """Another job changed a table while this step was rewriting it. Running the step again is safe."""
@@ -140,16 +135,17 @@ class Store:
         if table in self._layouts:
             return self._layouts[table]
         if table in INPUT_TABLES:
-            return Layout(INPUT_TABLES[table].types, includes_input=True)
+            format = input_format(self.spark, self.data_dir, table)
+            return Layout(INPUT_TABLES[table].types, includes_input=True, format=format)
         return Layout({})
 
     def _base_paths(self, table: str, layout: Layout) -> list[str]:
-        inputs = [input_path(self.data_dir, table)] if layout.includes_input else []
+        inputs = [input_path(self.data_dir, table, layout.format)] if layout.includes_input else []
         return inputs + [f"{self.root}/{folder}" for folder in layout.folders]
 
     def _scan(self, table: str, layout: Layout) -> DataFrame:
         reader = self.spark.read.format(layout.format).schema(Schema(layout.columns).ddl)
-        rows = reader.options(**READ_OPTIONS.get(layout.format, {})).load(self._base_paths(table, layout))
+        rows = reader.options(**READ_OPTIONS[layout.format]).load(self._base_paths(table, layout))
         if layout.patches:
             patches = [
                 reader.load(f"{self.root}/{folder}").withColumn("_patch", F.lit(number))
@@ -312,7 +308,7 @@ class Step:
 
     def _save(self, table: str, rows: DataFrame, partition_by: Sequence[str], format: str) -> Layout:
         folder = f"{table}/{self._store._number + 1:010d}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(format).options(**WRITE_OPTIONS.get(format, {}))
+        writer = rows.write.format(format).options(**WRITE_OPTIONS[format])
         writer.save(f"{self._store.root}/{folder}", partitionBy=list(partition_by) or None)
         return Layout(dict(rows.dtypes), [folder], format=format)
 

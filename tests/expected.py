@@ -50,6 +50,7 @@ EXPECTED_SQL = {
     "dumping_sample": dumping_sql.DUMPING_SAMPLE,
     "record_dumping_checks": dumping_sql.RECORD_DUMPING_CHECKS,
     "niche_dumping_means": dumping_sql.NICHE_DUMPING_MEANS,
+    "flag_risky_niches": dumping_sql.FLAG_RISKY_NICHES,
     "prune_orphan_checks": dumping_sql.PRUNE_ORPHAN_CHECKS,
     "discount_bands": dumping_sql.DISCOUNT_BANDS,
     "niche_dumping_census": dumping_sql.NICHE_DUMPING_CENSUS,
@@ -70,12 +71,14 @@ EXPECTED_SQL = {
     "update_active_purchases": monitoring_sql.UPDATE_ACTIVE_PURCHASES,
     "expire_purchases": monitoring_sql.EXPIRE_PURCHASES,
     "validate_notices": monitoring_sql.VALIDATE_NOTICES,
+    "watched_markets": monitoring_sql.WATCHED_MARKETS,
     "watchlist_groups": monitoring_sql.WATCHLIST_GROUPS,
     "search_notices": monitoring_sql.SEARCH_NOTICES,
     "match_notices": monitoring_sql.MATCH_NOTICES,
     "due_alerts": monitoring_sql.DUE_ALERTS,
     "append_alert_log": monitoring_sql.APPEND_ALERT_LOG,
     "alert_digest": monitoring_sql.ALERT_DIGEST,
+    "mark_alerted": monitoring_sql.MARK_ALERTED,
     "expire_alert_log": monitoring_sql.EXPIRE_ALERT_LOG,
     "alert_delivery_audit": monitoring_sql.ALERT_DELIVERY_AUDIT,
     "alert_award_outcomes": monitoring_sql.ALERT_AWARD_OUTCOMES,

@@ -3,6 +3,9 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+
+import pytest
 
 from tests.world import NOW, values
 
@@ -55,6 +58,15 @@ def test_the_first_write_wins_and_a_rerun_adds_only_what_is_new(world):
     assert sum(values(world.store.read("collection_progress"), "records_collected")) == 6
 
 
+@pytest.mark.parametrize("job", ["collect_contracts", "stream_contract_ingest"])
+def test_pages_may_be_landed_as_json_lines(world, job):
+    page = {"page_id": 1, "region_code": 7, "month_start": "2025-01-01", "page_skip": 0, "status_code": 200}
+    page["body"] = '[{"reg_num": "я", "price": 1234567890123456.78}]'
+    Path(world.data_dir, "contract_pages.json").write_text(json.dumps(page) + "\n")
+    assert values(world.run(job), "reg_num", "price") == [("я", "1234567890123456.78")]
+    assert values(world.store.read("collection_progress").where("status = 'done'"), "region_code") == [7]
+
+
 def test_unpacked_records_give_back_the_page(world):
     page = [{"reg_num": "a", "text": 'я "\U0001f600"\n'}, None, 5, [], {}]
     world.land("contract_pages", [{"body": body} for body in (page, [], "oops", {"reg_num": "error"}, None)])

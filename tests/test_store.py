@@ -89,6 +89,8 @@ def test_compaction_keeps_the_rows_in_one_folder(world):
     world.run("compact_table", table="contracts")
     assert values(world.store.read("contracts")) == before
     assert len(world.store.paths("contracts")) == 1
+    with pytest.raises(ValueError, match="is a feed"):
+        world.run("compact_table", table="notices")
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
