@@ -1,8 +1,8 @@
 """Suppliers who have not sold a product yet, but are likely to.
 
 Newcomers to a code come from close by: those who sell its sibling codes, and resellers who sell
-everything. A supplier's score is the largest share of sales that it holds in any circle around the
-code. The baseline simply offers the suppliers who sold the most distinct codes.
+everything. A supplier's score is the larger of its shares in these two circles: of the contracts for
+the siblings, and of the distinct codes sold anywhere. The baseline looks at the second circle only.
 """
 
 from pyspark.sql import DataFrame
@@ -15,14 +15,12 @@ from tenderloom.operators.ranking import number_rows, top_per_group
 # Sibling codes share their OKPD2 code, with which they begin.
 _OKPD2_LENGTH = len("NN.NN.NN.NNN")
 
-# The circles around a code that each method looks at, and what a supplier's sales of it weigh there.
-_CIRCLES = f"""
-    stack(3,
-        'model', 'siblings of ' || left(ktru_code, {_OKPD2_LENGTH}), sales,
-        'model', 'all sales', sales,
-        'baseline', 'all codes', 1L
-    ) AS (method, circle, weight)
-"""
+_EVERYWHERE = "everywhere"
+
+# The circles around a code, and what a supplier's sales of the code weigh in each.
+_CIRCLES = f"stack(2, 'near ' || left(ktru_code, {_OKPD2_LENGTH}), sales, '{_EVERYWHERE}', 1L) AS (circle, weight)"
+
+_METHODS = f"explode(if(circle = '{_EVERYWHERE}', array('model', 'baseline'), array('model')))"
 
 
 def sales(contracts: DataFrame) -> DataFrame:
@@ -53,12 +51,13 @@ def recommend(history: DataFrame, codes: DataFrame, count: int) -> DataFrame:
         # Further down than this, enough outsiders have been passed already.
         .where(f"taken - top < insiders + {count:d}")
         .withColumn("step", F.explode(F.lit(list(range(count + 1)))))
-        .groupBy("method", "ktru_code", "circle", "total", F.expr("taken + step AS position"))
+        .groupBy("ktru_code", "circle", "total", F.expr("taken + step AS position"))
         .agg(F.min("step").alias("distance"))
         .where("distance > 0")
     )
     scored = (
         lookup(free_spots, ranking, ["circle", "position"])
+        .withColumn("method", F.expr(_METHODS))
         .groupBy("method", "ktru_code", "inn")
         .agg(F.expr("max(weight / total) AS score"))
     )

@@ -137,7 +137,8 @@ def test_outsiders_are_found_below_any_number_of_insiders(world):
     past = {"published_at": "2025-06-01"}
     world.land("target_niches", [{}, {"ktru_code": "never sold"}])
     world.land("contracts", [{"suppliers": [f"insider {n}" for n in range(300)], **past}] * 3)
-    world.land("contracts", [{"ktru": ["B"], "suppliers": team, **past} for team in (["y"], ["y", "x", None])])
+    outsiders = {"B": ["y"], "C": ["y", "x", None]}
+    world.land("contracts", [{"ktru": [code], "suppliers": team, **past} for code, team in outsiders.items()])
     assert values(world.run("recommend_suppliers").drop("score")) == [("A", 1, "y"), ("A", 2, "x")]
 
 
