@@ -42,6 +42,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
@@ -55,7 +60,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if current is None or urlparse(configured).path not in current:
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tenderloom-"))
     return context.getCheckpointDir()

@@ -4,13 +4,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tenderloom.session import is_local
 from tenderloom.settings import Run
 from tenderloom.sources.store import Step, Store
 
 BatchWriter = Callable[[DataFrame, Store, Step], None]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State grows with the history, so it is kept on disk and only its changes are checkpointed. A
 # session's own choices take precedence.
 STATE_SETTINGS = {
@@ -58,18 +62,26 @@ def run_stream(name: str, rows: DataFrame, write: BatchWriter, store: Store, pac
             write(batch, current, step)
             step.commit()
 
-    for setting, value in STATE_SETTINGS.items():
-        spark.conf.set(setting, spark.conf.get(setting, value))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        rows.writeStream.foreachBatch(commit_once)
-        .outputMode(mode)
-        .option("checkpointLocation", f"{root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.foreachBatch(commit_once).outputMode(mode).trigger(**trigger)
+    query = _start(spark, writer.option("checkpointLocation", f"{root}/_streams/{name}"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
     return Store(spark, data_dir, root)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream, which keeps a copy of the settings that the session has at that moment."""
+    for setting, value in STATE_SETTINGS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
+    partitions, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if partitions <= cores or not is_local(spark):
+        return writer.start()
+    # Each partition gets state stores of its own, and on one machine more than one per core only cost time.
+    spark.conf.set(_PARTITIONS, cores)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_PARTITIONS, partitions)
