@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -27,6 +28,17 @@ from tenderloom.llm.workers import prepare_workers
 # The pre-token pattern that the public GPT-2 family of vocabularies was made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or digits after Unicode 16.0. To tiktoken they are neither.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EEE 11B0A 11DB0-11DF1 1246F-1247F 12550-12686 16EA0-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD
+    323B0-3FC3F
+"""
+_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CODE_POINTS) + "]"
+
+_UNKNOWN = "\N{REPLACEMENT CHARACTER}"
+
 # A worker remembers the merges of this many pre-tokens of up to this many bytes.
 _REMEMBERED, _REMEMBERED_BYTES = 2**18, 48
 
@@ -55,7 +67,8 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        split = [pa.array(self._pattern.findall(text.as_py()), pa.string()) for text in texts]
+        has_newer = pc.match_substring_regex(texts, _NEWER).to_pylist()
+        split = [pa.array(self._split(text.as_py(), newer), pa.string()) for text, newer in zip(texts, has_newer)]
         pre_tokens = pa.chunked_array(split, pa.string()).combine_chunks().dictionary_encode()
         encoded = self._encode_pre_tokens(pre_tokens.dictionary.cast(pa.binary())).take(pre_tokens.indices)
         data, offsets = flat_bytes(encoded)
@@ -65,9 +78,14 @@ class BytePairCodec:
         """The bytes of each list of ids, which need not be whole characters."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         tokens = self._tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens))))
-        data, offsets = flat_bytes(tokens.fill_null("�".encode()) if tokens.null_count else tokens)
+        data, offsets = flat_bytes(tokens.fill_null(_UNKNOWN.encode()) if tokens.null_count else tokens)
         return binary_array(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
 
+    def _split(self, text: str, has_newer: bool) -> list[str]:
+        if not has_newer:
+            return self._pattern.findall(text)
+        return [text[slice(*found.span())] for found in self._pattern.finditer(regex.sub(_NEWER, _UNKNOWN, text))]
+
     def _encode_pre_tokens(self, pre_tokens: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each pre-token, packed as 32-bit integers."""
         places = self._whole_tokens.find(pre_tokens)
