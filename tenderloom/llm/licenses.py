@@ -24,7 +24,8 @@ from tenderloom.operators.ranking import top_rows
 
 UNKNOWN = "unknown"
 
-_EXAMPLES_PER_CLASS, _CALIBRATION_SHARE, _DROPPED_SHARE = 240, 1 / 5, 1 / 10
+_EXAMPLES_PER_CLASS, _LONG_EXAMPLE = 240, 32
+_CALIBRATION_SHARE, _DROPPED_SHARE = 1 / 5, 1 / 10
 
 
 @dataclass(frozen=True)
@@ -54,10 +55,11 @@ def train_license_model(
     vocabulary = sorted(gram for gram, in grams.collect())
 
     ordinary = _ordinary_paragraphs(docs, families, vocabulary, max_paragraphs)
-    # Half of the sentences get a paragraph around them, and each loses a few of its grams.
+    # Half of the sentences get a paragraph around them, and all lose some grams: long ones up to half.
     placed = sentences.withColumn("place", F.pmod(F.hash("number"), F.lit(2 * ordinary.count + 1)))
     known = placed.select("number", "label", "place", _known_grams(vocabulary).alias("own"))
-    own = F.filter("own", lambda gram: _draw(gram, F.col("number")) >= _DROPPED_SHARE)
+    dropped = F.when(F.size("own") > _LONG_EXAMPLE, _draw(F.col("number"), F.lit(1)) / 2).otherwise(_DROPPED_SHARE)
+    own = F.filter("own", lambda gram: _draw(gram, F.col("number")) >= dropped)
     examples = known.join(ordinary.sized, "place", "left").select(
         "number", "label", F.array_union(own, F.coalesce("grams", F.array())).alias("grams")
     )
