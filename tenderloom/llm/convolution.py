@@ -149,46 +149,46 @@ def fit_classifier(texts: pa.Array, labels: np.ndarray, settings: ConvolutionSet
 def _word_hashes(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """The hashes of all words and of each length of stem, and the bounds of the texts."""
     words = split_words(texts, _AT_PUNCTUATION)
-    stems = [
-        hash_spans(words.data, words.starts, np.minimum(words.ends, words.starts + length)) + np.uint64(length)
-        for length in _STEM_BYTES
-    ]
-    return [words.hashes(), *stems], words.bounds
+    hashes = [words.hashes()]
+    for length in _STEM_BYTES:
+        ends = np.minimum(words.ends, words.starts + length)
+        # A stem that goes on differs from the word that ends there.
+        hashes.append(hash_spans(words.data, words.starts, ends) + np.uint64(2 * length) + (ends < words.ends))
+    return hashes, words.bounds
 
 
 def _telling_hashes(texts: pa.Array, labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes found in most texts, and for each the probability that it marks label 1."""
-    found, marked = [np.empty(0, np.uint64)], []
+    tallies, marked = [np.unique_counts(np.empty(0, np.uint64))], []
     for block in _blocks(len(texts)):
         hashes, bounds = _word_hashes(texts[block])
         distinct = [pd.unique(own.ravel()) for own in np.split(np.stack(hashes, axis=1), bounds[1:-1])]
-        found.append(np.concatenate(distinct))
+        tallies.append(np.unique_counts(np.concatenate(distinct)))
         marked += [own for own, label in zip(distinct, labels[block]) if label]
-    hashes, counts = _tally(found)
+    hashes, counts = map(np.concatenate, zip(*tallies))
+    places, hashes = pd.factorize(hashes)
+    counts = np.bincount(places, counts)
     kept = np.sort(np.argsort(-counts, kind="stable")[: min(most, np.count_nonzero(counts > 1))])
     hashes, counts = hashes[kept], counts[kept]
 
     rows = pd.Index(hashes).get_indexer(np.concatenate([hashes[:0], *marked]))
     owners, rows = owners_of(offsets_of([len(own) for own in marked]))[rows >= 0], rows[rows >= 0]
     base_rate = min(0.5, (len(marked) + 1) / (len(labels) + 2))
-    against = (counts - np.bincount(rows, minlength=len(hashes))) * np.log((1 - _MARKER_PURITY) / (1 - base_rate))
-    # Near copies of one text make all its words look like markers. A text with too many counts for less.
-    credit = np.ones(len(marked))
+    marked_counts = np.bincount(rows, minlength=len(hashes))
+    against = (counts - marked_counts) * np.log((1 - _MARKER_PURITY) / (1 - base_rate))
+    against += np.log(_MARKERS_PER_TEXT / (len(hashes) + 1))
+    trust, credit = np.ones(len(marked)), np.ones(len(rows))
     for _ in range(3):
-        support = np.bincount(rows, credit[owners], len(hashes)) * np.log(_MARKER_PURITY / base_rate)
-        evidence = _sigmoid(support + against + np.log(_MARKERS_PER_TEXT / (len(hashes) + 1)))
-        markers = np.bincount(owners, evidence[rows], len(marked))
-        credit = np.minimum(credit, _MARKERS_PER_TEXT / np.maximum(markers, 1))
+        evidence = _sigmoid(against + np.bincount(rows, credit, len(hashes)) * np.log(_MARKER_PURITY / base_rate))
+        # Near copies of one text make all its words look like markers, so a text with too many counts for less.
+        trust = np.minimum(trust, _MARKERS_PER_TEXT / np.maximum(np.bincount(owners, evidence[rows], len(marked)), 1))
+        # A text that a far commoner marker explains says little about its other words.
+        strongest = np.ones(len(marked))
+        np.maximum.at(strongest, owners, (evidence * marked_counts)[rows])
+        credit = np.minimum(trust[owners], (1.5 * marked_counts[rows] / strongest[owners]) ** 2)
     return hashes, evidence
 
 
-def _tally(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of all parts, and how often each occurs."""
-    values, counts = map(np.concatenate, zip(*[np.unique(part, return_counts=True) for part in parts]))
-    distinct, places = np.unique(values, return_inverse=True)
-    return distinct, np.bincount(places, counts)
-
-
 def _blocks(count: int) -> list[slice]:
     return [slice(start, start + _TEXTS_PER_BLOCK) for start in range(0, count, _TEXTS_PER_BLOCK)]
 

@@ -15,7 +15,6 @@ from tenderloom.llm.convolution import ConvolutionSettings, fit_classifier
 from tenderloom.llm.documents import unused_name, whole_text
 from tenderloom.llm.tables import Saved, bounded_sample, save
 from tenderloom.llm.workers import prepare_workers
-from tenderloom.operators.joins import lookup
 from tenderloom.operators.ranking import first_per_group
 
 # Thresholds are whole hundredths.
