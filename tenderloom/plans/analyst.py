@@ -110,7 +110,7 @@ def export_contract_slice(
     """Export one region's contracts in the price band for a period, in place of the last export."""
     store = Store(spark, data_dir, run.store_dir)
     rows = contracts.contract_slice(store.read("contracts"), region, first_day, last_day, run.rules)
-    return store.publish("contract_export", rows.selectExpr(*_EXPORTED_COLUMNS))
+    return store.report("contract_export", rows.selectExpr(*_EXPORTED_COLUMNS), format="parquet")
 
 
 def tender_bid_advice(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:

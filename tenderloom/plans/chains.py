@@ -3,45 +3,77 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tenderloom.operators import dumping, niches, suppliers
+from tenderloom.operators.merge import ACTION
 from tenderloom.plans.collection import collect_contracts
 from tenderloom.plans.dumping import check_niche_dumping
 from tenderloom.plans.monitoring import monitor_tenders
-from tenderloom.plans.niches import refresh_target_niches, top_niches_report
+from tenderloom.plans.niches import refresh_target_niches
 from tenderloom.plans.statistics import refresh_contract_stats
 from tenderloom.plans.suppliers import refresh_supplier_candidates
+from tenderloom.schemas import STATE_TABLES
 from tenderloom.settings import Run
-from tenderloom.sources.store import Store
+from tenderloom.sources.store import Step, Store
 
-# Each of these works on the status that the one before it left. The last one also verifies niches.
-_QUALIFICATION = (refresh_target_niches, check_niche_dumping, refresh_supplier_candidates)
-
-
-def _chained(name: str, store: Store, run: Run) -> Run:
-    """A run whose jobs share one store, and are recognised as done when the chain is retried."""
-    return replace(run, store_dir=store.root, run_id=f"{name}/{run.identity}")
+# Each of these works on what the ones before it left. The last one also verifies niches.
+_BEFORE_MONITORING = (
+    collect_contracts,
+    refresh_contract_stats,
+    refresh_target_niches,
+    check_niche_dumping,
+    refresh_supplier_candidates,
+)
 
 
 def qualify_niches_from_scratch(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
-    """Set the stored niches, checks and candidates aside, and rebuild them from contract history.
+    """Rebuild the niches, checks and candidates from contract history, in place of the stored ones.
 
-    No niche is verified until the last stage, so pause the monitors of the same store meanwhile.
+    The stages work on tables of their own. The last replaces the live ones in one commit, so monitors
+    can keep running, and a stop leaves the old niches as they were.
     """
     store = Store(spark, data_dir, run.store_dir)
-    run = _chained("qualify_niches_from_scratch", store, run)
-    step = store.step("clear_niches", run.run_id)
-    if not step.done:
-        for table in ("target_niches", "dumping_checks", "supplier_candidates"):
-            step.clear(table)
-        step.commit()
-    for job in (*_QUALIFICATION, top_niches_report):
-        job(spark, data_dir, run)
-    return Store(spark, data_dir, run.store_dir).read("target_niches")
+    for stage in (_discover_niches, _screen_niches, _adopt_niches):
+        step = store.step(stage.__name__.lstrip("_"), run.identity)
+        if not step.done:
+            stage(store, step, run)
+            step.commit()
+    return store.read("target_niches")
+
+
+def _no_rows(store: Store, table: str) -> DataFrame:
+    return store.spark.createDataFrame([], STATE_TABLES[table].ddl).limit(0)
+
+
+def _discover_niches(store: Store, step: Step, run: Run) -> None:
+    found = niches.refresh_niches(_no_rows(store, "target_niches"), store.read("contracts"), run.as_of, run.rules)
+    step.replace("rebuilt_niches", found.drop(ACTION), measures={"niches": F.count("*")})
+
+
+def _screen_niches(store: Store, step: Step, run: Run) -> None:
+    found, no_checks = store.read("rebuilt_niches"), _no_rows(store, "dumping_checks")
+    unchecked = dumping.unchecked_contracts(found, store.read("contracts"), no_checks, run.as_of, run.rules)
+    sample = dumping.latest_per_niche(unchecked, run.rules.sample_size)
+    checks = step.replace("rebuilt_checks", dumping.new_checks(sample, store.read("purchase_details"), run.as_of))
+    judged = dumping.flag_risky(found, dumping.niche_dumping(checks, run.rules), run.rules)
+    step.replace("rebuilt_niches", judged.drop("changed"))
+
+
+def _adopt_niches(store: Store, step: Step, run: Run) -> None:
+    screened = store.read("rebuilt_niches")
+    active = suppliers.active_suppliers(screened, store.read("contracts"), run.as_of, run.rules)
+    candidates = suppliers.refresh_candidates(_no_rows(store, "supplier_candidates"), active, run.as_of)
+    candidates = step.replace("supplier_candidates", candidates.drop(ACTION))
+    verified = step.replace("target_niches", suppliers.verify_niches(screened, candidates).drop("changed"))
+    step.replace("dumping_checks", store.read("rebuilt_checks"))
+    step.report("top_niches_report", niches.top_niches_report(verified, run.rules))
 
 
 def pages_to_alerts(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Load new pages, refresh statistics, niches, checks and suppliers, and return the resulting alerts."""
-    run = _chained("pages_to_alerts", Store(spark, data_dir, run.store_dir), run)
-    for job in (collect_contracts, refresh_contract_stats, *_QUALIFICATION):
+    # The jobs share one store, and are recognised as done when the chain is retried.
+    run = replace(run, store_dir=Store(spark, data_dir, run.store_dir).root, run_id=f"pages_to_alerts/{run.identity}")
+    for job in _BEFORE_MONITORING:
         job(spark, data_dir, run)
     return monitor_tenders(spark, data_dir, run)

@@ -42,7 +42,7 @@ def monitor_tenders(spark: SparkSession, data_dir: str, run: Run = Run()) -> Dat
         entries = alerts.log_entries(log, raised, run.as_of, run.rules)
         step.replace("alert_log", alerts.expire_alert_log(log, run.as_of).unionByName(entries))
         if step.metrics["alerts"]:
-            step.append("outbox", alerts.alert_digest(raised, run.rules), format="json", blind=True)
+            step.send(alerts.alert_digest(raised, run.rules))
         step.commit()
     return step.written("latest_alerts")
 
@@ -119,7 +119,7 @@ def alert_digest(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFr
         digest = alerts.alert_digest(due, run.rules)
         if not measured["alerts"]:
             return digest
-        step.append("outbox", digest, format="json", blind=True)
+        step.send(digest)
         step.commit(**measured)
     return step.written("outbox")
 

@@ -31,7 +31,7 @@ def refresh_target_niches(spark: SparkSession, data_dir: str, run: Run = Run())
     if not step.done:
         merged = niches.refresh_niches(store.read("target_niches"), store.read("contracts"), run.as_of, run.rules)
         stored = step.replace("target_niches", merged, notes=[ACTION], measures=action_counts())
-        step.replace("top_niches_report", niches.top_niches_report(stored, run.rules), format="csv")
+        step.report("top_niches_report", niches.top_niches_report(stored, run.rules))
         step.commit()
     return store.read("target_niches")
 
@@ -87,7 +87,7 @@ def top_niches_report(spark: SparkSession, data_dir: str, run: Run = Run()) -> D
     """Replace the CSV report of the least contested niches that are not toxic."""
     store = Store(spark, data_dir, run.store_dir)
     report = niches.top_niches_report(store.read("target_niches"), run.rules)
-    return store.publish("top_niches_report", report, run_id=run.run_id, format="csv")
+    return store.report("top_niches_report", report, run.run_id)
 
 
 def niche_scorecard(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:

@@ -17,7 +17,7 @@ def refresh_contract_stats(spark: SparkSession, data_dir: str, run: Run = Run())
     if not step.done:
         merged = statistics.refresh_stats(store.read("contract_stats"), store.read("contracts"), run.as_of)
         stats = step.replace("contract_stats", merged, notes=[ACTION], measures=action_counts())
-        step.replace("top_stats_report", statistics.top_stats_report(stats, run.as_of, run.rules), format="csv")
+        step.report("top_stats_report", statistics.top_stats_report(stats, run.as_of, run.rules))
         step.commit()
     return statistics.with_precise_deviation(store.read("contract_stats"))
 
@@ -56,7 +56,7 @@ def top_stats_report(spark: SparkSession, data_dir: str, run: Run = Run()) -> Da
     """Replace the CSV report of the largest monthly markets."""
     store = Store(spark, data_dir, run.store_dir)
     report = statistics.top_stats_report(store.read("contract_stats"), run.as_of, run.rules)
-    return store.publish("top_stats_report", report, run_id=run.run_id, format="csv")
+    return store.report("top_stats_report", report, run.run_id)
 
 
 def classifier_price_profile(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ from tenderloom.sources.files import file_system, hadoop_path
 
 
 class Journal:
-    """Entries are numbered from 1, appear atomically and never change."""
+    """Entries are numbered from 1, appear atomically and never change. An entry can also be given a name."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
@@ -32,21 +33,31 @@ class Journal:
 
     def read(self, number: int) -> dict[str, Any]:
         """The entry with the given number."""
-        stream = self._files.open(self._entry(number))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return self._load(self._entry(number))
 
     def add(self, number: int, entry: dict[str, Any]) -> bool:
         """Publish an entry under `number`; false if another writer has taken that number."""
-        draft = hadoop_path(self._spark, f"{self._folder}/.draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(entry, indent=1, default=str).encode())
-        finally:
-            stream.close()
-        target = self._entry(number)
+        return self._publish(self._entry(number), entry)
+
+    def name(self, number: int, name: str) -> None:
+        """Let `find` reach an entry, however many follow it."""
+        self._publish(self._named(name), number)
+
+    def find(self, name: str) -> int | None:
+        """The number of the entry with this name, if there is one."""
+        path = self._named(name)
+        return self._load(path) if self._files.exists(path) else None
+
+    def _load(self, path: Any) -> Any:
+        with closing(self._files.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def _publish(self, target: Any, content: Any) -> bool:
+        if self._files.exists(target):
+            return False
+        draft = hadoop_path(self._spark, f"{target.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(json.dumps(content, indent=1, default=str).encode())
         if not self._files.exists(target) and self._files.rename(draft, target):
             return True
         if not self._files.exists(target):
@@ -55,3 +66,6 @@ class Journal:
 
     def _entry(self, number: int) -> Any:
         return hadoop_path(self._spark, f"{self._folder}/{number:010d}.json")
+
+    def _named(self, name: str) -> Any:
+        return hadoop_path(self._spark, f"{self._folder}/names/{name}.json")

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from tenderloom.operators.ranking import first_per_group
 from tenderloom.schemas import INPUT_TABLES, Schema
 from tenderloom.session import configure, scratch_folder
+from tenderloom.sources.delivery import Delivery, copy_only_part, run_name
 from tenderloom.sources.files import READ_OPTIONS, WRITE_OPTIONS
 from tenderloom.sources.inputs import input_format, input_path
 from tenderloom.sources.journal import Journal
@@ -29,8 +31,10 @@ log = logging.getLogger(__name__)
 # How many upserts a table takes before they are folded into it.
 MAX_PATCHES = 8
 
-# How many finished runs of each step are recognised when they are retried.
-REMEMBERED_RUNS = 500
+# This many appended folders are merged into one, and as many of those again. Their number stays logarithmic.
+FOLDERS_PER_MERGE = 8
+
+_MERGED = "-merged-"
 
 
 class ConcurrentChange(RuntimeError):
@@ -72,7 +76,7 @@ class Store:
         self._store_dir = store_dir
         self._number = 0
         self._layouts: dict[str, Layout] = {}
-        self._finished: dict[str, dict[str, int]] = {}
+        self._last_entry: dict[str, Any] | None = None
         if store_dir:
             self._catch_up()
 
@@ -108,8 +112,9 @@ class Store:
 
     def step(self, name: str, run_id: str | None = None) -> "Step":
         """Begin an all-or-nothing change. It is `done` already if it was committed under `run_id`."""
-        number = self._finished.get(name, {}).get(run_id)
-        return Step(self, name, run_id, self._journal.read(number) if number else None)
+        self._complete_last_step()
+        number = self._finished_as(name, run_id)
+        return Step(self, name, run_id, self._journal.read(number) if number and number <= self._number else None)
 
     def publish(self, table: str, rows: DataFrame, run_id: str | None = None, **options: Any) -> DataFrame:
         """Replace one table in a step of its own; see `Step.replace`."""
@@ -119,6 +124,14 @@ class Store:
             step.commit()
         return step.written(table)
 
+    def report(self, table: str, rows: DataFrame, run_id: str | None = None, format: str = "csv") -> DataFrame:
+        """Replace one report in a step of its own; see `Step.report`."""
+        step = self.step(f"replace {table}", run_id)
+        if not step.done:
+            step.report(table, rows, format)
+            step.commit()
+        return step.written(table)
+
     def history(self, entries: int = 20) -> list[dict[str, Any]]:
         """The latest finished steps with the figures that they reported, oldest first."""
         numbers = range(max(self._number - entries, 0) + 1, self._number + 1)
@@ -161,23 +174,33 @@ class Store:
             entry = self._journal.read(number)
             self._number = number
             self._layouts = {table: Layout(**layout) for table, layout in entry["tables"].items()}
-            self._finished = entry["finished"]
+            self._last_entry = entry
+
+    def _finished_as(self, name: str, run_id: str | None) -> int | None:
+        return None if run_id is None or not self._number else self._journal.find(run_name(name, run_id))
+
+    def _complete_last_step(self) -> None:
+        """Do what follows a commit. If its own job stops first, the next step of any job does it."""
+        if entry := self._last_entry:
+            for delivery in entry.get("deliveries", []):
+                Delivery(**delivery).complete(self.spark, self.root)
+            if entry["run_id"] is not None:
+                self._journal.name(self._number, run_name(entry["step"], entry["run_id"]))
+            self._last_entry = None
 
     def _commit(self, receipt: dict[str, Any], changes: dict[str, Change]) -> None:
         """Add a journal entry on top of whatever other jobs have committed meanwhile."""
         name, run_id = receipt["step"], receipt["run_id"]
         while True:
             self._catch_up()
-            runs = self._finished.get(name, {})
-            if run_id in runs:
+            self._complete_last_step()
+            if self._finished_as(name, run_id):
                 raise ConcurrentChange(f"another attempt has finished {name} for {run_id}")
-            number, finished = self._number + 1, dict(self._finished)
-            if run_id is not None:
-                finished[name] = dict([*runs.items(), (run_id, number)][-REMEMBERED_RUNS:])
             layouts = self._layouts | {table: change(self._layout(table)) for table, change in changes.items()}
-            tables = {table: asdict(layout) for table, layout in layouts.items()}
-            if self._journal.add(number, receipt | {"tables": tables, "finished": finished}):
-                self._number, self._layouts, self._finished = number, layouts, finished
+            entry = receipt | {"tables": {table: asdict(layout) for table, layout in layouts.items()}}
+            if self._journal.add(self._number + 1, entry):
+                self._number, self._layouts, self._last_entry = self._number + 1, layouts, entry
+                self._complete_last_step()
                 return
 
 
@@ -196,7 +219,7 @@ class Step:
         self.name = name
         self.done = receipt is not None
         self._store = store
-        self._receipt = receipt or {"step": name, "run_id": run_id, "metrics": {}, "written": {}}
+        self._receipt = receipt or {"step": name, "run_id": run_id, "metrics": {}, "written": {}, "deliveries": []}
         self._changes: dict[str, Change] = {}
 
     @property
@@ -232,17 +255,23 @@ class Step:
         measures: dict[str, Column] | None = None,
         format: str = "parquet",
         blind: bool = False,
+        sort_by: Sequence[str] = (),
     ) -> DataFrame:
         """Add `rows` to the table, without rewriting what it holds.
 
         Rows that were chosen by what the table lacks conflict with any other change to it. Pass
         `blind` for rows that are right whatever it holds, so that several jobs can share it.
+        Earlier appends are merged now and then, in the order `sort_by`, so that filters can skip files.
         """
         written = self._write(table, rows, measures, (), format)
+        parts, merged = self._merge_appends(table, sort_by)
 
         def extended(old: Layout) -> Layout:
             columns = old.columns | _without(written.columns, notes)
-            return replace(old, columns=columns, folders=old.folders + written.folders, format=format)
+            folders = old.folders
+            if set(parts) <= set(folders):
+                folders = [folder for folder in folders if folder not in parts] + merged
+            return replace(old, columns=columns, folders=folders + written.folders, format=format)
 
         if blind:
             self._changes[table] = extended
@@ -271,6 +300,16 @@ class Step:
         self._rewrite(table, layout)
         return self.written(table)
 
+    def report(self, table: str, rows: DataFrame, format: str = "csv") -> DataFrame:
+        """Replace a table, and its copy at `reports/<table>.<format>`: one file, or a folder for Parquet."""
+        self.replace(table, rows if format == "parquet" else rows.coalesce(1), format=format)
+        return self._deliver(table, f"reports/{table}.{format}")
+
+    def send(self, message: DataFrame) -> DataFrame:
+        """Add a one-row message to the table `outbox`, and as a JSON file named after this run to `outbox/`."""
+        self.append("outbox", message.coalesce(1), format="json", blind=True)
+        return self._deliver("outbox", f"outbox/{run_name(self.name, self._receipt['run_id'] or uuid.uuid4().hex)}.json")
+
     def clear(self, table: str) -> None:
         """Empty a table, keeping its columns."""
         self._rewrite(table, Layout(self._store._layout(table).columns))
@@ -282,6 +321,26 @@ class Step:
         self.done = True
         log.info("%s finished in %s: %s", self._receipt["step"], self._store.root, self.metrics)
 
+    def _deliver(self, table: str, address: str) -> DataFrame:
+        written, root = Layout(**self._receipt["written"][table]), self._store.root
+        staged = f"{written.folders[0]}-copy"
+        if written.format == "parquet":
+            self.written(table).write.parquet(f"{root}/{staged}")
+        else:
+            copy_only_part(self._store.spark, f"{root}/{written.folders[0]}", f"{root}/{staged}")
+        self._receipt["deliveries"].append(asdict(Delivery(staged, address)))
+        return self.written(table)
+
+    def _merge_appends(self, table: str, sort_by: Sequence[str]) -> tuple[list[str], list[str]]:
+        """Folders that have been merged equally often, if there are enough, and the new one that holds their rows."""
+        layout = self._store._layout(table)
+        for merges, alike in groupby(sorted(layout.folders, key=_times_merged), _times_merged):
+            if len(parts := list(alike)) >= FOLDERS_PER_MERGE:
+                rows = self._store._scan(table, Layout(layout.columns, parts, format=layout.format))
+                arranged = rows.orderBy(*sort_by) if sort_by else rows.hint("rebalance")
+                return parts, self._save(table, arranged, (), layout.format, f"{_MERGED}{merges + 1}").folders
+        return [], []
+
     def _rewrite(self, table: str, layout: Layout) -> None:
         seen = self._store._layout(table)
 
@@ -306,12 +365,16 @@ class Step:
         self._receipt["written"][table] = asdict(written)
         return written
 
-    def _save(self, table: str, rows: DataFrame, partition_by: Sequence[str], format: str) -> Layout:
-        folder = f"{table}/{self._store._number + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _save(self, table: str, rows: DataFrame, partition_by: Sequence[str], format: str, mark: str = "") -> Layout:
+        folder = f"tables/{table}/{self._store._number + 1:010d}-{uuid.uuid4().hex[:12]}{mark}"
         writer = rows.write.format(format).options(**WRITE_OPTIONS[format])
         writer.save(f"{self._store.root}/{folder}", partitionBy=list(partition_by) or None)
         return Layout(dict(rows.dtypes), [folder], format=format)
 
 
+def _times_merged(folder: str) -> int:
+    return int(folder.partition(_MERGED)[2] or 0)
+
+
 def _without(columns: dict[str, str], names: Sequence[str]) -> dict[str, str]:
     return {name: kind for name, kind in columns.items() if name not in names}

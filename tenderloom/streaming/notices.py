@@ -86,7 +86,7 @@ def stream_notice_monitor(spark: SparkSession, data_dir: str, run: Run = Run(),
         now = notices.agg(F.max("polled_at")).scalar()
         step.replace("tracked_tenders", latest.where(F.coalesce(F.col("collecting_end") >= now, F.lit(True))))
         if step.metrics["alerts"]:
-            step.append("outbox", alert_digest(raised, run.rules), format="json", blind=True)
+            step.send(alert_digest(raised, run.rules))
 
     store = Store(spark, data_dir, run.store_dir)
     notices = stream_input(spark, data_dir, "notices", pace.files_per_batch)

@@ -24,3 +24,11 @@ def test_a_chain_stopped_after_every_stage_ends_like_an_unbroken_one(spark, tmp_
     assert resumed.history() == expected.history()
     for table in expected.tables:
         assert_same_rows(resumed.read(table).collect(), expected.read(table).collect())
+
+
+def test_a_stopped_rebuild_leaves_the_live_niches_alone(world, stop_before_commit):
+    world.land("target_niches", [{"status": "verified"}])
+    with stop_before_commit("adopt_niches"):
+        world.run("qualify_niches_from_scratch")
+    assert world.run("watched_markets").count() == 1
+    assert world.run("qualify_niches_from_scratch").isEmpty()

@@ -1,13 +1,16 @@
 """What the store promises: atomic steps, safe retries, and no lost updates."""
 
 import csv
+import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tenderloom.session import checkpoint_folder, materialize
+from tenderloom.sources.delivery import Delivery
 from tenderloom.sources.store import MAX_PATCHES, ConcurrentChange
 from tests.conftest import settings
 from tests.world import values
@@ -104,3 +107,49 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_folder(cluster)
+
+
+def test_a_run_is_recognised_however_many_have_followed_it(world):
+    world.land("active_purchases", [{}])
+    world.run("append_alert_log")
+    store = world.store
+    for number in range(600):
+        store.step("append_alert_log", f"later {number}").commit()
+    world.run("append_alert_log")
+    assert world.store.read("alert_log").count() == 1
+
+
+def test_the_outbox_folder_gets_one_digest_wherever_the_monitor_stops(world, stop_before_commit):
+    world.land("active_purchases", [{}])
+    outbox = Path(world.base_run.store_dir, "outbox")
+    with stop_before_commit("monitor_tenders"):
+        world.run("monitor_tenders")
+    with patch.object(Delivery, "complete", side_effect=OSError), pytest.raises(OSError):
+        world.run("monitor_tenders")
+    assert not outbox.exists()
+    for _ in range(2):
+        world.run("monitor_tenders")
+        (message,) = outbox.glob("[!.]*")
+        assert message.name.startswith("monitor_tenders-2026-03-01")
+        assert json.loads(message.read_text())["alert_count"] == 1
+
+
+def test_reports_keep_their_address(world, spark):
+    reports = Path(world.base_run.store_dir, "reports")
+    for count in (3, 0, 1):
+        world.store.report("top", spark.range(count))
+        world.store.report("export", spark.range(count), format="parquet")
+        assert sorted(path.name for path in reports.glob("[!.]*")) == ["export.parquet", "top.csv"]
+        assert (reports / "top.csv").read_text().split() == ["id", *map(str, range(count))]
+        assert spark.read.parquet(str(reports / "export.parquet")).count() == count
+
+
+def test_many_appends_leave_few_folders(world, spark):
+    store = world.store
+    with patch("tenderloom.sources.store.FOLDERS_PER_MERGE", 3):
+        for number in range(30):
+            step = store.step("job")
+            step.append("table", spark.range(number, number + 1, numPartitions=1), sort_by=["id"])
+            step.commit()
+            assert len(store.paths("table")) <= 7
+    assert values(world.store.read("table"), "id") == list(range(30))
