@@ -1,5 +1,7 @@
 """Reading and printing text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,9 @@ def words(text: Column | str) -> Column:
     """All runs of letters and digits in a text, lower-cased and in order."""
     # Lower-casing a dotted capital I leaves a combining dot, which must not split its word.
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}][\p{L}\p{N}\u0307]*"), 0)
+
+
+def digit_runs(text: Column, lengths: Sequence[int]) -> Column:
+    """The distinct longest runs of digits in a text that have one of the given lengths."""
+    runs = "|".join(f"[0-9]{{{length}}}" for length in lengths)
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?<![0-9])(?:{runs})(?![0-9])"), 0))

@@ -1,5 +1,6 @@
 """Alerts on new tenders: their suggested supplier, the digest, the log and what became of them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ ALERT_COLUMNS = [
     "regions_count",
 ]
 
+BY_NUMBER = ("purchase_number", "collecting_end")
+
 # The wording of the digest.
 DIGEST_HEADER = "New tenders: %d"
 DIGEST_TERMS = "%s RUB | Region %s | Due %s"
@@ -68,9 +71,8 @@ def _digest_entry() -> Column:
     return F.concat_ws("\n", subject, terms, F.when(F.isnull("supplier_inn"), NO_SUPPLIER).otherwise(supplier))
 
 
-def alert_digest(alerts: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """One message that counts the alerts and shows the first few; no row if there are none."""
-    order = ["purchase_number", "collecting_end"]
+def alert_digest(alerts: DataFrame, rules: Rules = Rules(), order: Sequence[str] = BY_NUMBER) -> DataFrame:
+    """One message that counts the alerts and shows the first few in `order`; no row if there are none."""
     entries = F.sort_array(F.collect_list(F.struct(*order, _digest_entry().alias("text"))))["text"]
     counted = (
         alerts.orderBy(*order)

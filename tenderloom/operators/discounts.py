@@ -1,8 +1,10 @@
 """Discounts over all contracts whose starting price is known, rather than over a sample."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderloom.functions.lists import distinct_entries, each_distinct
@@ -11,7 +13,7 @@ from tenderloom.operators.contracts import eligible_contracts, niche_contracts
 from tenderloom.operators.dumping import mean_dumping, start_prices, with_start_price_of_few
 from tenderloom.operators.joins import lookup
 from tenderloom.operators.monitor import watchlist
-from tenderloom.schemas import MARKET_KEY, MONEY
+from tenderloom.schemas import MARKET_KEY, MONEY, MONEY_TOTAL
 from tenderloom.session import materialize
 from tenderloom.settings import Rules
 
@@ -63,13 +65,15 @@ def dumping_census(
     return compared.withColumn("disagrees", (F.col("census_dumping") > limit) != (F.col("stored_dumping") > limit))
 
 
-def repeat_dumpers(
-    contracts: DataFrame, details: DataFrame, as_of: datetime, rules: Rules = Rules(), min_dumped: int = 2
-) -> DataFrame:
-    """Suppliers who won a code at least `min_dumped` times by dumping, and their part of that code."""
-    measured = measured_contracts(eligible_contracts(contracts, as_of, rules), details).withColumn(
-        "is_dumped", F.col("price") * 100 < F.col("start_price") * (100 - rules.dumping_discount)
-    )
+def is_dumped(rules: Rules) -> Column:
+    """Whether `price` undercuts `start_price` by more than the dumping discount, compared exactly."""
+    return F.col("price") * 100 < F.col("start_price") * (100 - rules.dumping_discount)
+
+
+def repeat_dumpers(contracts: DataFrame, details: DataFrame, as_of: datetime, rules: Rules = Rules()) -> DataFrame:
+    """Suppliers who repeatedly won a code by dumping, and their part of that code."""
+    measured = measured_contracts(eligible_contracts(contracts, as_of, rules), details)
+    measured = measured.withColumn("is_dumped", is_dumped(rules))
     # Contracts without suppliers stay, under a null `inn`, because they count toward the code's total.
     per_supplier = materialize(
         each_distinct(measured, "ktru", "ktru_code")
@@ -83,7 +87,7 @@ def repeat_dumpers(
         )
     )
     per_code = per_supplier.groupBy("ktru_code").agg(F.sum("contracts_led").alias("code_contracts"))
-    dumpers = per_supplier.where(f"inn IS NOT NULL AND dumped_count >= {min_dumped:d}")
+    dumpers = per_supplier.where(f"inn IS NOT NULL AND dumped_count >= {rules.min_dumped_contracts:d}")
     return lookup(dumpers, per_code, ["ktru_code"]).selectExpr(
         "* EXCEPT (contracts_led, code_contracts)", "100 * dumped_count / code_contracts AS code_share_pct"
     )
@@ -107,6 +111,39 @@ def supplier_margins(
     )
 
 
+def backtest_bids(
+    niches: DataFrame,
+    contracts: DataFrame,
+    details: DataFrame,
+    discounts: Sequence[int],
+    as_of: datetime,
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """What always bidding a fixed percentage under the starting price would have won in each verified niche.
+
+    A bid wins if it is below the price that did win. The strategy with the most revenue `is_best`.
+    """
+    strategy = F.explode(F.lit(sorted(set(discounts))))
+    watched, key = watchlist(niches), [*MARKET_KEY, "discount_pct"]
+    bid = F.round(F.col("start_price") * (100 - F.col("discount_pct")).cast("decimal(3,0)") * Decimal("0.01"), 2)
+    outcomes = (
+        _priced_niche_contracts(watched, contracts, details, as_of, rules)
+        .where("start_price > 0")
+        .withColumn("discount_pct", strategy)
+        .withColumn("won_at", F.when(bid < F.col("price"), bid))
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("contests"),
+            F.count("won_at").alias("wins"),
+            F.sum("won_at").cast(MONEY_TOTAL).alias("revenue"),
+            F.sum(F.col("price") - F.col("won_at")).cast(MONEY_TOTAL).alias("left_on_table"),
+        )
+    )
+    replayed = watched.withColumn("discount_pct", strategy).join(outcomes, key, "left").fillna(0)
+    place = F.row_number().over(Window.partitionBy(*MARKET_KEY).orderBy(F.desc("revenue"), "discount_pct"))
+    return replayed.withColumn("is_best", (place == 1) & (F.col("revenue") > 0))
+
+
 def approx_discount_quantiles(
     contracts: DataFrame, details: DataFrame, as_of: datetime, rules: Rules = Rules()
 ) -> DataFrame:

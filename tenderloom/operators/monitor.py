@@ -5,13 +5,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.operators.joins import lookup
+from tenderloom.functions.numbers import in_price_band
+from tenderloom.operators.contracts import eligible_contracts, niche_contracts
+from tenderloom.operators.joins import lookup, materialize_with_keys
 from tenderloom.operators.merge import insert_if_absent
-from tenderloom.operators.notices import is_biddable, latest_listings, typed_notices
+from tenderloom.operators.notices import OPEN_STAGE, is_biddable, latest_listings, typed_notices
 from tenderloom.operators.ranking import first_per_group, number_rows, top_per_group
 from tenderloom.schemas import ACTIVE_PURCHASES, MARKET_KEY
 from tenderloom.settings import Rules
 
+_PROBE_KEY = [*MARKET_KEY, "has_codes"]
+
 
 def watchlist(niches: DataFrame) -> DataFrame:
     """The markets worth an alert: the verified niches."""
@@ -54,6 +58,18 @@ def search_notices(notices: DataFrame, watched: DataFrame, newest: int, rules: R
     return top_per_group(found, ["group_id"], order, newest).select("group_id", "place", *columns)
 
 
+def _probes(typed: DataFrame) -> DataFrame:
+    """Each notice under every `_PROBE_KEY` by which it can be watched."""
+    flagged = typed.selectExpr("*", "size(ktru_codes) > 0 AS has_codes")
+    return flagged.selectExpr("*", "explode(if(has_codes, ktru_codes, array(''))) AS ktru_code")
+
+
+def _targets(watched: DataFrame) -> DataFrame:
+    """The `_PROBE_KEY` of each watched market, and that of its region for notices without codes."""
+    both = "stack(2, true, ktru_code, false, '') AS (has_codes, ktru_code)"
+    return watched.selectExpr("region_code", both).distinct()
+
+
 def first_matches(typed: DataFrame, watched: DataFrame, per: list[str], rules: Rules = Rules()) -> DataFrame:
     """The earliest typed notice, for each value of `per`, that is biddable, has a deadline and is watched.
 
@@ -61,11 +77,7 @@ def first_matches(typed: DataFrame, watched: DataFrame, per: list[str], rules: R
     takes on the codes of the first search group.
     """
     usable = typed.where(is_biddable(rules)).where("collecting_end IS NOT NULL")
-    probes = usable.selectExpr("*", "size(ktru_codes) > 0 AS has_codes").selectExpr(
-        "*", "explode(if(has_codes, ktru_codes, array(''))) AS ktru_code"
-    )
-    targets = watched.selectExpr("region_code", "stack(2, true, ktru_code, false, '') AS (has_codes, ktru_code)")
-    hits = lookup(probes, targets.distinct(), [*MARKET_KEY, "has_codes"], "left_semi")
+    hits = lookup(_probes(usable), _targets(watched), _PROBE_KEY, "left_semi")
 
     first_codes = watched.select("ktru_code").distinct().orderBy("ktru_code").limit(rules.codes_per_group)
     first_group = first_codes.agg(F.sort_array(F.collect_list("ktru_code"))).scalar()
@@ -106,3 +118,34 @@ def mark_alerted(active: DataFrame, as_of: datetime, rules: Rules = Rules()) ->
     """Give the tenders that are due the status 'alerted'. Adds `changed`."""
     flagged = active.withColumn("changed", is_due(as_of, rules))
     return flagged.withColumn("status", F.expr("if(changed, 'alerted', status)"))
+
+
+def recall_audit(
+    contracts: DataFrame, niches: DataFrame, notices: DataFrame, as_of: datetime, months: int, rules: Rules = Rules()
+) -> DataFrame:
+    """For each tender awarded in a verified niche in the last `months`, how far its notices got through the filters.
+
+    The `outcome` is 'never_polled', 'matched', or the furthest filter that stopped one of them.
+    """
+    watched = watchlist(niches)
+    recent = eligible_contracts(contracts, as_of, rules, months).where("purchase_number <> ''")
+    in_niches = niche_contracts(recent, watched).select("purchase_number", "reg_num", "price").distinct()
+    awarded = in_niches.groupBy("purchase_number").agg(F.sum("price").alias("awarded_price"))
+    awarded, numbers = materialize_with_keys(awarded, ["purchase_number"])
+
+    listed = typed_notices(lookup(notices, numbers, ["purchase_number"], "left_semi"))
+    probed = lookup(_probes(listed), _targets(watched).withColumn("is_watched", F.lit(True)), _PROBE_KEY, "left")
+    filters = {
+        "stage": F.col("stage") == OPEN_STAGE,
+        "price": in_price_band("max_price", rules),
+        "deadline": F.isnotnull("collecting_end"),
+        "niche": F.col("is_watched"),
+        "matched": F.lit(False),
+    }
+    stopped_at = F.array_position(F.array(*[passes.eqNullSafe(True) for passes in filters.values()]), False)
+    traced = probed.groupBy("purchase_number").agg(
+        F.count_distinct("arrival_id").alias("sightings"),
+        F.element_at(F.lit(list(filters)), F.max(stopped_at).cast("int")).alias("outcome"),
+        F.min(F.when(stopped_at == len(filters), F.col("polled_at"))).alias("first_matched_at"),
+    )
+    return awarded.join(traced, "purchase_number", "left").fillna({"sightings": 0, "outcome": "never_polled"})

@@ -29,6 +29,52 @@ def scorecard(niches: DataFrame, rules: Rules = Rules(), few_suppliers: int = 3,
     return niches.withColumns(flags).select(*MARKET_KEY, "status", *flags)
 
 
+def price_screen(niches: DataFrame, stats: DataFrame, as_of: datetime, rules: Rules = Rules()) -> DataFrame:
+    """How much each niche's recent prices vary, pooled from its monthly statistics, and the `verdict`.
+
+    A niche is `shortlisted` if its prices are stable, its suppliers are few and it is not toxic.
+    """
+    since = shift_month(as_of.date(), -rules.history_months)
+    recent = stats.where("classifier_type = 'ktru' AND contracts_count > 0 AND avg_price > 0")
+    months = recent.where(F.col("period_month") >= since).selectExpr(
+        "region_code",
+        "classifier_code AS ktru_code",
+        "contracts_count AS n",
+        "avg_price",
+        "double(coalesce(stddev_price, 0)) AS deviation",
+    )
+    # Prices are taken relative to the niche's lowest, so that equal means differ by exactly 0. It has one row a month.
+    niche = Window.partitionBy(*MARKET_KEY)
+    pooled = (
+        months.withColumn("excess", (F.col("avg_price") - F.min("avg_price").over(niche)).cast("double"))
+        .withColumn("mean_excess", F.sum(F.expr("n * excess")).over(niche) / F.sum("n").over(niche))
+        .groupBy(*MARKET_KEY)
+        .agg(
+            F.expr("count(*) AS months"),
+            F.expr("sum(n) AS contracts_count"),
+            F.expr("min(avg_price) + min(mean_excess) AS mean_price"),
+            F.expr("sum((n - 1) * pow(deviation, 2) + n * pow(excess - mean_excess, 2)) AS squares"),
+        )
+        .withColumn("price_variation", F.expr("sqrt(try_divide(squares, contracts_count - 1)) / mean_price"))
+    )
+    verdict = (
+        F.when(F.col("contracts_count") < rules.min_contracts, "unknown")
+        .when(F.col("price_variation") > rules.max_price_variation, "volatile")
+        .otherwise("stable")
+    )
+    is_open = (F.col("unique_suppliers") <= rules.max_suppliers) & (F.col("status") != "toxic")
+    screened = niches.join(pooled, MARKET_KEY, "left").fillna(0, ["months", "contracts_count"])
+    return screened.select(
+        *MARKET_KEY,
+        "months",
+        "contracts_count",
+        "mean_price",
+        "price_variation",
+        verdict.alias("verdict"),
+        ((verdict == "stable") & is_open).alias("shortlisted"),
+    )
+
+
 def stale_niches(niches: DataFrame, summary: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Stored niches whose market, as summarised now, fails the competition test, with the `reason`."""
     # Quiet markets are kept for their counts, in peer groups of their own.

@@ -10,11 +10,12 @@ from tenderloom.functions.lists import distinct_entries, each_classifier, each_d
 from tenderloom.functions.numbers import mean_price
 from tenderloom.functions.times import month_of
 from tenderloom.operators.contracts import pairings
-from tenderloom.operators.joins import narrow_to
+from tenderloom.operators.joins import lookup, narrow_to
 from tenderloom.operators.medians import median_price
 from tenderloom.operators.merge import mark_inserts, upsert
 from tenderloom.operators.ranking import top_rows
 from tenderloom.schemas import CLASSIFIERS, CONTRACT_STATS, MONEY, STATS_KEY
+from tenderloom.session import materialize
 from tenderloom.settings import Rules
 
 # How many leading characters of an OKPD2 code name each level of the hierarchy.
@@ -110,6 +111,42 @@ def price_profile(contracts: DataFrame) -> DataFrame:
     return summary.join(median_price(priced, key), key).selectExpr("* EXCEPT (price_variation)", "price_variation")
 
 
+def win_rates(contracts: DataFrame) -> DataFrame:
+    """Each supplier's share of the contracts for a code, by region and month and overall (both null).
+
+    A joint contract counts once for the market and once for each of its suppliers. The overall
+    figures are added up from the monthly ones, so the contracts are read once.
+    """
+    counts = ["wins", "market_contracts"]
+    totals = [F.sum(name).alias(name) for name in counts]
+    totals += [F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")]
+    placed = contracts.where("region_code IS NOT NULL AND published_at IS NOT NULL")
+    monthly = materialize(
+        each_distinct(each_classifier(placed), "codes", "classifier_code")
+        .select("*", F.posexplode(distinct_entries("suppliers")).alias("position", "inn"))
+        .withColumns({"period_month": month_of("published_at"), "price": F.expr("if(price > 0, price, NULL)")})
+        .groupBy(*STATS_KEY, "inn")
+        .agg(
+            F.expr("count(*) AS wins"),
+            F.expr("count_if(position = 0) AS market_contracts"),
+            F.expr("min(price) AS min_price"),
+            F.expr("max(price) AS max_price"),
+        )
+    )
+
+    def with_market(shares: DataFrame, market: list[str]) -> DataFrame:
+        return lookup(shares.select(*market, "inn", "wins"), shares.groupBy(*market).agg(*totals).drop("wins"), market)
+
+    code = ["classifier_type", "classifier_code"]
+    overall = with_market(monthly.groupBy(*code, "inn").agg(*totals), code)
+    return (
+        with_market(monthly, STATS_KEY)
+        .unionByName(overall, allowMissingColumns=True)
+        .select(*code, "region_code", "period_month", "inn", "market_contracts", "min_price", "max_price", "wins")
+        .withColumn("win_pct", F.expr("100 * wins / market_contracts"))
+    )
+
+
 def spend_rollup(contracts: DataFrame) -> DataFrame:
     """Quarterly spending at every level of the OKPD2 hierarchy.
 

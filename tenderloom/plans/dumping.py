@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderloom.operators import discounts, dumping
+from tenderloom.operators import discounts, dumping, risk
 from tenderloom.operators.settlement import next_stride
 from tenderloom.schemas import MARKET_KEY
 from tenderloom.session import materialize
@@ -165,3 +165,23 @@ def approx_discount_quantiles(spark: SparkSession, data_dir: str, run: Run = Run
     """Estimate the spread of each code's winning discounts, as a guide to how low to bid."""
     store = Store(spark, data_dir, run.store_dir)
     return discounts.approx_discount_quantiles(store.read("contracts"), _details(store), run.as_of, run.rules)
+
+
+def score_code_risk(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """Replace the stored dumping risk of every product code, by which the monitor can order its alerts."""
+    store = Store(spark, data_dir, run.store_dir)
+    return store.publish("code_risks", current_code_risks(store, run), run.run_id)
+
+
+def current_code_risks(store: Store, run: Run) -> DataFrame:
+    """The risk scores that the contracts imply now, whatever is stored."""
+    return risk.code_risks(store.read("contracts"), _details(store), run.as_of, run.rules)
+
+
+def backtest_bid_strategies(
+    spark: SparkSession, data_dir: str, run: Run = Run(), *, percentages: tuple[int, ...] = (5, 15, 25)
+) -> DataFrame:
+    """Replay each verified niche's past awards with bids some percentages under the starting price."""
+    store = Store(spark, data_dir, run.store_dir)
+    tables = store.read("target_niches"), store.read("contracts"), store.read("purchase_details")
+    return discounts.backtest_bids(*tables, percentages, run.as_of, run.rules)

@@ -96,3 +96,34 @@ FROM {each(_PRICED, "suppliers", "inn")} SEMI JOIN {VERIFIED} USING (region_code
 
 # The values whose quantiles `approx_discount_quantiles` estimates.
 DISCOUNTS_PER_CODE = f"SELECT ktru_code, list({_DISCOUNT}) FROM {_PRICED} WHERE start_price > 0 GROUP BY ktru_code"
+
+CODE_RISKS = f"""
+WITH dumps AS (
+    FROM {each(f"(FROM {ELIGIBLE} JOIN {START_PRICES} USING (purchase_number))", "suppliers", "inn")}
+    WHERE 4 * price < 3 * start_price QUALIFY count(*) OVER (PARTITION BY inn) >= 2
+), wins AS (
+    SELECT ktru_code, reg_num, inn, count(inn) OVER (PARTITION BY ktru_code, inn) AS own_wins
+    FROM (FROM {_PRICED} WHERE start_price > 0) LEFT JOIN dumps USING (reg_num)
+)
+SELECT ktru_code, count(DISTINCT reg_num) AS measured_count,
+       count(DISTINCT reg_num) FILTER (inn IS NOT NULL) AS dumper_wins, count(DISTINCT inn) AS dumpers,
+       {rounded("100 * dumper_wins", "measured_count", 1, 5)} AS risk_score, max(own_wins) >= 2 AS flagged
+FROM wins GROUP BY ktru_code
+"""
+
+BID_STRATEGY_OUTCOMES = f"""
+WITH bids AS (
+    SELECT region_code, ktru_code, discount_pct, price,
+           round(CAST(start_price AS DECIMAL(30,6)) * CAST((100 - discount_pct) * 0.01 AS DECIMAL(3,2)), 2) AS bid
+    FROM (SELECT *, unnest([5, 15, 25]) AS discount_pct FROM {VERIFIED})
+    LEFT JOIN (FROM {_PRICED} WHERE start_price > 0) USING (region_code, ktru_code)
+), outcomes AS (
+    SELECT region_code, ktru_code, discount_pct, count(bid) AS contests, count(*) FILTER (bid < price) AS wins,
+           CAST(coalesce(sum(bid) FILTER (bid < price), 0) AS DECIMAL(30,2)) AS revenue,
+           CAST(coalesce(sum(price - bid) FILTER (bid < price), 0) AS DECIMAL(30,2)) AS left_on_table
+    FROM bids GROUP BY ALL
+)
+SELECT *, revenue > 0
+          AND row_number() OVER (PARTITION BY region_code, ktru_code ORDER BY revenue DESC, discount_pct) = 1 AS is_best
+FROM outcomes
+"""

@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderloom.operators import alerts, monitor, notices
-from tenderloom.session import materialize_measured
+from tenderloom.operators.decisions import apply_decisions, tagged_decisions
+from tenderloom.operators.joins import lookup
+from tenderloom.operators.risk import rank_by_risk
+from tenderloom.plans.dumping import current_code_risks
+from tenderloom.session import materialize, materialize_measured
 from tenderloom.settings import Run
 from tenderloom.sources.store import Step, Store
 
@@ -27,12 +31,15 @@ def _cycle_purchases(store: Store, step: Step, run: Run) -> DataFrame:
     return tracked.where("changed")
 
 
-def monitor_tenders(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+def monitor_tenders(spark: SparkSession, data_dir: str, run: Run = Run(), *, order: str = "number") -> DataFrame:
     """Run one monitoring cycle and return its alerts.
 
     The tracked tenders, the log and the digest are committed together, so no stop can lose an alert
     or repeat it. A second run with the same run time returns the same alerts and writes nothing.
+    The digest's `order` is by "number", or by the "risk" that `score_code_risk` has stored.
     """
+    if order not in ("number", "risk"):
+        raise ValueError(f"alerts are ordered by number or risk, not by {order}")
     store = Store(spark, data_dir, run.store_dir)
     step = store.step("monitor_tenders", run.identity)
     if not step.done:
@@ -41,7 +48,9 @@ def monitor_tenders(spark: SparkSession, data_dir: str, run: Run = Run()) -> Dat
         log = store.read("alert_log")
         entries = alerts.log_entries(log, raised, run.as_of, run.rules)
         step.replace("alert_log", alerts.expire_alert_log(log, run.as_of).unionByName(entries))
-        if step.metrics["alerts"]:
+        if step.metrics["alerts"] and order == "risk":
+            step.send(alerts.alert_digest(rank_by_risk(due, store.read("code_risks")), run.rules, ["place"]))
+        elif step.metrics["alerts"]:
             step.send(alerts.alert_digest(raised, run.rules))
         step.commit()
     return step.written("latest_alerts")
@@ -124,6 +133,52 @@ def alert_digest(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFr
     return step.written("outbox")
 
 
+def rank_alerts_by_risk(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """Order the due alerts by their codes' dumping risk, and put a digest that leads with the calm ones in the outbox.
+
+    The risks are taken from the contracts as they are now. There is one digest per run time.
+    """
+    store = Store(spark, data_dir, run.store_dir)
+    step = store.step("rank_alerts_by_risk", run.identity)
+    if not step.done:
+        due = store.read("active_purchases").where(monitor.is_due(run.as_of, run.rules))
+        due = alerts.with_best_supplier(due, store.read("supplier_candidates"))
+        ranked = rank_by_risk(due, materialize(current_code_risks(store, run)))
+        ranked = step.replace("ranked_alerts", ranked, measures={"alerts": F.count("*")})
+        if step.metrics["alerts"]:
+            step.send(alerts.alert_digest(ranked, run.rules, ["place"]))
+        step.commit()
+    return step.written("ranked_alerts").select("purchase_number", "place", "risk_score", "riskiest_code", "flagged")
+
+
+def record_tender_decisions(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """Give tracked tenders the status that users last tagged them with: reviewed, bid or skip.
+
+    All decisions are kept in `tender_decisions`, so one that arrives late overrides no newer one, even
+    after old messages have left the feed. Those on untracked tenders are listed in `stray_decisions`.
+    """
+    store = Store(spark, data_dir, run.store_dir)
+    step = store.step("record_tender_decisions", run.run_id)
+    notes = ["decisions", "decided_at", "decided_by"]
+    if not step.done:
+        tagged, active = tagged_decisions(store.read("chat_questions")), store.read("active_purchases")
+        earlier = store.read_or_empty("tender_decisions", tagged.schema)
+        new = tagged.join(earlier, "question_id", "left_anti")
+        decisions = earlier.unionByName(step.append("tender_decisions", new, measures={"new": F.count("*")}))
+        step.replace("active_purchases", apply_decisions(active, decisions), notes=["previous_status", *notes])
+        stray = lookup(decisions, active.select("purchase_number"), ["purchase_number"], "left_anti")
+        step.report("stray_decisions", stray, "parquet")
+        step.commit()
+    return step.written("active_purchases").select("purchase_number", "previous_status", "status", *notes)
+
+
+def audit_monitor_recall(spark: SparkSession, data_dir: str, run: Run = Run(), *, months: int = 1) -> DataFrame:
+    """Trace every tender lately awarded in a verified niche through the monitor's filters, to see where it was lost."""
+    store = Store(spark, data_dir, run.store_dir)
+    tables = store.read("contracts"), store.read("target_niches"), store.read("notices")
+    return monitor.recall_audit(*tables, run.as_of, months, run.rules)
+
+
 def mark_alerted(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Mark the due tenders as alerted, after their digest and log rows were written by separate jobs."""
     store = Store(spark, data_dir, run.store_dir)

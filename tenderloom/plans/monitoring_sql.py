@@ -1,6 +1,7 @@
 """What the monitoring plans return, in DuckDB SQL."""
 
 from tenderloom.plans.common_sql import IN_BAND, NOW, VERIFIED, each, instant, rounded, utc_date, with_table
+from tenderloom.plans.dumping_sql import CODE_RISKS
 
 TYPED_NOTICES = rf"""(
     SELECT DISTINCT *,
@@ -188,3 +189,49 @@ SELECT purchase_number, version_no, stage, max_price, collecting_end, min(arriva
        version_no = max(version_no) OVER (PARTITION BY purchase_number) AS is_current
 FROM numbered GROUP BY purchase_number, version_no, stage, max_price, collecting_end
 """
+
+ALERTS_BY_RISK = f"""
+WITH worst AS (
+    SELECT purchase_number, max(risk_score) AS risk_score,
+           first(ktru_code ORDER BY risk_score DESC, ktru_code) AS riskiest_code, bool_or(flagged) AS flagged
+    FROM (FROM active_purchases WHERE {_IS_DUE}) LEFT JOIN ({CODE_RISKS}) ON list_contains(ktru_codes, ktru_code)
+    GROUP BY purchase_number
+)
+SELECT purchase_number, row_number() OVER (ORDER BY risk_score NULLS LAST, purchase_number) AS place,
+       risk_score, riskiest_code, flagged
+FROM worst
+"""
+
+TENDER_DECISIONS = r"""
+WITH tagged AS (
+    SELECT DISTINCT question_id, asked_at, session_id,
+           [lower(tag) FOR tag IN regexp_extract_all(text, '#([\pL\pN]+)', 1)
+            IF lower(tag) IN ('reviewed', 'bid', 'skip')][1] AS decision,
+           unnest([run FOR run IN regexp_extract_all(text, '[0-9]+') IF len(run) = 19]) AS purchase_number
+    FROM chat_questions
+), standing AS (
+    SELECT *, count(*) OVER (PARTITION BY purchase_number) AS messages FROM tagged WHERE decision IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY purchase_number ORDER BY asked_at DESC, question_id DESC) = 1
+)
+SELECT purchase_number, status AS previous_status, coalesce(decision, status) AS status,
+       coalesce(messages, 0) AS decisions, asked_at AS decided_at, session_id AS decided_by
+FROM active_purchases LEFT JOIN standing USING (purchase_number)
+"""
+
+MONITOR_RECALL = f"""
+WITH awarded AS (
+    SELECT purchase_number, CAST(sum(price) AS DECIMAL(30,2)) AS awarded_price FROM contracts contract
+    WHERE published_at >= TIMESTAMPTZ '2026-02-01 00:00:00+00' AND price {IN_BAND} AND purchase_number <> ''
+      AND EXISTS (FROM {VERIFIED} niche WHERE niche.region_code = contract.region_code AND ktru_code IN contract.ktru)
+    GROUP BY purchase_number
+), tested AS (
+    SELECT *, CASE WHEN stage IS DISTINCT FROM 1 THEN 1 WHEN (max_price {IN_BAND}) IS NOT TRUE THEN 2
+                   WHEN collecting_end IS NULL THEN 3
+                   WHEN arrival_id IN (SELECT arrival_id FROM {MATCHING_NOTICES}) THEN 5 ELSE 4 END AS reached
+    FROM {TYPED_NOTICES}
+)
+SELECT purchase_number, awarded_price, count(DISTINCT arrival_id) AS sightings,
+       coalesce(['stage', 'price', 'deadline', 'niche', 'matched'][max(reached)], 'never_polled') AS outcome,
+       min(polled_at) FILTER (reached = 5) AS first_matched_at
+FROM awarded LEFT JOIN tested USING (purchase_number) GROUP BY purchase_number, awarded_price
+"""

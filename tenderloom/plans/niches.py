@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderloom.operators import contracts, niche_review, niches
 from tenderloom.operators.merge import ACTION, action_counts, upsert_counts
 from tenderloom.schemas import MARKET_KEY
+from tenderloom.session import materialize
 from tenderloom.settings import Run
 from tenderloom.sources.store import Store
 
@@ -95,6 +96,15 @@ def niche_scorecard(spark: SparkSession, data_dir: str, run: Run = Run()) -> Dat
     return niche_review.scorecard(Store(spark, data_dir, run.store_dir).read("target_niches"), run.rules)
 
 
+def screen_niche_prices(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """Screen every stored niche for stable prices, and replace the shortlist of calm ones with few suppliers."""
+    store = Store(spark, data_dir, run.store_dir)
+    tables = store.read("target_niches"), store.read("contract_stats")
+    screened = materialize(niche_review.price_screen(*tables, run.as_of, run.rules))
+    store.report("niche_shortlist", screened.where("shortlisted").drop("shortlisted"), run.run_id, "parquet")
+    return screened
+
+
 def stale_niches(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Find the stored niches that would not qualify today, and why. No refresh ever removes one."""
     store = Store(spark, data_dir, run.store_dir)

@@ -191,3 +191,23 @@ SELECT reg_num, ktru_code, region_code, customer, suppliers, price, exe_end,
 FROM {each("contracts", "ktru", "ktru_code")} SEMI JOIN {VERIFIED} USING (region_code, ktru_code)
 WHERE stage = 'E' AND exe_end BETWEEN DATE '2026-03-01' AND DATE '2026-05-31'
 """
+
+NICHE_PRICE_SCREEN = """
+WITH months AS (
+    SELECT region_code, classifier_code AS ktru_code, contracts_count AS n, CAST(avg_price AS DOUBLE) AS price,
+           CAST(coalesce(stddev_price, 0) AS DOUBLE) AS deviation,
+           sum(n * price) OVER market / sum(n) OVER market AS mean
+    FROM contract_stats
+    WHERE classifier_type = 'ktru' AND period_month >= DATE '2025-03-01' AND contracts_count > 0 AND avg_price > 0
+    WINDOW market AS (PARTITION BY region_code, classifier_code)
+)
+SELECT region_code, ktru_code, count(n) AS months, CAST(coalesce(sum(n), 0) AS BIGINT) AS contracts_count,
+       max(mean) AS mean_price,
+       sqrt(sum((n - 1) * deviation ^ 2 + n * (price - mean) ^ 2) / nullif(sum(n) - 1, 0)) / max(mean)
+           AS price_variation,
+       CASE WHEN contracts_count < 5 THEN 'unknown' WHEN price_variation > 0.5 THEN 'volatile' ELSE 'stable' END
+           AS verdict,
+       verdict = 'stable' AND unique_suppliers <= 5 AND status <> 'toxic' AS shortlisted
+FROM target_niches LEFT JOIN months USING (region_code, ktru_code)
+GROUP BY region_code, ktru_code, unique_suppliers, status
+"""

@@ -64,6 +64,12 @@ def classifier_price_profile(spark: SparkSession, data_dir: str, run: Run = Run(
     return statistics.price_profile(Store(spark, data_dir, run.store_dir).read("contracts"))
 
 
+def market_win_rates(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """Replace the dashboard of suppliers' win rates and price ranges per code, by region and month and overall."""
+    store = Store(spark, data_dir, run.store_dir)
+    return store.report("market_dashboard", statistics.win_rates(store.read("contracts")), run.run_id, "parquet")
+
+
 def spend_rollup(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Total quarterly spending and terminations at every level of the product hierarchy."""
     return statistics.spend_rollup(Store(spark, data_dir, run.store_dir).read("contracts"))

@@ -86,3 +86,21 @@ SELECT left(code, 5) AS product_group, region_code, count(DISTINCT reg_num) AS c
 FROM {each("contracts", "okpd2", "code")} WHERE region_code IS NOT NULL
 GROUP BY GROUPING SETS ((product_group, region_code), (product_group))
 """
+
+MARKET_WIN_RATES = f"""
+WITH placed AS (
+    SELECT *, {utc_date("published_at", "month")} AS period_month FROM contracts
+    WHERE region_code IS NOT NULL AND published_at IS NOT NULL AND len(list_distinct(suppliers)) > 0
+), coded AS (
+    SELECT *, 'ktru' AS classifier_type FROM {each("placed", "ktru", "classifier_code")}
+    UNION ALL SELECT *, 'okpd2' FROM {each("placed", "okpd2", "classifier_code")}
+), members AS (
+    SELECT *, count(*) OVER market AS market_contracts,
+           min(price) FILTER (price > 0) OVER market AS min_price, max(price) FILTER (price > 0) OVER market AS max_price
+    FROM (FROM coded UNION ALL SELECT * REPLACE (NULL AS region_code, NULL AS period_month) FROM coded)
+    WINDOW market AS (PARTITION BY classifier_type, classifier_code, region_code, period_month)
+)
+SELECT classifier_type, classifier_code, region_code, period_month, inn, market_contracts, min_price, max_price,
+       count(*) AS wins, 100 * count(*) / max(market_contracts) AS win_pct
+FROM {each("members", "suppliers", "inn")} GROUP BY ALL
+"""

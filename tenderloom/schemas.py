@@ -16,6 +16,10 @@ SLICE_KEY = ["region_code", "month_start"]
 # The two product classifiers; a contract has a list of codes for each.
 CLASSIFIERS = ("ktru", "okpd2")
 
+# The lengths by which ids are recognised in free text.
+PURCHASE_NUMBER_DIGITS = (19,)
+INN_DIGITS = (10, 12)
+
 
 @dataclass(frozen=True)
 class Schema:
@@ -64,6 +68,12 @@ NOTICES = _schema(
 
 CHAT_TRAFFIC = _schema(item_id="bigint", direction="string", logged_at="timestamp", payload="string")
 
+CHAT_QUESTIONS = _schema(
+    question_id="bigint", asked_at="timestamp", session_id="string", source="string", chat_id="string", text="string"
+)
+
+SUPPLIER_REVIEWS = _schema(review_id="bigint", inn="string", is_producer="boolean", reviewed_at="timestamp")
+
 CONTRACTS = _schema(
     reg_num="string",
     purchase_number="string",
@@ -174,6 +184,8 @@ FEEDS = {
     "purchase_details": PURCHASE_DETAILS,
     "notices": NOTICES,
     "chat_traffic": CHAT_TRAFFIC,
+    "chat_questions": CHAT_QUESTIONS,
+    "supplier_reviews": SUPPLIER_REVIEWS,
 }
 
 # What jobs carry from run to run, starting from the input table of the same name.

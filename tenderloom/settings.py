@@ -35,6 +35,10 @@ class Rules:
     safe_discount_to: Decimal = Decimal(15)
     price_war_discount: Decimal = Decimal(20)
     dumping_discount: Decimal = Decimal(25)
+    min_dumped_contracts: int = 2
+
+    # The greatest standard deviation, as a fraction of the mean, at which a niche's prices are stable.
+    max_price_variation: Decimal = Decimal("0.5")
 
     # What makes a supplier recently active.
     supplier_months: int = 3

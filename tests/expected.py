@@ -28,6 +28,7 @@ EXPECTED_SQL = {
     "okpd2_monthly_stats": statistics_sql.OKPD2_MONTHLY_STATS,
     "top_stats_report": statistics_sql.TOP_STATS_REPORT,
     "classifier_price_profile": statistics_sql.CLASSIFIER_PRICE_PROFILE,
+    "market_win_rates": statistics_sql.MARKET_WIN_RATES,
     "spend_rollup": statistics_sql.SPEND_ROLLUP,
     "low_competition_niches": niches_sql.LOW_COMPETITION_NICHES,
     "refresh_target_niches": niches_sql.REFRESH_TARGET_NICHES,
@@ -41,6 +42,7 @@ EXPECTED_SQL = {
     "flag_toxic_niches": niches_sql.FLAG_TOXIC_NICHES,
     "top_niches_report": niches_sql.TOP_NICHES_REPORT,
     "niche_scorecard": niches_sql.NICHE_SCORECARD,
+    "screen_niche_prices": niches_sql.NICHE_PRICE_SCREEN,
     "stale_niches": niches_sql.STALE_NICHES,
     "niche_threshold_sweep": niches_sql.NICHE_THRESHOLD_SWEEP,
     "niche_history": niches_sql.NICHE_HISTORY,
@@ -54,6 +56,8 @@ EXPECTED_SQL = {
     "prune_orphan_checks": dumping_sql.PRUNE_ORPHAN_CHECKS,
     "discount_bands": dumping_sql.DISCOUNT_BANDS,
     "niche_dumping_census": dumping_sql.NICHE_DUMPING_CENSUS,
+    "score_code_risk": dumping_sql.CODE_RISKS,
+    "backtest_bid_strategies": dumping_sql.BID_STRATEGY_OUTCOMES,
     "repeat_dumpers": dumping_sql.REPEAT_DUMPERS,
     "niche_supplier_margins": dumping_sql.NICHE_SUPPLIER_MARGINS,
     "refresh_supplier_candidates": suppliers_sql.REFRESH_SUPPLIER_CANDIDATES,
@@ -78,6 +82,9 @@ EXPECTED_SQL = {
     "due_alerts": monitoring_sql.DUE_ALERTS,
     "append_alert_log": monitoring_sql.APPEND_ALERT_LOG,
     "alert_digest": monitoring_sql.ALERT_DIGEST,
+    "rank_alerts_by_risk": monitoring_sql.ALERTS_BY_RISK,
+    "record_tender_decisions": monitoring_sql.TENDER_DECISIONS,
+    "audit_monitor_recall": monitoring_sql.MONITOR_RECALL,
     "mark_alerted": monitoring_sql.MARK_ALERTED,
     "expire_alert_log": monitoring_sql.EXPIRE_ALERT_LOG,
     "alert_delivery_audit": monitoring_sql.ALERT_DELIVERY_AUDIT,

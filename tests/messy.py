@@ -115,6 +115,12 @@ class _Mess(random.Random):
         direction = self.choice(["update", "reply"])
         return {"item_id": number, "direction": direction, "payload": self.mostly(payload, None, "{", [])}
 
+    def question(self, number: int, tenders: list[str]) -> dict[str, Any]:
+        tags = ["#bid", "#SKIP", "#Reviewed", "#bidding", "#skipя", "#bid_", "##skip", "bid", "# bid"]
+        parts = self.choices(tags, k=2) + self.choices(tenders + ["1" * 18, tenders[0] + "0"], k=2)
+        text = self.mostly(" ", "", "№", "\n").join(self.sample(parts, 4))
+        return {"question_id": number, "asked_at": self.moment(1), "session_id": f"s{number}", "text": self.mostly(text)}
+
     def fill(self, world: World) -> None:
         def repeated(rows: list[dict[str, Any]]) -> list[dict[str, Any]]:
             return self.sample(rows + rows[::5], len(rows) + len(rows[::5]))
@@ -209,6 +215,17 @@ class _Mess(random.Random):
                 for n in self.sample(range(-100, 900), 200)
             ],
         }
+        numbers = [f"{n:019}" for n in range(12)]
+        tables["active_purchases"] += [{"purchase_number": n, "status": self.mostly("alerted")} for n in numbers[:9]]
+        tables["chat_questions"] = repeated([self.question(number, numbers) for number in range(80)])
+        tables["supplier_reviews"] = [
+            {
+                "inn": self.mostly(self.choice(SUPPLIERS), None, "unknown"),
+                "is_producer": self.choice([None, True, False]),
+                "reviewed_at": self.moment(5),
+            }
+            for _ in range(120)
+        ]
         for table, rows in tables.items():
             world.land(table, rows[::2])
             world.land(table, rows[1::2])

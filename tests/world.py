@@ -62,6 +62,8 @@ def _unremarkable_rows(n: int) -> dict[str, dict[str, Any]]:
             "ktru": ["A"],
         },
         "chat_traffic": {"item_id": n, "direction": "update", "logged_at": NOW},
+        "chat_questions": {"question_id": n, "asked_at": NOW, "session_id": f"web_{n}", "source": "chat_ui"},
+        "supplier_reviews": {"review_id": n, "inn": "s1", "reviewed_at": "2026-02-01"},
         "contracts": {
             "reg_num": f"C{n:05}",
             "price": 50_000,
