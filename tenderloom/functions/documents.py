@@ -1,7 +1,8 @@
 """Tolerant, exact reading of JSON.
 
 Documents are parsed once into Spark's variant type. Unlike `from_json`, that keeps every digit of
-a number, tells numbers from text, and lets one bad field leave its neighbours readable.
+a number, tells numbers from text, and lets one bad field leave its neighbours readable. A number
+too long even for a variant is carried as text behind a mark, which reading takes off again.
 """
 
 from dataclasses import dataclass
@@ -14,6 +15,16 @@ from tenderloom.schemas import TEXT_LIST
 _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 _END_MARK = "end of document"
 
+# Unicode reserves this character for a program's own use.
+_NUMBER_MARK = "\ufdd0"
+
+# A variant has 38 digits, and holds a number with an exponent as a double.
+_TOO_LONG = r"[0-9.]{39}|[0-9.]{16,}[eE]|[0-9.]+[eE][+-]?[0-9]{3}"
+_MAY_BE_TOO_LONG = r"[0-9](?:[0-9.]{38}|[eE])"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_UP_TO_LONG_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|(?!-?(?:{_TOO_LONG})){_NUMBER})*+)({_NUMBER})'
+
 
 @dataclass(frozen=True)
 class Json:
@@ -27,11 +38,11 @@ class Json:
 
     def text(self) -> Column:
         """The value as text, whatever its JSON type; null if it is missing or null."""
-        return F.expr(self._as("string"))
+        return _unmarked(F.expr(self._as("string")))
 
     def texts(self) -> Column:
         """An array as a list of text, with its order, repeats and nulls; null for any other value."""
-        return F.expr(self._as(TEXT_LIST))
+        return F.transform(F.expr(self._as(TEXT_LIST)), _unmarked)
 
     def elements(self) -> Column:
         """An array as a list of variants; null for any other value."""
@@ -39,17 +50,26 @@ class Json:
 
     def is_string(self) -> Column:
         """Whether the value is a JSON string, as opposed to one that merely prints as text."""
-        return F.expr(f"{self._type()} = 'STRING'")
+        return F.expr(f"{self._type()} = 'STRING'") & ~self._is_marked()
+
+    def json(self) -> Column:
+        """The value printed as JSON, with every digit of its numbers."""
+        printed = F.to_json(F.expr(self._as("variant")))
+        return F.regexp_replace(printed, f'"{_NUMBER_MARK}({_NUMBER})"', "$1")
+
+    def number(self) -> Column:
+        """The text of a JSON number, or plain decimal text; null for anything else."""
+        text = F.expr(self._as("string"))
+        # Only numbers may have an exponent, and the short ones that do are parsed as doubles.
+        is_number = text.rlike(_PLAIN_DECIMAL) | F.expr(f"{self._type()} = 'DOUBLE'") | self._is_marked()
+        return F.when(is_number, _unmarked(text))
 
     def decimal(self, decimal_type: str) -> Column:
         """A JSON number or plain decimal text, rounded half away from zero to fit `decimal_type`.
 
         Anything else is null, and so is a value that is too large.
         """
-        plain = f"regexp_extract({self._as('string')}, r'{_PLAIN_DECIMAL}', 0)"
-        # Only numbers may have an exponent, and those that do are parsed as doubles.
-        readable = f"if({self._type()} = 'DOUBLE', {self._as('string')}, {plain})"
-        return F.expr(f"try_cast({readable} AS {decimal_type})")
+        return self.number().try_cast(decimal_type)
 
     def integer(self) -> Column:
         """A whole 32-bit number, given as a JSON number or plain decimal text; else null."""
@@ -60,10 +80,17 @@ class Json:
     def _as(self, kind: str) -> str:
         return f"try_variant_get({self.column}, '{self.path}', '{kind}')"
 
+    def _is_marked(self) -> Column:
+        return F.expr(self._as("string")).startswith(_NUMBER_MARK)
+
     def _type(self) -> str:
         return f"schema_of_variant({self._as('variant')})"
 
 
+def _unmarked(text: Column) -> Column:
+    return F.replace(text, F.lit(_NUMBER_MARK))
+
+
 # The value that `with_document` parsed.
 DOCUMENT = Json("document", "$[0]")
 
@@ -73,9 +100,12 @@ def with_document(frame: DataFrame, text: str) -> DataFrame:
 
     Read it through `DOCUMENT`.
     """
+    raw = F.col(text)
+    marked = F.regexp_replace(raw, _UP_TO_LONG_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    exact = F.when(raw.rlike(_MAY_BE_TOO_LONG), marked).otherwise(raw)
     # Spark stops reading after the first value, so the text is framed in an array with an end
     # mark, which trailing rubbish displaces. The one-element `explode` keeps the optimizer from
     # copying the parse into every filter on a field.
-    framed = f"""explode(array(try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')))) AS _framed"""
+    framed = F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), exact, F.lit(f',"{_END_MARK}"]')))))
     whole = f"if(try_variant_get(_framed, '$[1]', 'string') = '{_END_MARK}', _framed, NULL) AS document"
-    return frame.selectExpr("*", framed).selectExpr("* EXCEPT (_framed)", whole)
+    return frame.withColumn("_framed", framed).selectExpr("* EXCEPT (_framed)", whole)

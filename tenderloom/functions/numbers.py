@@ -13,6 +13,7 @@ from tenderloom.settings import Rules
 # A starting price may be finer than a cent. This is the widest type for which `dumping_pct`
 # stays within Spark's 38 digits.
 START_PRICE = "decimal(30,12)"
+_LEAST_START_PRICE, _GREATEST_START_PRICE = "1e-12", "9" * 18 + "." + "9" * 12
 
 # A stored percentage is smaller than this many tenths in size.
 _PERCENT_LIMIT_TENTHS = 100_000
@@ -23,6 +24,18 @@ def in_price_band(price: str, rules: Rules) -> Column:
     return F.col(price).between(rules.min_price, rules.max_price)
 
 
+def nonzero_start_price(number: Column) -> Column:
+    """The text of a number as a starting price, or null if it is zero.
+
+    One beyond the type's range becomes the nearest nonzero value with its sign. As money that is
+    still 0.00 or too large, and against any price worth bidding it gives the same rounded discount.
+    """
+    size = F.when(F.abs(number.try_cast("double")) < 1, _LEAST_START_PRICE).otherwise(_GREATEST_START_PRICE)
+    nearest = F.concat(F.when(number.startswith("-"), "-").otherwise(""), size).cast(START_PRICE)
+    exact = number.try_cast(START_PRICE)
+    return F.when(exact != 0, exact).when(number.rlike("^[^eE]*[1-9]"), nearest)
+
+
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
     """Exact division that drops the fraction."""
     return F.call_function("div", dividend, divisor)

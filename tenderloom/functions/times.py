@@ -5,22 +5,23 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO 8601 in its extended form: a date, or a date and a time with an optional zone.
-_ISO_DATE = r"\d{4}-\d\d-\d\d"
-_ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)?"
-_ISO_TO_THE_SECOND = rf"^{_ISO_DATE}(T\d\d:\d\d:\d\d(\.\d+)?{_ISO_ZONE})?\z"
-_ISO_TO_THE_MINUTE = rf"^{_ISO_DATE}T\d\d:\d\d{_ISO_ZONE}\z"
+# An ISO 8601 calendar date, perhaps with a time down to hours, minutes or seconds, and a zone.
+_ISO_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)?"
+_ISO_ANY = rf"^(\d{{4}})(-?)(\d\d)\2(\d\d)(?:T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?{_ISO_ZONE})?\z"
+
+# The usual forms among them, which Spark's cast reads as they are.
+_ISO_USUAL = rf"^\d{{4}}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d+)?{_ISO_ZONE})?\z"
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO 8601 date or date-time as an instant; null for anything else.
+    """An ISO 8601 date or date-time, with or without separators, as an instant; null for anything else.
 
     A date means its midnight, and a time without a zone is UTC. Spark's cast alone is too
     generous (it takes a bare year) and too strict (it refuses a zone straight after the minutes).
     """
-    with_seconds = F.overlay(text, F.lit(":00"), len("YYYY-MM-DDThh:mm") + 1, 0)
-    readable = F.when(text.rlike(_ISO_TO_THE_SECOND), text).when(text.rlike(_ISO_TO_THE_MINUTE), with_seconds)
-    return readable.try_cast("timestamp")
+    with_gaps = F.regexp_replace(text, _ISO_ANY, r"$1-$3-$4T$5:$6:$7.$8\0$9")
+    spelled_out = F.regexp_replace(with_gaps, "(?<=[T:])(?=[:.])", "00")
+    return F.when(text.rlike(_ISO_USUAL), text).when(text.rlike(_ISO_ANY), spelled_out).try_cast("timestamp")
 
 
 def format_instant(instant: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.functions.documents import DOCUMENT, with_document
-from tenderloom.functions.numbers import START_PRICE, dumping_pct, mean_pct
+from tenderloom.functions.numbers import dumping_pct, mean_pct, nonzero_start_price
 from tenderloom.operators.contracts import eligible_contracts
 from tenderloom.operators.joins import lookup, materialize_with_keys
 from tenderloom.operators.ranking import first_per_group, top_per_group
@@ -24,10 +24,10 @@ AWAITS_CHECK = "status = 'pending' AND avg_dumping IS NULL"
 
 def read_start_prices(details: DataFrame) -> DataFrame:
     """Each lookup answer's `start_price`: its first non-zero price field, or null."""
-    fields = {f"_price_{n}": DOCUMENT[name].decimal(START_PRICE) for n, name in enumerate(START_PRICE_FIELDS)}
-    first_non_zero = " ".join(f"WHEN {name} <> 0 THEN {name}" for name in fields)
+    fields = {f"_price_{n}": DOCUMENT[name].number() for n, name in enumerate(START_PRICE_FIELDS)}
+    first_non_zero = F.coalesce(*[nonzero_start_price(F.col(name)) for name in fields])
     parsed = with_document(details, "body").withColumns(fields)
-    return parsed.selectExpr("purchase_number", f"CASE {first_non_zero} END AS start_price")
+    return parsed.select("purchase_number", first_non_zero.alias("start_price"))
 
 
 def start_prices(details: DataFrame) -> DataFrame:

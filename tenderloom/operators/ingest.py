@@ -89,7 +89,7 @@ def normalize_contracts(records: DataFrame, as_of: datetime) -> DataFrame:
         **{field: or_empty(_RECORD[field].texts()) for field in LIST_FIELDS},
         "region_code": _RECORD["region"].integer(),
         **{field: _time(field) for field in TIME_FIELDS},
-        "source": F.to_json("record"),
+        "source": _RECORD.json(),
         "created_at": F.lit(as_of),
     }
     return records.withColumns(fields).selectExpr(*fields, *ARRIVAL_ORDER).where("reg_num IS NOT NULL")
@@ -143,7 +143,7 @@ def field_errors(records: DataFrame) -> DataFrame:
         records.withColumns(problems | {"has_key": has_key})
         .unpivot([*ARRIVAL_ORDER, "has_key", "record"], list(problems), "field", "problem")
         .where("problem IS NOT NULL AND (has_key OR field = 'reg_num')")
-        .selectExpr(*ARRIVAL_ORDER, "field", "problem", "to_json(record) AS raw_record")
+        .select(*ARRIVAL_ORDER, "field", "problem", _RECORD.json().alias("raw_record"))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderloom.functions.documents import Json
 from tenderloom.operators import coverage, ingest
 from tenderloom.settings import Run
 from tenderloom.sources.inputs import spread
@@ -35,7 +36,7 @@ def collect_contracts(spark: SparkSession, data_dir: str, run: Run = Run()) -> D
 def unpack_contract_pages(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """List every element of every readable page as JSON, with its page and position."""
     records = ingest.unpack_pages(_pages(Store(spark, data_dir, run.store_dir)))
-    return records.withColumn("record", F.to_json("record"))
+    return records.withColumn("record", Json("record").json())
 
 
 def typed_feed_records(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:

@@ -61,6 +61,19 @@ def test_lookups_are_stored_whether_or_not_they_succeed(world):
     ]
 
 
+def test_tiny_and_huge_starting_prices_are_prices_too(world):
+    world.land("target_niches", [{}])
+    world.land("contracts", awards("huge", "negative", "tiny"))
+    prices = {"huge": "1e18", "negative": "-1e-400", "tiny": "0.0000000000001"}
+    bodies = {number: f'{{"maxPrice": {price}, "max_price": 100000}}' for number, price in prices.items()}
+    world.land("purchase_details", [{"purchase_number": number, "body": body} for number, body in bodies.items()])
+    assert values(world.run("record_dumping_checks"), "purchase_number", "max_price", "dumping_pct") == [
+        ("huge", None, "100.0"),
+        ("negative", "0.00", "0.0"),
+        ("tiny", "0.00", None),
+    ]
+
+
 def test_the_rounded_mean_decides_the_risk(world):
     checks = {"A": [25, 25, 25.1], "B": [25, 25.1], "C": [40, None]}
     world.land("target_niches", [{"ktru_code": code} for code in checks])

@@ -27,13 +27,18 @@ def check_on_json(spark, expression, cases):
 def test_only_iso_dates_and_times_are_read(spark):
     readable = {
         "2026-03-01": datetime(2026, 3, 1),
+        "20260301": datetime(2026, 3, 1),
+        "20260110T101010Z": datetime(2026, 1, 10, 10, 10, 10),
+        "20260110T1010-03": datetime(2026, 1, 10, 13, 10),
+        "2026-01-10T10Z": datetime(2026, 1, 10, 10),
+        "2026-01-10T10:10:10,5+01:00": datetime(2026, 1, 10, 9, 10, 10, 500_000),
         "2026-03-01T10:20": datetime(2026, 3, 1, 10, 20),
         "2026-03-01T10:20+03:00": datetime(2026, 3, 1, 7, 20),
         "2026-03-01T00:00:00-0130": datetime(2026, 3, 1, 1, 30),
         "2026-03-01T10:20:30.25Z": datetime(2026, 3, 1, 10, 20, 30, 250_000),
     }
     others = [None, "", "2026", "2026-3-1", "2026-02-30", "01.03.2026"]
-    others += [" 2026-03-01", "2026-03-01\n", "2026-03-01T25:00"]
+    others += [" 2026-03-01", "2026-03-01\n", "2026-03-01T25:00", "2026-0301", "20260301T"]
     check_on_text(spark, times.parse_instant(F.col("x")), readable | dict.fromkeys(others))
 
 
@@ -69,12 +74,23 @@ def test_decimals_keep_every_digit(spark):
         '"-0.005"': "-0.01",
         "1.005": "1.01",
         "1.5e7": "15000000.00",
+        "100.004" + "9" * 39: "100.00",
+        "-1234567890123456789.1e-1": "-123456789012345678.91",
     }
     others = ['"1.5e7"', '"+1"', '"1."', '" 1"', '"12 500,00"', '""', "true", "[1]", "null", "1e30", "1" + "0" * 18]
     cases = {f'{{"v": {value}}}': expected for value, expected in (readable | dict.fromkeys(others)).items()}
     check_on_json(spark, documents.DOCUMENT["v"].decimal("decimal(20,2)").cast("string"), cases)
 
 
+def test_a_number_of_any_length_stays_a_number_and_text_is_left_alone(spark):
+    digits = "1234567890" * 4
+    record = f'{{"a":"\\":{digits},","b":[{digits},2.5],"c":-0.{digits},"d":"{"x" * 100_000}"}}'
+    document = documents.DOCUMENT
+    check_on_json(spark, document.json(), {record: record, f"[0{digits}]": None})
+    check_on_json(spark, document["b"].texts(), {record: [digits, "2.5"]})
+    check_on_json(spark, F.array(document["a"].is_string(), document["c"].is_string()), {record: [True, False]})
+
+
 def test_integers_must_be_whole(spark):
     expected = {"77": 77, '"077"': 77, "77.0": 77, "-2147483648": -(2**31), "77.5": None, "2147483648": None}
     cases = {f'{{"v": {value}, "V": 1}}': number for value, number in expected.items()}
