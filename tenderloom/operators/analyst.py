@@ -1,6 +1,8 @@
 """Ad-hoc SQL for analysts."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,34 +10,69 @@ from pyspark.sql import functions as F
 
 from tenderloom.operators.ranking import Order
 
+# Nodes of Spark's plans that only look at the catalog, and those that wrap another statement.
+_INSPECTING = {"DescribeRelation", "DescribeColumn", "DescribeFunction", "ShowTables", "ShowColumns", "ShowFunctions"}
+_WRAPPING = {"ExplainCommand": "logicalPlan", "DescribeQueryCommand": "plan"}
+
+# Nodes that act while Spark merely analyses a statement, besides its commands.
+_ACTING = re.compile(r"Statement|Insert|ExecuteImmediate|Compound|Call")
+
+# Nodes through which a query can run any program or Java method.
+_RUNS_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
+
 
 class NotAQuery(ValueError):
-    """The statement is not a single, well-formed query."""
+    """The statement is not a single, well-formed one that only reads."""
+
 
+def private_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, whose views the caller's session does not see."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
-def read_only_query(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str) -> DataFrame:
-    """Answer one Spark SQL query over the named tables, leaving no view behind in the session.
 
-    The statement is nested as a subquery, where Spark's grammar admits nothing that changes data,
-    schemas or settings. That prevents accidents. It is no sandbox: a query can still read any file,
-    and call any function, that the session can.
+def read_only_query(spark: SparkSession, statement: str) -> DataFrame:
+    """Answer one query, or a statement that explains or describes something, over the session's views.
+
+    The statement is judged by Spark's own plans of it before anything runs. Whatever changes data,
+    schemas or settings is refused, and so are script transforms and reflection. A query can still
+    read any file that the session can.
     """
-    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    state = spark._jsparkSession.sessionState()
     try:
-        return spark.sql(f"WITH {named} SELECT * FROM (\n{body}\n)", **tables)
+        plan = state.sqlParser().parsePlan(statement)
     except ParseException as error:
-        raise NotAQuery(f"only a single read-only query is accepted, not: {statement}") from error
+        raise NotAQuery(f"this is not one well-formed statement: {statement}") from error
+    while plan.nodeName() in _WRAPPING:
+        plan = getattr(plan, _WRAPPING[plan.nodeName()])()
+    if plan.nodeName() not in _INSPECTING:
+        if _acts(spark, plan):
+            raise NotAQuery(f"only reading is allowed, not: {statement}")
+        without_running = getattr(spark._jvm, "org.apache.spark.sql.execution.CommandExecutionMode").SKIP()
+        if _RUNS_CODE.search(state.executePlan(plan, without_running).analyzed().toJSON()):
+            raise NotAQuery(f"a query may not run scripts or Java methods: {statement}")
+    return spark.sql(statement)
+
+
+def _acts(spark: SparkSession, plan: Any) -> bool:
+    command = getattr(spark._jvm, "org.apache.spark.sql.catalyst.plans.logical.Command")._java_lang_class
+    if command.isInstance(plan) or _ACTING.search(plan.nodeName()):
+        return True
+    children = plan.children()
+    return any(_acts(spark, children.apply(index)) for index in range(children.size()))
 
 
 def result_preview(
-    result: DataFrame, order: Order = (), rows: int = 50, shown: Sequence[Column | str] = ("*",)
+    result: DataFrame, order: Order, rows: int = 50, shown: Sequence[Column | str] = ("*",)
 ) -> DataFrame:
-    """One row: the first `rows` rows as a JSON array in `result`, and the full `row_count`.
+    """One row: the first `rows` rows in `order` as a JSON array in `result`, and the full `row_count`.
 
-    Each row is an object of its `shown` columns. Without an `order`, rows keep the order they have.
+    Each row is an object of its `shown` columns.
     """
-    head = (result.orderBy(*order) if order else result).limit(rows)
+    head = result.orderBy(*order).limit(rows)
     printed = head.select(
         F.monotonically_increasing_id().alias("position"),
         F.to_json(F.struct(*shown), {"ignoreNullFields": "false"}).alias("json"),

@@ -69,10 +69,15 @@ def run_analyst_sql(
     spark: SparkSession, data_dir: str, run: Run = Run(), *, statement: str = REGIONAL_OVERVIEW
 ) -> DataFrame:
     """Answer a read-only Spark SQL statement over the analytic tables, and store a JSON preview of it."""
-    store = Store(spark, data_dir, run.store_dir)
-    answer = materialize(analyst.read_only_query(spark, analytic_tables(store), statement))
-    store.publish("analyst_preview", analyst.result_preview(answer, rows=run.rules.report_rows), format="json")
-    return answer
+    store = Store(analyst.private_session(spark), data_dir, run.store_dir)
+    for name, rows in analytic_tables(store).items():
+        rows.createTempView(name)
+    answer = analyst.read_only_query(store.spark, statement)
+    # Written rows have no order, so that of the statement is kept as a column.
+    answer = materialize(answer.withColumn("_position", F.monotonically_increasing_id()))
+    preview = analyst.result_preview(answer, ["_position"], run.rules.report_rows, [F.expr("* EXCEPT (_position)")])
+    store.publish("analyst_preview", preview, format="json")
+    return answer.drop("_position")
 
 
 def result_preview(spark: SparkSession, data_dir: str, run: Run = Run(), *, stage: str = "ET") -> DataFrame:

@@ -37,6 +37,14 @@ def test_a_query_sees_the_current_tables_and_is_previewed_in_its_own_order(world
         "SELECT 1; DROP VIEW contracts",
         "SELECT 1); DROP VIEW contracts; (SELECT 1",
         "EXECUTE IMMEDIATE 'DROP VIEW contracts'",
+        "EXPLAIN EXECUTE IMMEDIATE 'DROP VIEW contracts'",
+        "BEGIN DROP VIEW contracts; END",
+        "CACHE TABLE contracts",
+        "SELECT TRANSFORM(reg_num) USING 'cat' AS (x) FROM contracts",
+        "WITH t AS (SELECT TRANSFORM(id) USING 'cat' AS (x) FROM range(1)) SELECT (SELECT max(x) FROM t)",
+        "SELECT reflect('java.util.UUID', 'randomUUID')",
+        "SELECT 1 WHERE EXISTS (SELECT java_method('java.util.UUID', 'randomUUID'))",
+        "SELECT CASE WHEN id = 0 THEN IDENTIFIER('try_' || 'reflect')('java.util.UUID', 'randomUUID') END FROM range(1)",
     ],
 )
 def test_anything_but_a_query_is_refused(world, statement):
@@ -44,6 +52,22 @@ def test_anything_but_a_query_is_refused(world, statement):
         world.run("run_analyst_sql", statement=statement)
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "EXPLAIN SELECT * FROM contracts",
+        "DESCRIBE contracts",
+        "DESCRIBE QUERY SELECT 1",
+        "SHOW TABLES",
+        "SELECT 1; -- note",
+        "/* insert */ SELECT 'reflect' AS transform",
+    ],
+)
+def test_whatever_only_reads_is_answered_and_leaves_no_view(world, spark, statement):
+    assert world.run("run_analyst_sql", statement=statement).count() > 0
+    assert not spark.catalog.tableExists("contracts")
+
+
 def test_a_search_needs_all_its_values(world):
     lists = {"both": ["B", None, "A", "A"], "one": ["A", None], "padded": ["A", "B "], "none": None}
     world.land("contracts", [{"reg_num": name, "ktru": codes} for name, codes in lists.items()])
