@@ -3,10 +3,10 @@
 Subjects are short and repetitive, so the usual tender resembles a fixed fraction of all contracts
 and listing all similar pairs would be quadratic. The search therefore has two passes:
 
-1. A linear pass compares each tender only with the best few subjects under each of its
-   signatures. That is enough for tenders with many close matches, which are the costly ones.
-2. Every tender that the first pass leaves short of matches, or unsure of its best one, gets an
-   exhaustive search under its rarest words. Having few close matches makes that cheap.
+1. A linear pass compares each tender with a few subjects under each of its signatures. It promises
+   nothing, and only gives a lower bound on the tender's best similarity.
+2. An exact search finds every subject that beats that bound by more than the tolerance, or, for a
+   tender still short of matches, every comparable subject. The higher the bound, the cheaper it is.
 
 So a tender always gets as many comparables as were asked for, or all there are.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderloom.functions.text import words
-from tenderloom.operators.joins import fits_broadcast, lookup
+from tenderloom.operators.joins import fits_broadcast, lookup, narrow_to
 from tenderloom.operators.ranking import Order, top_per_group
 from tenderloom.session import materialize, materialize_measured
 
@@ -27,7 +27,8 @@ _SHORT_SUBJECT = 16
 _LONG_SUBJECT = _SHORT_SUBJECT - 1
 _SKETCH_WIDTHS = (2, 4, 8, 16) * 8
 
-_MOST_SIGNATURES = 1 + _SHORT_SUBJECT * (_SHORT_SUBJECT + 1) // 2 + len(_SKETCH_WIDTHS)
+# Sets meet in classes of sizes, this many to a doubling.
+_SIZE_CLASSES = 5
 
 # Keeps float noise from tightening a bound that a pair meets exactly.
 _SLACK = 1e-9
@@ -38,33 +39,23 @@ def comparable_contracts(
 ) -> DataFrame:
     """Up to `count` priced contracts from other tenders for each tracked tender, with their `similarity`.
 
-    The closest one returned is within `tolerance` of the closest there is. That can fail, rarely,
-    for long subjects, whose signatures are random, and where a tender's own lots crowd a signature.
+    The closest one returned is always within `tolerance` of the closest there is.
     """
-    # The planner cannot see how far exploding words multiplies rows, so the tenders are measured
-    # to decide whether their signatures and probes may be broadcast.
-    worded = _with_word_set(active).select("purchase_number", "words")
-    tenders, measured = materialize_measured(worded, signatures=F.count("*") * _MOST_SIGNATURES)
+    tenders = materialize(_with_word_set(active).select("purchase_number", "words"))
     subjects = materialize(_distinct_subjects(contracts, count))
-    are_few = fits_broadcast(measured["signatures"], 8 * measured["signatures"])
-    candidates = _signature_matches(tenders, are_few, subjects, count)
-    quick = materialize(_closest(_verified(candidates, min_similarity), count))
-
-    # A short subject that the first pass could not see differs by at least three words.
-    best_unseen = F.expr(f"if(size(words) < {_LONG_SUBJECT}, size(words) / (size(words) + 3), 0)")
-    found = quick.groupBy("purchase_number").agg(F.count("*").alias("found"), F.max("similarity").alias("best"))
-    unsettled, probes = materialize_measured(
-        tenders.join(found, "purchase_number", "left")
-        .where(~F.col("found").eqNullSafe(count) | (F.col("best") + tolerance < best_unseen + _SLACK))
-        .selectExpr("purchase_number", "words AS wanted"),
-        rows=F.expr("nvl(sum(size(wanted)), 0)"),
-        value_bytes=F.expr("nvl(sum(size(wanted) * (24L + octet_length(purchase_number))), 0)"),
+    quick = materialize(_closest(_verified(_signature_matches(tenders, subjects, count), min_similarity), count))
+
+    floor = F.when(F.count("*") == count, F.max("similarity") + tolerance)
+    unsettled = materialize(
+        tenders.join(quick.groupBy("purchase_number").agg(floor.alias("floor")), "purchase_number", "left")
+        .fillna({"floor": min_similarity})
+        .where(F.col("floor") <= 1)
+        .selectExpr("purchase_number", "words AS wanted", "floor", "xxhash64(words, floor) AS search_id")
     )
-
-    candidates = _rare_word_matches(unsettled, fits_broadcast(**probes), subjects, min_similarity)
-    shortlists = _shortlist(_verified(candidates, min_similarity), ["wanted"], _closest_first(), count)
-    thorough = _closest(lookup(unsettled, shortlists, ["wanted"]), count)
-    return quick.join(unsettled, "purchase_number", "left_anti").unionByName(thorough)
+    candidates = _prefix_matches(unsettled.drop("purchase_number").distinct(), subjects, min_similarity)
+    shortlists = _shortlist(_verified(candidates, min_similarity), ["search_id"], _closest_first(), count)
+    thorough = lookup(unsettled, shortlists.drop("wanted"), ["search_id"]).select(*quick.columns)
+    return _closest(quick.union(thorough).distinct(), count).select("purchase_number", "reg_num", "price", "similarity")
 
 
 def _with_word_set(rows: DataFrame) -> DataFrame:
@@ -113,51 +104,60 @@ def _signed(rows: DataFrame) -> DataFrame:
     return short.union(long)
 
 
-def _signature_matches(tenders: DataFrame, are_few: bool, subjects: DataFrame, count: int) -> DataFrame:
-    """Pair tenders with the shortest subjects under each of their signatures, which are the most similar."""
-    asked = _signed(tenders)
+def _signature_matches(tenders: DataFrame, subjects: DataFrame, count: int) -> DataFrame:
+    """Pair tenders with the shortest subjects under each of their signatures, which tend to be the most similar."""
+    asked = _signed(tenders).select("purchase_number", "signature")
     signed = _signed(subjects).selectExpr("signature", "subject_id", "size(words) AS size")
-    if are_few:
-        signed = signed.join(F.broadcast(asked.select("signature")), "signature", "left_semi")
-    best = top_per_group(signed, ["signature"], ["size", "subject_id"], count + 1)
-    pairs = lookup(asked.hint("merge"), best, ["signature"])
-    distinct_pairs = pairs.selectExpr("purchase_number", "words AS wanted", "subject_id").distinct()
-    return lookup(distinct_pairs, subjects, ["subject_id"])
+    best = top_per_group(narrow_to(signed, asked, ["signature"]), ["signature"], ["size", "subject_id"], count + 1)
+    pairs = lookup(asked.hint("merge"), best, ["signature"]).select("purchase_number", "subject_id").distinct()
+    return lookup(pairs.join(tenders.withColumnRenamed("words", "wanted"), "purchase_number"), subjects, ["subject_id"])
 
 
-def _rare_word_matches(tenders: DataFrame, are_few: bool, subjects: DataFrame, min_similarity: float) -> DataFrame:
-    """Pair each distinct `wanted` set with every subject that could reach `min_similarity` with it.
+def _prefix_matches(searches: DataFrame, subjects: DataFrame, min_similarity: float) -> DataFrame:
+    """Pair each `wanted` set with every subject that could reach the search's own `floor` with it.
 
-    A subject that lacks the set's `missed` rarest words shares at most the others, and has all of
-    those missed words against it. This is the prefix filter of Xiao et al., "Efficient Similarity
-    Joins for Near Duplicate Detection" (2008). Most pairs that pass it are then ruled out by their
-    word masks, before the subject's words are fetched.
+    With all words in one order, rarest first, two similar sets share a word near the start of both,
+    and have every word before it against them. These are the prefix and positional filters of Xiao
+    et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). Only sets of fitting
+    size meet, and most pairs are then ruled out by their masks, before any words are fetched.
     """
-    postings = _each_word(subjects, "subject_id", "words")
-    wanted_sets = tenders.groupBy("wanted").agg(F.min("purchase_number").alias("wanted_id"))
-    asked = _each_word(wanted_sets, "wanted_id", "wanted").toDF("wanted_id", "wanted_size", "wanted_mask", "word")
-    floor = min_similarity - _SLACK
-    probes = (
-        lookup(asked, postings.groupBy("word").count(), ["word"], "left")
-        .withColumn("missed", F.row_number().over(Window.partitionBy("wanted_id").orderBy("count", "word")) - 1)
-        .where(F.expr("(wanted_size - missed) / wanted_size") >= floor)
-        .hint("broadcast" if are_few else "merge")
+    offered = _each_word(subjects, ["subject_id"], "words")
+    frequencies = materialize(offered.groupBy("word").count())
+
+    def prefixes(sets: DataFrame, key: str, floor: Column) -> DataFrame:
+        """The words that have enough of their set `left` from them on."""
+        left = F.col("size") + 1 - F.row_number().over(Window.partitionBy(key).orderBy("count", "word"))
+        ranked = lookup(sets, frequencies, ["word"], "left").withColumn("left", left).drop("count")
+        return ranked.where(F.col("left") >= F.col("size") * (floor - _SLACK))
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log2(size) * _SIZE_CLASSES)
+
+    size, floor = F.col("size"), F.col("floor") - _SLACK
+    index = prefixes(offered, "subject_id", F.lit(min_similarity)).withColumn("size_class", size_class(size))
+    probes, measured = materialize_measured(
+        prefixes(_each_word(searches, ["search_id", "floor"], "wanted"), "search_id", F.col("floor"))
+        .withColumn("size_class", F.explode(F.sequence(size_class(size * floor), size_class(size / floor))))
+        .withColumnsRenamed({name: f"wanted_{name}" for name in ("size", "mask", "left")}),
+        rows=F.count("*"),
     )
-    most_shared = "least(size, wanted_size - missed, (size + wanted_size - bit_count(mask ^ wanted_mask)) div 2)"
+    # The planner cannot see how far exploding multiplies rows, so the probes are measured.
+    probes = probes.hint("broadcast" if fits_broadcast(measured["rows"], 64 * measured["rows"]) else "merge")
+    most_shared = "least(left, wanted_left, (size + wanted_size - bit_count(mask ^ wanted_mask)) div 2)"
     at_best = F.expr(f"{most_shared} / (size + wanted_size - {most_shared})")
-    pairs = postings.join(probes, "word").where(at_best >= floor).select("wanted_id", "subject_id").distinct()
-    return lookup(lookup(pairs, wanted_sets, ["wanted_id"]), subjects, ["subject_id"])
+    pairs = index.join(probes, ["word", "size_class"]).where(at_best >= floor).select("search_id", "subject_id")
+    return lookup(lookup(pairs.distinct(), searches.drop("floor"), ["search_id"]), subjects, ["subject_id"])
 
 
-def _each_word(sets: DataFrame, key: str, word_set: str) -> DataFrame:
+def _each_word(sets: DataFrame, key: list[str], word_set: str) -> DataFrame:
     """One narrow row per `word` of each set, with the set's `size` and `mask`.
 
     A mask has one of 64 bits for each word, so two sets differ in at least as many words as their
     masks do in bits.
     """
     mask = f"aggregate({word_set}, 0L, (mask, word) -> mask | shiftleft(1L, int(word & 63))) AS mask"
-    summarised = sets.selectExpr(key, word_set, f"size({word_set}) AS size", mask)
-    return summarised.selectExpr(key, "size", "mask", f"explode({word_set}) AS word")
+    summarised = sets.selectExpr(*key, word_set, f"size({word_set}) AS size", mask)
+    return summarised.selectExpr(*key, "size", "mask", f"explode({word_set}) AS word")
 
 
 def _verified(pairs: DataFrame, min_similarity: float) -> DataFrame:
@@ -177,4 +177,4 @@ def _closest_first() -> list[Column | str]:
 def _closest(matches: DataFrame, count: int) -> DataFrame:
     others = matches.where("awarded_under IS DISTINCT FROM purchase_number")
     closest = top_per_group(others, ["purchase_number"], _closest_first(), count)
-    return closest.select("purchase_number", "reg_num", "price", "similarity")
+    return closest.select("purchase_number", "reg_num", "price", "similarity", "published_at", "awarded_under")

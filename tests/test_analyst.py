@@ -128,3 +128,19 @@ def test_comparables_among_long_texts_copies_and_a_tenders_own_lots(world, spark
     for table in ("contracts", "active_purchases"):
         world.land(table, [{"subject": None}, {"subject": "?!"}])
     check_against_all_pairs(spark, world.data_dir)
+
+
+@pytest.mark.parametrize("other_tenders", [0, 7_200])
+def test_the_best_comparable_is_found_among_crowds_of_variants_and_own_lots(world, other_tenders):
+    chance, contracts = random.Random(5), []
+    subjects = {f"long {n}": [f"t{n}w{k}" for k in range(40)] for n in range(20)}
+    for words in subjects.values():
+        contracts += [{"subject": " ".join(own)} for own in [words, *(chance.sample(words, 35) for _ in range(500))]]
+    subjects["lots"] = words = [f"lot{k}" for k in range(15)]
+    contracts += [{"subject": " ".join([*words, f"own{k}"]), "purchase_number": "lots"} for k in range(50)]
+    contracts += [{"subject": " ".join([*words[2:], f"a{k}", f"b{k}"])} for k in range(5)]
+    world.land("contracts", [*contracts, {"subject": " ".join([*words, "two", "more"])}])
+    world.land("active_purchases", [{"purchase_number": n, "subject": " ".join(own)} for n, own in subjects.items()])
+    world.land("active_purchases", [{"subject": f"unrelated {n}"} for n in range(other_tenders)])
+    best = world.run("comparable_contracts").groupBy("purchase_number").max("similarity")
+    assert dict(best.collect()) == dict.fromkeys(subjects, 1.0) | {"lots": 15 / 17}
