@@ -1,74 +1,121 @@
 """Many consecutive dumping checks at once, with the outcome of running them one after another.
 
 A niche works down its unchecked contracts, one sample per run, until it has enough usable checks.
-Its runs can therefore be planned ahead from the order of its contracts alone, up to the first
-tender that is planned twice: once checked, a tender drops out of every later sample. Taking all
-runs up to that point together means that long stretches of failed lookups cost no extra passes.
+Its runs can therefore be planned from its own contracts alone, further lots of a checked tender
+included. Only a tender that another niche also waits on can upset the plan. So a niche without
+such a tender takes all its planned runs at once, and the others advance together up to their
+first clash.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenderloom.operators.dumping import USABLE_CHECK, latest_per_niche
 from tenderloom.operators.joins import lookup
+from tenderloom.operators.ranking import top_per_group
 from tenderloom.schemas import DUMPING_CHECKS, MARKET_KEY
 from tenderloom.session import materialize, materialize_measured
 from tenderloom.settings import Rules
 
+# Walk down a niche's contracts, noting the run of each. A contract gets none if its tender was first
+# listed before the current run began, since an earlier run has then checked it.
+_RUNS = """
+    aggregate(
+        listed,
+        named_struct('sampled', 0, 'began', 1, 'runs', cast(array() AS array<int>)),
+        (walk, entry) -> if(
+            entry.first_place < walk.began,
+            named_struct('sampled', walk.sampled, 'began', walk.began, 'runs', array_append(walk.runs, int(NULL))),
+            named_struct(
+                'sampled', walk.sampled + 1,
+                'began', if((walk.sampled + 1) % {size:d} = 0, entry.place + 1, walk.began),
+                'runs', array_append(walk.runs, int(walk.sampled div {size:d}) + 1)
+            )
+        )
+    ).runs
+"""
+
 
 @dataclass(frozen=True)
 class Stride:
     """The outcome of some consecutive runs.
 
     Attributes:
-        runs: How many runs were taken; 0 if there was nothing left to sample.
         is_last: Whether they leave nothing to sample.
+        was_short_sighted: Whether a niche could have gone on with a longer lookahead.
         checks: The checks that they add.
         effort: Per niche, its `new_checks` and the number of `runs` in which it sampled.
     """
 
-    runs: int
     is_last: bool
+    was_short_sighted: bool
     checks: DataFrame
     effort: DataFrame
 
 
 def next_stride(queue: DataFrame, checks: DataFrame, lookahead: int, rules: Rules = Rules()) -> Stride:
-    """Take at least one run and at most `lookahead`.
+    """Take at least one run of every niche, looking `lookahead` contracts ahead in each.
 
     `queue` holds the unchecked contracts, each with the result that checking it would have.
     """
-    plan = materialize(_plan_runs(queue, checks, lookahead, rules))
+    plan = _plan_runs(queue, checks, max(lookahead, rules.sample_size), rules)
+    plan = materialize(plan.join(_entangled_niches(queue), MARKET_KEY, "left").fillna({"is_entangled": False}))
     turn = F.struct("run", *MARKET_KEY, "place")
     claims = plan.groupBy("purchase_number").agg(F.min(turn).alias("claim"))
     claimed, limits = materialize_measured(
         lookup(plan, claims, ["purchase_number"]).withColumn("is_credited", turn == F.col("claim")),
-        planned=F.max("run"),
+        unfinished=F.count("horizon"),
+        at_horizon=F.expr("min(if(is_entangled, horizon, NULL))"),
         # A tender checked in an earlier run would not have been in this sample.
         before_stale_sample=F.expr("min(if(claim.run < run, run - 1, NULL))"),
         # A usable check that went to another niche leaves this one with fewer than it planned on.
         at_lost_check=F.expr("min(if(is_usable AND NOT is_credited, run, NULL))"),
     )
-    runs = min((limit for limit in limits.values() if limit is not None), default=0)
-    is_last = limits["before_stale_sample"] is None and limits["at_lost_check"] is None and runs < lookahead
-    taken = claimed.where(F.col("run") <= runs)
+    stops = [limit for name, limit in limits.items() if name != "unfinished" and limit is not None]
+    taken = claimed.where(~F.col("is_entangled") | (F.col("run") <= min(stops))) if stops else claimed
     effort = taken.groupBy(*MARKET_KEY).agg(F.count_if("is_credited").alias("new_checks"), F.max("run").alias("runs"))
-    return Stride(runs, is_last, taken.where("is_credited").selectExpr(*DUMPING_CHECKS.names), effort)
+    added = taken.where("is_credited").selectExpr(*DUMPING_CHECKS.names)
+    return Stride(not stops and not limits["unfinished"], limits["unfinished"] > 0, added, effort)
+
+
+def _entangled_niches(queue: DataFrame) -> DataFrame:
+    """The niches that wait on a tender together with another niche."""
+    niche = F.struct(*MARKET_KEY)
+    shared = queue.groupBy("purchase_number").agg((F.min(niche) != F.max(niche)).alias("is_entangled"))
+    return lookup(queue, shared.where("is_entangled"), ["purchase_number"]).select(*MARKET_KEY, "is_entangled").distinct()
 
 
 def _plan_runs(queue: DataFrame, checks: DataFrame, lookahead: int, rules: Rules) -> DataFrame:
-    """The samples that each niche would take if no tender dropped out, numbered by `run`."""
+    """The samples that each niche would take on its own, numbered by `run`.
+
+    A niche that is not settled within the lookahead has its last planned run as `horizon`.
+    """
+    tender, size = [*MARKET_KEY, "purchase_number"], rules.sample_size
+    # No more lots of a tender can be sampled than fit in the run that checks it.
+    lots = top_per_group(queue, tender, [F.desc("published_at"), "reg_num"], size).drop("place")
+    ahead = latest_per_niche(lots, lookahead).withColumn("first_place", F.min("place").over(Window.partitionBy(*tender)))
+    entry = F.struct("place", "first_place", *[name for name in DUMPING_CHECKS.names if name not in MARKET_KEY])
+    niche = Window.partitionBy(*MARKET_KEY)
     stored = checks.where(USABLE_CHECK).groupBy(*MARKET_KEY).agg(F.count("*").alias("stored"))
-    is_first_entry = F.row_number().over(Window.partitionBy(*MARKET_KEY, "purchase_number").orderBy("place")) == 1
-    earlier_runs = Window.partitionBy(*MARKET_KEY).orderBy("run").rangeBetween(Window.unboundedPreceding, -1)
+
+    def is_short(runs: WindowSpec) -> Column:
+        return F.coalesce("stored", F.lit(0)) + F.count_if("is_usable").over(runs) < rules.min_checks
+
     return (
-        latest_per_niche(queue, lookahead * rules.sample_size)
-        .withColumn("run", F.expr(f"(place - 1) div {rules.sample_size:d} + 1"))
-        .withColumn("is_usable", F.expr(USABLE_CHECK) & is_first_entry)
-        .withColumn("gained", F.count_if("is_usable").over(earlier_runs))
+        ahead.groupBy(*MARKET_KEY)
+        .agg(F.sort_array(F.collect_list(entry)).alias("listed"))
+        .selectExpr("*", f"size(listed) = {lookahead:d} AS has_more", f"posexplode({_RUNS.format(size=size)}) AS (at, run)")
+        .where("run IS NOT NULL")
+        .selectExpr(*MARKET_KEY, "has_more", "run", "inline(array(listed[at]))")
+        .withColumn("sampled", F.count("*").over(niche))
+        # A last sample that is not full might go on beyond the lookahead.
+        .where(f"NOT has_more OR run * {size:d} <= sampled")
         .join(stored, MARKET_KEY, "left")
+        .withColumn("is_usable", F.expr(f"{USABLE_CHECK} AND place = first_place"))
+        .withColumn("is_needed", is_short(niche.orderBy("run").rangeBetween(Window.unboundedPreceding, -1)))
+        .withColumn("horizon", F.when(F.col("has_more") & is_short(niche), F.max("run").over(niche)))
         # A figure is only set after a run, so even a niche with enough stored checks samples once.
-        .where(f"run = 1 OR coalesce(stored, 0) + gained < {rules.min_checks:d}")
+        .where("run = 1 OR is_needed")
     )

@@ -15,10 +15,10 @@ from tenderloom.settings import Run
 from tenderloom.sources.inputs import spread
 from tenderloom.sources.store import Step, Store
 
-# How many runs the first stride of a settlement plans ahead, and the most that any plans. Samples
-# of three then stay within the 1,000 rows per niche that Spark can limit before a shuffle.
-_FIRST_LOOKAHEAD = 8
-_MAX_LOOKAHEAD = 300
+# How many contracts per niche the first stride of a settlement looks ahead, and the most that any
+# does: up to that many rows per group, Spark limits them before a shuffle.
+_FIRST_LOOKAHEAD = 64
+_MAX_LOOKAHEAD = 1_000
 
 _VERDICT = [*MARKET_KEY, "avg_dumping", "status", "changed"]
 
@@ -106,13 +106,15 @@ def _settlement_steps(store: Store, run: Run) -> Iterator[Step]:
             niches, checks = store.read("target_niches"), store.read("dumping_checks")
             stride = next_stride(dumping.still_unchecked(queue(), niches, checks), checks, lookahead, run.rules)
             judged = _judged_niches(store, _add_checks(step, stride.checks), run)
-            notes = ["changed", "new_checks", "runs"]
-            step.replace("target_niches", judged.join(stride.effort, MARKET_KEY, "left"), notes=notes)
-            step.commit(runs=stride.runs, settled=stride.is_last)
+            touched = judged.join(stride.effort, MARKET_KEY, "left")
+            # The first run also gives figures to niches that have enough stored checks and sample nothing.
+            touched = touched.where(F.isnotnull("runs") | F.col("changed") & F.lit(number == 1))
+            step.upsert("target_niches", touched, MARKET_KEY, notes=["changed", "new_checks", "runs"])
+            step.commit(settled=stride.is_last, short_sighted=stride.was_short_sighted)
         yield step
         if step.metrics["settled"]:
             return
-        if step.metrics["runs"] == lookahead:
+        if step.metrics["short_sighted"]:
             lookahead = min(4 * lookahead, _MAX_LOOKAHEAD)
 
 

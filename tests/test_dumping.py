@@ -132,3 +132,12 @@ def test_a_long_series_of_failed_lookups_takes_few_passes(world):
     world.land("purchase_details", answers("a", "b", "never reached"))
     assert values(world.run("settle_niche_dumping")) == [(1, "A", "50.0", "risky", 303, 101)]
     assert len(world.store.history()) <= 3
+
+
+def test_tenders_with_several_lots_cost_no_extra_passes(world):
+    world.land("target_niches", [{}, {"ktru_code": "B"}, {"ktru_code": "untouched", "status": "toxic"}])
+    world.land("contracts", awards(*[f"failed {n // 2}" for n in range(600)], "a", "b"))
+    world.land("contracts", awards(*random.Random(1).choices([f"B{n}" for n in range(40)], k=150), ktru=["B"]))
+    world.land("purchase_details", answers("a", "b"))
+    assert_same_rows(world.run("settle_niche_dumping").collect(), settled_run_by_run(world.data_dir))
+    assert len(world.store.history()) <= 3
