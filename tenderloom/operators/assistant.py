@@ -1,191 +1,214 @@
 """Answers to chat questions, taken from the tables.
 
-A question is reduced to a topic and a scope (a region, a product code, both or neither). Whatever
-it leaves unsaid is carried over from earlier in its session. Each distinct topic and scope is then
-answered once, by aggregation, so every figure in an answer comes from stored data.
+A question is taken apart into *requests*: one topic in one scope, one participant or one tender.
+Each distinct request is answered once, by aggregation, in a sentence that says what it covers.
 """
 
 from datetime import datetime
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.functions.documents import DOCUMENT, with_document
 from tenderloom.functions.lists import filled_entries, or_empty
 from tenderloom.functions.numbers import mean_price
-from tenderloom.functions.text import null_if_empty
-from tenderloom.operators.chat import fit_to_channel, session_context
-from tenderloom.operators.contracts import eligible_contracts
+from tenderloom.functions.text import null_if_empty, printed
+from tenderloom.operators.bidding import bid_advice
+from tenderloom.operators.chat import fit_to_channel
 from tenderloom.operators.dumping import USABLE_CHECK
-from tenderloom.operators.joins import lookup, narrow_to
+from tenderloom.operators.joins import lookup, materialize_with_keys, narrow_to
 from tenderloom.operators.monitor import expire_purchases
-from tenderloom.operators.ranking import leader, number_rows
-from tenderloom.operators.sequences import carry_forward
+from tenderloom.operators.participants import customer_profiles, supplier_profiles
+from tenderloom.operators.questions import SCOPE, TOPIC_WORDS, understand
+from tenderloom.operators.ranking import leader
+from tenderloom.schemas import TEXT_LIST
 from tenderloom.session import materialize
 from tenderloom.settings import Rules
 
-
-class Topic(NamedTuple):
-    """How a topic is recognised and answered.
-
-    Attributes:
-        stems: Beginnings of the Russian and English words that raise it.
-        wording: A format for the number of items, their total weight, the mean value, the
-            weightiest item and its weight.
-    """
-
-    stems: str
-    wording: str
-
-
-TOPICS = {
-    "niches": Topic("ниш|niche", "Verified niches: %1$s. The busiest is %4$s, with %5$s contracts."),
-    "suppliers": Topic(
-        "поставщик|supplier",
-        "Candidate suppliers: %1$s. The most active is %4$s, with %5$s contracts.",
-    ),
-    "customers": Topic("заказчик|customer", "Customers: %1$s. The most active is %4$s, with %5$s of %2$s contracts."),
-    "prices": Topic(
-        "цен|контракт|объ[её]м|спрос|price|contract|volume|demand",
-        "Contracts: %2$s, at %3$s RUB on average. The most traded code is %4$s, with %5$s.",
-    ),
-    "discounts": Topic(
-        "скидк|демпинг|риск|discount|dumping|risk",
-        "Checked tenders: %2$s. The mean discount is %3$s%%.",
-    ),
-    "tenders": Topic("закупк|тендер|заявк|tender|purchase|bid", "Open tenders: %2$s, starting at %3$s RUB on average."),
+Tables = dict[str, DataFrame]
+
+# Formats for the number of items, their total weight, the mean value, the weightiest item and its weight.
+TOPIC_WORDING = {
+    "niches": "Verified niches: %1$s. The busiest is %4$s, with %5$s contracts.",
+    "suppliers": "Suppliers in all stored contracts: %1$s. The most active is %4$s, with %5$s contracts.",
+    "candidates": "Stored candidate suppliers: %1$s. The most active is %4$s, with %5$s contracts.",
+    "customers": "Customers in all stored contracts: %1$s. The most active is %4$s, with %5$s contracts.",
+    "contracts": "Stored contracts of any date: %2$s. The mean price is %3$s RUB.",
+    "discounts": "Tenders checked for dumping: %2$s. The mean discount is %3$s%%.",
+    "tenders": "Open tracked tenders: %2$s. The mean starting price is %3$s RUB.",
 }
 NOTHING_FOUND = "The tables hold no %s for this."
-HELP = f"Ask about {', '.join(TOPICS)}, and name a region or a KTRU code to narrow it down."
-
-_REGION = r"(?U)\b(?:регион\w*|region)\s*(?:№\s*)?([0-9]{1,2})(?![0-9]|\.[0-9])"
-_KTRU_CODE = r"\d\d\.\d\d\.\d\d\.\d{3}-\d{8}"
-
-# In a scope, the empty text stands for any region or any code.
-_SCOPE = ["topic", "region", "code"]
+NOT_UNDERSTOOD = "Not understood: %s."
+HELP = (
+    f"Not understood. Ask about {', '.join(TOPIC_WORDS)}; name regions, KTRU codes or taxpayer ids to narrow "
+    "it down, or a purchase number for advice on that tender."
+)
+
+# A chat message cannot hold the answers to more requests.
+MOST_REQUESTS = 30
+TOO_MUCH = f"This takes more than {MOST_REQUESTS} answers. Please ask for less at once."
+
+# In a request, the empty text stands for any region, code or participant. A tender's number takes the place of `inn`.
+_REQUEST = ["topic", "region", "code", "inn"]
+_PARTICIPANT, _TENDER = "supplier or customer", "tender"
+
+
+def answer_questions(
+    questions: DataFrame, history: DataFrame, tables: Tables, as_of: datetime, rules: Rules = Rules()
+) -> DataFrame:
+    """Answer messages that are numbered in `turn`: each `question`, what it is about, and the reply as `text`."""
+    understood = understand(questions, history, rules)
+    understood = materialize(understood.withColumn("lists", _request_lists()))
+    requests = understood.where(_request_count() <= MOST_REQUESTS).select("turn", "lists")
+    for name in _REQUEST:
+        requests = requests.withColumn(name, F.explode(f"lists.{name}"))
+    asked = materialize(requests.select(*_REQUEST).distinct())
+
+    def ids(topic: str, name: str) -> DataFrame:
+        return asked.where(F.col("topic") == topic).select(F.col("inn").alias(name))
+
+    findings = (
+        _topic_findings(_topic_facts(tables, as_of), asked)
+        .union(_card(_PARTICIPANT, _about_participants(ids(_PARTICIPANT, "inn"), tables["contracts"], as_of, rules)))
+        .union(_card(_TENDER, _about_tenders(ids(_TENDER, "purchase_number"), tables, as_of, rules)))
+    )
+    line = F.concat_ws(". ", _heading(), F.coalesce("finding", F.format_string(NOTHING_FOUND, "topic")))
+    replies = lookup(requests, findings, _REQUEST, "left").groupBy("turn").agg(F.sort_array(F.collect_list(line)).alias("lines"))
 
+    doubts = F.when(F.size("unclear") > 0, F.format_string(NOT_UNDERSTOOD, F.array_join("unclear", ", ")))
+    reply = F.when(_request_count() > MOST_REQUESTS, TOO_MUCH).when(F.isnull("lines") & doubts.isNull(), HELP)
+    answers = understood.join(replies, "turn", "left").withColumnRenamed("text", "question")
+    answers = answers.withColumn("text", reply.otherwise(F.concat_ws("\n", doubts, "lines")))
+    return fit_to_channel(answers.drop("lists", "lines"), rules)
 
-def topic_facts(tables: dict[str, DataFrame], as_of: datetime, rules: Rules = Rules()) -> DataFrame:
-    """The rows behind all topics: where each applies, the `item` it is about, its `weight` and `value`."""
 
-    def facts(topic: str, rows: DataFrame, **sql: str) -> DataFrame:
-        usual = {"region_code": "region_code", "codes": "array(ktru_code)", "item": "NULL", "weight": "1", "value": "0"}
-        return rows.selectExpr(f"'{topic}' AS topic", *[f"{value} AS {name}" for name, value in (usual | sql).items()])
+def history_entries(history: DataFrame, answers: DataFrame, as_of: datetime) -> DataFrame:
+    """The messages that answered questions add to the history: each question, then its answer."""
+    next_seq = history.selectExpr("coalesce(max(seq) + 1, 0)").scalar()
+    return answers.selectExpr("*", "stack(2, 0, 'human', question, 1, 'ai', text) AS (side, type, content)").select(
+        (next_seq + F.expr("2 * turn + side")).alias("seq"),
+        "session_id",
+        F.to_json(F.struct("type", "content")).alias("message"),
+        F.lit(as_of).alias("created_at"),
+    )
 
-    niches = tables["target_niches"].where("status = 'verified'")
-    contracts = eligible_contracts(tables["contracts"], as_of, rules).where("customer IS NOT NULL")
-    stats = tables["contract_stats"].where("classifier_type = 'ktru' AND avg_price IS NOT NULL")
-    stats = stats.withColumnRenamed("classifier_code", "ktru_code")
-    open_tenders, _ = expire_purchases(tables["active_purchases"].where("max_price > 0"), as_of)
-    sources = [
-        facts("niches", niches, item="ktru_code || ' in region ' || region_code", weight="total_contracts"),
-        facts("suppliers", tables["supplier_candidates"], region_code="NULL", item="inn", weight="contracts_count"),
-        facts("customers", contracts, codes="ktru", item="customer"),
-        facts("prices", stats, item="ktru_code", weight="contracts_count", value="avg_price"),
-        facts("discounts", tables["dumping_checks"].where(USABLE_CHECK), value="dumping_pct"),
-        facts("tenders", open_tenders, codes="ktru_codes", value="max_price"),
-    ]
-    return reduce(DataFrame.union, sources)
 
+def _request_lists() -> Column:
+    """For each part of a request, the values that a question asks for. Its requests are all their combinations."""
 
-def understand(questions: DataFrame, history: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Add each question's `topic`, `region` and `code`.
+    def lists(*values: Column) -> Column:
+        return F.struct(*[value.cast(TEXT_LIST).alias(name) for name, value in zip(_REQUEST, values)])
 
-    What it does not name comes from the session's earlier questions, or else from what the user
-    wrote in the session's remembered messages.
-    """
-    asking = narrow_to(history, questions, ["session_id"])
-    remembered = (
-        with_document(session_context(asking, rules), "message")
-        .where(DOCUMENT["type"].text() == "human")
-        .withColumn("text", DOCUMENT["content"].text())
-    )
-    recalled = _with_mentions(remembered).groupBy("session_id")
-    recalled = recalled.agg(
-        *[F.expr(f"max_by({name}, seq) FILTER (WHERE {name} IS NOT NULL) AS recalled_{name}") for name in _SCOPE]
-    )
-    followed = carry_forward(_with_mentions(questions), "session_id", "item_id", _SCOPE)
+    anything = F.lit([""])
+    scope = [F.when(F.size(name) > 0, F.col(name)).otherwise(anything) for name in SCOPE[:3]]
     return (
-        lookup(followed, recalled, ["session_id"], "left")
-        .selectExpr(*questions.columns, *[f"coalesce({name}, recalled_{name}, '') AS {name}" for name in _SCOPE])
-        # Candidates are kept nationwide.
-        .withColumn("region", F.expr("if(topic = 'suppliers', '', region)"))
+        F.when(F.size("tenders") > 0, lists(F.lit([_TENDER]), anything, anything, F.col("tenders")))
+        .when(F.size("topics") > 0, lists(F.col("topics"), *scope))
+        .otherwise(lists(F.lit([_PARTICIPANT]), anything, anything, F.col("inns")))
     )
 
 
-def answer_questions(questions: DataFrame, history: DataFrame, facts: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Answer normalized messages from `topic_facts`: the `question`, its scope and the reply as `text`."""
-    understood = materialize(understand(questions, history, rules))
-    figures = _figures(facts, understood)
+def _request_count() -> Column:
+    return reduce(Column.__mul__, [F.size(f"lists.{name}").cast("long") for name in _REQUEST])
 
-    finding = F.when(F.isnull("items"), F.format_string(NOTHING_FOUND, "topic"))
-    for name, topic in TOPICS.items():
-        sentence = F.format_string(topic.wording, "items", "weight", "mean", "top_item", "top_weight")
-        finding = finding.when(F.col("topic") == name, sentence)
-    heading = F.expr("if(region = '', 'All regions', 'Region ' || region) || if(code = '', '', ', code ' || code)")
-    reply = F.when(F.col("topic") == "", HELP).otherwise(F.concat_ws(". ", heading, finding))
-    answers = lookup(understood, figures, _SCOPE, "left").select(
-        "item_id",
-        "session_id",
-        "source",
-        "chat_id",
-        F.col("text").alias("question"),
-        null_if_empty("topic").alias("topic"),
-        F.col("region").try_cast("int").alias("region_code"),
-        null_if_empty("code").alias("ktru_code"),
-        reply.alias("text"),
-    )
-    return fit_to_channel(answers, rules)
 
-
-def history_entries(history: DataFrame, answers: DataFrame, as_of: datetime) -> DataFrame:
-    """The messages that answered questions add to the history: each question, then its answer."""
-    next_seq = history.selectExpr("coalesce(max(seq) + 1, 0)").scalar()
-    return (
-        number_rows(answers.select("item_id", "session_id", "question", "text"), ["item_id"], "exchange")
-        .selectExpr("*", "stack(2, 0, 'human', question, 1, 'ai', text) AS (turn, type, content)")
-        .select(
-            (next_seq + F.expr("2 * exchange + turn")).alias("seq"),
-            "session_id",
-            F.to_json(F.struct("type", "content")).alias("message"),
-            F.lit(as_of).alias("created_at"),
-        )
-    )
+def _heading() -> Column:
+    region, code, inn = (null_if_empty(name) for name in _REQUEST[1:])
+    place = F.coalesce(F.concat(F.lit("Region "), region), F.lit("All regions"))
+    scope = F.concat_ws(", ", place, F.concat(F.lit("code "), code), F.concat(F.lit("INN "), inn))
+    return F.when(F.col("topic") == _TENDER, F.concat(F.lit("Tender "), inn)).otherwise(scope)
 
 
-def _with_mentions(messages: DataFrame) -> DataFrame:
-    """Add the first `topic`, `region` and `code` that each `text` names, or nulls."""
+def _topic_facts(tables: Tables, as_of: datetime) -> DataFrame:
+    """The rows behind all topics: where and to whom each applies, the `item` it is about, its `weight` and `value`."""
 
-    def first_match(pattern: str, group: int = 0) -> Column:
-        return null_if_empty(F.regexp_extract(F.lower("text"), pattern, group))
+    def facts(topic: str, rows: DataFrame, **sql: str) -> DataFrame:
+        usual = {"region_code": "region_code", "codes": "array(ktru_code)", "parties": "NULL"}
+        usual |= {"item": "NULL", "weight": "1", "value": "NULL"}
+        return rows.selectExpr(f"'{topic}' AS topic", *[f"{value} AS {name}" for name, value in (usual | sql).items()])
 
-    any_stem = "|".join(topic.stems for topic in TOPICS.values())
-    topics = [F.when(F.col("stem").rlike(f"^({topic.stems})"), name) for name, topic in TOPICS.items()]
-    mentions = {
-        "topic": F.coalesce(*topics),
-        "region": first_match(_REGION, 1).cast("int").cast("string"),
-        "code": first_match(_KTRU_CODE),
-    }
-    return messages.withColumn("stem", first_match(rf"(?U)\b({any_stem})")).withColumns(mentions).drop("stem")
+    niches, contracts = tables["target_niches"].where("status = 'verified'"), tables["contracts"]
+    won = contracts.withColumn("inn", F.explode(filled_entries("suppliers")))
+    open_tenders, _ = expire_purchases(tables["active_purchases"], as_of)
+    everyone, market = "array_append(coalesce(suppliers, array()), customer)", "ktru_code || ' in region ' || region_code"
+    candidate = {"region_code": "NULL", "parties": "array(inn)", "item": "inn", "weight": "contracts_count"}
+    sources = [
+        facts("niches", niches, parties="array(winner_inn)", item=market, weight="total_contracts"),
+        facts("suppliers", won, codes="ktru", parties="array(inn, customer)", item="inn"),
+        facts("candidates", tables["supplier_candidates"], **candidate),
+        facts("customers", contracts.where("customer <> ''"), codes="ktru", parties=everyone, item="customer"),
+        facts("contracts", contracts, codes="ktru", parties=everyone, value="if(price > 0, price, NULL)"),
+        facts("discounts", tables["dumping_checks"].where(USABLE_CHECK), value="dumping_pct"),
+        facts("tenders", open_tenders, codes="ktru_codes", parties="array(customer_inn)", value="max_price"),
+    ]
+    return reduce(DataFrame.union, sources)
 
 
-def _figures(facts: DataFrame, questions: DataFrame) -> DataFrame:
-    """Summarise the facts for each scope that was asked about."""
-    scoped = facts.withColumn("region", F.expr("explode(array('', string(region_code)))")).withColumn(
-        "code", F.explode(F.array_append(filled_entries(or_empty("codes")), ""))
-    )
-    return (
-        narrow_to(scoped, questions, _SCOPE)
-        .groupBy(*_SCOPE, "item")
-        .agg(F.expr("sum(weight) AS item_weight"), F.expr("sum(value * weight) AS item_value"))
-        .groupBy(*_SCOPE)
+def _topic_findings(facts: DataFrame, asked: DataFrame) -> DataFrame:
+    """Summarise the facts for each request. A fact counts once in every scope that it falls in."""
+    for name, values in {"region": F.expr("array(string(region_code))"), "code": "codes", "inn": "parties"}.items():
+        facts = facts.withColumn(name, F.explode(F.array_append(filled_entries(or_empty(values)), "")))
+    figures = (
+        narrow_to(facts, asked, _REQUEST)
+        .groupBy(*_REQUEST, "item")
+        .agg(F.sum("weight").alias("item_weight"), F.sum("value").alias("total"), F.count("value").alias("valued"))
+        .groupBy(*_REQUEST)
         .agg(
             F.count("*").alias("items"),
             F.sum("item_weight").alias("weight"),
-            mean_price(F.sum("item_value"), F.sum("item_weight")).alias("mean"),
+            mean_price(F.sum("total"), F.sum("valued")).alias("mean"),
             leader("item", "item_weight").alias("top_item"),
             F.max("item_weight").alias("top_weight"),
         )
     )
+    numbers = ["items", "weight", "mean", "top_item", "top_weight"]
+    sentences = [F.when(F.col("topic") == topic, _said(wording, *numbers)) for topic, wording in TOPIC_WORDING.items()]
+    return figures.select(*_REQUEST, F.coalesce(*sentences).alias("finding"))
+
+
+def _said(wording: str, *values: Column | str) -> Column:
+    return F.format_string(wording, *[printed(value, "unknown") for value in values])
+
+
+def _card(topic: str, sentences: list[DataFrame]) -> DataFrame:
+    """One finding per id, from frames of an id and a sentence about it."""
+    numbered = [rows.toDF("inn", "sentence").withColumn("order", F.lit(order)) for order, rows in enumerate(sentences)]
+    finding = F.array_join(F.sort_array(F.collect_list(F.struct("order", "sentence")))["sentence"], " ")
+    cards = reduce(DataFrame.union, numbered).groupBy("inn").agg(finding.alias("finding"))
+    return cards.select(F.lit(topic), F.lit(""), F.lit(""), "inn", "finding")
+
+
+def _about_participants(inns: DataFrame, contracts: DataFrame, as_of: datetime, rules: Rules) -> list[DataFrame]:
+    won = narrow_to(contracts.withColumn("inn", F.explode(filled_entries("suppliers"))), inns, ["inn"])
+    bought = narrow_to(contracts, inns.toDF("customer"), ["customer"])
+    as_supplier = _said(
+        "As a supplier: %s contracts for %s RUB in %s regions, %s completed and %s terminated; the main customer is %s.",
+        *["contracts_count", "total_volume", "regions_count", "completed_count", "terminated_count", "main_customer"],
+    )
+    as_customer = _said(
+        f"As a customer, in the price band and the last {rules.history_months} months: "
+        "%s contracts for %s RUB with %s suppliers, of whom %s has %s%%.",
+        *["contracts_count", "total_price", "unique_suppliers", "top_supplier", "top_share"],
+    )
+    return [
+        supplier_profiles(won.withColumn("suppliers", F.array("inn"))).select("inn", as_supplier),
+        customer_profiles(bought, as_of, rules).select("customer", as_customer),
+    ]
+
+
+def _about_tenders(numbers: DataFrame, tables: Tables, as_of: datetime, rules: Rules) -> list[DataFrame]:
+    key = ["purchase_number"]
+    _, numbers = materialize_with_keys(numbers, key)
+    tracked, contracts, checks = (
+        lookup(tables[name], numbers, key, "left_semi") for name in ("active_purchases", "contracts", "dumping_checks")
+    )
+    terms = _said("It is tracked as %s, starts at %s RUB and is due %s.", "status", "max_price", F.to_date("collecting_end"))
+    advice = _said("Advice, from %s niches: %s. Safe bids are %s to %s RUB.", "niches", "advice", "safe_low", "safe_high")
+    signed = _said("Contracts signed: %s, for %s RUB.", F.count("*"), F.sum("price"))
+    return [
+        tracked.select(*key, terms),
+        expire_purchases(tracked, as_of)[1].select(*key, F.lit("Bids are closed.")),
+        bid_advice(tracked, tables["target_niches"], as_of, rules).select(*key, advice),
+        contracts.groupBy(*key).agg(signed),
+        checks.where(USABLE_CHECK).select(*key, _said("The checked discount is %s%%.", "dumping_pct")),
+    ]

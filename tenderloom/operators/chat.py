@@ -41,6 +41,14 @@ def normalize_messages(traffic: DataFrame) -> DataFrame:
     return messages.select("item_id", session.alias("session_id"), F.lit(MESSENGER).alias("source"), "chat_id", "text")
 
 
+def incoming_questions(traffic: DataFrame, questions: DataFrame) -> DataFrame:
+    """Users' messages from both feeds, each once, with its `feed`, `item_id` and `asked_at`."""
+    times = traffic.where("direction = 'update'").selectExpr("item_id", "logged_at AS asked_at").distinct()
+    updates = normalize_messages(traffic).join(times, "item_id").withColumn("feed", F.lit("chat_traffic"))
+    listed = questions.withColumnRenamed("question_id", "item_id").distinct().withColumn("feed", F.lit("chat_questions"))
+    return _in_sessions(updates.unionByName(listed)).fillna({"text": ""})
+
+
 def fit_to_channel(replies: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Settle each reply's `source`, `chat_id` and `text`. Only the messenger has chats and a length limit."""
     to_messenger = F.col("source").eqNullSafe(MESSENGER)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderloom.operators import assistant, chat
+from tenderloom.operators.ranking import number_rows
 from tenderloom.plans.analyst import analytic_tables
-from tenderloom.session import materialize
 from tenderloom.settings import Run
 from tenderloom.sources.store import Store
 
@@ -29,19 +29,23 @@ def route_replies(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataF
 def answer_analyst_chat(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Answer every chat question not answered before from the tables, and return the answers.
 
-    The replies go to one folder per channel, and the exchanges join their sessions' history.
+    Questions come from the messenger's raw updates and from `chat_questions`, and are known by their
+    `feed` and `item_id`. The replies go to one folder per channel, and the exchanges join their
+    sessions' history.
     """
     store = Store(spark, data_dir, run.store_dir)
     step = store.step("answer_analyst_chat", run.run_id)
     if not step.done:
-        history, messages = store.read("chat_history"), chat.normalize_messages(store.read("chat_traffic"))
-        answered = store.read_or_empty("chat_answers", "item_id bigint")
-        questions = materialize(messages.join(answered, "item_id", "left_anti"))
-        facts = assistant.topic_facts(analytic_tables(store), run.as_of, run.rules)
-        counts = {"questions": F.count("*"), "understood": F.count("topic")}
-        answers = assistant.answer_questions(questions, history, facts, run.rules)
-        answers = step.append("chat_answers", answers, measures=counts)
-        step.replace("latest_replies", answers.select("item_id", "source", "chat_id", "text"), partition_by=["source"])
+        history = store.read("chat_history")
+        messages = chat.incoming_questions(store.read("chat_traffic"), store.read("chat_questions"))
+        answered = store.read_or_empty("chat_answers", "feed string, item_id bigint")
+        waiting = messages.join(answered, ["feed", "item_id"], "left_anti")
+        questions = number_rows(waiting, ["asked_at", "feed", "item_id"], "turn")
+        answers = assistant.answer_questions(questions, history, analytic_tables(store), run.as_of, run.rules)
+        counts = {"questions": F.count("*"), "understood": F.count_if(F.col("text") != assistant.HELP)}
+        answers = step.append("chat_answers", answers, notes=["turn"], measures=counts)
+        replies = answers.select("feed", "item_id", "source", "chat_id", "text")
+        step.replace("latest_replies", replies, partition_by=["source"])
         step.append("chat_history", assistant.history_entries(history, answers, run.as_of))
         step.commit()
-    return step.written("chat_answers")
+    return step.written("chat_answers").drop("turn")

@@ -3,10 +3,12 @@
 import json
 
 from tenderloom import Rules
-from tenderloom.operators.assistant import HELP
+from tenderloom.operators.assistant import HELP, TOO_MUCH
 from tests.world import values
 
 PAPER = "17.12.14.110-00000001"
+SELLER, BUYER = "0000000222", "000000000333"
+OPEN, CLOSED = "0123456789012345678", "0000000000000000007"
 
 
 def ask(world, *questions):
@@ -34,28 +36,49 @@ def test_only_messenger_replies_are_cut_and_each_channel_has_a_folder(world):
     assert {path.split("/")[-2] for path in routed.inputFiles()} == {"source=telegram", "source=chat_ui"}
 
 
-def test_every_topic_is_answered_from_its_table(world):
-    world.land("target_niches", [{"region_code": r, "total_contracts": r, "status": "verified"} for r in (5, 7)] + [{}])
+def test_every_question_is_answered_for_the_scope_that_it_names(world):
+    niches = [{"region_code": r, "total_contracts": r, "status": "verified", "winner_inn": f"{r:010}"} for r in (5, 7)]
+    world.land("target_niches", [*niches, {}])
     world.land("supplier_candidates", [{"inn": "a", "ktru_code": PAPER}, {"inn": "b", "contracts_count": 9}])
-    world.land("contracts", [{"customer": "x", "ktru": ["A", "B"]}, {"customer": "y"}, {"customer": "y", "ktru": None}])
-    world.land("contract_stats", [{"avg_price": 100}, {"classifier_code": "B", "contracts_count": 6, "avg_price": 20}])
-    world.land("dumping_checks", [{"dumping_pct": 10}, {"dumping_pct": 15}, {"dumping_pct": 0, "max_price": 0}])
-    world.land("active_purchases", [{}, {"max_price": 1, "collecting_end": "2026-02-01"}])
+    two_codes = {"ktru": [PAPER, "B"], "suppliers": [SELLER, SELLER], "price": 100_000, "purchase_number": CLOSED}
+    world.land("contracts", [two_codes | {"customer": BUYER}, {"customer": "y", "price": 10_000, "region_code": 2}])
+    world.land("dumping_checks", [{"dumping_pct": 10, "purchase_number": CLOSED}, {"dumping_pct": 15}, {"max_price": 0}])
+    world.land("active_purchases", [{"purchase_number": OPEN, "region_code": 5}])
+    world.land("active_purchases", [{"purchase_number": CLOSED, "max_price": 1, "collecting_end": "2026-02-01"}])
+    one_contract = "Stored contracts of any date: 1. The mean price is %d.00 RUB."
+    niche = "Verified niches: 1. The busiest is A in region 5, with 5 contracts."
     questions = {
-        "Покажи НИШИ и цены": "All regions. Verified niches: 2. The busiest is A in region 7, with 7 contracts.",
-        "ниши в регионе 05?": "Region 5. Verified niches: 1. The busiest is A in region 5, with 5 contracts.",
-        f"Suppliers of {PAPER} in region 3": f"All regions, code {PAPER}. Candidate suppliers: 1. "
-        "The most active is a, with 2 contracts.",
-        "Кто главный заказчик?": "All regions. Customers: 2. The most active is y, with 2 of 3 contracts.",
-        "Средняя цена?": "All regions. Contracts: 8, at 40.00 RUB on average. The most traded code is B, with 6.",
-        "Оцени демпинг": "All regions. Checked tenders: 2. The mean discount is 12.50%.",
-        "Какие тендеры открыты?": "All regions. Open tenders: 1, starting at 100000.00 RUB on average.",
-        "Скидки, регион 99": "Region 99. The tables hold no discounts for this.",
-        "Привет!": HELP,
+        "Сколько всего контрактов?": "All regions. Stored contracts of any date: 2. The mean price is 55000.00 RUB.",
+        f"Сколько контрактов у поставщика {SELLER}?": f"All regions, INN {SELLER}. {one_contract % 100_000}",
+        "Цены в регионах 1 и 2": f"Region 1. {one_contract % 100_000}\nRegion 2. {one_contract % 10_000}",
+        "Контракты по 44-ФЗ, регион 2": f"Not understood: 44-фз.\nRegion 2. {one_contract % 10_000}",
+        "НИШИ в 5\u00a0регионе": f"Region 5. {niche}",
+        "Нас 12 человек: ниши и скидки в регионах 05, 177?": "Not understood: 177.\n"
+        f"Region 5. The tables hold no discounts for this.\nRegion 5. {niche}",
+        "В каких нишах лидирует 0000000005?": f"All regions, INN 0000000005. {niche}",
+        f"Suppliers of {PAPER} in region 1": f"Region 1, code {PAPER}. Suppliers in all stored contracts: 1. "
+        f"The most active is {SELLER}, with 1 contracts.",
+        "Кандидаты?": "All regions. Stored candidate suppliers: 2. The most active is b, with 9 contracts.",
+        "Кто главный заказчик?": "All regions. Customers in all stored contracts: 2. "
+        f"The most active is {BUYER}, with 1 contracts.",
+        "Оцени демпинг": "All regions. Tenders checked for dumping: 2. The mean discount is 12.50%.",
+        "Сколько закупок?": "All regions. Open tracked tenders: 1. The mean starting price is 100000.00 RUB.",
+        f"Оцени поставщика {SELLER}": f"All regions, INN {SELLER}. As a supplier: 1 contracts for 100000.00 RUB in 1 "
+        f"regions, 1 completed and 0 terminated; the main customer is {BUYER}.",
+        f"Заказчик ИНН {BUYER}": f"All regions, INN {BUYER}. As a customer, in the price band and the last 12 months: "
+        f"1 contracts for 100000.00 RUB with 1 suppliers, of whom {SELLER} has 100.0%.",
+        f"Стоит ли участвовать в закупке {OPEN}?": f"Tender {OPEN}. It is tracked as new, starts at 100000.00 RUB and is "
+        "due unknown. Advice, from 1 niches: bid. Safe bids are 85000.00 to 95000.00 RUB.",
+        f"Демпинг в №{CLOSED}?": f"Tender {CLOSED}. It is tracked as new, starts at 1.00 RUB and is due 2026-02-01. "
+        "Bids are closed. Contracts signed: 1, for 100000.00 RUB. The checked discount is 10.0%.",
+        "9" * 19: f"Tender {'9' * 19}. The tables hold no tender for this.",
+        f"Стоит ли участвовать в закупке {OPEN}9?": f"Not understood: {OPEN}9.",
+        f"Ниши в регионах {', '.join(map(str, range(1, 40)))}": TOO_MUCH,
+        "Где центральный офис?": HELP,
         None: HELP,
     }
-    ask(world, *enumerate(questions, 1))
-    assert replies(world.run("answer_analyst_chat")) == list(questions.values())
+    world.land("chat_questions", [{"text": text} for text in questions])
+    assert dict(zip(questions, replies(world.run("answer_analyst_chat")))) == questions
 
 
 def test_a_session_remembers_its_topic_and_scope_and_nothing_is_answered_twice(world):
@@ -65,14 +88,24 @@ def test_a_session_remembers_its_topic_and_scope_and_nothing_is_answered_twice(w
 
     def scopes():
         answers = world.run("answer_analyst_chat", short_memory)
-        return [row[1:] for row in values(answers, "item_id", "topic", "region_code", "ktru_code")]
-
-    ask(world, (1, "and now?"), (1, "region 7?"), (2, "region 8?"), (1, "what about discounts in region 7?"))
-    assert scopes() == [("niches", 5, None), ("niches", 7, None), (None, 8, None), ("discounts", 7, None)]
+        return [tuple(map(" ".join, row[1:])) for row in values(answers, "item_id", "topics", "regions", "codes")]
+
+    ask(world, (1, "and now?"), (1, "region 7?"), (2, "region 8?"), (1, "thanks"), (1, f"what about {PAPER}?"))
+    ask(world, (1, "and niches in all regions?"), (1, "discounts in region 3"), (1, "а всего?"))
+    assert scopes() == [
+        ("niches", "5", ""),
+        ("niches", "7", ""),
+        ("", "8", ""),
+        ("", "", ""),
+        ("niches", "7", PAPER),
+        ("niches", "", PAPER),
+        ("discounts", "3", ""),
+        ("discounts", "", ""),
+    ]
     ask(world, (2, "tenders"))
-    assert scopes() == [("tenders", 8, None)]
+    assert scopes() == [("tenders", "8", "")]
     assert scopes() == []
 
     history = values(world.store.read("chat_history").where("session_id = 'tg_2'"), "seq", "message")
     assert [json.loads(message)["type"] for _, message in history] == ["human", "ai", "human", "ai"]
-    assert len(set(values(world.store.read("chat_history"), "seq"))) == 3 + 2 * 5
+    assert len(set(values(world.store.read("chat_history"), "seq"))) == 3 + 2 * 9
