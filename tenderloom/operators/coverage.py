@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderloom.functions.times import month_series
-from tenderloom.operators.ingest import parse_pages
 from tenderloom.operators.ranking import top_rows
 from tenderloom.schemas import SLICE_KEY
 from tenderloom.settings import Rules
@@ -17,9 +16,9 @@ def collection_grid(spark: SparkSession, rules: Rules = Rules()) -> DataFrame:
     return regions.withColumn("month_start", months).withColumn("month_end", F.last_day("month_start"))
 
 
-def slice_tallies(pages: DataFrame) -> DataFrame:
-    """Per slice with an answered page: `records_collected`, refetches included, and its `last_page`."""
-    sized = parse_pages(pages.where("status_code = 200")).selectExpr("*", "coalesce(array_size(records), 0) AS size")
+def slice_tallies(parsed: DataFrame) -> DataFrame:
+    """Per slice with an answered one among `parse_pages`: `records_collected`, refetches included, and `last_page`."""
+    sized = parsed.where("status_code = 200").selectExpr("*", "coalesce(array_size(records), 0) AS size")
     return merge_tallies(
         sized.selectExpr(*SLICE_KEY, "size AS records_collected", "struct(page_skip, page_id, size) AS last_page")
     )

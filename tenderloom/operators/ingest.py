@@ -95,11 +95,17 @@ def normalize_contracts(records: DataFrame, as_of: datetime) -> DataFrame:
     return records.withColumns(fields).selectExpr(*fields, *ARRIVAL_ORDER).where("reg_num IS NOT NULL")
 
 
-def new_contracts(contracts: DataFrame, pages: DataFrame, as_of: datetime) -> DataFrame:
-    """The contracts that pages add to a table, each from its first record, with that record's `page_id`."""
-    records = normalize_contracts(unpack_pages(pages), as_of)
-    firsts = first_per_group(records, ["reg_num"], ARRIVAL_ORDER).drop("record_index")
-    return absent_rows(contracts, firsts, ["reg_num"])
+def new_contracts(contracts: DataFrame, parsed: DataFrame, as_of: datetime) -> DataFrame:
+    """The contracts that `parse_pages` add to a table, each from its first record, with that record's `page_id`.
+
+    The first records of unknown contracts are chosen by their keys alone. Only they are typed.
+    """
+    keys = parsed.selectExpr("page_id", "posexplode(records) AS (record_index, record)")
+    keys = keys.select(_cut_text("reg_num").alias("reg_num"), *ARRIVAL_ORDER).where("reg_num IS NOT NULL")
+    unknown = absent_rows(contracts, first_per_group(keys, ["reg_num"], ARRIVAL_ORDER), ["reg_num"])
+    chosen = parsed.join(unknown.groupBy("page_id").agg(F.collect_list("record_index").alias("chosen")), "page_id")
+    records = chosen.withColumn("record_index", F.explode("chosen")).withColumn("record", F.expr("records[record_index]"))
+    return normalize_contracts(records, as_of).drop("record_index")
 
 
 def audit_pages(pages: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tenderloom.operators.medians import median_price
 from tenderloom.operators.merge import mark_inserts, upsert
 from tenderloom.operators.ranking import top_rows
 from tenderloom.schemas import CLASSIFIERS, CONTRACT_STATS, MONEY, STATS_KEY
-from tenderloom.session import materialize
+from tenderloom.session import materialize, materialize_measured
 from tenderloom.settings import Rules
 
 # How many leading characters of an OKPD2 code name each level of the hierarchy.
@@ -70,8 +70,14 @@ def touched_stats(stats: DataFrame, contracts: DataFrame, as_of: datetime) -> Da
     """
     last_refresh = stats.agg(F.max("refreshed_at")).scalar()
     arrivals = contracts.where(F.coalesce(F.col("created_at") > last_refresh, F.lit(True)))
-    measured = _measure(narrow_to(monthly_pairings(contracts), monthly_pairings(arrivals), STATS_KEY), as_of)
-    return mark_inserts(stats, measured, STATS_KEY)
+    touched = monthly_pairings(arrivals).select(*STATS_KEY).distinct()
+    touched, span = materialize_measured(touched, first=F.expr("string(min(period_month))"))
+    # The constant reaches the scan, which skips older months; other regions and months drop out before pairing.
+    recent = contracts.where(F.col("published_at") >= F.lit(span["first"]).cast("timestamp"))
+    nearby = narrow_to(recent.withColumn("period_month", month_of("published_at")), touched, ["region_code", "period_month"])
+    paired = narrow_to(monthly_pairings(nearby), touched, STATS_KEY)
+    paired = materialize(paired.select(*STATS_KEY, "price", "inn", "customer", "opens_contract"))
+    return mark_inserts(stats, _measure(paired, as_of), STATS_KEY)
 
 
 def with_precise_deviation(stats: DataFrame) -> DataFrame:

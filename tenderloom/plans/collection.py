@@ -1,13 +1,18 @@
 """Loading the contract feed, and checking how complete and how clean it is."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderloom.functions.documents import Json
 from tenderloom.operators import coverage, ingest
-from tenderloom.settings import Run
+from tenderloom.operators.joins import narrow_to
+from tenderloom.operators.merge import absent_rows
+from tenderloom.session import materialize
+from tenderloom.settings import Rules, Run
 from tenderloom.sources.inputs import spread
-from tenderloom.sources.store import Store
+from tenderloom.sources.store import Step, Store
 
 
 def _pages(store: Store) -> DataFrame:
@@ -15,7 +20,21 @@ def _pages(store: Store) -> DataFrame:
 
 
 def _progress(store: Store, run: Run) -> DataFrame:
-    return coverage.collection_progress(coverage.slice_tallies(_pages(store)), run.rules)
+    return coverage.collection_progress(coverage.slice_tallies(ingest.parse_pages(_pages(store))), run.rules)
+
+
+def load_pages(pages: DataFrame, store: Store, step: Step, as_of: datetime, rules: Rules) -> None:
+    """Add to a step the contracts and the progress that pages bring. Only those never loaded are parsed, once."""
+    if "loaded_pages" in store.tables:
+        pages = narrow_to(pages, absent_rows(store.read("loaded_pages"), pages.select("page_id"), ["page_id"]), ["page_id"])
+    parsed = materialize(ingest.parse_pages(spread(pages)))
+    added = ingest.new_contracts(store.read("contracts"), parsed, as_of)
+    step.append("contracts", added, measures={"inserted": F.count("*")}, sort_by=["reg_num"])
+    step.append("loaded_pages", pages.select("page_id"), sort_by=["page_id"])
+    tallies = coverage.slice_tallies(parsed)
+    earlier = store.read_or_empty("slice_tallies", tallies.schema)
+    tallies = step.replace("slice_tallies", coverage.merge_tallies(earlier.union(tallies)))
+    step.replace("collection_progress", coverage.collection_progress(tallies, rules))
 
 
 def collect_contracts(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
@@ -26,9 +45,7 @@ def collect_contracts(spark: SparkSession, data_dir: str, run: Run = Run()) -> D
     store = Store(spark, data_dir, run.store_dir)
     step = store.step("collect_contracts", run.run_id)
     if not step.done:
-        added = ingest.new_contracts(store.read("contracts"), _pages(store), run.as_of)
-        step.append("contracts", added, measures={"inserted": F.count("*")})
-        step.replace("collection_progress", _progress(store, run))
+        load_pages(store.read("contract_pages"), store, step, run.as_of, run.rules)
         step.commit()
     return store.read("contracts").drop("page_id")
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tenderloom.functions.lists import each_entry, has_entry
 from tenderloom.functions.numbers import START_PRICE, mean_price
 from tenderloom.functions.times import month_of
-from tenderloom.operators import coverage, ingest
 from tenderloom.operators.discounts import contract_discounts
 from tenderloom.operators.dumping import start_prices
 from tenderloom.operators.joins import lookup, materialize_with_keys
 from tenderloom.operators.merge import absent_rows
+from tenderloom.plans.collection import load_pages
 from tenderloom.schemas import MARKET_KEY, MONEY
 from tenderloom.session import materialize
 from tenderloom.settings import Run
@@ -29,13 +29,7 @@ def stream_contract_ingest(spark: SparkSession, data_dir: str, run: Run = Run(),
     """
 
     def load(pages: DataFrame, store: Store, step: Step) -> None:
-        pages = spread(pages)
-        added = ingest.new_contracts(store.read("contracts"), pages, pace.batch_time(run))
-        step.append("contracts", added, measures={"inserted": F.count("*")})
-        tallies = coverage.slice_tallies(pages)
-        earlier = store.read_or_empty("slice_tallies", tallies.schema)
-        tallies = step.replace("slice_tallies", coverage.merge_tallies(earlier.union(tallies)))
-        step.replace("collection_progress", coverage.collection_progress(tallies, run.rules))
+        load_pages(pages, store, step, pace.batch_time(run), run.rules)
 
     store = Store(spark, data_dir, run.store_dir)
     pages = stream_input(spark, data_dir, "contract_pages", pace.files_per_batch)
@@ -50,6 +44,7 @@ def running_monthly_stats(contracts: DataFrame) -> DataFrame:
 
     A stream cannot count distinct values. So each contract is taken apart into the members that it
     brings to a group (itself, its customer, its suppliers), and first appearances are counted.
+    A contract arrives only once, so only customers and suppliers have to be remembered.
     """
     placed = contracts.where("region_code IS NOT NULL AND published_at IS NOT NULL").where(has_entry("suppliers"))
     members = (
@@ -67,7 +62,9 @@ def running_monthly_stats(contracts: DataFrame) -> DataFrame:
     total = F.expr("sum(if(role = 'contract', price * pairings, NULL))")
     priced_pairings = F.expr("sum(if(role = 'contract' AND price IS NOT NULL, pairings, 0))")
     return (
-        members.dropDuplicates([*_MONTH_KEY, "role", "member"])
+        members.where("role <> 'contract'")
+        .dropDuplicates([*_MONTH_KEY, "role", "member"])
+        .union(members.where("role = 'contract'"))
         .groupBy(*_MONTH_KEY)
         .agg(
             F.expr("count_if(role = 'contract') AS contracts_count"),
@@ -101,8 +98,8 @@ def stream_contract_discounts(
 
     Either may wait for the other without limit, and one tender may have very many contracts. Spark's
     stream join would keep all of those in one partition, so the waiting is done in two tables that a
-    batch scans and extends: `tender_prices` with every answer, and `early_contracts` with those that
-    came before theirs. A tender's answer is new only once, which is when it releases them.
+    batch scans and updates: `tender_prices` with every answer, and `early_contracts` with those that
+    still wait for theirs. A tender's answer is new only once, which is when it releases them.
     """
 
     def match(arrivals: DataFrame, store: Store, step: Step) -> None:
@@ -110,14 +107,16 @@ def stream_contract_discounts(
         contracts, tenders = materialize_with_keys(arrivals.where("reg_num IS NOT NULL").drop("body"), key)
         known = store.read_or_empty("tender_prices", f"purchase_number string, start_price {START_PRICE}")
         answers = start_prices(spread(arrivals.where("reg_num IS NULL")))
-        fresh = step.append("tender_prices", absent_rows(known, answers, key))
+        fresh = step.append("tender_prices", absent_rows(known, answers, key), sort_by=key)
 
         prices = lookup(known, tenders, key, "left_semi").union(fresh).withColumn("is_answered", F.lit(True))
         matched = materialize(lookup(contracts, prices, key, "left"))
-        released = lookup(store.read_or_empty("early_contracts", contracts.schema), fresh, key)
+        early = store.read_or_empty("early_contracts", contracts.schema)
+        released = lookup(early, fresh, key)
         priced = contract_discounts(released.unionByName(matched.drop("is_answered")), run.rules)
         step.append("contract_discounts", priced, measures={"priced": F.count("*")})
-        step.append("early_contracts", matched.where("is_answered IS NULL").select(*contracts.columns))
+        unanswered = matched.where("is_answered IS NULL").select(*contracts.columns)
+        step.replace("early_contracts", unanswered.unionByName(lookup(early, fresh, key, "left_anti")))
 
     store = Store(spark, data_dir, run.store_dir)
     contracts = stream_input(spark, data_dir, "contracts", pace.files_per_batch)

@@ -1,16 +1,18 @@
 """Streams over notices: alerts on watched tenders, and daily activity per niche."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderloom.functions.lists import each_distinct
-from tenderloom.operators.alerts import alert_digest, with_best_supplier
-from tenderloom.operators.joins import materialize_with_keys
+from tenderloom.operators.alerts import alert_digest, log_entries, with_best_supplier
+from tenderloom.operators.joins import lookup
 from tenderloom.operators.monitor import first_matches, watchlist
 from tenderloom.operators.notices import is_biddable, typed_notices
 from tenderloom.operators.ranking import first_per_group
-from tenderloom.schemas import MARKET_KEY, MONEY, Schema
-from tenderloom.session import materialize
+from tenderloom.schemas import ACTIVE_PURCHASES, MARKET_KEY, MONEY, Schema
+from tenderloom.session import materialize_measured
 from tenderloom.settings import Rules, Run
 from tenderloom.sources.inputs import stream_input
 from tenderloom.sources.store import Step, Store
@@ -55,12 +57,13 @@ def alerting_notices(notices: DataFrame, niches: DataFrame, earlier_alerts: Data
     """
     still_open = typed_notices(notices).where("collecting_end >= polled_at")
     matches = first_matches(still_open, watchlist(niches), ["purchase_number", "polled_at"], rules)
-    matches, numbers = materialize_with_keys(matches, ["purchase_number"])
+    matches, batch = materialize_measured(matches, first_poll=F.expr("min(unix_micros(polled_at))"))
     tenders = matches.groupBy("purchase_number").agg(
         F.expr("sort_array(collect_list(struct(arrival_id, polled_at, collecting_end))) AS polls")
     )
     covered = (
-        earlier_alerts.join(numbers, "purchase_number", "left_semi")
+        # Alerts that closed before this batch cover nothing in it, and the scan skips their files.
+        earlier_alerts.where(F.col("collecting_end") >= F.timestamp_micros(F.lit(batch["first_poll"]).cast("long")))
         .groupBy("purchase_number")
         .agg(F.max("collecting_end").alias("quiet_until"))
     )
@@ -72,21 +75,22 @@ def stream_notice_monitor(spark: SparkSession, data_dir: str, run: Run = Run(),
     """Alert on arriving notices in verified niches, and return every alert raised so far.
 
     Time is taken from the polls, not the clock, so replays decide alike. `tracked_tenders` lists the
-    alerted tenders that are still open. Repeats are checked against the whole log instead, since a
-    notice may arrive days late, after its tender has left that list.
+    alerted tenders that are still open. Repeats are checked against `notice_alerts` instead, since a
+    notice may arrive days late, after its tender has left that list. Alerts also go to the log and
+    the tenders that `monitor_tenders` keeps, so the audits see them and that job does not repeat them.
     """
 
     def alert(notices: DataFrame, store: Store, step: Step) -> None:
         log = store.read_or_empty("notice_alerts", _ALERT.ddl)
         alerting = alerting_notices(notices, store.read("target_niches"), log, run.rules)
         enriched = with_best_supplier(alerting, store.read("supplier_candidates"), "arrival_id")
-        raised = step.append("notice_alerts", enriched, measures={"alerts": F.count("*")})
+        raised = step.append("notice_alerts", enriched, measures={"alerts": F.count("*")}, sort_by=["collecting_end"])
         alerted = store.read_or_empty("tracked_tenders", raised.schema).unionByName(raised)
         latest = first_per_group(alerted, ["purchase_number"], [F.desc("collecting_end")])
         now = notices.agg(F.max("polled_at")).scalar()
         step.replace("tracked_tenders", latest.where(F.coalesce(F.col("collecting_end") >= now, F.lit(True))))
         if step.metrics["alerts"]:
-            step.send(alert_digest(raised, run.rules))
+            _announce(raised, store, step, pace.batch_time(run), run.rules)
 
     store = Store(spark, data_dir, run.store_dir)
     notices = stream_input(spark, data_dir, "notices", pace.files_per_batch)
@@ -94,6 +98,15 @@ def stream_notice_monitor(spark: SparkSession, data_dir: str, run: Run = Run(),
     return store.read_or_empty("notice_alerts", _ALERT.ddl).selectExpr(*_ALERT.names)
 
 
+def _announce(raised: DataFrame, store: Store, step: Step, now: datetime, rules: Rules) -> None:
+    step.send(alert_digest(raised, rules))
+    step.append("alert_log", log_entries(store.read("alert_log"), raised, now, rules))
+    latest = first_per_group(raised, ["purchase_number"], [F.desc("collecting_end")])
+    untracked = latest.join(store.read("active_purchases"), "purchase_number", "left_anti")
+    alerted = untracked.withColumns({"first_seen_at": F.lit(now), "status": F.lit("alerted")})
+    step.append("active_purchases", alerted.select(*ACTIVE_PURCHASES.names))
+
+
 def running_market_activity(notices: DataFrame, rules: Rules) -> DataFrame:
     """Exact daily counts of listings and tenders per market, from the first appearance of each."""
     listed = each_distinct(typed_notices(notices.where(is_biddable(rules))), "ktru_codes", "ktru_code")
@@ -117,17 +130,16 @@ def running_market_activity(notices: DataFrame, rules: Rules) -> DataFrame:
 def stream_niche_activity(spark: SparkSession, data_dir: str, run: Run = Run(), *, pace: Pace = Pace()) -> DataFrame:
     """Keep a daily count of the open tenders listed in each stored niche, and return it.
 
-    There is no watermark: a late notice counts on the day of its own poll. Niches are picked out
-    after counting, when even a hot market is down to one row per day.
+    There is no watermark: a late notice counts on the day of its own poll. The table `market_activity`
+    has the counts of every market, so a niche that is found later comes with all its earlier days.
     """
 
-    def upsert(changed: DataFrame, store: Store, step: Step) -> None:
-        # A join may skip its input, whereas Spark saves its state only for a batch read in full.
-        in_niches = materialize(changed).join(store.read("target_niches"), MARKET_KEY, "left_semi")
-        step.upsert("niche_activity", in_niches, _DAY_KEY)
+    def upsert(changed: DataFrame, _: Store, step: Step) -> None:
+        step.upsert("market_activity", changed, _DAY_KEY)
 
     store = Store(spark, data_dir, run.store_dir)
     notices = stream_input(spark, data_dir, "notices", pace.files_per_batch)
     activity = running_market_activity(notices, run.rules)
     store = run_stream("stream_niche_activity", activity, upsert, store, pace, "update")
-    return store.read_or_empty("niche_activity", activity.schema)
+    niches = store.read("target_niches").select(*MARKET_KEY)
+    return lookup(store.read_or_empty("market_activity", activity.schema), niches, MARKET_KEY, "left_semi")

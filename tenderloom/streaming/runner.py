@@ -1,15 +1,16 @@
 """Running a stream so that each micro-batch is committed to the store exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tenderloom.session import is_local
+from tenderloom.session import changed_settings, is_local
 from tenderloom.settings import Run
-from tenderloom.sources.store import Step, Store
+from tenderloom.sources.store import ConcurrentChange, Step, Store
 
 BatchWriter = Callable[[DataFrame, Store, Step], None]
 
@@ -53,14 +54,16 @@ def run_stream(name: str, rows: DataFrame, write: BatchWriter, store: Store, pac
     spark, data_dir, root = store.spark, store.data_dir, store.root
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        current = Store(batch.sparkSession, data_dir, root)
-        step = current.step(name, str(batch_id))
-        if step.done:
-            # Spark's own state still has to move past the batch.
-            batch.write.format("noop").mode("append").save()
-        else:
-            write(batch, current, step)
-            step.commit()
+        while True:
+            current = Store(batch.sparkSession, data_dir, root)
+            step = current.step(name, str(batch_id))
+            if step.done:
+                # Spark's own state still has to move past the batch.
+                return batch.write.format("noop").mode("append").save()
+            # If a job has changed one of the batch's tables meanwhile, the batch is written again on top of that.
+            with suppress(ConcurrentChange):
+                write(batch, current, step)
+                return step.commit()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(commit_once).outputMode(mode).trigger(**trigger)
@@ -74,14 +77,9 @@ def run_stream(name: str, rows: DataFrame, write: BatchWriter, store: Store, pac
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream, which keeps a copy of the settings that the session has at that moment."""
-    for setting, value in STATE_SETTINGS.items():
-        spark.conf.set(setting, spark.conf.get(setting, value))
-    partitions, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
-    if partitions <= cores or not is_local(spark):
+    changes = {setting: value for setting, value in STATE_SETTINGS.items() if spark.conf.get(setting, None) is None}
+    if is_local(spark):
+        # Each partition gets state stores of its own, and on one machine more than one per core only cost time.
+        changes[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    with changed_settings(spark, changes):
         return writer.start()
-    # Each partition gets state stores of its own, and on one machine more than one per core only cost time.
-    spark.conf.set(_PARTITIONS, cores)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(_PARTITIONS, partitions)

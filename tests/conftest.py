@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tenderloom import start_session
+from tenderloom.session import changed_settings
 from tenderloom.sources.store import Step
 from tests.world import World
 
@@ -43,27 +44,11 @@ def world(spark: SparkSession, tmp_path: Path) -> World:
     return World(spark, tmp_path)
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, Any]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep small data spread over several partitions and shuffled for joins, as large data would be."""
     as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, as_if_large), patch("tenderloom.operators.joins.BROADCAST_LIMIT", -1):
+    with changed_settings(spark, as_if_large), patch("tenderloom.operators.joins.BROADCAST_LIMIT", -1):
         yield
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tenderloom.catalog import PLANS
 from tenderloom.operators.joins import lookup
+from tenderloom.session import changed_settings
 from tests.compare import shared_tables
-from tests.conftest import settings
 
 
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(frame):
-        with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
             frame.explain()
         return capsys.readouterr().out
 
@@ -50,7 +50,46 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, plan_of):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, as_if_large):
+    with changed_settings(spark, as_if_large):
         plain, split = facts.join(dimension, "key", "left"), lookup(facts, dimension, ["key"], "left")
         assert sorted(plain.collect()) == sorted(split.collect())
     assert "skew=true" in plan_of(split) and "skew=true" not in plan_of(plain)
+
+
+@pytest.fixture
+def plans_during(spark):
+    """The physical plans of all that a job computes and writes."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    def during(job):
+        spark.range(1).count()
+        last = executions().last().executionId()
+        with changed_settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": 2000}):
+            job()
+        latest = executions().takeRight(executions().last().executionId() - last)
+        plans = [latest.apply(index).physicalPlanDescription() for index in range(latest.size())]
+        return "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
+
+    return during
+
+
+def test_loading_parses_each_page_once_and_deduplicates_keys_only(world, plans_during):
+    world.land("contract_pages", [{"body": [{"reg_num": "first"}]}])
+    plans = plans_during(lambda: world.run("collect_contracts"))
+    assert plans.count("parseJson") == 1
+    (deduplicating,) = [plan for plan in plans.split("== Physical Plan ==") if "WindowGroupLimit" in plan]
+    assert "source" not in deduplicating
+    world.land("contract_pages", [{"page_id": 1000, "body": [{"reg_num": "second"}]}])
+    world.run("collect_contracts", {"run_id": "later"})
+    assert world.store.step("collect_contracts", "later").written("loaded_pages").collect() == [(1000,)]
+
+
+def test_the_incremental_refresh_scans_no_month_before_the_first_touched_one(world, plans_during):
+    world.land("contract_stats", [{}])
+    world.land("contracts", [{"published_at": "2025-01-10"}, {"published_at": "2025-11-20", "created_at": "2026-02-25"}])
+    plans = plans_during(lambda: world.run("incremental_stats_refresh"))
+    scans = re.findall(r"FileScan.*contracts.parquet.*", plans)
+    assert len(scans) == 2 and "GreaterThanOrEqual(published_at,2025-11-01" in scans[1]

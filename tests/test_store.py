@@ -9,10 +9,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tenderloom.session import checkpoint_folder, materialize
+from tenderloom.session import changed_settings, checkpoint_folder, materialize
 from tenderloom.sources.delivery import Delivery
 from tenderloom.sources.store import MAX_PATCHES, ConcurrentChange
-from tests.conftest import settings
 from tests.world import values
 
 
@@ -97,8 +96,8 @@ def test_compaction_keeps_the_rows_in_one_folder(world):
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with changed_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             assert materialize(spark.range(3)).count() == 3
     assert list(tmp_path.glob("*/rdd-*/part-*"))
 

@@ -100,3 +100,29 @@ def test_a_running_monitor_picks_up_newly_verified_niches(world, spark):
             for query in spark.streams.active:
                 query.stop()
     assert values(monitor.result(), "purchase_number", "supplier_inn") == [("after", "s1")]
+
+
+def test_streamed_alerts_reach_the_one_log_and_are_not_raised_again_by_the_job(world):
+    world.land("target_niches", [{"status": "verified"}])
+    world.land("notices", [{"purchase_number": "T"}])
+    world.run("stream_notice_monitor")
+    assert world.run("monitor_tenders").isEmpty()
+    assert values(world.run("alert_delivery_audit")) == [("T", "alerted", 1, "ok")]
+
+
+def test_a_niche_found_later_has_its_earlier_days_and_the_session_keeps_its_settings(world, spark):
+    before = spark.conf.getAll
+    world.land("notices", [{"polled_at": "2026-02-20"}])
+    assert world.run("stream_niche_activity").isEmpty()
+    world.land("target_niches", [{}])
+    world.land("notices", [{"polled_at": "2026-02-21"}])
+    assert [day.day for day in values(world.run("stream_niche_activity"), "poll_date")] == [20, 21]
+    assert spark.conf.getAll == before
+
+
+def test_a_contract_stops_waiting_when_its_answer_arrives(world):
+    world.land("contracts", [{"purchase_number": number} for number in ("answered", "waiting")])
+    world.run("stream_contract_discounts")
+    world.land("purchase_details", [{"purchase_number": "answered", "body": {"maxPrice": 100_000}}])
+    assert values(world.run("stream_contract_discounts"), "purchase_number") == ["answered"]
+    assert values(world.store.read("early_contracts"), "purchase_number") == ["waiting"]
