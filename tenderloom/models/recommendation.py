@@ -46,7 +46,7 @@ def recommend(history: DataFrame, codes: DataFrame, count: int) -> DataFrame:
     sellers = history.groupBy("ktru_code").agg(F.count("*").alias("insiders")).join(codes, "ktru_code", "left_semi")
     wanted = lookup(circled.drop("weight"), sellers, ["ktru_code"])
     free_spots = (
-        lookup(lookup(wanted, ranking, ["circle", "inn"]), tops, ["circle"])
+        _with_circle(lookup(wanted, ranking, ["circle", "inn"]), tops)
         .withColumn("taken", F.explode(F.array("top", "position")))
         # Further down than this, enough outsiders have been passed already.
         .where(f"taken - top < insiders + {count:d}")
@@ -65,6 +65,13 @@ def recommend(history: DataFrame, codes: DataFrame, count: int) -> DataFrame:
     return best.select("method", "ktru_code", "place", "inn", "score")
 
 
+def _with_circle(rows: DataFrame, circles: DataFrame) -> DataFrame:
+    """Join rows to their circle. Half of them are in the widest, whose one row is broadcast."""
+    is_widest = F.col("circle") == _EVERYWHERE
+    in_widest = rows.where(is_widest).join(F.broadcast(circles.where(is_widest)), "circle")
+    return lookup(rows.where(~is_widest), circles, ["circle"]).unionByName(in_widest)
+
+
 def with_hits(recommended: DataFrame, later: DataFrame) -> DataFrame:
     """Add `is_hit`: whether the supplier has `sales` of the code in the `later` period."""
     came_true = later.selectExpr("ktru_code", "inn", "true AS is_hit")

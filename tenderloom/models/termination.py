@@ -87,7 +87,10 @@ def score_contracts(scorecard: DataFrame, described: DataFrame) -> DataFrame:
     """Each contract's `risk` from its traits, beside its outcome. An unseen value is worth no points."""
     # Points are added as decimals, so that the order of rows cannot change a risk.
     risk = F.expr("1 / (1 + exp(-sum(cast(nvl(points, 0) * share AS decimal(8,6))))) AS risk")
-    scored = lookup(_each_trait(described), scorecard, ["trait", "value"], "left")
+    traits, is_base = _each_trait(described), F.col("trait") == "base"
+    # Every contract has the base, so its points are applied as a constant instead of being joined.
+    base = traits.where(is_base).withColumn("points", scorecard.where(is_base).select("points").scalar())
+    scored = lookup(traits.where(~is_base), scorecard, ["trait", "value"], "left").unionByName(base)
     return scored.groupBy("reg_num", "was_terminated").agg(risk)
 
 

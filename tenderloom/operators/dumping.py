@@ -37,7 +37,10 @@ def start_prices(details: DataFrame) -> DataFrame:
 
 def with_start_price(contracts: DataFrame, details: DataFrame) -> DataFrame:
     """Add the `start_price` of each row's tender, null if unknown. Meant for most of a table."""
-    return lookup(contracts, start_prices(details), ["purchase_number"], "left")
+    # Rows without a tender would all be shuffled to one partition, so they go around the join.
+    has_tender = F.isnotnull("purchase_number")
+    priced = lookup(contracts.where(has_tender), start_prices(details), ["purchase_number"], "left")
+    return priced.unionByName(contracts.where(~has_tender), allowMissingColumns=True)
 
 
 def with_start_price_of_few(contracts: DataFrame, details: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ from tenderloom.settings import Rules
 _TRACKED_SUPPLIERS = 1_500
 _LEADING_SHARE = 0.0075
 
+# The most members of a team whose mates are listed one by one.
+_SMALL_TEAM = 16
+
 
 def supplier_profiles(contracts: DataFrame) -> DataFrame:
     """Every supplier's size, reach, record of completion and main customer, over all its contracts."""
@@ -151,21 +154,27 @@ def _with_group(rows: DataFrame, teams: DataFrame) -> DataFrame:
 def _partner_counts(teams: DataFrame) -> DataFrame:
     """Per supplier in a consortium, the number of distinct `partners` that it has won with.
 
-    A supplier's largest team is counted by its size. Only its other teams are listed, to find
-    partners that the largest lacks, so one huge team never turns into all of its pairs.
+    Suppliers who sit in the same large teams form a *circle*, and reach the same others through
+    them. Those are counted once per circle, so large teams never turn into their pairs. Only small
+    teams are listed, for the partners that the circle does not reach.
     """
-    named = teams.selectExpr("sha2(to_json(team), 256) AS team_id", "size(team) AS size", "team")
-    members = named.selectExpr("team_id", "size", "explode(team) AS inn")
-    largest = members.groupBy("inn").agg(leader("team_id", "size").alias("largest_id"), F.max("size").alias("largest"))
-    seats = members.selectExpr("team_id", "inn AS partner")
-    other_teams = lookup(members, largest, ["inn"]).where("team_id <> largest_id")
-    further = (
-        other_teams.join(seats, "team_id")
-        .selectExpr("inn", "largest_id AS team_id", "partner")
-        .join(seats, ["team_id", "partner"], "left_anti")
-        .distinct()
-    )
-    counts = largest.selectExpr("inn", "largest - 1 AS partners").union(further.selectExpr("inn", "1"))
+    large = teams.where(F.size("team") > _SMALL_TEAM)
+    seats = large.selectExpr("sha2(to_json(team), 256) AS team_id", "team").selectExpr("team_id", "explode(team) AS inn")
+    halves = [F.bit_xor(F.xxhash64("team_id", F.lit(seed))).alias(f"half_{seed}") for seed in range(2)]
+    circles = materialize(seats.groupBy("inn").agg(F.struct(*halves).alias("circle")))
+    delegates = circles.groupBy("circle").agg(F.min("inn").alias("inn"), F.count("*").alias("members"))
+    seated = lookup(seats, delegates, ["inn"]).drop("inn")
+    reached = seated.select("team_id", "circle").join(seated.withColumnRenamed("circle", "reached"), "team_id")
+    reached = reached.drop("team_id").distinct()
+    reach = reached.groupBy("circle").agg(F.expr("sum(members) - 1 AS partners"))
+
+    small = teams.where(F.size("team") <= _SMALL_TEAM).withColumn("inn", F.explode("team"))
+    mates = small.selectExpr("inn", "explode(array_remove(team, inn)) AS partner").distinct()
+    placed = lookup(lookup(mates, circles, ["inn"], "left"), circles.toDF("partner", "reached"), ["partner"], "left")
+    in_circles = F.isnotnull("circle") & F.isnotnull("reached")
+    beyond = lookup(placed.where(in_circles), reached, ["circle", "reached"], "left_anti")
+    further = placed.where(~in_circles).unionByName(beyond).selectExpr("inn", "1")
+    counts = lookup(circles, reach, ["circle"]).select("inn", "partners").union(further)
     return counts.groupBy("inn").agg(F.sum("partners").alias("partners"))
 
 

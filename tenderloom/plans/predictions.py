@@ -88,7 +88,7 @@ def predict_notice_code(spark: SparkSession, data_dir: str, run: Run = Run()) ->
 def match_uncoded_notices(
     spark: SparkSession, data_dir: str, run: Run = Run(), *, min_confidence: float = 0.5
 ) -> DataFrame:
-    """Find the tenders that came without codes but whose subject places them in a verified niche.
+    """Find the open tenders that came without codes but whose subject places them in a verified niche.
 
     Uses the stored code model, or one fitted on the spot if none is stored.
     """
@@ -96,6 +96,7 @@ def match_uncoded_notices(
     is_stored = "code_model" in store.tables
     model = store.read("code_model") if is_stored else product_code.fit_codes(spread(store.read("contracts")))
     uncoded = latest_listings(store.read("notices")).where(is_biddable(run.rules) & ~_has_codes())
+    uncoded = uncoded.where(F.col("collecting_end") >= F.lit(run.as_of))
     return product_code.place_in_markets(model, uncoded, watchlist(store.read("target_niches")), min_confidence)
 
 

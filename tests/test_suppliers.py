@@ -71,3 +71,12 @@ def test_a_huge_consortium_is_grouped_without_listing_its_pairs(world):
         ("m00000", 20_002, 1),
         ("alone", 1, 0),
     ]
+
+
+def test_partners_in_huge_overlapping_teams_are_counted_without_listing_pairs(world):
+    members = [f"s{n:05}" for n in range(30_000)]
+    small = [[inn, f"mate of {inn}"] for inn in members[::10]] + [["s00001", "s00002"], ["s00003", "s29999"]]
+    world.land("contracts", [{"suppliers": team} for team in [members[:20_000], members[10_000:], *small]])
+    expected = {inn: (29_999 if 10_000 <= n < 20_000 else 19_999) + (n % 10 == 0) for n, inn in enumerate(members)}
+    expected |= {f"mate of {inn}": 1 for inn in members[::10]} | {"s00003": 20_000, "s29999": 20_000}
+    assert dict(world.run("supplier_groups").select("inn", "partners").collect()) == expected
