@@ -67,11 +67,11 @@ def plans_during(spark):
     def during(job):
         spark.range(1).count()
         last = executions().last().executionId()
-        with changed_settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": 2000}):
+        plain = {"spark.sql.ui.explainMode": "simple", "spark.sql.adaptive.enabled": False}
+        with changed_settings(spark, plain | {"spark.sql.maxMetadataStringLength": 2000}):
             job()
         latest = executions().takeRight(executions().last().executionId() - last)
-        plans = [latest.apply(index).physicalPlanDescription() for index in range(latest.size())]
-        return "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
+        return "\n".join(latest.apply(index).physicalPlanDescription() for index in range(latest.size()))
 
     return during
 
