@@ -20,7 +20,8 @@ def _creative_commons(short: str, long: str) -> LicenseFamily:
 
 def _gnu(short: str, long: str) -> LicenseFamily:
     passage = f"You should have received a copy of the GNU {long}"
-    return LicenseFamily(short, (f"the GNU {long}", f"the GNU {short}", f"the {short}", f"{short}v3"), (short,), (passage,))
+    titles = (f"the GNU {long}", f"the GNU {short}", f"the {short}", f"{short}v3")
+    return LicenseFamily(short, titles, (short,), (passage,))
 
 
 # Licence names, SPDX identifiers and opening sentences, as their publishers word them.

@@ -142,7 +142,8 @@ def _containment() -> Column:
 
 def _bigrams(words: Column) -> Column:
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda left, right: F.concat_ws(" ", left, right))
+    firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
+    return F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second))
 
 
 def _known_grams(vocabulary: list[str]) -> Column:
@@ -158,7 +159,9 @@ def _paragraphs(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
     return words.select(*KEY, "paragraph", _known_grams(vocabulary).alias("grams"))
 
 
-def _ordinary_paragraphs(docs: DataFrame, families: tuple[LicenseFamily, ...], vocabulary: list[str], most: int) -> Saved:
+def _ordinary_paragraphs(
+    docs: DataFrame, families: tuple[LicenseFamily, ...], vocabulary: list[str], most: int
+) -> Saved:
     """The `grams` of sampled paragraphs that hold no more than half of any template, numbered in `place`."""
     sampled = save(_paragraphs(bounded_sample(keyed_texts(docs), "doc", most), vocabulary)).rows
     templates = _templates(docs.sparkSession, families).withColumn("gram", F.explode("template"))
@@ -193,15 +196,15 @@ def _calibrate(model: LicenseModel, examples: DataFrame) -> LicenseModel:
 
 
 def _predict(rows: DataFrame, grams: Column, model: LicenseModel) -> DataFrame:
-    """The distinct rows that have `grams`, with the likeliest `family`, its `probability`, and the `log_odds` of any."""
+    """The distinct rows with `grams`, and the likeliest `family`, its `probability` and the `log_odds` of any."""
     listed = rows.select("*", F.posexplode(grams).alias("turn", "gram"))
     # Repeated rows fall into one group, whose sums must count them once.
     copies = F.count_if(F.col("turn") == 0)
     sums = [F.sum(F.col("weights")[label]) / copies + intercept for label, intercept in enumerate(model.intercepts)]
     scored = listed.join(F.broadcast(model.weights), "gram").groupBy(*rows.columns).agg(F.array(*sums).alias("odds"))
 
-    scored = scored.withColumn("top", F.array_max("odds"))
-    scored = scored.withColumn("rivalry", F.aggregate("odds", F.lit(0.0), lambda sum, odds: sum + F.exp(odds - F.col("top"))))
+    rivalry = F.aggregate("odds", F.lit(0.0), lambda total, odds: total + F.exp(odds - F.col("top")))
+    scored = scored.withColumn("top", F.array_max("odds")).withColumn("rivalry", rivalry)
     log_odds = F.col("top") + F.log("rivalry")
     any_family = 1 / (1 + F.exp(-model.slope * log_odds - model.shift))
     names = constant([family.name for family in model.families], "array<string>")

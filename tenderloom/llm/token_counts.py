@@ -63,8 +63,8 @@ class UnigramVocabulary:
             text = self.normalizer.normalize(text)
         if not self._breaks_between_words:
             return self._best_count(text)
-        remembered, fresh = self._remembered_count, self._best_count
-        return sum(remembered(word) if len(word) <= _REMEMBERED_LENGTH else fresh(word) for word in _WORDS.findall(text))
+        remembered, fresh, words = self._remembered_count, self._best_count, _WORDS.findall(text)
+        return sum(remembered(word) if len(word) <= _REMEMBERED_LENGTH else fresh(word) for word in words)
 
     @cached_property
     def _breaks_between_words(self) -> bool:
