@@ -10,7 +10,7 @@ from tests.llm.corpus import documents, in_order, odd_rows, prose, tuples, words
 
 SCHEMA = "item_id long, text string"
 OPENING = "which of the following statements is true about "
-ITEMS = [(1, prose(1, 14)), (2, prose(2, 60)), (3, OPENING + prose(3, 30)), (4, OPENING + prose(4, 30)), (5, prose(5, 150))]
+ITEMS = list(enumerate([prose(1, 14), prose(2, 60), OPENING + prose(3, 30), OPENING + prose(4, 30), prose(5, 150)], 1))
 
 
 def shingles(text):
@@ -20,7 +20,7 @@ def shingles(text):
 
 def fingerprint(window):
     hashes = []
-    for shingle in window:
+    for shingle in window.elements():
         value = 42
         for word in shingle:
             value = xxhash.xxh64_intdigest(word.encode(), value)
@@ -42,7 +42,7 @@ def brute_force(rows, radius):
             for at in range(len(own) - item.total() + 1 if item.keys() & set(own) else 0):
                 window = Counter(own[at : at + item.total()])
                 similarity = weight(window & item) / weight(window | item)
-                if similarity >= 0.8 and (fingerprint(window.elements()) ^ fingerprint(item.elements())).bit_count() <= radius:
+                if similarity >= 0.8 and (fingerprint(window) ^ fingerprint(item)).bit_count() <= radius:
                     found[id] = max(similarity, found.get(id, 0))
         yield doc_id, sorted(found), max(found.values(), default=0.0)
 
@@ -54,7 +54,8 @@ def test_findings_equal_brute_force(spark, many_partitions, rules):
         item = ITEMS[1 + n % 4][1].split()
         item[n % len(item)] = "changed"
         rows.append((n, " ".join(words(n, n) + item + words(300 + n, 9))))
-    rows += [(95, ITEMS[0][1].upper().replace(" ", "!!\n")), (96, OPENING + prose(96, 30)), (97, ITEMS[0][1] + " " + ITEMS[1][1])]
+    rows += [(95, ITEMS[0][1].upper().replace(" ", "!!\n")), (96, OPENING + prose(96, 30))]
+    rows += [(97, f"{ITEMS[0][1]} {ITEMS[1][1]}")]
     rows += [(None, ITEMS[0][1]), (98, ITEMS[2][1]), (98, ITEMS[2][1]), (99, " ".join([ITEMS[0][1]] * 20)), *odd_rows()]
     result = find_contamination(documents(spark, rows), spark.createDataFrame(ITEMS, SCHEMA), rules)
     expected = in_order(brute_force(rows, rules.radius))

@@ -82,7 +82,7 @@ def test_an_untrained_model_shares_all_probability_among_words_and_the_unseen(sp
     settings = LanguageModelSettings(predicted_words=2, beginnings=1, epochs=0, broadcast_bytes=50)
     model = train_language_model(documents(spark, [(1, "a a a a b b b cccd cccd ccce f")]), settings)
     texts = ["", "a", "b", "cccd", "ccce", "f", "cccunseen", "unseen"]
-    scores = {row["doc_id"]: row["score"] for row in score_documents(documents(spark, enumerate(texts)), model).collect()}
+    scores = dict(score_documents(documents(spark, enumerate(texts)), model).select("doc_id", "score").collect())
     end = scores.pop(0)
     assert 10**end + sum(10 ** (score - end) for score in scores.values()) == pytest.approx(1, abs=1e-5)
 

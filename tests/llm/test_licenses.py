@@ -34,7 +34,8 @@ OTHER_SENTENCES = [
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_license_model(documents(spark, [*odd_rows(), *((n, f"of the {prose(n, 9)} and a") for n in range(200))]))
+    ordinary = [(id, f"of the {prose(id, 9)} and a") for id in range(200)]
+    return train_license_model(documents(spark, odd_rows() + ordinary))
 
 
 def test_unseen_notices_are_confirmed_and_everything_else_is_unknown(spark, many_partitions, model):

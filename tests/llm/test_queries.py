@@ -55,7 +55,7 @@ def test_toxicity_is_found_in_held_out_documents(spark):
 
 
 def test_fingerprints_are_sixteen_hexadecimal_digits(spark):
-    found = {row["doc_id"]: row["fingerprint"] for row in queries.simhash_groups(spark, shared_tables("sf0.001")).collect()}
+    found = dict(queries.simhash_groups(spark, shared_tables("sf0.001")).select("doc_id", "fingerprint").collect())
     assert found == {id: f"{plain_fingerprint(text):016x}" for id, text in texts().items()}
 
 
@@ -69,7 +69,8 @@ def test_passage_digests_equal_brute_force(spark):
 
 def test_exactly_the_documents_with_a_licence_line_get_a_licence(spark):
     found = queries.license_scan(spark, shared_tables("sf0.01")).where("license <> 'unknown'").collect()
-    expected = {id for id, text in texts("sf0.01").items() if re.search("(?i)licensed under|MIT License|rights reserved", text)}
+    wording = re.compile("(?i)licensed under|MIT License|rights reserved")
+    expected = {id for id, text in texts("sf0.01").items() if wording.search(text)}
     assert {row["doc_id"] for row in found} == expected != set()
 
 

@@ -38,8 +38,11 @@ def test_the_transform_and_common_prefixes_are_those_of_sorting_all_suffixes(tmp
     choose = random.Random(seed)
     monkeypatch.setattr(collection_bwt, "RECORDS_PER_BLOCK", choose.choice([3, 17, 1000]))
     depth = choose.choice([4, 6, 300])
-    strings = ["".join(choose.choices("aab\x00é", k=choose.randint(0, 25))).encode() for _ in range(12)] * (1 + seed % 2)
-    suffixes = sorted((own[at:], n, own[at - 1] + 1 if at else 0) for n, own in enumerate(strings) for at in range(len(own) + 1))
+    strings = ["".join(choose.choices("aab\x00é", k=choose.randint(0, 25))).encode() for _ in range(12)]
+    strings *= 1 + seed % 2
+    suffixes = sorted(
+        (own[at:], n, own[at - 1] + 1 if at else 0) for n, own in enumerate(strings) for at in range(len(own) + 1)
+    )
     common = [0] + [min(depth, len(os.path.commonprefix([a[0], b[0]]))) for a, b in zip(suffixes, suffixes[1:])]
     windows = [own[at : at + depth] for own in strings for at in range(len(own))]
     with working_folder(str(tmp_path)) as files:

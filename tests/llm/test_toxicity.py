@@ -53,7 +53,8 @@ def test_gradients_equal_finite_differences(classifier):
 
 
 def test_wide_filters_learn_what_only_word_order_tells():
-    texts = pa.array([f"{prose(n % 7, 5)} {'red herring' if n % 2 else 'herring red'} {prose(n % 11, 5)}" for n in range(400)])
+    phrases = ["herring red", "red herring"]
+    texts = pa.array([f"{prose(n % 7, 5)} {phrases[n % 2]} {prose(n % 11, 5)}" for n in range(400)])
     labels = np.arange(400) % 2
     model = fit_classifier(texts[:300], labels[:300], ConvolutionSettings(least_steps=600, learning_rate=0.02))
     assert ((model.probabilities(texts[300:]) >= 0.5) == labels[300:]).mean() > 0.95
@@ -70,7 +71,8 @@ def test_a_score_covers_the_whole_text_whatever_its_neighbours_and_blocks(classi
 def test_unseen_toxic_documents_go_and_all_others_stay(spark, many_partitions):
     rows = labelled(range(600))
     docs = documents(spark, [row[:2] for row in rows] + odd_rows()).withColumn("score", F.lit("own"))
-    labels = [(id, label) for id, _, label in rows[:400]] + [(0, 0), (901, 0), (902, None), (910, 0), (None, 1), (77777, 1)]
+    labels = [(id, label) for id, _, label in rows[:400]]
+    labels += [(0, 0), (901, 0), (902, None), (910, 0), (None, 1), (77777, 1)]
     model = train_toxicity(docs, spark.createDataFrame(labels, LABELS), max_examples=350, max_example_bytes=200_000)
     kept = drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes
