@@ -51,8 +51,8 @@ def predict_codes(model: DataFrame, tenders: DataFrame, key: str = "purchase_num
     """Add the `predicted_code` and `confidence` that each tender's `subject` leads to; null without words."""
     clues = _each_clue(tenders)
     # Every tender has the empty clue, so its one row is applied as a constant instead of being joined.
-    fallback = F.when(F.col("has_words"), model.where("clue = ''").selectExpr("struct(predicted_code, confidence)").scalar())
-    by_default = clues.where("clue = ''").select("*", F.inline(F.array(fallback)))
+    fallback = model.where("clue = ''").selectExpr("struct(predicted_code, confidence)").scalar()
+    by_default = clues.where("clue = ''").select("*", F.inline(F.array(F.when(F.col("has_words"), fallback))))
     suggested = lookup(clues.where("clue <> ''"), model, ["clue"]).unionByName(by_default)
     best = first_per_group(suggested, [key], [F.desc_nulls_last("confidence"), "predicted_code"])
     return best.select(*tenders.columns, "predicted_code", "confidence")

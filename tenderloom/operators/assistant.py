@@ -73,7 +73,8 @@ def answer_questions(
         .union(_card(_TENDER, _about_tenders(ids(_TENDER, "purchase_number"), tables, as_of, rules)))
     )
     line = F.concat_ws(". ", _heading(), F.coalesce("finding", F.format_string(NOTHING_FOUND, "topic")))
-    replies = lookup(requests, findings, _REQUEST, "left").groupBy("turn").agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    lines = F.sort_array(F.collect_list(line)).alias("lines")
+    replies = lookup(requests, findings, _REQUEST, "left").groupBy("turn").agg(lines)
 
     doubts = F.when(F.size("unclear") > 0, F.format_string(NOT_UNDERSTOOD, F.array_join("unclear", ", ")))
     reply = F.when(_request_count() > MOST_REQUESTS, TOO_MUCH).when(F.isnull("lines") & doubts.isNull(), HELP)
@@ -130,7 +131,8 @@ def _topic_facts(tables: Tables, as_of: datetime) -> DataFrame:
     niches, contracts = tables["target_niches"].where("status = 'verified'"), tables["contracts"]
     won = contracts.withColumn("inn", F.explode(filled_entries("suppliers")))
     open_tenders, _ = expire_purchases(tables["active_purchases"], as_of)
-    everyone, market = "array_append(coalesce(suppliers, array()), customer)", "ktru_code || ' in region ' || region_code"
+    everyone = "array_append(coalesce(suppliers, array()), customer)"
+    market = "ktru_code || ' in region ' || region_code"
     candidate = {"region_code": "NULL", "parties": "array(inn)", "item": "inn", "weight": "contracts_count"}
     sources = [
         facts("niches", niches, parties="array(winner_inn)", item=market, weight="total_contracts"),
@@ -182,7 +184,8 @@ def _about_participants(inns: DataFrame, contracts: DataFrame, as_of: datetime,
     won = narrow_to(contracts.withColumn("inn", F.explode(filled_entries("suppliers"))), inns, ["inn"])
     bought = narrow_to(contracts, inns.toDF("customer"), ["customer"])
     as_supplier = _said(
-        "As a supplier: %s contracts for %s RUB in %s regions, %s completed and %s terminated; the main customer is %s.",
+        "As a supplier: %s contracts for %s RUB in %s regions, %s completed and %s terminated; "
+        "the main customer is %s.",
         *["contracts_count", "total_volume", "regions_count", "completed_count", "terminated_count", "main_customer"],
     )
     as_customer = _said(
@@ -202,8 +205,9 @@ def _about_tenders(numbers: DataFrame, tables: Tables, as_of: datetime, rules: R
     tracked, contracts, checks = (
         lookup(tables[name], numbers, key, "left_semi") for name in ("active_purchases", "contracts", "dumping_checks")
     )
-    terms = _said("It is tracked as %s, starts at %s RUB and is due %s.", "status", "max_price", F.to_date("collecting_end"))
-    advice = _said("Advice, from %s niches: %s. Safe bids are %s to %s RUB.", "niches", "advice", "safe_low", "safe_high")
+    deadline, safe_range = F.to_date("collecting_end"), ["safe_low", "safe_high"]
+    terms = _said("It is tracked as %s and starts at %s RUB; its deadline is %s.", "status", "max_price", deadline)
+    advice = _said("Advice, from %s niches: %s. Safe bids are %s to %s RUB.", "niches", "advice", *safe_range)
     signed = _said("Contracts signed: %s, for %s RUB.", F.count("*"), F.sum("price"))
     return [
         tracked.select(*key, terms),

@@ -45,8 +45,8 @@ def incoming_questions(traffic: DataFrame, questions: DataFrame) -> DataFrame:
     """Users' messages from both feeds, each once, with its `feed`, `item_id` and `asked_at`."""
     times = traffic.where("direction = 'update'").selectExpr("item_id", "logged_at AS asked_at").distinct()
     updates = normalize_messages(traffic).join(times, "item_id").withColumn("feed", F.lit("chat_traffic"))
-    listed = questions.withColumnRenamed("question_id", "item_id").distinct().withColumn("feed", F.lit("chat_questions"))
-    return _in_sessions(updates.unionByName(listed)).fillna({"text": ""})
+    listed = questions.withColumnRenamed("question_id", "item_id").withColumn("feed", F.lit("chat_questions"))
+    return _in_sessions(updates.unionByName(listed.distinct())).fillna({"text": ""})
 
 
 def fit_to_channel(replies: DataFrame, rules: Rules = Rules()) -> DataFrame:

@@ -158,8 +158,8 @@ def _partner_counts(teams: DataFrame) -> DataFrame:
     them. Those are counted once per circle, so large teams never turn into their pairs. Only small
     teams are listed, for the partners that the circle does not reach.
     """
-    large = teams.where(F.size("team") > _SMALL_TEAM)
-    seats = large.selectExpr("sha2(to_json(team), 256) AS team_id", "team").selectExpr("team_id", "explode(team) AS inn")
+    large = teams.where(F.size("team") > _SMALL_TEAM).selectExpr("sha2(to_json(team), 256) AS team_id", "team")
+    seats = large.selectExpr("team_id", "explode(team) AS inn")
     halves = [F.bit_xor(F.xxhash64("team_id", F.lit(seed))).alias(f"half_{seed}") for seed in range(2)]
     circles = materialize(seats.groupBy("inn").agg(F.struct(*halves).alias("circle")))
     delegates = circles.groupBy("circle").agg(F.min("inn").alias("inn"), F.count("*").alias("members"))

@@ -84,7 +84,8 @@ def _entangled_niches(queue: DataFrame) -> DataFrame:
     """The niches that wait on a tender together with another niche."""
     niche = F.struct(*MARKET_KEY)
     shared = queue.groupBy("purchase_number").agg((F.min(niche) != F.max(niche)).alias("is_entangled"))
-    return lookup(queue, shared.where("is_entangled"), ["purchase_number"]).select(*MARKET_KEY, "is_entangled").distinct()
+    contested = lookup(queue, shared.where("is_entangled"), ["purchase_number"])
+    return contested.select(*MARKET_KEY, "is_entangled").distinct()
 
 
 def _plan_runs(queue: DataFrame, checks: DataFrame, lookahead: int, rules: Rules) -> DataFrame:
@@ -95,7 +96,8 @@ def _plan_runs(queue: DataFrame, checks: DataFrame, lookahead: int, rules: Rules
     tender, size = [*MARKET_KEY, "purchase_number"], rules.sample_size
     # No more lots of a tender can be sampled than fit in the run that checks it.
     lots = top_per_group(queue, tender, [F.desc("published_at"), "reg_num"], size).drop("place")
-    ahead = latest_per_niche(lots, lookahead).withColumn("first_place", F.min("place").over(Window.partitionBy(*tender)))
+    first_place = F.min("place").over(Window.partitionBy(*tender))
+    ahead = latest_per_niche(lots, lookahead).withColumn("first_place", first_place)
     entry = F.struct("place", "first_place", *[name for name in DUMPING_CHECKS.names if name not in MARKET_KEY])
     niche = Window.partitionBy(*MARKET_KEY)
     stored = checks.where(USABLE_CHECK).groupBy(*MARKET_KEY).agg(F.count("*").alias("stored"))
@@ -106,7 +108,8 @@ def _plan_runs(queue: DataFrame, checks: DataFrame, lookahead: int, rules: Rules
     return (
         ahead.groupBy(*MARKET_KEY)
         .agg(F.sort_array(F.collect_list(entry)).alias("listed"))
-        .selectExpr("*", f"size(listed) = {lookahead:d} AS has_more", f"posexplode({_RUNS.format(size=size)}) AS (at, run)")
+        .withColumn("has_more", F.size("listed") == lookahead)
+        .selectExpr("*", f"posexplode({_RUNS.format(size=size)}) AS (at, run)")
         .where("run IS NOT NULL")
         .selectExpr(*MARKET_KEY, "has_more", "run", "inline(array(listed[at]))")
         .withColumn("sampled", F.count("*").over(niche))

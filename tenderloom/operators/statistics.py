@@ -74,7 +74,8 @@ def touched_stats(stats: DataFrame, contracts: DataFrame, as_of: datetime) -> Da
     touched, span = materialize_measured(touched, first=F.expr("string(min(period_month))"))
     # The constant reaches the scan, which skips older months; other regions and months drop out before pairing.
     recent = contracts.where(F.col("published_at") >= F.lit(span["first"]).cast("timestamp"))
-    nearby = narrow_to(recent.withColumn("period_month", month_of("published_at")), touched, ["region_code", "period_month"])
+    dated = recent.withColumn("period_month", month_of("published_at"))
+    nearby = narrow_to(dated, touched, ["region_code", "period_month"])
     paired = narrow_to(monthly_pairings(nearby), touched, STATS_KEY)
     paired = materialize(paired.select(*STATS_KEY, "price", "inn", "customer", "opens_contract"))
     return mark_inserts(stats, _measure(paired, as_of), STATS_KEY)

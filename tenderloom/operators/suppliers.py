@@ -1,5 +1,6 @@
 """Supplier candidates: who could deliver a niche's product to an intermediary that wins the tender."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from tenderloom.functions.numbers import share_pct
 from tenderloom.operators.contracts import eligible_contracts, pairings
 from tenderloom.operators.joins import lookup
 from tenderloom.operators.merge import upsert
-from tenderloom.operators.ranking import leader
+from tenderloom.operators.ranking import leader, top_rows
 from tenderloom.operators.statistics import OKPD2_LEVELS
 from tenderloom.schemas import CANDIDATE_KEY, MONEY
 from tenderloom.session import materialize
@@ -90,6 +91,15 @@ def product_breadth(candidates: DataFrame, contracts: DataFrame) -> DataFrame:
     return ranged.select(*candidates.columns, "main_group", "main_group_contracts")
 
 
+def _with_sales(candidates: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Add each candidate's range, and its `sales` in the product group of its code."""
+    group_sales = materialize(_group_sales(candidates, contracts))
+    ranged = _with_range(candidates, group_sales).withColumn(
+        "product_group", F.substring("ktru_code", 1, PRODUCT_GROUP_LENGTH)
+    )
+    return lookup(ranged, group_sales, ["inn", "product_group"], "left").fillna({"sales": 0})
+
+
 def flag_producers(candidates: DataFrame, contracts: DataFrame, min_focus: Decimal, min_sales: int) -> DataFrame:
     """Set `is_likely_producer` and `okpd2_groups`, and add the evidence as `focus_pct`.
 
@@ -97,14 +107,39 @@ def flag_producers(candidates: DataFrame, contracts: DataFrame, min_focus: Decim
     likely producer of a code if at least `min_focus` percent of its sales fall in that code's product
     group (a KTRU code starts with its OKPD2 code). With fewer than `min_sales` the flag is kept.
     """
-    group_sales = materialize(_group_sales(candidates, contracts))
-    ranged = _with_range(candidates, group_sales).withColumn(
-        "product_group", F.substring("ktru_code", 1, PRODUCT_GROUP_LENGTH)
-    )
-    sales, all_sales = F.coalesce("sales", F.lit(0)), F.nullif("all_sales", F.lit(0))
+    sales, all_sales = F.col("sales"), F.nullif("all_sales", F.lit(0))
     is_focused = F.when(all_sales >= min_sales, sales * 100 >= all_sales * min_focus)
     return (
-        lookup(ranged, group_sales, ["inn", "product_group"], "left")
+        _with_sales(candidates, contracts)
         .withColumn("is_likely_producer", F.coalesce(is_focused, "is_likely_producer"))
         .select(*candidates.columns, share_pct(sales, all_sales).alias("focus_pct"))
     )
+
+
+def producer_rule_accuracy(
+    candidates: DataFrame, contracts: DataFrame, reviews: DataFrame, focuses: Sequence[int], min_sales: int
+) -> DataFrame:
+    """How well `flag_producers` agrees with the hand reviews at each `min_focus`; the lowest best one `is_best`.
+
+    A supplier's latest decided review stands. It counts if the supplier is a candidate with at least
+    `min_sales`, and is compared with whether the rule would flag the supplier for any of its codes.
+    """
+    decided = reviews.where("inn IS NOT NULL AND is_producer IS NOT NULL")
+    findings = decided.groupBy("inn").agg(F.expr("max_by(is_producer, struct(reviewed_at, review_id)) AS makes"))
+    best_shares = _with_sales(candidates, contracts).groupBy("inn", "all_sales").agg(F.max("sales").alias("sales"))
+    agreement = (
+        best_shares.where(F.col("all_sales") >= max(1, min_sales))
+        .join(findings, "inn")
+        .withColumn("min_focus", F.explode(F.lit(sorted(set(focuses)))))
+        .withColumn("is_flagged", F.expr("sales * 100 >= all_sales * min_focus"))
+        .groupBy("min_focus")
+        .agg(
+            F.expr("count(*) AS reviewed"),
+            F.expr("count_if(makes) AS producers"),
+            F.expr("count_if(makes AND NOT is_flagged) AS missed_producers"),
+            F.expr("count_if(is_flagged AND NOT makes) AS flagged_resellers"),
+            share_pct(F.expr("count_if(is_flagged = makes)"), F.count("*")).alias("accuracy_pct"),
+        )
+    )
+    ranked = top_rows(agreement, [F.expr("missed_producers + flagged_resellers"), "min_focus"], len(focuses))
+    return ranked.selectExpr(*agreement.columns, "place = 1 AS is_best")

@@ -26,7 +26,8 @@ def _progress(store: Store, run: Run) -> DataFrame:
 def load_pages(pages: DataFrame, store: Store, step: Step, as_of: datetime, rules: Rules) -> None:
     """Add to a step the contracts and the progress that pages bring. Only those never loaded are parsed, once."""
     if "loaded_pages" in store.tables:
-        pages = narrow_to(pages, absent_rows(store.read("loaded_pages"), pages.select("page_id"), ["page_id"]), ["page_id"])
+        new_ids = absent_rows(store.read("loaded_pages"), pages.select("page_id"), ["page_id"])
+        pages = narrow_to(pages, new_ids, ["page_id"])
     parsed = materialize(ingest.parse_pages(spread(pages)))
     added = ingest.new_contracts(store.read("contracts"), parsed, as_of)
     step.append("contracts", added, measures={"inserted": F.count("*")}, sort_by=["reg_num"])

@@ -96,7 +96,8 @@ WITH placed AS (
     UNION ALL SELECT *, 'okpd2' FROM {each("placed", "okpd2", "classifier_code")}
 ), members AS (
     SELECT *, count(*) OVER market AS market_contracts,
-           min(price) FILTER (price > 0) OVER market AS min_price, max(price) FILTER (price > 0) OVER market AS max_price
+           min(price) FILTER (price > 0) OVER market AS min_price,
+           max(price) FILTER (price > 0) OVER market AS max_price
     FROM (FROM coded UNION ALL SELECT * REPLACE (NULL AS region_code, NULL AS period_month) FROM coded)
     WINDOW market AS (PARTITION BY classifier_type, classifier_code, region_code, period_month)
 )

@@ -74,6 +74,20 @@ def flag_likely_producers(
     return stored.select(*CANDIDATE_KEY, "okpd2_groups", "focus_pct", "is_likely_producer")
 
 
+def calibrate_producer_rule(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = Run(),
+    *,
+    focuses: tuple[int, ...] = tuple(range(10, 101, 5)),
+    min_sales: int = 3,
+) -> DataFrame:
+    """Test the producer flag against the hand checks of suppliers, to choose its `min_focus`."""
+    store = Store(spark, data_dir, run.store_dir)
+    tables = store.read("supplier_candidates"), store.read("contracts"), store.read("supplier_reviews")
+    return suppliers.producer_rule_accuracy(*tables, focuses, min_sales)
+
+
 def supplier_profiles(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Summarise every supplier's history: size, reach, terminations and main customer."""
     return participants.supplier_profiles(Store(spark, data_dir, run.store_dir).read("contracts"))

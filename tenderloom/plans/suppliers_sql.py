@@ -144,3 +144,25 @@ FROM wins JOIN ({SUPPLIER_GROUPS}) USING (inn) JOIN target_niches USING (region_
 WHERE 10 * most <= 7 * all_wins
 GROUP BY region_code, ktru_code, status, group_inn, all_wins, most HAVING 10 * sum(wins) > 7 * all_wins
 """
+
+PRODUCER_RULE_ACCURACY = f"""
+WITH sales AS (
+    SELECT inn, product_group, count(*) AS sales, sum(count(*)) OVER (PARTITION BY inn) AS all_sales
+    FROM {each(each("contracts", "suppliers", "inn"), "[left(code, 4) FOR code IN okpd2]", "product_group")}
+    WHERE product_group <> '' GROUP BY inn, product_group
+), findings AS (
+    SELECT inn, last(is_producer ORDER BY reviewed_at, review_id) AS makes
+    FROM supplier_reviews WHERE is_producer IS NOT NULL GROUP BY inn
+), verdicts AS (
+    SELECT min_focus, makes,
+           bool_or(product_group = left(ktru_code, 4) AND sales * 100 >= all_sales * min_focus) AS flag
+    FROM supplier_candidates JOIN sales USING (inn) JOIN findings USING (inn), range(10, 101, 5) AS tried(min_focus)
+    WHERE all_sales >= 3 GROUP BY min_focus, inn, makes
+)
+SELECT CAST(min_focus AS INT) AS min_focus, count(*) AS reviewed, count(*) FILTER (makes) AS producers,
+       count(*) FILTER (makes AND NOT flag) AS missed_producers,
+       count(*) FILTER (flag AND NOT makes) AS flagged_resellers,
+       {rounded("100 * count(*) FILTER (flag = makes)", "count(*)", 1, 5)} AS accuracy_pct,
+       row_number() OVER (ORDER BY count(*) FILTER (flag <> makes), min_focus) = 1 AS is_best
+FROM verdicts GROUP BY min_focus
+"""

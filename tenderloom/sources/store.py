@@ -308,7 +308,8 @@ class Step:
     def send(self, message: DataFrame) -> DataFrame:
         """Add a one-row message to the table `outbox`, and as a JSON file named after this run to `outbox/`."""
         self.append("outbox", message.coalesce(1), format="json", blind=True)
-        return self._deliver("outbox", f"outbox/{run_name(self.name, self._receipt['run_id'] or uuid.uuid4().hex)}.json")
+        name = run_name(self.name, self._receipt["run_id"] or uuid.uuid4().hex)
+        return self._deliver("outbox", f"outbox/{name}.json")
 
     def clear(self, table: str) -> None:
         """Empty a table, keeping its columns."""

@@ -8,13 +8,16 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from tenderloom.schemas import INPUT_TABLES
 
 
 def shared_tables(name: str) -> str:
-    """The folder of one of the shared sets of tables."""
+    """The folder of one of the shared sets of tables. Without any, the calling test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 

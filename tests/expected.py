@@ -66,6 +66,7 @@ EXPECTED_SQL = {
     "supplier_coverage": suppliers_sql.SUPPLIER_COVERAGE,
     "supplier_product_breadth": suppliers_sql.SUPPLIER_PRODUCT_BREADTH,
     "flag_likely_producers": suppliers_sql.FLAG_LIKELY_PRODUCERS,
+    "calibrate_producer_rule": suppliers_sql.PRODUCER_RULE_ACCURACY,
     "supplier_profiles": suppliers_sql.SUPPLIER_PROFILES,
     "customer_profiles": suppliers_sql.CUSTOMER_PROFILES,
     "split_purchase_suspects": suppliers_sql.SPLIT_PURCHASE_SUSPECTS,

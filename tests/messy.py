@@ -118,8 +118,8 @@ class _Mess(random.Random):
     def question(self, number: int, tenders: list[str]) -> dict[str, Any]:
         tags = ["#bid", "#SKIP", "#Reviewed", "#bidding", "#skipя", "#bid_", "##skip", "bid", "# bid"]
         parts = self.choices(tags, k=2) + self.choices(tenders + ["1" * 18, tenders[0] + "0"], k=2)
-        text = self.mostly(" ", "", "№", "\n").join(self.sample(parts, 4))
-        return {"question_id": number, "asked_at": self.moment(1), "session_id": f"s{number}", "text": self.mostly(text)}
+        text = self.mostly(self.mostly(" ", "", "№", "\n").join(self.sample(parts, 4)))
+        return {"question_id": number, "asked_at": self.moment(1), "session_id": f"s{number}", "text": text}
 
     def fill(self, world: World) -> None:
         def repeated(rows: list[dict[str, Any]]) -> list[dict[str, Any]]:

@@ -44,7 +44,7 @@ def test_a_query_sees_the_current_tables_and_is_previewed_in_its_own_order(world
         "WITH t AS (SELECT TRANSFORM(id) USING 'cat' AS (x) FROM range(1)) SELECT (SELECT max(x) FROM t)",
         "SELECT reflect('java.util.UUID', 'randomUUID')",
         "SELECT 1 WHERE EXISTS (SELECT java_method('java.util.UUID', 'randomUUID'))",
-        "SELECT CASE WHEN id = 0 THEN IDENTIFIER('try_' || 'reflect')('java.util.UUID', 'randomUUID') END FROM range(1)",
+        "SELECT CASE WHEN true THEN IDENTIFIER('try_' || 'reflect')('java.util.UUID', 'randomUUID') END",
     ],
 )
 def test_anything_but_a_query_is_refused(world, statement):

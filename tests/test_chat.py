@@ -42,7 +42,8 @@ def test_every_question_is_answered_for_the_scope_that_it_names(world):
     world.land("supplier_candidates", [{"inn": "a", "ktru_code": PAPER}, {"inn": "b", "contracts_count": 9}])
     two_codes = {"ktru": [PAPER, "B"], "suppliers": [SELLER, SELLER], "price": 100_000, "purchase_number": CLOSED}
     world.land("contracts", [two_codes | {"customer": BUYER}, {"customer": "y", "price": 10_000, "region_code": 2}])
-    world.land("dumping_checks", [{"dumping_pct": 10, "purchase_number": CLOSED}, {"dumping_pct": 15}, {"max_price": 0}])
+    checks = [{"dumping_pct": 10, "purchase_number": CLOSED}, {"dumping_pct": 15}, {"dumping_pct": 0, "max_price": 0}]
+    world.land("dumping_checks", checks)
     world.land("active_purchases", [{"purchase_number": OPEN, "region_code": 5}])
     world.land("active_purchases", [{"purchase_number": CLOSED, "max_price": 1, "collecting_end": "2026-02-01"}])
     one_contract = "Stored contracts of any date: 1. The mean price is %d.00 RUB."
@@ -67,10 +68,10 @@ def test_every_question_is_answered_for_the_scope_that_it_names(world):
         f"regions, 1 completed and 0 terminated; the main customer is {BUYER}.",
         f"Заказчик ИНН {BUYER}": f"All regions, INN {BUYER}. As a customer, in the price band and the last 12 months: "
         f"1 contracts for 100000.00 RUB with 1 suppliers, of whom {SELLER} has 100.0%.",
-        f"Стоит ли участвовать в закупке {OPEN}?": f"Tender {OPEN}. It is tracked as new, starts at 100000.00 RUB and is "
-        "due unknown. Advice, from 1 niches: bid. Safe bids are 85000.00 to 95000.00 RUB.",
-        f"Демпинг в №{CLOSED}?": f"Tender {CLOSED}. It is tracked as new, starts at 1.00 RUB and is due 2026-02-01. "
-        "Bids are closed. Contracts signed: 1, for 100000.00 RUB. The checked discount is 10.0%.",
+        f"Стоит ли участвовать в закупке {OPEN}?": f"Tender {OPEN}. It is tracked as new and starts at 100000.00 RUB; "
+        "its deadline is unknown. Advice, from 1 niches: bid. Safe bids are 85000.00 to 95000.00 RUB.",
+        f"Демпинг в №{CLOSED}?": f"Tender {CLOSED}. It is tracked as new and starts at 1.00 RUB; its deadline is "
+        "2026-02-01. Bids are closed. Contracts signed: 1, for 100000.00 RUB. The checked discount is 10.0%.",
         "9" * 19: f"Tender {'9' * 19}. The tables hold no tender for this.",
         f"Стоит ли участвовать в закупке {OPEN}9?": f"Not understood: {OPEN}9.",
         f"Ниши в регионах {', '.join(map(str, range(1, 40)))}": TOO_MUCH,

@@ -121,4 +121,5 @@ def test_backfill_adds_columns_once_and_loading_goes_on(world):
 def test_forty_digit_numbers_stay_apart_and_whole(world):
     records = [f'{{"reg_num":{"1" * 39}{last}}}' for last in (1, 2)]
     world.land("contract_pages", [{"body": f"[{', '.join(records)}]"}])
-    assert values(world.run("collect_contracts"), "reg_num", "source") == [(record[11:-1], record) for record in records]
+    loaded = values(world.run("collect_contracts"), "reg_num", "source")
+    assert loaded == [(record[11:-1], record) for record in records]

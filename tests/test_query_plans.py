@@ -89,7 +89,8 @@ def test_loading_parses_each_page_once_and_deduplicates_keys_only(world, plans_d
 
 def test_the_incremental_refresh_scans_no_month_before_the_first_touched_one(world, plans_during):
     world.land("contract_stats", [{}])
-    world.land("contracts", [{"published_at": "2025-01-10"}, {"published_at": "2025-11-20", "created_at": "2026-02-25"}])
+    late = {"published_at": "2025-11-20", "created_at": "2026-02-25"}
+    world.land("contracts", [{"published_at": "2025-01-10"}, late])
     plans = plans_during(lambda: world.run("incremental_stats_refresh"))
     scans = re.findall(r"FileScan.*contracts.parquet.*", plans)
     assert len(scans) == 2 and "GreaterThanOrEqual(published_at,2025-11-01" in scans[1]
