@@ -4,8 +4,11 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the t
 `labels` and `benchmark`. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderloom import start_session
 from tenderloom.llm.decontamination import drop_contaminated
 from tenderloom.llm.line_dedup import drop_similar_lines
 from tenderloom.llm.queries import tokenized, toxicity_model
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of the input tables")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    folders = parser.parse_args()
+    run(start_session(), folders.tables).write.parquet(folders.output)
