@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 import xxhash
 
 # The rows in which a task emits a vector for `tables.sum_vectors`.
-VECTOR_ENTRIES = "slot int, amount long"
+VECTOR_SLICES = "start int, amounts binary"
+_SLICE_LENGTH = 2048
 
 # Longer spans are rare enough to be hashed one by one.
 _SHORT_SPAN = 32
@@ -122,10 +123,20 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
-def vector_entries(vector: np.ndarray) -> pa.RecordBatch:
-    """The nonzero entries of an integer vector, as `VECTOR_ENTRIES`."""
-    slots = np.flatnonzero(vector)
-    return pa.record_batch({"slot": slots.astype(np.int32), "amount": vector[slots]})
+def vector_slices(vector: np.ndarray) -> pa.RecordBatch:
+    """The slices of a vector of longs that are not all zero, as `VECTOR_SLICES`."""
+    slices = {start: vector[start : start + _SLICE_LENGTH] for start in range(0, len(vector), _SLICE_LENGTH)}
+    filled = {start: amounts.tobytes() for start, amounts in slices.items() if amounts.any()}
+    return pa.record_batch({"start": pa.array(filled, pa.int32()), "amounts": pa.array(filled.values(), pa.binary())})
+
+
+def add_slices(batches: Iterable[pa.RecordBatch], length: int) -> np.ndarray:
+    """The sum of all vectors whose slices are given."""
+    total = np.zeros(length, np.int64)
+    for batch in batches:
+        for start, amounts in zip(batch["start"].to_pylist(), batch["amounts"].to_pylist()):
+            total[start : start + _SLICE_LENGTH] += np.frombuffer(amounts, np.int64)
+    return total
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.llm.adam import Adam
-from tenderloom.llm.arrays import VECTOR_ENTRIES, list_array, split_words, vector_entries
+from tenderloom.llm.arrays import VECTOR_SLICES, list_array, split_words, vector_slices
 from tenderloom.llm.documents import whole_text
 from tenderloom.llm.recurrent import RecurrentNetwork
 from tenderloom.llm.tables import Saved, save, sum_vectors
@@ -187,7 +187,7 @@ def _train_and_average(
     network: RecurrentNetwork, texts: DataFrame, lexicon: Broadcast, settings: LanguageModelSettings
 ) -> RecurrentNetwork:
     """Let every task train a copy on its texts, and average their changes by the tokens that each has read."""
-    changes = texts.mapInArrow(partial(_train_copy, network=network, lexicon=lexicon, settings=settings), VECTOR_ENTRIES)
+    changes = texts.mapInArrow(partial(_train_copy, network=network, lexicon=lexicon, settings=settings), VECTOR_SLICES)
     start = network.flattened()
     sums = sum_vectors(changes, len(start) + 1)
     return network.with_flattened(start + sums[:-1] * _WEIGHT_UNIT / max(1, sums[-1]))
@@ -205,7 +205,7 @@ def _train_copy(
         copy.train(lexicon.value.tokens(words)[places], optimizer, settings.window, rate)
         read += len(places)
     change = np.rint((copy.flattened() - start) / _WEIGHT_UNIT).astype(np.int64)
-    yield vector_entries(np.append(change * read, read))
+    yield vector_slices(np.append(change * read, read))
 
 
 def _score_texts(

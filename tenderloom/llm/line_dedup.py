@@ -10,7 +10,6 @@ near copies never becomes a list of all pairs. A line that is still unsettled, a
 cut short, is then compared with every line that shares a posted word, by a semi-join.
 """
 
-import string
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,9 +20,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.llm.arrays import VECTOR_ENTRIES, enumerate_pieces, vector_entries, whole_groups
+from tenderloom.llm.arrays import VECTOR_SLICES, enumerate_pieces, vector_slices, whole_groups
 from tenderloom.llm.documents import KEY, keyed_texts, whole_text, with_facts
-from tenderloom.llm.prefix_filter import COUNTERS, TOKEN_BITS, Threshold, count_words, earlier_candidates, signatures
+from tenderloom.llm.prefix_filter import (
+    CANDIDATES,
+    COUNTERS,
+    TOKEN_BITS,
+    Threshold,
+    count_words,
+    earlier_candidates,
+    signatures,
+)
 from tenderloom.llm.tables import Saved, save, sum_vectors, task_count
 from tenderloom.llm.workers import prepare_workers
 from tenderloom.operators.joins import lookup
@@ -40,7 +47,9 @@ _POSTINGS_PER_TASK, _POSTINGS_PER_BLOCK = 2**19, 2**15
 # One line in so many is read to estimate which words are crowded.
 _CROWD_SAMPLING = 64
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# A `place` is a line's number in the low half of a long, below the hash of its text.
+_LINE, _EARLIER_LINE = ["doc", "place"], ["earlier_doc", "earlier_place"]
+_NUMBER_BITS = 32
 
 
 def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -64,8 +73,7 @@ def _rewrite(docs: DataFrame, similarity: float, added: list[str]) -> DataFrame:
     prepare_workers(docs.sparkSession)
     threshold, texts = Threshold.of(similarity), keyed_texts(docs)
     lines = _first_of_each_word_set(texts, threshold)
-    unmatched = lines.rows.join(_matched_lines(lines, texts, threshold), "line_id", "left_anti")
-    kept = save(unmatched.groupBy(*KEY).agg(F.collect_list("line").alias("lines")), extra_bytes=4 * F.size("lines"))
+    kept = _by_document(lines.rows.join(_matched_lines(lines, texts, threshold), _LINE, "left_anti"))
     lines.discard()
 
     @F.arrow_udf("text string, n_lines long, n_removed long")
@@ -88,93 +96,103 @@ def _keep_lines(text: bytes, numbers: list[int]) -> tuple[bytes, int, int]:
     return b"\n".join(kept), len(lines), len(lines) - len(kept)
 
 
+def _by_document(lines: DataFrame) -> Saved:
+    """The numbers of some `lines`, listed under the key of their document."""
+    number = F.col("place").bitwiseAND(2**_NUMBER_BITS - 1).cast("int")
+    documents = lines.groupBy("doc", F.shiftright("place", _NUMBER_BITS).cast("int").alias("text_hash"))
+    return save(documents.agg(F.collect_set(number).alias("lines")), extra_bytes=4 * F.size("lines"))
+
+
 def _first_of_each_word_set(texts: DataFrame, threshold: Threshold) -> Saved:
-    """The signatures of the lines that repeat no earlier word set, with a `line_id` that rises with their order."""
-    counts = sum_vectors(texts.select("text").mapInArrow(_count, VECTOR_ENTRIES), COUNTERS)
+    """The signatures of the lines that repeat no earlier word set."""
+    counts = sum_vectors(texts.select("text").mapInArrow(_count, VECTOR_SLICES), COUNTERS)
     shared = texts.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
     signed = texts.mapInArrow(
         partial(_sign, counts=shared, threshold=threshold),
-        "doc long, text_hash int, line int, digest long, second_digest long, size int, "
-        "low_bits long, high_bits long, prefix array<long>",
+        "doc long, place long, digest long, second_digest long, size int, low_bits long, high_bits long, "
+        "prefix array<long>",
     )
-    order, digests = [*KEY, "line"], ["digest", "second_digest"]
-    firsts = save(first_per_group(signed, digests, order).drop(*digests))
-    numbered = firsts.rows.orderBy(*order).withColumn("line_id", F.monotonically_increasing_id())
-    lines = save(numbered, postings=F.sum(F.size("prefix")))
-    firsts.discard()
-    return lines
+    digests = ["digest", "second_digest"]
+    return save(first_per_group(signed, digests, _LINE).drop(*digests), postings=F.sum(F.size("prefix")))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield vector_entries(sum((count_words(batch["text"]) for batch in batches), np.zeros(COUNTERS, np.int64)))
+    yield vector_slices(sum((count_words(batch["text"]) for batch in batches), np.zeros(COUNTERS, np.int64)))
 
 
 def _sign(batches: Iterator[pa.RecordBatch], counts: Broadcast, threshold: Threshold) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lines = pc.split_pattern(batch["text"], "\n")
         owners, numbers = enumerate_pieces(lines.value_lengths().to_numpy())
+        places = batch["text_hash"].to_numpy().astype(np.int64)[owners] << _NUMBER_BITS | numbers
         worded, columns = signatures(lines.flatten(), counts.value, threshold)
-        places = {name: batch[name].take(owners[worded]) for name in KEY} | {"line": numbers[worded].astype(np.int32)}
-        yield pa.record_batch(places | columns)
+        yield pa.record_batch({"doc": batch["doc"].take(owners[worded]), "place": places[worded]} | columns)
 
 
 def _matched_lines(lines: Saved, texts: DataFrame, threshold: Threshold) -> DataFrame:
-    """The `line_id` of every line that has an earlier match."""
+    """Every line that has an earlier match."""
     postings = _postings(lines.rows)
     tasks = task_count(texts.sparkSession, lines.measures["postings"] or 0, _POSTINGS_PER_TASK)
-    proposals = (
-        postings.drop("token")
-        .repartition(tasks, "cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(
-            partial(_propose, threshold=threshold, partners=FIRST_PARTNERS), "line_id long, earlier_id long, needed long"
-        )
-    )
-    cut_short = F.col("earlier_id").isNull()
-    pairs = proposals.groupBy("line_id", "earlier_id").agg((F.count("*") >= F.max("needed")).alias("enough"))
+    by_cell = postings.drop("token", "cells").repartition(tasks, "cell").sortWithinPartitions("cell")
+    propose = partial(_propose, threshold=threshold, partners=FIRST_PARTNERS)
+    proposals = by_cell.mapInArrow(propose, ", ".join(f"{name} long" for name in CANDIDATES))
+    cut_short = F.col("earlier_doc").isNull()
+    pairs = proposals.groupBy(*_LINE, *_EARLIER_LINE).agg((F.count("*") >= F.max("needed")).alias("enough"))
     pairs = save(pairs.where(F.col("enough") | cut_short).drop("enough")).rows
 
-    words = _words_of(pairs.select(F.explode(F.array("line_id", "earlier_id")).alias("line_id")), lines.rows, texts)
-    with_earlier = lookup(pairs, words.toDF("earlier_id", "earlier_words"), ["earlier_id"])
-    verified = lookup(with_earlier, words, ["line_id"]).where(_similar(threshold))
-    matched = save(verified.select("line_id").distinct()).rows
-    unsettled = save(pairs.where(cut_short).select("line_id").join(matched, "line_id", "left_anti"))
+    words = _words_of(pairs.select(*_LINE).union(pairs.select(*_EARLIER_LINE).dropna()), texts)
+    with_earlier = lookup(pairs, _as_earlier(words), _EARLIER_LINE)
+    matched = save(lookup(with_earlier, words, _LINE).where(_similar(threshold)).select(*_LINE)).rows
+    unsettled = save(pairs.where(cut_short).select(*_LINE).join(matched, _LINE, "left_anti"))
     if not unsettled.count:
         return matched
-    return matched.union(_compare_with_all(unsettled, postings, lines.rows, texts, threshold))
+    return matched.union(_compare_with_all(unsettled, postings, texts, threshold))
 
 
 def _postings(lines: DataFrame) -> DataFrame:
-    """One row per line and posted word. Its `cell` is the `token`, with a salt above it if that is crowded."""
-    sampled = lines.where(F.pmod(F.xxhash64("line_id"), F.lit(_CROWD_SAMPLING)) == 0)
+    """One row per line and posted word. Its `cell` is the `token`, with a salt if that needs several `cells`."""
+    sampled = lines.where(F.pmod(F.xxhash64(*_LINE), F.lit(_CROWD_SAMPLING)) == 0)
     estimates = sampled.select(F.explode("prefix").alias("token")).groupBy("token")
     cells = F.ceil(F.count("*") * _CROWD_SAMPLING / POSTINGS_PER_CELL)
     crowded = save(estimates.agg(cells.alias("cells")).where(F.col("cells") > 1))
-    postings = lines.select("line_id", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("position", "token"))
-    salt = F.coalesce(F.pmod(F.hash("line_id"), "cells") + 1, F.lit(0))
+    postings = lines.select(*_LINE, "size", "low_bits", "high_bits", F.posexplode("prefix").alias("position", "token"))
+    salt = F.coalesce(F.pmod(F.hash(*_LINE), "cells") + 1, F.lit(0))
     salted = lookup(postings, crowded.sized, ["token"], "left")
-    return salted.withColumn("cell", F.shiftleft(salt, TOKEN_BITS) + F.col("token")).drop("cells")
+    return salted.withColumn("cell", _cell(salt))
+
+
+def _cell(salt: Column) -> Column:
+    return F.shiftleft(salt, TOKEN_BITS) + F.col("token")
 
 
 def _propose(batches: Iterator[pa.RecordBatch], threshold: Threshold, partners: int) -> Iterator[pa.RecordBatch]:
     for postings in whole_groups(batches, "cell", _POSTINGS_PER_BLOCK):
         yield from filter(len, earlier_candidates(postings, threshold, partners))
         # A salted cell holds only some of its word's postings, so no search in it is complete.
-        salted = postings["line_id"].to_numpy()[postings["cell"].to_numpy() >> TOKEN_BITS > 0]
-        nothing = pa.nulls(len(salted), pa.int64())
-        yield pa.record_batch({"line_id": salted, "earlier_id": nothing, "needed": nothing})
+        salted = postings["cell"].to_numpy() >> TOKEN_BITS > 0
+        nothing = [pa.nulls(np.count_nonzero(salted), pa.int64())] * 3
+        yield pa.record_batch([postings[name].to_numpy()[salted] for name in _LINE] + nothing, CANDIDATES)
 
 
-def _words_of(wanted: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct `words` of each wanted `line_id`, read from its text."""
-    ids = save(wanted.select("line_id").distinct())
-    places = lines.join(ids.sized, "line_id", "left_semi").groupBy(*KEY)
-    places = save(places.agg(F.collect_list(F.struct("line_id", "line")).alias("at")), extra_bytes=32 * F.size("at"))
-    split = texts.join(places.sized, KEY).select("at", F.split("text", "\n").alias("lines"))
-    found = split.select("lines", F.inline("at")).select("line_id", F.get("lines", F.col("line")).alias("line"))
-    lowered = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.array_distinct(F.regexp_extract_all(lowered, F.lit(_WORD), 0))
-    return save(found.distinct().select("line_id", words.alias("words"))).rows
+def _words_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct `words` of some lines, read from their texts."""
+    wanted = texts.join(_by_document(lines).sized, KEY)
+    found = wanted.mapInArrow(_read_words, "doc long, place long, joined string").distinct()
+    return save(found).rows.select(*_LINE, F.split("joined", " ").alias("words"))
+
+
+def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.struct({"doc": pa.int64(), "place": pa.int64(), "joined": pa.string()})
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            lines, base = row["text"].encode().lower().split(b"\n"), row["text_hash"] << _NUMBER_BITS
+            found += [(row["doc"], base | n, b" ".join(dict.fromkeys(lines[n].split()))) for n in row["lines"]]
+        yield pa.RecordBatch.from_struct_array(pa.array(found, kind))
+
+
+def _as_earlier(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[f"earlier_{name}" for name in rows.columns])
 
 
 def _similar(threshold: Threshold) -> Column:
@@ -183,27 +201,26 @@ def _similar(threshold: Threshold) -> Column:
     return shared * (threshold.shared + threshold.union) >= total * threshold.shared
 
 
-def _compare_with_all(
-    unsettled: Saved, postings: DataFrame, lines: DataFrame, texts: DataFrame, threshold: Threshold
-) -> DataFrame:
-    """Those unsettled lines that match an earlier line in any cell of any of their posted words."""
-    probes = save(postings.join(unsettled.sized, "line_id", "left_semi").drop("cell")).rows
-    tokens = save(probes.select("token").distinct())
-    offered = save(lookup(postings, tokens.sized, ["token"], "left_semi")).rows
-    words = _words_of(offered, lines, texts)
-    probes = lookup(lookup(probes, words, ["line_id"]), offered.select("token", "cell").distinct(), ["token"])
-    offered = lookup(offered, words, ["line_id"]).drop("token")
-    offered = offered.toDF(*[f"earlier_{name}" for name in offered.columns])
-
+def _passes_filters(threshold: Threshold) -> Column:
+    """Whether a posting and an earlier one can be the first that two matching lines share."""
     both = threshold.shared + threshold.union
     total = F.col("size").cast("long") + F.col("earlier_size")
     remaining = F.least(F.col("size") - F.col("position"), F.col("earlier_size") - F.col("earlier_position"))
     differing = F.expr("bit_count(low_bits ^ earlier_low_bits) + bit_count(high_bits ^ earlier_high_bits)")
-    match = (
-        (F.col("cell") == F.col("earlier_cell"))
-        & (F.col("earlier_line_id") < F.col("line_id"))
-        & (remaining.cast("long") * both >= total * threshold.shared)
+    return (
+        F.expr("cell = earlier_cell AND (earlier_doc < doc OR earlier_doc = doc AND earlier_place < place)")
         & (differing * both <= total * (threshold.union - threshold.shared))
-        & _similar(threshold)
+        & (remaining.cast("long") * both >= total * threshold.shared)
     )
-    return probes.join(offered, match, "left_semi").select("line_id")
+
+
+def _compare_with_all(unsettled: Saved, postings: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
+    """Those unsettled lines that match an earlier line in any cell of any of their posted words."""
+    salts = F.coalesce(F.sequence(F.lit(1), "cells"), F.array(F.lit(0)))
+    probes = postings.join(unsettled.sized, _LINE, "left_semi").withColumn("salt", F.explode(salts))
+    probes = save(probes.withColumn("cell", _cell(F.col("salt"))).drop("token", "cells", "salt"))
+    offered = _as_earlier(postings.drop("token", "cells")).join(probes.sized, _passes_filters(threshold), "left_semi")
+    offered = save(offered).rows
+    words = _words_of(unsettled.rows.union(offered.select(*_EARLIER_LINE)), texts)
+    asking, offered = lookup(probes.rows, words, _LINE), lookup(offered, _as_earlier(words), _EARLIER_LINE)
+    return asking.join(offered, _passes_filters(threshold) & _similar(threshold), "left_semi").select(*_LINE)

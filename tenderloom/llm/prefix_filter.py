@@ -34,6 +34,9 @@ _WORDS_PER_EXTRA = 64
 
 _PAIRS_PER_STEP = 2**19
 
+# A line is known by its `doc` and its `place` there, which also give the order of all lines.
+CANDIDATES = ["doc", "place", "earlier_doc", "earlier_place", "needed"]
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -99,28 +102,33 @@ def signatures(lines: pa.Array, counts: np.ndarray, threshold: Threshold) -> tup
 
 
 def earlier_candidates(postings: pa.Table, threshold: Threshold, partners: int) -> Iterator[pa.RecordBatch]:
-    """For whole cells of postings, rows of a `line_id`, an `earlier_id` that passes the filters, and `needed`.
+    """For whole cells of postings, each line beside earlier ones that pass the filters, as `CANDIDATES`.
 
     A pair can match only if it comes up in `needed` cells. A posting stops at its first `partners`
     candidates, starting with the earliest sets of its own size. If it has more, a row without an
-    `earlier_id` says so.
+    earlier line says so.
     """
     cells = np.cumsum(run_starts(postings["cell"].to_numpy())) << 32
-    postings = postings.take(np.lexsort((postings["line_id"].to_numpy(), cells + postings["size"].to_numpy())))
-    ids, sizes, positions = (postings[name].to_numpy().astype(np.int64) for name in ("line_id", "size", "position"))
+    docs, places, sizes = (postings[name].to_numpy() for name in ("doc", "place", "size"))
+    by_age = np.lexsort((places, docs))
+    ages = np.empty_like(by_age)
+    ages[by_age] = np.cumsum(run_starts(docs[by_age]) | run_starts(places[by_age]))
+    order = by_age[np.argsort((cells + sizes)[by_age], kind="stable")]
+    postings, ages, docs, places = postings.take(order), ages[order], docs[order], places[order]
+    sizes, positions = (postings[name].to_numpy().astype(np.int64) for name in ("size", "position"))
     bitmaps = [postings[name].to_numpy().view(np.uint64) for name in ("low_bits", "high_bits")]
 
     keys = cells + sizes
     lowest = keys.searchsorted(cells + threshold.least_size(sizes))
     in_range = keys.searchsorted(cells + threshold.greatest_size(sizes, positions), "right") - lowest
     own_size = keys.searchsorted(keys) - lowest
-    found, probing, done = np.zeros(len(ids), np.int64), np.flatnonzero(in_range > 0), 0
+    found, probing, done = np.zeros(len(ages), np.int64), np.flatnonzero(in_range > 0), 0
     while len(probing):
         stride = max(1, min(done + 4, _PAIRS_PER_STEP // len(probing)))
         probes, steps = enumerate_pieces(np.minimum(stride, in_range[probing] - done))
         late = probing[probes]
         early = lowest[late] + (own_size[late] + done + steps) % in_range[late]
-        late, early = _where(ids[early] < ids[late], late, early)
+        late, early = _where(ages[early] < ages[late], late, early)
 
         total = sizes[late] + sizes[early]
         overlap = threshold.least_overlap(total)
@@ -133,8 +141,8 @@ def earlier_candidates(postings: pa.Table, threshold: Threshold, partners: int)
         turns = found[late] + np.arange(len(late)) - late.searchsorted(late)
         np.add.at(found, late, 1)
         late, early, extra, turns = _where(turns <= partners, late, early, extra, turns)
-        earlier_ids = pa.array(ids[early], mask=turns == partners)
-        yield pa.record_batch({"line_id": ids[late], "earlier_id": earlier_ids, "needed": extra + 1})
+        earlier = [pa.array(part[early], mask=turns == partners) for part in (docs, places)]
+        yield pa.record_batch([docs[late], places[late], *earlier, extra + 1], CANDIDATES)
         done += stride
         probing = probing[(in_range[probing] > done) & (found[probing] <= partners)]
 

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tenderloom.llm.arrays import VECTOR_SLICES, add_slices, vector_slices
 from tenderloom.operators.joins import fits_broadcast
 from tenderloom.session import configure, scratch_folder
 from tenderloom.sources.files import file_system, hadoop_path
@@ -81,9 +82,7 @@ def bounded_sample(frame: DataFrame, key: str, size: int) -> DataFrame:
     return thinned.orderBy(draw).limit(size)
 
 
-def sum_vectors(entries: DataFrame, length: int) -> np.ndarray:
-    """Add up integer vectors of a fixed length that tasks have emitted as rows of `slot` and `amount`."""
-    sums = entries.groupBy("slot").agg(F.sum("amount").alias("amount")).toArrow()
-    total = np.zeros(length, np.int64)
-    total[sums["slot"].to_numpy()] = sums["amount"].to_numpy()
-    return total
+def sum_vectors(slices: DataFrame, length: int) -> np.ndarray:
+    """Add up the vectors of a fixed length that tasks have emitted as `vector_slices`, each slice in one task."""
+    sums = slices.repartition("start").mapInArrow(lambda rows: [vector_slices(add_slices(rows, length))], VECTOR_SLICES)
+    return add_slices(sums.toArrow().to_batches(), length)
