@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tenderloom.operators.joins import materialize_with_keys
@@ -15,10 +15,14 @@ def absent_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
     """The incoming rows, one per key, whose key is not stored yet.
 
     An anti-join can only broadcast its right side, so the stored keys are first narrowed to the
-    incoming ones. A small load then scans the key of a huge table without shuffling it.
+    incoming ones. A small load then scans the key of a huge table without shuffling it, and skips
+    the files whose keys all lie outside its own range.
     """
+    span = Observation()
+    incoming = incoming.observe(span, F.min(key[0]).alias("least"), F.max(key[0]).alias("greatest"))
     incoming, incoming_keys = materialize_with_keys(incoming, key)
-    known = stored.select(*key).join(incoming_keys, list(key), "left_semi")
+    in_range = stored.where(F.col(key[0]).between(span.get["least"], span.get["greatest"]))
+    known = in_range.select(*key).join(incoming_keys, list(key), "left_semi")
     return incoming.join(known, list(key), "left_anti")
 
 

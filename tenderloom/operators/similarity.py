@@ -30,6 +30,9 @@ _SKETCH_WIDTHS = (2, 4, 8, 16) * 8
 # Sets meet in classes of sizes, this many to a doubling.
 _SIZE_CLASSES = 5
 
+# The subjects with a common word are split into parts of this many, since skew handling cannot see a join's output.
+_SUBJECTS_PER_PART = 4096
+
 # Keeps float noise from tightening a bound that a pair meets exactly.
 _SLACK = 1e-9
 
@@ -127,17 +130,20 @@ def _prefix_matches(searches: DataFrame, subjects: DataFrame, min_similarity: fl
     def prefixes(sets: DataFrame, key: str, floor: Column) -> DataFrame:
         """The words that have enough of their set `left` from them on."""
         left = F.col("size") + 1 - F.row_number().over(Window.partitionBy(key).orderBy("count", "word"))
-        ranked = lookup(sets, frequencies, ["word"], "left").withColumn("left", left).drop("count")
+        parts = F.ceil(F.col("count") / _SUBJECTS_PER_PART)
+        ranked = lookup(sets, frequencies, ["word"], "left").withColumns({"left": left, "parts": parts})
         return ranked.where(F.col("left") >= F.col("size") * (floor - _SLACK))
 
     def size_class(size: Column) -> Column:
         return F.floor(F.log2(size) * _SIZE_CLASSES)
 
     size, floor = F.col("size"), F.col("floor") - _SLACK
-    index = prefixes(offered, "subject_id", F.lit(min_similarity)).withColumn("size_class", size_class(size))
+    index = prefixes(offered, "subject_id", F.lit(min_similarity))
+    index = index.withColumns({"size_class": size_class(size), "part": F.pmod("subject_id", "parts")})
     probes, measured = materialize_measured(
         prefixes(_each_word(searches, ["search_id", "floor"], "wanted"), "search_id", F.col("floor"))
         .withColumn("size_class", F.explode(F.sequence(size_class(size * floor), size_class(size / floor))))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumnsRenamed({name: f"wanted_{name}" for name in ("size", "mask", "left")}),
         rows=F.count("*"),
     )
@@ -145,8 +151,9 @@ def _prefix_matches(searches: DataFrame, subjects: DataFrame, min_similarity: fl
     probes = probes.hint("broadcast" if fits_broadcast(measured["rows"], 64 * measured["rows"]) else "merge")
     most_shared = "least(left, wanted_left, (size + wanted_size - bit_count(mask ^ wanted_mask)) div 2)"
     at_best = F.expr(f"{most_shared} / (size + wanted_size - {most_shared})")
-    pairs = index.join(probes, ["word", "size_class"]).where(at_best >= floor).select("search_id", "subject_id")
-    return lookup(lookup(pairs.distinct(), searches.drop("floor"), ["search_id"]), subjects, ["subject_id"])
+    met = index.join(probes, ["word", "size_class", "part"]).where(at_best >= floor)
+    pairs = met.select("search_id", "subject_id").distinct()
+    return lookup(lookup(pairs, searches.drop("floor"), ["search_id"]), subjects, ["subject_id"])
 
 
 def _each_word(sets: DataFrame, key: list[str], word_set: str) -> DataFrame:

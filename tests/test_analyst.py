@@ -112,7 +112,8 @@ def test_comparables_on_realistic_subjects(spark):
     check_against_all_pairs(spark, shared_tables("sf0.01"))
 
 
-def test_comparables_among_long_texts_copies_and_a_tenders_own_lots(world, spark, many_partitions):
+def test_comparables_among_long_texts_copies_and_a_tenders_own_lots(world, spark, many_partitions, monkeypatch):
+    monkeypatch.setattr("tenderloom.operators.similarity._SUBJECTS_PER_PART", 10)
     chance = random.Random(4)
 
     def variant(template):

@@ -126,3 +126,12 @@ def test_a_contract_stops_waiting_when_its_answer_arrives(world):
     world.land("purchase_details", [{"purchase_number": "answered", "body": {"maxPrice": 100_000}}])
     assert values(world.run("stream_contract_discounts"), "purchase_number") == ["answered"]
     assert values(world.store.read("early_contracts"), "purchase_number") == ["waiting"]
+
+
+def test_many_batches_leave_few_folders(world, monkeypatch):
+    monkeypatch.setattr("tenderloom.sources.store.FOLDERS_PER_MERGE", 2)
+    for number in range(9):
+        world.land("contract_pages", [{"body": [{"reg_num": str(number)}, {"reg_num": str(number // 2)}]}])
+    loaded = world.run("stream_contract_ingest", pace=Pace(files_per_batch=1))
+    assert values(loaded, "reg_num") == list("012345678")
+    assert len(world.store.paths("contracts")) <= 5
