@@ -104,8 +104,8 @@ def new_contracts(contracts: DataFrame, parsed: DataFrame, as_of: datetime) -> D
     keys = keys.select(_cut_text("reg_num").alias("reg_num"), *ARRIVAL_ORDER).where("reg_num IS NOT NULL")
     unknown = absent_rows(contracts, first_per_group(keys, ["reg_num"], ARRIVAL_ORDER), ["reg_num"])
     chosen = parsed.join(unknown.groupBy("page_id").agg(F.collect_list("record_index").alias("chosen")), "page_id")
-    places = chosen.withColumn("record_index", F.explode("chosen"))
-    return normalize_contracts(places.withColumn("record", F.expr("records[record_index]")), as_of).drop("record_index")
+    picked = "inline(transform(chosen, place -> struct(place AS record_index, records[place] AS record)))"
+    return normalize_contracts(chosen.selectExpr("page_id", picked), as_of).drop("record_index")
 
 
 def audit_pages(pages: DataFrame, contracts: DataFrame) -> DataFrame:

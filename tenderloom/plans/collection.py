@@ -9,7 +9,7 @@ from tenderloom.functions.documents import Json
 from tenderloom.operators import coverage, ingest
 from tenderloom.operators.joins import narrow_to
 from tenderloom.operators.merge import absent_rows
-from tenderloom.session import materialize
+from tenderloom.session import materialize, side_by_side
 from tenderloom.settings import Rules, Run
 from tenderloom.sources.inputs import spread
 from tenderloom.sources.store import Step, Store
@@ -29,13 +29,19 @@ def load_pages(pages: DataFrame, store: Store, step: Step, as_of: datetime, rule
         new_ids = absent_rows(store.read("loaded_pages"), pages.select("page_id"), ["page_id"])
         pages = narrow_to(pages, new_ids, ["page_id"])
     parsed = materialize(ingest.parse_pages(spread(pages)))
-    added = ingest.new_contracts(store.read("contracts"), parsed, as_of)
-    step.append("contracts", added, measures={"inserted": F.count("*")}, sort_by=["reg_num"])
-    step.append("loaded_pages", pages.select("page_id"), sort_by=["page_id"])
-    tallies = coverage.slice_tallies(parsed)
-    earlier = store.read_or_empty("slice_tallies", tallies.schema)
-    tallies = step.replace("slice_tallies", coverage.merge_tallies(earlier.union(tallies)))
-    step.replace("collection_progress", coverage.collection_progress(tallies, rules))
+
+    def add_contracts() -> None:
+        added = ingest.new_contracts(store.read("contracts"), parsed, as_of)
+        step.append("contracts", added, measures={"inserted": F.count("*")}, sort_by=["reg_num"])
+
+    def note_progress() -> None:
+        step.append("loaded_pages", pages.select("page_id"), sort_by=["page_id"])
+        tallies = coverage.slice_tallies(parsed)
+        earlier = store.read_or_empty("slice_tallies", tallies.schema)
+        tallies = step.replace("slice_tallies", coverage.merge_tallies(earlier.union(tallies)))
+        step.replace("collection_progress", coverage.collection_progress(tallies, rules))
+
+    side_by_side(store.spark, add_contracts, note_progress)
 
 
 def collect_contracts(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:

@@ -8,7 +8,7 @@ from tenderloom.operators.decisions import apply_decisions, tagged_decisions
 from tenderloom.operators.joins import lookup
 from tenderloom.operators.risk import rank_by_risk
 from tenderloom.plans.dumping import current_code_risks
-from tenderloom.session import materialize, materialize_measured
+from tenderloom.session import materialize, materialize_measured, side_by_side
 from tenderloom.settings import Run
 from tenderloom.sources.store import Step, Store
 
@@ -26,8 +26,12 @@ def _cycle_purchases(store: Store, step: Step, run: Run) -> DataFrame:
     kept, expired = monitor.expire_purchases(store.read("active_purchases"), run.as_of)
     admitted = monitor.admit_notices(kept, store.read("notices"), store.read("target_niches"), run.as_of, run.rules)
     marked = monitor.mark_alerted(admitted, run.as_of, run.rules)
-    step.replace("expired_purchases", expired.select("purchase_number"), measures={"expired": F.count("*")})
-    tracked = step.replace("active_purchases", marked, notes=["changed"], measures={"alerts": F.count_if("changed")})
+    numbers = expired.select("purchase_number")
+    tracked, _ = side_by_side(
+        store.spark,
+        lambda: step.replace("active_purchases", marked, notes=["changed"], measures={"alerts": F.count_if("changed")}),
+        lambda: step.replace("expired_purchases", numbers, measures={"expired": F.count("*")}),
+    )
     return tracked.where("changed")
 
 
@@ -47,11 +51,15 @@ def monitor_tenders(spark: SparkSession, data_dir: str, run: Run = Run(), *, ord
         raised = step.replace("latest_alerts", due.selectExpr(*alerts.ALERT_COLUMNS))
         log = store.read("alert_log")
         entries = alerts.log_entries(log, raised, run.as_of, run.rules)
-        step.replace("alert_log", alerts.expire_alert_log(log, run.as_of).unionByName(entries))
-        if step.metrics["alerts"] and order == "risk":
-            step.send(alerts.alert_digest(rank_by_risk(due, store.read("code_risks")), run.rules, ["place"]))
-        elif step.metrics["alerts"]:
-            step.send(alerts.alert_digest(raised, run.rules))
+        log = alerts.expire_alert_log(log, run.as_of).unionByName(entries)
+
+        def send_digest() -> None:
+            if step.metrics["alerts"] and order == "risk":
+                step.send(alerts.alert_digest(rank_by_risk(due, store.read("code_risks")), run.rules, ["place"]))
+            elif step.metrics["alerts"]:
+                step.send(alerts.alert_digest(raised, run.rules))
+
+        side_by_side(spark, lambda: step.replace("alert_log", log), send_digest)
         step.commit()
     return step.written("latest_alerts")
 

@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Results or their cost depend on these, so they are applied to borrowed sessions as well.
@@ -60,6 +62,13 @@ def changed_settings(spark: SparkSession, changes: dict[str, Any]) -> Iterator[N
                 spark.conf.set(name, value)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that small jobs do not leave the cluster idle in turn."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in started]
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this one machine."""
     return spark.sparkContext.master.startswith("local")

@@ -208,7 +208,8 @@ class Step:
     """Writes to any number of tables that take effect together, on `commit`.
 
     Each write returns its rows as read back from the new files, so later writes of the step build
-    on them without computing them again. The writes share two options:
+    on them without computing them again. Different tables may be written from different threads.
+    The writes share two options:
 
     * `notes` names columns that describe this run. They are written and returned, but do not
       become columns of the table.
@@ -218,7 +219,7 @@ class Step:
     def __init__(self, store: Store, name: str, run_id: str | None, receipt: dict[str, Any] | None) -> None:
         self.name = name
         self.done = receipt is not None
-        self._store = store
+        self._store, self._root = store, store.root
         self._receipt = receipt or {"step": name, "run_id": run_id, "metrics": {}, "written": {}, "deliveries": []}
         self._changes: dict[str, Change] = {}
 
@@ -320,10 +321,10 @@ class Step:
         self.metrics.update(metrics)
         self._store._commit(self._receipt, self._changes)
         self.done = True
-        log.info("%s finished in %s: %s", self._receipt["step"], self._store.root, self.metrics)
+        log.info("%s finished in %s: %s", self._receipt["step"], self._root, self.metrics)
 
     def _deliver(self, table: str, address: str) -> DataFrame:
-        written, root = Layout(**self._receipt["written"][table]), self._store.root
+        written, root = Layout(**self._receipt["written"][table]), self._root
         staged = f"{written.folders[0]}-copy"
         if written.format == "parquet":
             self.written(table).write.parquet(f"{root}/{staged}")
@@ -369,7 +370,7 @@ class Step:
     def _save(self, table: str, rows: DataFrame, partition_by: Sequence[str], format: str, mark: str = "") -> Layout:
         folder = f"tables/{table}/{self._store._number + 1:010d}-{uuid.uuid4().hex[:12]}{mark}"
         writer = rows.write.format(format).options(**WRITE_OPTIONS[format])
-        writer.save(f"{self._store.root}/{folder}", partitionBy=list(partition_by) or None)
+        writer.save(f"{self._root}/{folder}", partitionBy=list(partition_by) or None)
         return Layout(dict(rows.dtypes), [folder], format=format)
 
 

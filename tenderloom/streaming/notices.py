@@ -1,6 +1,7 @@
 """Streams over notices: alerts on watched tenders, and daily activity per niche."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tenderloom.operators.monitor import first_matches, watchlist
 from tenderloom.operators.notices import is_biddable, typed_notices
 from tenderloom.operators.ranking import first_per_group
 from tenderloom.schemas import ACTIVE_PURCHASES, MARKET_KEY, MONEY, Schema
-from tenderloom.session import materialize_measured
+from tenderloom.session import materialize_measured, side_by_side
 from tenderloom.settings import Rules, Run
 from tenderloom.sources.inputs import stream_input
 from tenderloom.sources.store import Step, Store
@@ -85,12 +86,15 @@ def stream_notice_monitor(spark: SparkSession, data_dir: str, run: Run = Run(),
         alerting = alerting_notices(notices, store.read("target_niches"), log, run.rules)
         enriched = with_best_supplier(alerting, store.read("supplier_candidates"), "arrival_id")
         raised = step.append("notice_alerts", enriched, measures={"alerts": F.count("*")}, sort_by=["collecting_end"])
-        alerted = store.read_or_empty("tracked_tenders", raised.schema).unionByName(raised)
-        latest = first_per_group(alerted, ["purchase_number"], [F.desc("collecting_end")])
-        now = notices.agg(F.max("polled_at")).scalar()
-        step.replace("tracked_tenders", latest.where(F.coalesce(F.col("collecting_end") >= now, F.lit(True))))
+        writes = [partial(_track, raised, notices, store, step)]
         if step.metrics["alerts"]:
-            _announce(raised, store, step, pace.batch_time(run), run.rules)
+            now = pace.batch_time(run)
+            writes += [
+                lambda: step.send(alert_digest(raised, run.rules)),
+                lambda: step.append("alert_log", log_entries(store.read("alert_log"), raised, now, run.rules)),
+                lambda: step.append("active_purchases", _untracked(raised, store.read("active_purchases"), now)),
+            ]
+        side_by_side(store.spark, *writes)
 
     store = Store(spark, data_dir, run.store_dir)
     notices = stream_input(spark, data_dir, "notices", pace.files_per_batch)
@@ -98,13 +102,19 @@ def stream_notice_monitor(spark: SparkSession, data_dir: str, run: Run = Run(),
     return store.read_or_empty("notice_alerts", _ALERT.ddl).selectExpr(*_ALERT.names)
 
 
-def _announce(raised: DataFrame, store: Store, step: Step, now: datetime, rules: Rules) -> None:
-    step.send(alert_digest(raised, rules))
-    step.append("alert_log", log_entries(store.read("alert_log"), raised, now, rules))
-    latest = first_per_group(raised, ["purchase_number"], [F.desc("collecting_end")])
-    untracked = latest.join(store.read("active_purchases"), "purchase_number", "left_anti")
-    alerted = untracked.withColumns({"first_seen_at": F.lit(now), "status": F.lit("alerted")})
-    step.append("active_purchases", alerted.select(*ACTIVE_PURCHASES.names))
+def _latest(alerts: DataFrame) -> DataFrame:
+    return first_per_group(alerts, ["purchase_number"], [F.desc("collecting_end")])
+
+
+def _track(raised: DataFrame, notices: DataFrame, store: Store, step: Step) -> None:
+    latest = _latest(store.read_or_empty("tracked_tenders", raised.schema).unionByName(raised))
+    now = notices.agg(F.max("polled_at")).scalar()
+    step.replace("tracked_tenders", latest.where(F.coalesce(F.col("collecting_end") >= now, F.lit(True))))
+
+
+def _untracked(raised: DataFrame, active: DataFrame, now: datetime) -> DataFrame:
+    absent = _latest(raised).join(active, "purchase_number", "left_anti")
+    return absent.withColumns({"first_seen_at": F.lit(now), "status": F.lit("alerted")}).select(*ACTIVE_PURCHASES.names)
 
 
 def running_market_activity(notices: DataFrame, rules: Rules) -> DataFrame:
