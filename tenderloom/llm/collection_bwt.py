@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ _SYMBOLS = np.arange(256, dtype=np.uint8)
 @contextmanager
 def working_folder(parent_uri: str) -> Iterator[FileSystem]:
     """A new folder below a shared one, for this attempt of a task alone. It is removed afterwards."""
-    files, parent = FileSystem.from_uri(parent_uri.replace("s3a://", "s3://", 1))
+    files, parent = FileSystem.from_uri(quote(parent_uri.replace("s3a://", "s3://", 1), safe=":/@"))
     folder = f"{parent}/suffixes-{uuid.uuid4().hex}"
     files.create_dir(folder)
     try:

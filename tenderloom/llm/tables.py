@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderloom.llm.arrays import VECTOR_SLICES, add_slices, vector_slices
 from tenderloom.operators.joins import fits_broadcast
-from tenderloom.session import configure, scratch_folder
+from tenderloom.session import changed_settings, configure, scratch_folder
 from tenderloom.sources.files import file_system, hadoop_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -48,12 +48,8 @@ def save(frame: DataFrame, extra_bytes: Column | None = None, **measures: Column
     row_bytes = F.lit(8 * len(frame.columns)) + (0 if extra_bytes is None else extra_bytes)
     aggregates = {"count": F.count("*"), "value_bytes": F.sum(row_bytes), **measures}
     observed = frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
+    with changed_settings(spark, {_RELEASE_SHUFFLES: True}):
         observed.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     measured = dict(observation.get)
     rows = spark.read.schema(frame.schema).parquet(folder)
     return Saved(rows, measured.pop("count"), measured.pop("value_bytes") or 0, measured, folder)

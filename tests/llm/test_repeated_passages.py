@@ -45,12 +45,12 @@ def test_the_transform_and_common_prefixes_are_those_of_sorting_all_suffixes(tmp
     )
     common = [0] + [min(depth, len(os.path.commonprefix([a[0], b[0]]))) for a, b in zip(suffixes, suffixes[1:])]
     windows = [own[at : at + depth] for own in strings for at in range(len(own))]
-    with working_folder(str(tmp_path)) as files:
+    with working_folder(f"file:{tmp_path}/shared folder") as files:
         index = CollectionIndex(*flat_bytes(pa.array(strings)), depth, files)
         symbols, prefixes = map(np.concatenate, zip(*index.blocks()))
         assert symbols.tolist() == [symbol for _, _, symbol in suffixes] and prefixes.tolist() == common
         assert index.repeated().tolist() == [len(own) == depth and windows.count(own) > 1 for own in windows]
-    assert not list(tmp_path.iterdir())
+    assert not list((tmp_path / "shared folder").iterdir())
 
 
 def test_passages_of_200_bytes_go_and_shorter_ones_stay(spark, many_partitions):
