@@ -1,7 +1,9 @@
 """From raw documents to token ids: drop what is toxic, repeated or in a benchmark, and tokenize the rest.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables `documents`,
-`labels` and `benchmark`. All but the last return the columns that they were given.
+`labels` and `benchmark`. All but the last return the columns that they were given, whatever those
+are called. A null text counts as empty, a null language has the default threshold, and a null id
+comes last. Of repeated rows one is left after the third stage. Empty tables give an empty result.
 """
 
 import argparse
