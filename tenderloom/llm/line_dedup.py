@@ -20,15 +20,26 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.llm.arrays import VECTOR_SLICES, enumerate_pieces, vector_slices, whole_groups
+from tenderloom.llm.arrays import (
+    VECTOR_SLICES,
+    binary_array,
+    enumerate_pieces,
+    flat_bytes,
+    run_starts,
+    scramble,
+    vector_slices,
+    whole_groups,
+)
 from tenderloom.llm.documents import KEY, keyed_texts, whole_text, with_facts
 from tenderloom.llm.prefix_filter import (
     CANDIDATES,
     COUNTERS,
+    POSTING,
     TOKEN_BITS,
     Threshold,
     count_words,
     earlier_candidates,
+    postings_of,
     signatures,
 )
 from tenderloom.llm.tables import Saved, save, sum_vectors, task_count
@@ -42,10 +53,10 @@ POSTINGS_PER_CELL = 2**15
 # The partners that a posting proposes before its line falls back on the exhaustive comparison.
 FIRST_PARTNERS = 2
 
-_POSTINGS_PER_TASK, _POSTINGS_PER_BLOCK = 2**19, 2**15
+_POSTINGS_PER_TASK, _POSTINGS_PER_BUCKET = 2**19, 2**15
 
-# One line in so many is read to estimate which words are crowded.
-_CROWD_SAMPLING = 64
+# One line in so many is read to estimate which words are crowded. They are noted in a table of fixed size.
+_CROWD_SAMPLING, _SLOTS = 64, 2**19
 
 # A `place` is a line's number in the low half of a long, below the hash of its text.
 _LINE, _EARLIER_LINE = ["doc", "place"], ["earlier_doc", "earlier_place"]
@@ -131,11 +142,18 @@ def _sign(batches: Iterator[pa.RecordBatch], counts: Broadcast, threshold: Thres
 
 def _matched_lines(lines: Saved, texts: DataFrame, threshold: Threshold) -> DataFrame:
     """Every line that has an earlier match."""
-    postings = _postings(lines.rows)
-    tasks = task_count(texts.sparkSession, lines.measures["postings"] or 0, _POSTINGS_PER_TASK)
-    by_cell = postings.drop("token", "cells").repartition(tasks, "cell").sortWithinPartitions("cell")
+    spark, crowded = texts.sparkSession, _crowded_slots(lines.rows)
+    cells_per_slot, listed = np.zeros(_SLOTS, np.int32), crowded.rows.toArrow()
+    cells_per_slot[listed["slot"].to_numpy()] = listed["cells"].to_numpy()
+    total = lines.measures["postings"] or 0
+    post = partial(_post, cells=spark.sparkContext.broadcast(cells_per_slot), buckets=1 + total // _POSTINGS_PER_BUCKET)
     propose = partial(_propose, threshold=threshold, partners=FIRST_PARTNERS)
-    proposals = by_cell.mapInArrow(propose, ", ".join(f"{name} long" for name in CANDIDATES))
+    proposals = (
+        lines.rows.mapInArrow(post, "bucket long, postings binary")
+        .repartition(task_count(spark, total, _POSTINGS_PER_TASK), "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(propose, ", ".join(f"{name} long" for name in CANDIDATES))
+    )
     cut_short = F.col("earlier_doc").isNull()
     pairs = proposals.groupBy(*_LINE, *_EARLIER_LINE).agg((F.count("*") >= F.max("needed")).alias("enough"))
     pairs = save(pairs.where(F.col("enough") | cut_short).drop("enough")).rows
@@ -146,32 +164,40 @@ def _matched_lines(lines: Saved, texts: DataFrame, threshold: Threshold) -> Data
     unsettled = save(pairs.where(cut_short).select(*_LINE).join(matched, _LINE, "left_anti"))
     if not unsettled.count:
         return matched
-    return matched.union(_compare_with_all(unsettled, postings, texts, threshold))
+    return matched.union(_compare_with_all(unsettled, lines.rows, crowded, texts, threshold))
 
 
-def _postings(lines: DataFrame) -> DataFrame:
-    """One row per line and posted word. Its `cell` is the `token`, with a salt if that needs several `cells`."""
+def _crowded_slots(lines: DataFrame) -> Saved:
+    """Each `slot` that holds a word with too many postings for one cell, and the number of `cells` that it needs."""
     sampled = lines.where(F.pmod(F.xxhash64(*_LINE), F.lit(_CROWD_SAMPLING)) == 0)
-    estimates = sampled.select(F.explode("prefix").alias("token")).groupBy("token")
-    cells = F.ceil(F.count("*") * _CROWD_SAMPLING / POSTINGS_PER_CELL)
-    crowded = save(estimates.agg(cells.alias("cells")).where(F.col("cells") > 1))
-    postings = lines.select(*_LINE, "size", "low_bits", "high_bits", F.posexplode("prefix").alias("position", "token"))
-    salt = F.coalesce(F.pmod(F.hash(*_LINE), "cells") + 1, F.lit(0))
-    salted = lookup(postings, crowded.sized, ["token"], "left")
-    return salted.withColumn("cell", _cell(salt))
+    estimates = sampled.select(F.explode("prefix").alias("token")).groupBy("token").count()
+    needs = estimates.withColumn("cells", F.ceil(F.col("count") * _CROWD_SAMPLING / POSTINGS_PER_CELL))
+    return save(needs.where(F.col("cells") > 1).groupBy(_slot()).agg(F.max("cells").alias("cells")))
 
 
-def _cell(salt: Column) -> Column:
-    return F.shiftleft(salt, TOKEN_BITS) + F.col("token")
+def _slot() -> Column:
+    return (F.col("token") % _SLOTS).alias("slot")
+
+
+def _post(batches: Iterator[pa.RecordBatch], cells: Broadcast, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Pack the postings of each batch into one row per bucket of cells, which is far cheaper to shuffle."""
+    for batch in batches:
+        postings = postings_of(batch, cells.value)
+        homes = (scramble(postings["cell"].astype(np.uint64)) % buckets).view(np.int64)
+        order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
+        firsts = np.flatnonzero(run_starts(homes[order]))
+        packed = binary_array(postings.take(order).view(np.uint8), POSTING.itemsize * np.append(firsts, len(order)))
+        yield pa.record_batch({"bucket": homes[order[firsts]], "postings": packed})
 
 
 def _propose(batches: Iterator[pa.RecordBatch], threshold: Threshold, partners: int) -> Iterator[pa.RecordBatch]:
-    for postings in whole_groups(batches, "cell", _POSTINGS_PER_BLOCK):
+    for bucket in whole_groups(batches, "bucket", rows=1):
+        postings = flat_bytes(bucket["postings"].combine_chunks())[0].view(POSTING)
         yield from filter(len, earlier_candidates(postings, threshold, partners))
         # A salted cell holds only some of its word's postings, so no search in it is complete.
-        salted = postings["cell"].to_numpy() >> TOKEN_BITS > 0
+        salted = postings["cell"] >> TOKEN_BITS > 0
         nothing = [pa.nulls(np.count_nonzero(salted), pa.int64())] * 3
-        yield pa.record_batch([postings[name].to_numpy()[salted] for name in _LINE] + nothing, CANDIDATES)
+        yield pa.record_batch([postings[name][salted] for name in _LINE] + nothing, CANDIDATES)
 
 
 def _words_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -214,12 +240,20 @@ def _passes_filters(threshold: Threshold) -> Column:
     )
 
 
-def _compare_with_all(unsettled: Saved, postings: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
+def _compare_with_all(
+    unsettled: Saved, lines: DataFrame, crowded: Saved, texts: DataFrame, threshold: Threshold
+) -> DataFrame:
     """Those unsettled lines that match an earlier line in any cell of any of their posted words."""
-    salts = F.coalesce(F.sequence(F.lit(1), "cells"), F.array(F.lit(0)))
-    probes = postings.join(unsettled.sized, _LINE, "left_semi").withColumn("salt", F.explode(salts))
-    probes = save(probes.withColumn("cell", _cell(F.col("salt"))).drop("token", "cells", "salt"))
-    offered = _as_earlier(postings.drop("token", "cells")).join(probes.sized, _passes_filters(threshold), "left_semi")
+
+    def posted(rows: DataFrame, salt: Column) -> DataFrame:
+        tokens = rows.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+        salted = lookup(tokens.select("*", _slot()), crowded.sized, ["slot"], "left").fillna({"cells": 1})
+        cell = F.shiftleft(F.col("salt"), TOKEN_BITS) + F.col("token")
+        return salted.withColumn("salt", salt).withColumn("cell", cell).drop("token", "slot", "cells", "salt")
+
+    probes = save(posted(lines.join(unsettled.sized, _LINE, "left_semi"), F.explode(F.sequence(F.lit(1), "cells"))))
+    offered = _as_earlier(posted(lines, 1 + F.pmod(F.hash(*_LINE), "cells")))
+    offered = offered.join(probes.sized, _passes_filters(threshold), "left_semi")
     offered = save(offered).rows
     words = _words_of(unsettled.rows.union(offered.select(*_EARLIER_LINE)), texts)
     asking, offered = lookup(probes.rows, words, _LINE), lookup(offered, _as_earlier(words), _EARLIER_LINE)

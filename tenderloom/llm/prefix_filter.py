@@ -36,6 +36,10 @@ _PAIRS_PER_STEP = 2**19
 
 # A line is known by its `doc` and its `place` there, which also give the order of all lines.
 CANDIDATES = ["doc", "place", "earlier_doc", "earlier_place", "needed"]
+POSTING = np.dtype(
+    [(name, np.int64) for name in ("low_bits", "high_bits", "cell", "doc", "place")]
+    + [("size", np.int32), ("position", np.int32)]
+)
 
 
 @dataclass(frozen=True)
@@ -101,22 +105,39 @@ def signatures(lines: pa.Array, counts: np.ndarray, threshold: Threshold) -> tup
     }
 
 
-def earlier_candidates(postings: pa.Table, threshold: Threshold, partners: int) -> Iterator[pa.RecordBatch]:
+def postings_of(lines: pa.RecordBatch, cells_per_slot: np.ndarray) -> np.ndarray:
+    """A `POSTING` for each word in the prefix of each signed line.
+
+    Its `cell` is the word's token. If the token's slot has several cells, a salt from 1 up is set above it.
+    """
+    owners, positions = enumerate_pieces(lines["prefix"].value_lengths().to_numpy())
+    per_line = np.zeros(len(lines), POSTING)
+    for name in ("doc", "place", "low_bits", "high_bits", "size"):
+        per_line[name] = lines[name].to_numpy()
+    postings, tokens = per_line.take(owners), lines["prefix"].flatten().to_numpy()
+    postings["position"], postings["cell"] = positions, tokens
+    cells = cells_per_slot[tokens % len(cells_per_slot)].astype(np.uint64)
+    crowded = np.flatnonzero(cells)
+    draws = scramble(scramble(postings["doc"][crowded].view(np.uint64)) ^ postings["place"][crowded].view(np.uint64))
+    postings["cell"][crowded] += (1 + draws % cells[crowded]).view(np.int64) << TOKEN_BITS
+    return postings
+
+
+def earlier_candidates(postings: np.ndarray, threshold: Threshold, partners: int) -> Iterator[pa.RecordBatch]:
     """For whole cells of postings, each line beside earlier ones that pass the filters, as `CANDIDATES`.
 
     A pair can match only if it comes up in `needed` cells. A posting stops at its first `partners`
     candidates, starting with the earliest sets of its own size. If it has more, a row without an
     earlier line says so.
     """
-    cells = np.cumsum(run_starts(postings["cell"].to_numpy())) << 32
-    docs, places, sizes = (postings[name].to_numpy() for name in ("doc", "place", "size"))
-    by_age = np.lexsort((places, docs))
-    ages = np.empty_like(by_age)
-    ages[by_age] = np.cumsum(run_starts(docs[by_age]) | run_starts(places[by_age]))
-    order = by_age[np.argsort((cells + sizes)[by_age], kind="stable")]
-    postings, ages, docs, places = postings.take(order), ages[order], docs[order], places[order]
-    sizes, positions = (postings[name].to_numpy().astype(np.int64) for name in ("size", "position"))
-    bitmaps = [postings[name].to_numpy().view(np.uint64) for name in ("low_bits", "high_bits")]
+    by_age = np.lexsort((postings["place"], postings["doc"]))
+    postings = postings.take(by_age)
+    ages = np.cumsum(run_starts(postings["doc"]) | run_starts(postings["place"]))
+    cells = pd.factorize(postings["cell"])[0] << 32
+    order = np.argsort(cells + postings["size"], kind="stable")
+    postings, ages, cells = postings.take(order), ages[order], cells[order]
+    docs, places, sizes, positions = (postings[name].astype(np.int64) for name in ("doc", "place", "size", "position"))
+    bitmaps = [postings[name].astype(np.uint64) for name in ("low_bits", "high_bits")]
 
     keys = cells + sizes
     lowest = keys.searchsorted(cells + threshold.least_size(sizes))
