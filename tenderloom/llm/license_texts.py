@@ -13,9 +13,13 @@ class LicenseFamily:
     passages: tuple[str, ...] = ()
 
 
-def _creative_commons(short: str, long: str) -> LicenseFamily:
-    titles = (f"CC {short}", f"the CC {short}", f"a Creative Commons {long}", f"the Creative Commons {long}")
-    return LicenseFamily(f"CC-{short}", titles, (f"CC-{short}",), (f"creativecommons.org/licenses/{short.lower()}",))
+def _creative_commons(*variants: tuple[str, str]) -> LicenseFamily:
+    """The family of some variants, each with its short and long name. It is called after the first."""
+    shorts = [short for short, _ in variants]
+    titles = [f"{article}CC {short}" for short in shorts for article in ("", "the ")]
+    titles += [f"{article} Creative Commons {long}" for _, long in variants for article in ("a", "the")]
+    links = tuple(f"creativecommons.org/licenses/{short.lower()}" for short in shorts)
+    return LicenseFamily(f"CC-{shorts[0]}", tuple(titles), tuple(f"CC-{short}" for short in shorts), links)
 
 
 def _gnu(short: str, long: str) -> LicenseFamily:
@@ -75,10 +79,14 @@ FAMILIES = (
         ("MPL",),
         ("This Source Code Form is subject to the terms of the Mozilla Public License",),
     ),
-    _creative_commons("BY", "Attribution"),
-    _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    _creative_commons(("BY", "Attribution")),
+    _creative_commons(("BY-SA", "Attribution-ShareAlike")),
+    _creative_commons(("BY-ND", "Attribution-NoDerivatives")),
+    _creative_commons(
+        ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ),
     LicenseFamily(
         "public-domain",
         ("CC0", "the CC0", "the Unlicense"),

@@ -116,7 +116,8 @@ def _draw(*columns: Column) -> Column:
 def _wordings(family: LicenseFamily) -> tuple[list[str], list[str]]:
     """A family's templates: those that end a sentence such as "Released ...", and those that stand alone."""
     grants = [f"{connective} {title}" for title in family.titles for connective in CONNECTIVES]
-    return grants, [*(f"SPDX-License-Identifier: {name}" for name in family.identifiers), *family.passages]
+    tags = [f"{label}: {name}" for name in family.identifiers for label in ("SPDX-License-Identifier", "License")]
+    return grants, [*tags, *family.passages]
 
 
 def _sentences(families: tuple[LicenseFamily, ...]) -> list[dict]:
@@ -132,7 +133,9 @@ def _sentences(families: tuple[LicenseFamily, ...]) -> list[dict]:
 
 def _templates(spark: SparkSession, families: tuple[LicenseFamily, ...]) -> DataFrame:
     rows = [{"family": family.name, "text": text} for family in families for text in chain(*_wordings(family))]
-    words = _table(spark, rows, "family string, text string").withColumn("words", folded_words(F.col("text")))
+    # So long a lead-in would make up most of a short template, whichever title followed it.
+    telling = F.replace("text", F.lit("under the terms of"), F.lit("terms of"))
+    words = _table(spark, rows, "family string, text string").withColumn("words", folded_words(telling))
     return words.select("family", F.array_distinct(_bigrams(F.col("words"))).alias("template"))
 
 

@@ -19,6 +19,9 @@ NOTICES = [
     ("CC-BY-SA", "Content is offered under a Creative Commons Attribution-ShareAlike 3.0 license."),
     ("CC-BY-ND", "Reprinted under CC BY-ND 3.0."),
     ("CC-BY-NC", f"{prose(1, 300)} Slides under CC BY-NC 3.0. {prose(2, 300)}"),
+    ("CC-BY-NC", "Maps come under CC BY-NC-SA 2.5."),
+    ("CC-BY-NC", "Shared under the terms of the Creative Commons Attribution-NonCommercial-NoDerivatives licence"),
+    ("Apache", "Home page: example.org | License: Apache-2.0"),
     ("public-domain", "The data set is provided under CC0."),
     ("all-rights-reserved", "(c) 2031 Example Press. All Rights Reserved."),
 ]
@@ -28,6 +31,7 @@ OTHER_SENTENCES = [
     "Researchers at MIT released a version of the report to the general public.",
     "All the tables were reserved, and the rights to the film were sold.",
     "Licensed under the Imaginary Software License, version 9.",
+    "Provided under the terms of the supply agreement.",
     "The Apache helicopter flew under the bridge.",
 ]
 
