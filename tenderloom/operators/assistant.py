@@ -27,17 +27,18 @@ from tenderloom.settings import Rules
 
 Tables = dict[str, DataFrame]
 
-# Formats for the number of items, their total weight, the mean value, the weightiest item and its weight.
+# For each topic what is counted, and how the answer goes on. The formats take the number of items, their
+# total weight, the mean value, the weightiest item, its weight and the number of values.
 TOPIC_WORDING = {
-    "niches": "Verified niches: %1$s. The busiest is %4$s, with %5$s contracts.",
-    "suppliers": "Suppliers in all stored contracts: %1$s. The most active is %4$s, with %5$s contracts.",
-    "candidates": "Stored candidate suppliers: %1$s. The most active is %4$s, with %5$s contracts.",
-    "customers": "Customers in all stored contracts: %1$s. The most active is %4$s, with %5$s contracts.",
-    "contracts": "Stored contracts of any date: %2$s. The mean price is %3$s RUB.",
-    "discounts": "Tenders checked for dumping: %2$s. The mean discount is %3$s%%.",
-    "tenders": "Open tracked tenders: %2$s. The mean starting price is %3$s RUB.",
+    "niches": ("Stored niches", "%1$s, of which %6$s verified. The busiest is %4$s, with %5$s contracts."),
+    "suppliers": ("Suppliers in all stored contracts", "%1$s. The most active is %4$s, with %5$s contracts."),
+    "candidates": ("Candidate suppliers, kept nationwide", "%1$s. The most active is %4$s, with %5$s contracts."),
+    "customers": ("Customers in all stored contracts", "%1$s. The most active is %4$s, with %5$s contracts."),
+    "contracts": ("Stored contracts of any date", "%2$s. The mean price is %3$s RUB."),
+    "discounts": ("Dumping checks, kept by market", "%2$s. The mean discount is %3$s%%."),
+    "tenders": ("Open tracked tenders", "%2$s. The mean starting price is %3$s RUB."),
 }
-NOTHING_FOUND = "The tables hold no %s for this."
+NO_PROFILE = "No stored contract names it as a supplier, and no recent one in the price band as a customer."
 NOT_UNDERSTOOD = "Not understood: %s."
 HELP = (
     f"Not understood. Ask about {', '.join(TOPIC_WORDS)}; name regions, KTRU codes or taxpayer ids to narrow "
@@ -50,7 +51,7 @@ TOO_MUCH = f"This takes more than {MOST_REQUESTS} answers. Please ask for less a
 
 # In a request, the empty text stands for any region, code or participant. A tender's number takes the place of `inn`.
 _REQUEST = ["topic", "region", "code", "inn"]
-_PARTICIPANT, _TENDER = "supplier or customer", "tender"
+_PARTICIPANT, _TENDER = "participant", "tender"
 
 
 def answer_questions(
@@ -72,7 +73,8 @@ def answer_questions(
         .union(_card(_PARTICIPANT, _about_participants(ids(_PARTICIPANT, "inn"), tables["contracts"], as_of, rules)))
         .union(_card(_TENDER, _about_tenders(ids(_TENDER, "purchase_number"), tables, as_of, rules)))
     )
-    line = F.concat_ws(". ", _heading(), F.coalesce("finding", F.format_string(NOTHING_FOUND, "topic")))
+    nothing = [F.when(F.col("topic") == topic, f"{counted}: none.") for topic, (counted, _) in TOPIC_WORDING.items()]
+    line = F.concat_ws(". ", _heading(), F.coalesce("finding", *nothing, F.lit(NO_PROFILE)))
     lines = F.sort_array(F.collect_list(line)).alias("lines")
     replies = lookup(requests, findings, _REQUEST, "left").groupBy("turn").agg(lines)
 
@@ -128,14 +130,14 @@ def _topic_facts(tables: Tables, as_of: datetime) -> DataFrame:
         usual |= {"item": "NULL", "weight": "1", "value": "NULL"}
         return rows.selectExpr(f"'{topic}' AS topic", *[f"{value} AS {name}" for name, value in (usual | sql).items()])
 
-    niches, contracts = tables["target_niches"].where("status = 'verified'"), tables["contracts"]
+    niches, contracts = tables["target_niches"], tables["contracts"]
     won = contracts.withColumn("inn", F.explode(filled_entries("suppliers")))
     open_tenders, _ = expire_purchases(tables["active_purchases"], as_of)
     everyone = "array_append(coalesce(suppliers, array()), customer)"
-    market = "ktru_code || ' in region ' || region_code"
+    niche = {"item": "concat(ktru_code, ' in region ', region_code, ' (', status, ')')", "weight": "total_contracts"}
     candidate = {"region_code": "NULL", "parties": "array(inn)", "item": "inn", "weight": "contracts_count"}
     sources = [
-        facts("niches", niches, parties="array(winner_inn)", item=market, weight="total_contracts"),
+        facts("niches", niches, parties="array(winner_inn)", value="if(status = 'verified', 1, NULL)", **niche),
         facts("suppliers", won, codes="ktru", parties="array(inn, customer)", item="inn"),
         facts("candidates", tables["supplier_candidates"], **candidate),
         facts("customers", contracts.where("customer <> ''"), codes="ktru", parties=everyone, item="customer"),
@@ -161,10 +163,13 @@ def _topic_findings(facts: DataFrame, asked: DataFrame) -> DataFrame:
             mean_price(F.sum("total"), F.sum("valued")).alias("mean"),
             leader("item", "item_weight").alias("top_item"),
             F.max("item_weight").alias("top_weight"),
+            F.sum("valued").alias("values"),
         )
     )
-    numbers = ["items", "weight", "mean", "top_item", "top_weight"]
-    sentences = [F.when(F.col("topic") == topic, _said(wording, *numbers)) for topic, wording in TOPIC_WORDING.items()]
+    numbers = ["items", "weight", "mean", "top_item", "top_weight", "values"]
+    sentences = [
+        F.when(F.col("topic") == topic, _said(": ".join(wording), *numbers)) for topic, wording in TOPIC_WORDING.items()
+    ]
     return figures.select(*_REQUEST, F.coalesce(*sentences).alias("finding"))
 
 
@@ -201,18 +206,20 @@ def _about_participants(inns: DataFrame, contracts: DataFrame, as_of: datetime,
 
 def _about_tenders(numbers: DataFrame, tables: Tables, as_of: datetime, rules: Rules) -> list[DataFrame]:
     key = ["purchase_number"]
-    _, numbers = materialize_with_keys(numbers, key)
+    numbers, wanted = materialize_with_keys(numbers, key)
     tracked, contracts, checks = (
-        lookup(tables[name], numbers, key, "left_semi") for name in ("active_purchases", "contracts", "dumping_checks")
+        lookup(tables[name], wanted, key, "left_semi") for name in ("active_purchases", "contracts", "dumping_checks")
     )
     deadline, safe_range = F.to_date("collecting_end"), ["safe_low", "safe_high"]
     terms = _said("It is tracked as %s and starts at %s RUB; its deadline is %s.", "status", "max_price", deadline)
     advice = _said("Advice, from %s niches: %s. Safe bids are %s to %s RUB.", "niches", "advice", *safe_range)
     signed = _said("Contracts signed: %s, for %s RUB.", F.count("*"), F.sum("price"))
+    discount = F.when(F.expr(USABLE_CHECK), _said("The checked discount is %s%%.", "dumping_pct"))
     return [
+        numbers.join(tracked, key, "left_anti").select(*key, F.lit("It is not tracked, so there is no advice.")),
         tracked.select(*key, terms),
         expire_purchases(tracked, as_of)[1].select(*key, F.lit("Bids are closed.")),
         bid_advice(tracked, tables["target_niches"], as_of, rules).select(*key, advice),
         contracts.groupBy(*key).agg(signed),
-        checks.where(USABLE_CHECK).select(*key, _said("The checked discount is %s%%.", "dumping_pct")),
+        numbers.join(checks, key, "left").select(*key, discount.otherwise("Its discount is not known.")),
     ]

@@ -47,7 +47,7 @@ def test_every_question_is_answered_for_the_scope_that_it_names(world):
     world.land("active_purchases", [{"purchase_number": OPEN, "region_code": 5}])
     world.land("active_purchases", [{"purchase_number": CLOSED, "max_price": 1, "collecting_end": "2026-02-01"}])
     one_contract = "Stored contracts of any date: 1. The mean price is %d.00 RUB."
-    niche = "Verified niches: 1. The busiest is A in region 5, with 5 contracts."
+    niche = "Stored niches: 1, of which 1 verified. The busiest is A in region 5 (verified), with 5 contracts."
     questions = {
         "Сколько всего контрактов?": "All regions. Stored contracts of any date: 2. The mean price is 55000.00 RUB.",
         f"Сколько контрактов у поставщика {SELLER}?": f"All regions, INN {SELLER}. {one_contract % 100_000}",
@@ -55,24 +55,26 @@ def test_every_question_is_answered_for_the_scope_that_it_names(world):
         "Контракты по 44-ФЗ, регион 2": f"Not understood: 44-фз.\nRegion 2. {one_contract % 10_000}",
         "НИШИ в 5\u00a0регионе": f"Region 5. {niche}",
         "Нас 12 человек: ниши и скидки в регионах 05, 177?": "Not understood: 177.\n"
-        f"Region 5. The tables hold no discounts for this.\nRegion 5. {niche}",
+        f"Region 5. Dumping checks, kept by market: none.\nRegion 5. {niche}",
         "В каких нишах лидирует 0000000005?": f"All regions, INN 0000000005. {niche}",
         f"Suppliers of {PAPER} in region 1": f"Region 1, code {PAPER}. Suppliers in all stored contracts: 1. "
         f"The most active is {SELLER}, with 1 contracts.",
-        "Кандидаты?": "All regions. Stored candidate suppliers: 2. The most active is b, with 9 contracts.",
+        "Кандидаты?": "All regions. Candidate suppliers, kept nationwide: 2. "
+        "The most active is b, with 9 contracts.",
         "Кто главный заказчик?": "All regions. Customers in all stored contracts: 2. "
         f"The most active is {BUYER}, with 1 contracts.",
-        "Оцени демпинг": "All regions. Tenders checked for dumping: 2. The mean discount is 12.50%.",
+        "Оцени демпинг": "All regions. Dumping checks, kept by market: 2. The mean discount is 12.50%.",
         "Сколько закупок?": "All regions. Open tracked tenders: 1. The mean starting price is 100000.00 RUB.",
         f"Оцени поставщика {SELLER}": f"All regions, INN {SELLER}. As a supplier: 1 contracts for 100000.00 RUB in 1 "
         f"regions, 1 completed and 0 terminated; the main customer is {BUYER}.",
         f"Заказчик ИНН {BUYER}": f"All regions, INN {BUYER}. As a customer, in the price band and the last 12 months: "
         f"1 contracts for 100000.00 RUB with 1 suppliers, of whom {SELLER} has 100.0%.",
         f"Стоит ли участвовать в закупке {OPEN}?": f"Tender {OPEN}. It is tracked as new and starts at 100000.00 RUB; "
-        "its deadline is unknown. Advice, from 1 niches: bid. Safe bids are 85000.00 to 95000.00 RUB.",
+        "its deadline is unknown. Advice, from 1 niches: bid. Safe bids are 85000.00 to 95000.00 RUB. "
+        "Its discount is not known.",
         f"Демпинг в №{CLOSED}?": f"Tender {CLOSED}. It is tracked as new and starts at 1.00 RUB; its deadline is "
         "2026-02-01. Bids are closed. Contracts signed: 1, for 100000.00 RUB. The checked discount is 10.0%.",
-        "9" * 19: f"Tender {'9' * 19}. The tables hold no tender for this.",
+        "9" * 19: f"Tender {'9' * 19}. It is not tracked, so there is no advice. Its discount is not known.",
         f"Стоит ли участвовать в закупке {OPEN}9?": f"Not understood: {OPEN}9.",
         f"Ниши в регионах {', '.join(map(str, range(1, 40)))}": TOO_MUCH,
         "Где центральный офис?": HELP,
