@@ -11,7 +11,6 @@ stretches of text without any such shingle are passed over. That changes no resu
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,12 +63,16 @@ class _Counters:
         """A hash's bits as counters. Long `n` holds those of bits `n`, `n + width` and so on."""
         return [F.shiftright(hash, lane).bitwiseAND(self._ones) for lane in range(self.width)]
 
-    def fingerprint(self, sums: list[Column], count: Column) -> Column:
-        """The bits for which over half of `count` hashes voted."""
+    def fingerprint(self, sums: Column, count: Column) -> Column:
+        """The bits for which over half of `count` hashes voted, from the array of their summed `votes`."""
         flag = self.width - 2
         lift = (F.lit(2**flag - 1) - F.shiftright(count, 1)) * self._ones
-        won = [F.shiftright(total + lift, flag).bitwiseAND(self._ones) for total in sums]
-        return reduce(Column.bitwiseOR, [F.shiftleft(bits, lane) for lane, bits in enumerate(won)])
+
+        def with_lane(bits: Column, total: Column) -> Column:
+            return F.shiftleft(bits, 1).bitwiseOR(F.shiftright(total + lift, flag).bitwiseAND(self._ones))
+
+        # Written out lane by lane, the generated method would be too long for the JVM to compile.
+        return F.aggregate(F.reverse(sums), F.lit(0).cast("long"), with_lane)
 
 
 @dataclass(frozen=True)
@@ -170,7 +173,7 @@ def _prepare(benchmark: DataFrame, rules: MatchRules) -> _Benchmark:
     shingles = save(lookup(uses, weights.sized, ["hash"]), extra_bytes=F.octet_length("shingle"))
 
     length = F.sum("uses").cast("int")
-    sums = [F.sum(votes * F.col("uses")) for votes in counters.votes(F.col("hash"))]
+    sums = F.array(*[F.sum(votes * F.col("uses")) for votes in counters.votes(F.col("hash"))])
     fingerprints = shingles.rows.groupBy("item").agg(
         length.alias("item_length"),
         counters.fingerprint(sums, length).alias("item_fingerprint"),
@@ -237,13 +240,14 @@ def _windows(tiles: DataFrame, items: _Benchmark, rules: MatchRules) -> DataFram
     """The windows of each tile that could verify, with their `start`, `length`, `window_weight` and `fingerprint`."""
     starts = tiles.withColumn("start", _each(F.lit(0), F.least(F.size("shingles"), F.lit(items.stride)) - 1))
     windows = starts.withColumn("length", F.explode(constant(items.lengths, "array<int>")))
-
-    def total(term: int) -> Column:
-        return F.get("sums", F.col("start") + F.col("length"))[term] - F.get("sums", F.col("start"))[term]
-
-    fingerprint = items.counters.fingerprint([total(2 + lane) for lane in range(items.counters.width)], F.col("length"))
-    promising = windows.where(F.try_divide(total(1), total(0)) >= rules.similarity)
-    return promising.withColumns({"window_weight": total(0), "fingerprint": fingerprint}).drop("sums", "shingles")
+    before, after = F.get("sums", F.col("start")), F.get("sums", F.col("start") + F.col("length"))
+    weight, known = (F.get(after, term) - F.get(before, term) for term in range(2))
+    promising = windows.where(known / weight >= rules.similarity)
+    # The one-row generator keeps the optimizer from handing a tile's whole sums on to each window's row.
+    ends = F.inline(F.array(F.struct(before.alias("before"), after.alias("after"), weight.alias("window_weight"))))
+    votes = F.slice(F.zip_with("after", "before", lambda upper, lower: upper - lower), 3, items.counters.width)
+    fingerprint = items.counters.fingerprint(votes, F.col("length"))
+    return promising.select(*_TILE, "start", "length", ends).withColumn("fingerprint", fingerprint)
 
 
 def _within_radius(windows: DataFrame, items: _Benchmark, rules: MatchRules) -> DataFrame:
