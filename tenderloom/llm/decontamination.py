@@ -71,7 +71,7 @@ class _Counters:
         def with_lane(bits: Column, total: Column) -> Column:
             return F.shiftleft(bits, 1).bitwiseOR(F.shiftright(total + lift, flag).bitwiseAND(self._ones))
 
-        # Written out lane by lane, the generated method would be too long for the JVM to compile.
+        # Written out lane by lane, the generated code is so long that it runs several times slower.
         return F.aggregate(F.reverse(sums), F.lit(0).cast("long"), with_lane)
 
 

@@ -72,6 +72,17 @@ def test_odd_items_are_found_once_or_never(spark):
     assert tuples(result, "doc_id", "contaminated", "item_ids") == expected
 
 
+def test_a_very_long_item_is_found_whole_and_not_by_its_first_half(spark):
+    item = words(1, 17_000)
+    docs = documents(spark, enumerate(map(" ".join, [words(2, 9) + item + words(3, 9), item[:8500] + words(4, 8500)])))
+    result = find_contamination(docs, spark.createDataFrame([(1, " ".join(item))], SCHEMA))
+    assert tuples(result, "doc_id", "similarity") == [(0, 1.0), (1, 0.0)]
+
+
+def test_no_documents_hold_no_items(spark):
+    assert find_contamination(documents(spark, []), spark.createDataFrame(ITEMS, SCHEMA)).collect() == []
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, odd_rows())
     kept = drop_contaminated(docs, spark.createDataFrame([], SCHEMA))
