@@ -159,15 +159,12 @@ def _word_hashes(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 def _telling_hashes(texts: pa.Array, labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes found in most texts, and for each the probability that it marks label 1."""
-    tallies, marked = [np.unique_counts(np.empty(0, np.uint64))], []
+    hashes, counts, marked = np.empty(0, np.uint64), np.empty(0, np.int32), []
     for block in _blocks(len(texts)):
-        hashes, bounds = _word_hashes(texts[block])
-        distinct = [pd.unique(own.ravel()) for own in np.split(np.stack(hashes, axis=1), bounds[1:-1])]
-        tallies.append(np.unique_counts(np.concatenate(distinct)))
+        found, bounds = _word_hashes(texts[block])
+        distinct = [pd.unique(own.ravel()) for own in np.split(np.stack(found, axis=1), bounds[1:-1])]
+        hashes, counts = _tallied(hashes, counts, np.concatenate(distinct))
         marked += [own for own, label in zip(distinct, labels[block]) if label]
-    hashes, counts = map(np.concatenate, zip(*tallies))
-    places, hashes = pd.factorize(hashes)
-    counts = np.bincount(places, counts)
     kept = np.sort(np.argsort(-counts, kind="stable")[: min(most, np.count_nonzero(counts > 1))])
     hashes, counts = hashes[kept], counts[kept]
 
@@ -189,6 +186,15 @@ def _telling_hashes(texts: pa.Array, labels: np.ndarray, most: int) -> tuple[np.
     return hashes, evidence
 
 
+def _tallied(values: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values and their counts, after counting some more."""
+    more, more_counts = np.unique_counts(more)
+    places = values.searchsorted(more)
+    is_new = places == values.searchsorted(more, "right")
+    counts[places[~is_new]] += more_counts[~is_new]
+    return np.insert(values, places[is_new], more[is_new]), np.insert(counts, places[is_new], more_counts[is_new])
+
+
 def _blocks(count: int) -> list[slice]:
     return [slice(start, start + _TEXTS_PER_BLOCK) for start in range(0, count, _TEXTS_PER_BLOCK)]
 
