@@ -59,7 +59,9 @@ def predict_codes(model: DataFrame, tenders: DataFrame, key: str = "purchase_num
 
 
 def place_in_markets(model: DataFrame, tenders: DataFrame, markets: DataFrame, min_confidence: float) -> DataFrame:
-    """The tenders whose region and confidently predicted code form one of `markets`."""
+    """Each tender's predicted code; it `is_match` if the prediction is confident and forms one of `markets`."""
     predicted = predict_codes(model, tenders).withColumnRenamed("predicted_code", "ktru_code")
-    placed = lookup(predicted.where(F.col("confidence") >= min_confidence), markets, MARKET_KEY, "left_semi")
-    return placed.select("purchase_number", *MARKET_KEY, "confidence", "max_price", "collecting_end", "subject")
+    placed = lookup(predicted, markets.withColumn("is_listed", F.lit(True)), MARKET_KEY, "left")
+    is_match = (F.col("is_listed") & (F.col("confidence") >= min_confidence)).eqNullSafe(True).alias("is_match")
+    terms = ["max_price", "collecting_end", "subject"]
+    return placed.select("purchase_number", *MARKET_KEY, "confidence", is_match, *terms)

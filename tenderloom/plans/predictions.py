@@ -88,7 +88,7 @@ def predict_notice_code(spark: SparkSession, data_dir: str, run: Run = Run()) ->
 def match_uncoded_notices(
     spark: SparkSession, data_dir: str, run: Run = Run(), *, min_confidence: float = 0.5
 ) -> DataFrame:
-    """Find the open tenders that came without codes but whose subject places them in a verified niche.
+    """Predict the code of each open tender that came without one, and mark those that fall in a verified niche.
 
     Uses the stored code model, or one fitted on the spot if none is stored.
     """

@@ -65,7 +65,10 @@ def test_an_uncoded_tender_is_placed_by_its_subject(world):
     world.land("contracts", [{"subject": "office paper"}, {"subject": "office chairs", "ktru": ["B"]}] * 3)
     world.land("notices", [{"object_info": text, "ktru": [""]} for text in ("Paper", "chairs", "office", None)])
     world.land("notices", [{"object_info": "coded paper"}, {"object_info": "far paper", "ktru": None, "region": "2"}])
-    assert values(world.run("match_uncoded_notices"), "subject", "ktru_code") == [("Paper", "A")]
+    world.land("notices", [{"object_info": "closed paper", "ktru": None, "collecting_finished_at": "2026-02-28"}])
+    predicted = world.run("match_uncoded_notices")
+    assert values(predicted, "subject") == ["", "Paper", "chairs", "far paper", "office"]
+    assert values(predicted.where("is_match"), "subject", "ktru_code") == [("Paper", "A")]
 
 
 def test_a_contracts_own_award_does_not_change_any_predicted_discount(twins):

@@ -80,3 +80,17 @@ def test_partners_in_huge_overlapping_teams_are_counted_without_listing_pairs(wo
     expected = {inn: (29_999 if 10_000 <= n < 20_000 else 19_999) + (n % 10 == 0) for n, inn in enumerate(members)}
     expected |= {f"mate of {inn}": 1 for inn in members[::10]} | {"s00003": 20_000, "s29999": 20_000}
     assert dict(world.run("supplier_groups").select("inn", "partners").collect()) == expected
+
+
+def test_the_producer_rule_is_judged_by_each_suppliers_latest_decided_review(world):
+    groups = {"maker": "1112", "reseller": "1122", "newcomer": "11"}
+    world.land("supplier_candidates", [{"inn": inn, "ktru_code": "10.1"} for inn in groups])
+    world.land("contracts", [{"suppliers": [inn], "okpd2": [f"10.{n}"]} for inn in groups for n in groups[inn]])
+    reviews = [("maker", False), ("maker", True), ("maker", None), ("reseller", False), ("newcomer", True)]
+    world.land("supplier_reviews", [{"inn": inn, "is_producer": finding} for inn, finding in reviews])
+    assert values(world.run("calibrate_producer_rule", focuses=(50, 51, 75, 76))) == [
+        (50, 2, 1, 0, 1, "50.0", False),
+        (51, 2, 1, 0, 0, "100.0", True),
+        (75, 2, 1, 0, 0, "100.0", False),
+        (76, 2, 1, 1, 0, "50.0", False),
+    ]
