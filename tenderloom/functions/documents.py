@@ -15,15 +15,15 @@ from tenderloom.schemas import TEXT_LIST
 _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 _END_MARK = "end of document"
 
-# Unicode reserves this character for a program's own use.
-_NUMBER_MARK = "\ufdd0"
+# Unicode reserves the outer characters for a program's own use.
+_NUMBER_MARK = "\ufdd0long number\ufdd1"
 
 # A variant has 38 digits, and holds a number with an exponent as a double.
 _TOO_LONG = r"[0-9.]{39}|[0-9.]{16,}[eE]|[0-9.]+[eE][+-]?[0-9]{3}"
-_MAY_BE_TOO_LONG = r"[0-9](?:[0-9.]{38}|[eE])"
+_MAY_BE_TOO_LONG = r"[0-9](?<![0-9]{2})(?:[0-9.]{38}|[0-9]*+[eE])"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_UP_TO_LONG_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|(?!-?(?:{_TOO_LONG})){_NUMBER})*+)({_NUMBER})'
+_UP_TO_LONG_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|(?!-?(?:{_TOO_LONG})){_NUMBER})*+)((?>{_NUMBER}))(?!\s*:)'
 
 
 @dataclass(frozen=True)

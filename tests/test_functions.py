@@ -86,7 +86,7 @@ def test_a_number_of_any_length_stays_a_number_and_text_is_left_alone(spark):
     digits = "1234567890" * 4
     record = f'{{"a":"\\":{digits},","b":[{digits},2.5],"c":-0.{digits},"d":"{"x" * 100_000}"}}'
     document = documents.DOCUMENT
-    check_on_json(spark, document.json(), {record: record, f"[0{digits}]": None})
+    check_on_json(spark, document.json(), {record: record, f"[0{digits}]": None, f"{{{digits}:1}}": None})
     check_on_json(spark, document["b"].texts(), {record: [digits, "2.5"]})
     check_on_json(spark, F.array(document["a"].is_string(), document["c"].is_string()), {record: [True, False]})
 
