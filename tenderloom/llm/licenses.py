@@ -24,6 +24,9 @@ from tenderloom.operators.ranking import top_rows
 
 UNKNOWN = "unknown"
 
+# Every line feed, except one that wraps a long line in the middle of a sentence.
+_PARAGRAPH_END = r"\n(?<![^\n]{40}[^.!?\s][ \t\r]{0,3}\n)"
+
 _EXAMPLES_PER_CLASS, _LONG_EXAMPLE = 240, 32
 _CALIBRATION_SHARE, _DROPPED_SHARE = 1 / 5, 1 / 10
 
@@ -74,11 +77,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the sorted `licenses` confirmed in a text, the likeliest of them as `license`, and all `notices`.
 
-    A paragraph is a line. A notice is a `paragraph` number with a `family` whose `probability` is at
-    least `min_probability`. Its `containment` is the largest share of a template's bigrams found
-    there, and it is `confirmed` from `min_containment` on. Ties go to the first family by name. A
-    text without a confirmed notice, also a null or empty one, has license "unknown". Repeated rows
-    get the same result.
+    A paragraph is a line, with those that its sentences wrap onto. A notice is a `paragraph` number
+    with a `family` whose `probability` is at least `min_probability`. Its `containment` is the largest
+    share of a template's bigrams found there, and it is `confirmed` from `min_containment` on. Ties
+    go to the first family by name. A text without a confirmed notice, also a null or empty one, has
+    license "unknown". Repeated rows get the same result.
     """
     paragraphs = _paragraphs(keyed_texts(docs), model.vocabulary)
     # A paragraph without any known bigram holds no part of a template, and stays unknown.
@@ -157,7 +160,7 @@ def _known_grams(vocabulary: list[str]) -> Column:
 
 
 def _paragraphs(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    lines = texts.select(*KEY, F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "line"))
     words = lines.select(*KEY, "paragraph", folded_words(F.col("line")).alias("words"))
     return words.select(*KEY, "paragraph", _known_grams(vocabulary).alias("grams"))
 

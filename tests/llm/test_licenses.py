@@ -1,3 +1,5 @@
+import textwrap
+
 import pytest
 
 from tenderloom.llm.licenses import scan_licenses, train_license_model
@@ -51,7 +53,7 @@ def test_unseen_notices_are_confirmed_and_everything_else_is_unknown(spark, many
 
 
 def test_every_notice_is_listed_with_its_paragraph_and_only_a_template_confirms_it(spark, model):
-    text = f"{NOTICES[0][1]}\n\n{NOTICES[6][1]}\nRedistribution and use in source and binary forms"
+    text = f"{NOTICES[0][1]}\n\n{NOTICES[6][1]}.\nRedistribution and use in source and binary forms"
     result = scan_licenses(documents(spark, [(1, text), (2, text), (2, text)]), model).collect()
     assert len(result) == 3 and all(row["notices"] == result[0]["notices"] for row in result)
     assert result[0]["licenses"] == ["GPL", "MIT"]
@@ -59,6 +61,22 @@ def test_every_notice_is_listed_with_its_paragraph_and_only_a_template_confirms_
     assert listed == [(0, "MIT", True), (2, "GPL", True), (3, "BSD", False)]
 
 
+def test_standard_texts_are_confirmed_across_wrapped_comment_lines(spark, model):
+    texts = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell.",
+        "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met:",
+        "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version.",
+    }
+    wrapped = ["\r\n".join(textwrap.wrap(text, 64, subsequent_indent=" * ")) for text in texts.values()]
+    result = scan_licenses(documents(spark, enumerate(wrapped)), model)
+    assert tuples(result, "doc_id", "license") == list(enumerate(texts))
+
+
 def test_no_documents_still_train_a_model(spark):
     nothing = documents(spark, [])
     assert scan_licenses(nothing, train_license_model(nothing)).collect() == []
