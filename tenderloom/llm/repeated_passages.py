@@ -7,7 +7,8 @@ one anchor, and segments are dealt to tasks by anchor. Each task builds the Burr
 and common prefixes of its segments column by column, in files of the shared folder.
 
 Before any text is shuffled, segments that are alone on their anchor are dropped, and equal segments
-are counted and stand in for each other. Neither step changes the result.
+are counted and stand in for each other. A segment with copies is repeated as a whole, so an anchor
+is sorted only if one of its segments has none. None of this changes the result.
 """
 
 from collections.abc import Iterator
@@ -52,18 +53,21 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame
     copies = shared.rows.groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.max("contested").alias("contested"), F.min(F.struct(*_RUN)).alias("first")
     )
-    copies = save(copies.select("anchor", "digest", "copies", "contested", "first.*")).rows
-    copied = copies.where(F.col("copies") > 1).select("anchor", "digest")
+    copies = save(copies.select("anchor", "digest", "copies", "contested", "first.*"))
+    copied = copies.rows.where(F.col("copies") > 1).select("anchor", "digest")
     whole = lookup(shared.rows, copied, ["anchor", "digest"], "left_semi")
-    parts = _repeated_parts(_with_content(copies.where("contested"), texts, min_bytes), min_bytes)
+    contested = copies.rows.where("contested")
+    undecided = lookup(contested, contested.where(F.col("copies") == 1).select("anchor").distinct(), ["anchor"])
+    variants = _with_content(undecided, texts, min_bytes)
 
-    runs = whole.select(*_RUN).union(parts).groupBy(*KEY)
+    runs = whole.select(*_RUN).union(_repeated_parts(variants, min_bytes)).groupBy(*KEY)
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("windows")
     spans = save(
         runs.agg(F.collect_list(packed).alias("runs")).select(*KEY, _merged(F.col("runs"), min_bytes).alias("spans")),
         extra_bytes=32 * F.size("spans"),
     )
-    shared.discard()
+    for table in (shared, copies, variants):
+        table.discard()
     return with_facts(docs, spans.sized, lambda found: _cut(found["spans"]))
 
 
@@ -93,12 +97,15 @@ def _segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.
         owners = offsets.searchsorted(cuts[:-1], "right") - 1
         lengths = np.where(cuts[:-1] < last_windows[owners], np.diff(cuts), 0)
         ends = cuts[:-1] + lengths
-        periodic = sightings.searchsorted(ends + reach - 1) - sightings.searchsorted(cuts[:-1]) > 0
-
-        # Only periodic text has runs longer than the reach of one anchor. They are cut to that length.
-        runs, pieces = enumerate_pieces(-(-lengths // reach))
-        starts, owners = cuts[runs] + pieces * reach, owners[runs]
-        windows = np.minimum(reach, ends[runs] - starts)
+        first = sightings.searchsorted(cuts[:-1])
+        periodic = sightings.searchsorted(ends + reach - 1) > first
+
+        # Only periodic text has runs longer than one anchor reaches. Cut at whole periods, their pieces are equal.
+        periods = np.append(np.diff(sightings), [reach, reach])[first].clip(max=reach)
+        steps = np.where(lengths > reach, reach // periods * periods, reach)
+        runs, pieces = enumerate_pieces(-(-lengths // steps))
+        starts, owners = cuts[runs] + pieces * steps[runs], owners[runs]
+        windows = np.minimum(steps[runs], ends[runs] - starts)
         view, spans = data.tobytes(), zip(starts.tolist(), (starts + windows - 1 + min_bytes).tolist())
         digests = np.array([xxhash.xxh3_64_intdigest(view[start:end]) for start, end in spans], np.uint64)
         yield pa.record_batch(
