@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+Strings = pa.Array | pa.ChunkedArray
+
 # The rows in which a task emits a vector for `tables.sum_vectors`.
 VECTOR_SLICES = "start int, amounts binary"
 _SLICE_LENGTH = 2048
@@ -46,7 +48,7 @@ class Words:
         return binary_array(self.data[self.data != ord(" ")], offsets_of(self.ends - self.starts))
 
 
-def split_words(texts: pa.Array, folding: bytes = AT_WHITESPACE) -> Words:
+def split_words(texts: Strings, folding: bytes = AT_WHITESPACE) -> Words:
     """Split texts without nulls into lower-case words."""
     data, offsets = flat_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" "))
     folded = np.frombuffer(data.tobytes().translate(folding), np.uint8)
@@ -55,9 +57,9 @@ def split_words(texts: pa.Array, folding: bytes = AT_WHITESPACE) -> Words:
     return Words(folded, starts, ends, starts.searchsorted(offsets))
 
 
-def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(values: Strings) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings without nulls, end to end, and the offsets at which they meet."""
-    values = values.cast(pa.binary())
+    values = (values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values).cast(pa.binary())
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset).astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

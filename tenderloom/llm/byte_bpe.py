@@ -9,7 +9,7 @@ import base64
 import heapq
 from array import array
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -90,9 +90,9 @@ class BytePairCodec:
         """The ids of each pre-token, packed as 32-bit integers."""
         places = self._whole_tokens.find(pre_tokens)
         missed = np.flatnonzero(places < 0)
-        remembered, merge = self._remembered_merge, self._merge
+        remembered = self._remembered_merge
         merged = [
-            remembered(piece) if len(piece) <= _REMEMBERED_BYTES else merge(piece)
+            remembered(piece) if len(piece) <= _REMEMBERED_BYTES else _merge(self._ranks, piece)
             for piece in pre_tokens.take(missed).to_pylist()
         ]
         whole = binary_array(self._ids.view(np.uint8), 4 * np.arange(len(self._ids) + 1))
@@ -101,29 +101,30 @@ class BytePairCodec:
 
     @cached_property
     def _remembered_merge(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_REMEMBERED)(self._merge)
-
-    def _merge(self, piece: bytes) -> bytes:
-        """Join neighbouring parts, lowest rank first and leftmost among equals, until no pair is a token.
-
-        A part is known by its first byte, and linked to where it `ends` and to the part `before` it.
-        A heap entry is stale unless its span still consists of exactly two parts.
-        """
-        rank_of, size = self._ranks.get, len(piece)
-        ends, before = [*range(1, size + 1), -1], list(range(-1, size))
-        heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-        heapq.heapify(heap)
-        while heap:
-            _, start, end = heapq.heappop(heap)
-            middle = ends[start]
-            if middle < 0 or ends[middle] != end:
-                continue
-            ends[start], ends[middle], before[end] = end, -1, start
-            if start and (rank := rank_of(piece[before[start] : end])) is not None:
-                heapq.heappush(heap, (rank, before[start], end))
-            if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-                heapq.heappush(heap, (rank, start, ends[end]))
-        return array("i", [rank_of(piece[start:end]) for start, end in enumerate(ends) if end > 0]).tobytes()
+        return lru_cache(_REMEMBERED)(partial(_merge, self._ranks))
+
+
+def _merge(ranks: dict[bytes, int], piece: bytes) -> bytes:
+    """Join neighbouring parts, lowest rank first and leftmost among equals, until no pair is a token.
+
+    A part is known by its first byte, and linked to where it `ends` and to the part `before` it.
+    A heap entry is stale unless its span still consists of exactly two parts.
+    """
+    rank_of, size = ranks.get, len(piece)
+    ends, before = [*range(1, size + 1), -1], list(range(-1, size))
+    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+    heapq.heapify(heap)
+    while heap:
+        _, start, end = heapq.heappop(heap)
+        middle = ends[start]
+        if middle < 0 or ends[middle] != end:
+            continue
+        ends[start], ends[middle], before[end] = end, -1, start
+        if start and (rank := rank_of(piece[before[start] : end])) is not None:
+            heapq.heappush(heap, (rank, before[start], end))
+        if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
+            heapq.heappush(heap, (rank, start, ends[end]))
+    return array("i", [rank_of(piece[start:end]) for start, end in enumerate(ends) if end > 0]).tobytes()
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -12,10 +12,9 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 
 from tenderloom.llm.adam import Adam, Weights
-from tenderloom.llm.arrays import folding_table, hash_spans, offsets_of, owners_of, run_starts, split_words
+from tenderloom.llm.arrays import Strings, folding_table, hash_spans, offsets_of, owners_of, run_starts, split_words
 
 _AT_PUNCTUATION = folding_table(string.whitespace + string.punctuation)
 
@@ -52,7 +51,7 @@ class ConvolutionalClassifier:
     widths: tuple[int, ...]
     weights: Weights
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
+    def probabilities(self, texts: Strings) -> np.ndarray:
         """For each text, the probability of label 1."""
         rows, bounds = self.embedding_rows(texts)
         pooled = np.zeros((len(texts), len(self.weights["output"])))
@@ -66,7 +65,7 @@ class ConvolutionalClassifier:
             pooled[present] = np.maximum(pooled[present], np.maximum.reduceat(responses, firsts, axis=1).T)
         return self._output(pooled)
 
-    def embedding_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def embedding_rows(self, texts: Strings) -> tuple[np.ndarray, np.ndarray]:
         """The embedding rows at each position, and the bounds of the texts, each of which ends in blank positions."""
         hashes, bounds = _word_hashes(texts)
         padding = max(self.widths)
@@ -122,7 +121,7 @@ class ConvolutionalClassifier:
         return _sigmoid(pooled.astype(np.float64) @ self.weights["output"] + self.weights["output_bias"])
 
 
-def fit_classifier(texts: pa.Array, labels: np.ndarray, settings: ConvolutionSettings) -> ConvolutionalClassifier:
+def fit_classifier(texts: Strings, labels: np.ndarray, settings: ConvolutionSettings) -> ConvolutionalClassifier:
     """Train on texts with labels 0 and 1. Without any, every text gets the same low probability."""
     random = np.random.default_rng(settings.seed)
     hashes, evidence = _telling_hashes(texts, labels, settings.embeddings)
@@ -146,7 +145,7 @@ def fit_classifier(texts: pa.Array, labels: np.ndarray, settings: ConvolutionSet
     return model
 
 
-def _word_hashes(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+def _word_hashes(texts: Strings) -> tuple[list[np.ndarray], np.ndarray]:
     """The hashes of all words and of each length of stem, and the bounds of the texts."""
     words = split_words(texts, _AT_PUNCTUATION)
     hashes = [words.hashes()]
@@ -157,7 +156,7 @@ def _word_hashes(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return hashes, words.bounds
 
 
-def _telling_hashes(texts: pa.Array, labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_hashes(texts: Strings, labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes found in most texts, and for each the probability that it marks label 1."""
     hashes, counts, marked = np.empty(0, np.uint64), np.empty(0, np.int32), []
     for block in _blocks(len(texts)):

@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,9 @@ _END_WORD = b""
 
 _BEGINNING_BYTES = 3
 
+# More texts at once mean fewer partial counts, and more of them advance in each step of the network.
+_BATCHES_AT_ONCE = 4
+
 # The copies are averaged after these shares of the documents: often while they change fast, then seldom.
 _AVERAGED_AFTER = (0, 1 / 16, 1 / 4, 1)
 
@@ -135,6 +138,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE))
+
+
 def _read(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
     """The distinct words of some texts, which of them each token is, and the bounds of the texts."""
     words = split_words(texts)
@@ -145,7 +152,7 @@ def _read(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _gathered(batches):
         words, places, _ = _read(batch["text"])
         yield pa.record_batch({"word": words, "n": np.bincount(places, minlength=len(words))})
 
@@ -199,7 +206,7 @@ def _train_copy(
     start = network.flattened()
     copy, read = network.with_flattened(start), 0
     optimizer = Adam(copy.weights, damping=1e-5)
-    for batch in batches:
+    for batch in _gathered(batches):
         words, places, _ = _read(batch["text"])
         rate = settings.learning_rate / math.sqrt(1 + read / 2**18)
         copy.train(lexicon.value.tokens(words)[places], optimizer, settings.window, rate)
@@ -212,7 +219,7 @@ def _score_texts(
     batches: Iterator[pa.RecordBatch], network: RecurrentNetwork, lexicon: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     known = lexicon.value
-    for batch in batches:
+    for batch in _gathered(batches):
         words, places, bounds = _read(batch["text"])
         tokens = known.tokens(words)
         counts = np.append(known.counts, 0)[pc.index_in(words, known.frequent).fill_null(-1).to_numpy()]

@@ -6,7 +6,6 @@ The thresholds are calibrated on all the other labelled documents. Applying both
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -58,7 +57,8 @@ def train_toxicity(
     fittable = known.rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(_RESERVED)) != 0)
     drawn = save(bounded_sample(fittable, "doc_id", max_examples))
     examples = _within_bytes(texts.join(drawn.sized, "doc_id"), max_example_bytes)
-    classifier = spark.sparkContext.broadcast(fit_classifier(*_collected(examples), settings))
+    sample = examples.orderBy("doc_id").select("text", "toxic").toArrow()
+    classifier = spark.sparkContext.broadcast(fit_classifier(sample["text"], sample["toxic"].to_numpy(), settings))
 
     unseen = save(known.rows.join(examples.select("doc_id"), "doc_id", "left_anti"))
     scored = texts.join(unseen.sized, "doc_id").select("lang", "toxic", _score(classifier).alias("score"))
@@ -75,11 +75,6 @@ def _within_bytes(drawn: DataFrame, limit: int) -> DataFrame:
     return single.join(chosen, "doc_id", "left_semi")
 
 
-def _collected(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    sample = examples.select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
-    return sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-
-
 def calibrate(scored: DataFrame, default_threshold: float) -> DataFrame:
     """For each `lang` of rows with `score` and `toxic`, the `threshold` that makes the fewest errors.
 

@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 from tenderloom.session import configure, scratch_folder
 from tenderloom.sources.files import file_system, hadoop_path
 
-# A task needs about twenty times its batch of text as working memory.
-BATCH_BYTES = 8 * 2**20
+# A task needs some twenty times its batch of text as working memory.
+BATCH_BYTES = 2 * 2**20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
