@@ -12,15 +12,17 @@ is sorted only if one of its segments has none. None of this changes the result.
 """
 
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.llm.arrays import enumerate_pieces, flat_bytes, list_array, run_starts, whole_groups
+from tenderloom.llm.anchors import cut_at_anchors
+from tenderloom.llm.arrays import flat_bytes, list_array, run_starts, whole_groups
 from tenderloom.llm.collection_bwt import CollectionIndex, working_folder
 from tenderloom.llm.documents import KEY, keyed_texts, whole_text, with_facts
 from tenderloom.llm.tables import Saved, save, task_count
@@ -31,8 +33,7 @@ from tenderloom.session import checkpoint_folder
 # Segments are sorted about this many at a time. An anchor with more different ones is spread over all tasks.
 SEGMENTS_PER_COLLECTION = 4096
 
-_SEGMENTS_PER_TASK, _WINDOWS_PER_BLOCK = 2**14, 2**15
-_HASH_BASE = 0x9E3779B97F4A7C15
+_SEGMENTS_PER_TASK = 2**15
 
 # A run of consecutive windows, which covers `windows - 1 + min_bytes` bytes from `start`.
 _RUN = [*KEY, "start", "windows"]
@@ -59,14 +60,15 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame
     contested = copies.rows.where("contested")
     undecided = lookup(contested, contested.where(F.col("copies") == 1).select("anchor").distinct(), ["anchor"])
     variants = _with_content(undecided, texts, min_bytes)
+    parts = save(_repeated_parts(variants, min_bytes))
 
-    runs = whole.select(*_RUN).union(_repeated_parts(variants, min_bytes)).groupBy(*KEY)
+    runs = whole.select(*_RUN).union(parts.rows).groupBy(*KEY)
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("windows")
     spans = save(
         runs.agg(F.collect_list(packed).alias("runs")).select(*KEY, _merged(F.col("runs"), min_bytes).alias("spans")),
         extra_bytes=32 * F.size("spans"),
     )
-    for table in (shared, copies, variants):
+    for table in (shared, copies, variants, parts):
         table.discard()
     return with_facts(docs, spans.sized, lambda found: _cut(found["spans"]))
 
@@ -85,71 +87,19 @@ def _shared_segments(texts: DataFrame, min_bytes: int) -> Saved:
 
 
 def _segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut texts where the anchor changes. A segment is `periodic` if its anchor occurs more than once in it."""
-    reach = min_bytes // 2 + 1
     for batch in batches:
         data, offsets = flat_bytes(batch["text"])
-        if len(data) < min_bytes:
-            continue
-        changes, anchors, sightings = _anchor_runs(data, min_bytes, reach)
-        last_windows = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
-        cuts = np.unique(np.concatenate([changes, offsets, last_windows]))
-        owners = offsets.searchsorted(cuts[:-1], "right") - 1
-        lengths = np.where(cuts[:-1] < last_windows[owners], np.diff(cuts), 0)
-        ends = cuts[:-1] + lengths
-        first = sightings.searchsorted(cuts[:-1])
-        periodic = sightings.searchsorted(ends + reach - 1) > first
-
-        # Only periodic text has runs longer than one anchor reaches. Cut at whole periods, their pieces are equal.
-        periods = np.append(np.diff(sightings), [reach, reach])[first].clip(max=reach)
-        steps = np.where(lengths > reach, reach // periods * periods, reach)
-        runs, pieces = enumerate_pieces(-(-lengths // steps))
-        starts, owners = cuts[runs] + pieces * steps[runs], owners[runs]
-        windows = np.minimum(steps[runs], ends[runs] - starts)
-        view, spans = data.tobytes(), zip(starts.tolist(), (starts + windows - 1 + min_bytes).tolist())
-        digests = np.array([xxhash.xxh3_64_intdigest(view[start:end]) for start, end in spans], np.uint64)
+        cut, view = cut_at_anchors(data, offsets, min_bytes, reach=min_bytes // 2 + 1), data.tobytes()
+        spans = zip(cut.starts.tolist(), cut.ends.tolist())
+        digests = [xxhash.xxh3_64_intdigest(view[start:end]) for start, end in spans]
+        windows = cut.ends - cut.starts - min_bytes + 1
         yield pa.record_batch(
-            {name: batch[name].take(owners) for name in KEY}
-            | {"start": (starts - offsets[owners]).astype(np.int32), "windows": windows.astype(np.int32)}
-            | {"anchor": anchors[changes.searchsorted(starts, "right") - 1].view(np.int64)}
-            | {"digest": digests.view(np.int64), "periodic": periodic[runs]}
+            {name: batch[name].take(cut.owners) for name in KEY}
+            | {"start": (cut.starts - offsets[cut.owners]).astype(np.int32), "windows": windows.astype(np.int32)}
+            | {"anchor": cut.anchors, "digest": np.array(digests, np.uint64).view(np.int64), "periodic": cut.periodic}
         )
 
 
-def _anchor_runs(data: np.ndarray, min_bytes: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The windows at which the anchor changes, the new anchors, and where an anchor is about to occur again.
-
-    A window's anchor is the least rolling hash of the `reach` substrings that it holds.
-    """
-    length = min_bytes - reach + 1
-    powers, inverses = _powers(_WINDOWS_PER_BLOCK + 2 * min_bytes + 1)
-    changes, anchors, sightings = [], [], []
-    windows = len(data) - min_bytes + 1
-    for start in range(0, len(data) - length + 1, _WINDOWS_PER_BLOCK):
-        block = data[start : start + _WINDOWS_PER_BLOCK + min_bytes]
-        sums = np.cumulative_sum(block * powers[: len(block)], include_initial=True)
-        hashes = (sums[length:] - sums[:-length]) * inverses[: len(sums) - length]
-        least, covered = np.append(hashes, np.full(reach, 2**64 - 1, np.uint64)), 1
-        while covered < reach:
-            step = min(covered, reach - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        own = min(_WINDOWS_PER_BLOCK, len(hashes))
-        changed = 1 + np.flatnonzero(least[1 : own + 1] != least[:own])
-        changed = np.append(0, changed) if start == 0 else changed
-        changed = changed[start + changed < windows]
-        changes.append(start + changed)
-        anchors.append(least[changed])
-        sightings.append(start + np.flatnonzero(hashes[:own] == least[1 : own + 1]))
-    return np.concatenate(changes), np.concatenate(anchors), np.concatenate(sightings)
-
-
-@cache
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The powers of the hash base from the second on, and those of its inverse from the first, modulo 2^64."""
-    inverse = pow(_HASH_BASE, -1, 2**64)
-    return np.full(count + 1, _HASH_BASE, np.uint64).cumprod()[1:], np.full(count, inverse, np.uint64).cumprod()
-
-
 def _with_content(variants: DataFrame, texts: DataFrame, min_bytes: int) -> Saved:
     """Fetch the bytes of each different segment from the first text that holds it."""
     wanted = variants.groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("segments"))
@@ -181,9 +131,37 @@ def _repeated_parts(variants: Saved, min_bytes: int) -> DataFrame:
     return runs.union(lookup(windows, repeated, ["digest"], "left_semi").select(*KEY, "start", F.lit(1)))
 
 
+def _trimmed(segments: pa.Table, min_bytes: int) -> pa.Table:
+    """The segments without the windows at either end that are alone on a longer anchor, shortest `group` first.
+
+    Every column costs a pass over the whole collection, so segments of like length are best sorted together.
+    """
+    data, offsets = flat_bytes(segments["content"])
+    cut = cut_at_anchors(data, offsets, min_bytes, reach=min_bytes // 8 + 1)
+    pieces = pd.DataFrame(cut._asdict())
+    shared = pieces[pieces.duplicated("anchors", keep=False) | pieces["periodic"]]
+    spans = shared.groupby("owners").agg(start=("starts", "min"), end=("ends", "max"))
+    owners, starts, ends = spans.index.to_numpy(), spans["start"].to_numpy(), spans["end"].to_numpy()
+
+    kept, view = segments.take(owners), data.tobytes()
+    anchors = pd.factorize(kept["anchor"].to_numpy())[0]
+    longest = pd.Series(ends - starts).groupby(anchors).transform("max").to_numpy()
+    columns = {
+        "start": kept["start"].to_numpy() + starts - offsets[owners],
+        "content": pa.array([view[start:end] for start, end in zip(starts, ends)], pa.binary()),
+        "group": longest << 32 | anchors,
+    }
+    return pa.table({name: kept[name] for name in KEY} | columns).sort_by("group")
+
+
+def _collections(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Table]:
+    for segments in whole_groups(batches, "anchor", 2 * _SEGMENTS_PER_TASK):
+        yield from whole_groups(_trimmed(segments, min_bytes).to_batches(), "group", SEGMENTS_PER_COLLECTION)
+
+
 def _sort_suffixes(batches: Iterator[pa.RecordBatch], min_bytes: int, folder: str) -> Iterator[pa.RecordBatch]:
-    for segments in whole_groups(batches, "anchor", SEGMENTS_PER_COLLECTION):
-        data, offsets = flat_bytes(segments["content"].combine_chunks())
+    for segments in _collections(batches, min_bytes):
+        data, offsets = flat_bytes(segments["content"])
         with working_folder(folder) as files:
             repeated = CollectionIndex(data, offsets, min_bytes, files).repeated()
         changes = run_starts(repeated)

@@ -1,13 +1,14 @@
 import os
 import random
-from collections import Counter
-from itertools import groupby
+from collections import Counter, defaultdict
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tenderloom.llm import collection_bwt, repeated_passages
+from tenderloom.llm import anchors, collection_bwt, repeated_passages
+from tenderloom.llm.anchors import cut_at_anchors
 from tenderloom.llm.arrays import flat_bytes
 from tenderloom.llm.collection_bwt import CollectionIndex, working_folder
 from tenderloom.llm.repeated_passages import remove_repeated_passages
@@ -53,6 +54,23 @@ def test_the_transform_and_common_prefixes_are_those_of_sorting_all_suffixes(tmp
     assert not list((tmp_path / "shared folder").iterdir())
 
 
+@pytest.mark.parametrize("length, reach", [(40, 21), (40, 6), (9, 5), (3, 1)])
+def test_every_window_lies_in_one_segment_and_equal_ones_cannot_hide(monkeypatch, length, reach):
+    monkeypatch.setattr(anchors, "_WINDOWS_PER_BLOCK", 97)
+    choose = random.Random(reach)
+    periods = [bytes(choose.choices(b"abc", k=choose.randint(1, 30))) for _ in range(400)]
+    data, offsets = flat_bytes(pa.array([(period * 90)[: choose.randint(0, 90)] for period in periods]))
+    homes = defaultdict(list)
+    for number, (_, start, end, anchor, periodic) in enumerate(zip(*cut_at_anchors(data, offsets, length, reach))):
+        for at in range(start, end - length + 1):
+            homes[data[at : at + length].tobytes()].append((at, number, anchor, periodic))
+    expected = [at for start, end in pairwise(offsets) for at in range(start, end - length + 1)]
+    assert sorted(at for own in homes.values() for at, *_ in own) == expected
+    for own in homes.values():
+        assert len({anchor for _, _, anchor, _ in own}) == 1
+        assert all(left[3] for left, right in pairwise(own) if left[1] == right[1])
+
+
 def test_passages_of_200_bytes_go_and_shorter_ones_stay(spark, many_partitions):
     passage = "".join(random.Random(0).choices("abcdefgh ", k=1000))
     rows = [
