@@ -37,7 +37,7 @@ from tenderloom.llm.prefix_filter import (
     POSTING,
     TOKEN_BITS,
     Threshold,
-    count_words,
+    counters_of,
     earlier_candidates,
     postings_of,
     signatures,
@@ -53,7 +53,10 @@ POSTINGS_PER_CELL = 2**15
 # The partners that a posting proposes before its line falls back on the exhaustive comparison.
 FIRST_PARTNERS = 2
 
-_POSTINGS_PER_TASK, _POSTINGS_PER_BUCKET = 2**19, 2**15
+_POSTINGS_PER_TASK, _POSTINGS_PER_BUCKET = 2**18, 2**15
+
+# The arrays of so many texts usually fit in the processor's cache.
+_TEXTS_PER_BLOCK = 256
 
 # One line in so many is read to estimate which words are crowded. They are noted in a table of fixed size.
 _CROWD_SAMPLING, _SLOTS = 64, 2**19
@@ -127,12 +130,20 @@ def _first_of_each_word_set(texts: DataFrame, threshold: Threshold) -> Saved:
     return save(first_per_group(signed, digests, _LINE).drop(*digests), postings=F.sum(F.size("prefix")))
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, _TEXTS_PER_BLOCK) for start in range(0, len(batch), _TEXTS_PER_BLOCK))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield vector_slices(sum((count_words(batch["text"]) for batch in batches), np.zeros(COUNTERS, np.int64)))
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in _in_blocks(batches):
+        np.add.at(counts, counters_of(batch["text"]), 1)
+    yield vector_slices(counts)
 
 
 def _sign(batches: Iterator[pa.RecordBatch], counts: Broadcast, threshold: Threshold) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _in_blocks(batches):
         lines = pc.split_pattern(batch["text"], "\n")
         owners, numbers = enumerate_pieces(lines.value_lengths().to_numpy())
         places = batch["text_hash"].to_numpy().astype(np.int64)[owners] << _NUMBER_BITS | numbers
@@ -146,11 +157,12 @@ def _matched_lines(lines: Saved, texts: DataFrame, threshold: Threshold) -> Data
     cells_per_slot, listed = np.zeros(_SLOTS, np.int32), crowded.rows.toArrow()
     cells_per_slot[listed["slot"].to_numpy()] = listed["cells"].to_numpy()
     total = lines.measures["postings"] or 0
+    tasks = task_count(spark, total, _POSTINGS_PER_TASK)
     post = partial(_post, cells=spark.sparkContext.broadcast(cells_per_slot), buckets=1 + total // _POSTINGS_PER_BUCKET)
     propose = partial(_propose, threshold=threshold, partners=FIRST_PARTNERS)
     proposals = (
         lines.rows.mapInArrow(post, "bucket long, postings binary")
-        .repartition(task_count(spark, total, _POSTINGS_PER_TASK), "bucket")
+        .repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(propose, ", ".join(f"{name} long" for name in CANDIDATES))
     )

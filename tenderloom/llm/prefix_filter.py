@@ -74,16 +74,16 @@ class Threshold:
         return np.minimum(sizes, sizes - self.least_size(sizes) + 1 + sizes // _WORDS_PER_EXTRA)
 
 
-def count_words(texts: pa.Array) -> np.ndarray:
-    """How often the words of each counter occur."""
-    return np.bincount((split_words(texts).hashes() % COUNTERS).astype(np.intp), minlength=COUNTERS)
+def counters_of(texts: pa.Array) -> np.ndarray:
+    """The counter of every word in some texts."""
+    return (split_words(texts).hashes() & COUNTERS - 1).view(np.int64)
 
 
 def signatures(lines: pa.Array, counts: np.ndarray, threshold: Threshold) -> tuple[np.ndarray, dict]:
     """The lines that have words, and of each one's word set a digest, its size, a bitmap and its prefix."""
     words = split_words(lines)
     codes, distinct = pd.factorize(words.hashes())
-    by_rarity = np.lexsort((distinct, counts[distinct % COUNTERS]))
+    by_rarity = np.lexsort((distinct, counts[distinct & COUNTERS - 1]))
     ranks = np.empty_like(by_rarity)
     ranks[by_rarity] = np.arange(len(ranks))
     members = np.sort(owners_of(words.bounds) << 32 | ranks[codes])
