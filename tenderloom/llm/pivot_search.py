@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tenderloom.llm.arrays import enumerate_pieces, list_array
-from tenderloom.llm.tables import bounded_sample, save, task_count
+from tenderloom.llm.tables import bounded_sample, save
 from tenderloom.llm.workers import prepare_workers
 from tenderloom.operators.ranking import first_per_group, top_per_group
 
@@ -27,6 +27,7 @@ CANDIDATES_PER_BLOCK, QUERIES_PER_BLOCK = 8192, 2048
 _SLACK = 1e-9
 
 _FIRST_RUN, _LONGEST_RUN = 32, 1024
+_MOST_TASKS = 2**17
 _LONG = np.iinfo(np.int64)
 
 
@@ -48,7 +49,7 @@ def top_inner_products(
     stop at the limits of a long. A repeated query is answered once; a repeated candidate is listed
     once per row. Pivots are chosen among `pivot_sample` candidates, which affects only the speed.
     """
-    spark = prepare_workers(candidates.sparkSession)
+    prepare_workers(candidates.sparkSession)
     candidates, queries = _usable(candidates), first_per_group(_usable(queries), ["vec_id"], ["vector"])
     sample = bounded_sample(candidates, "vec_id", pivot_sample).toArrow()["vector"]
     chosen = _spread_pivots(_matrix(sample, _width(sample)).astype(np.float64), pivots)
@@ -59,19 +60,24 @@ def top_inner_products(
         return list_array(distances.ravel(), len(chosen) * np.arange(len(vectors) + 1))
 
     asked, table = (save(rows.withColumn("distances", to_pivots("vector"))) for rows in (queries, candidates))
-    blocks = {
-        "query_block": max(1, math.ceil(asked.count / QUERIES_PER_BLOCK)),
-        "candidate_block": max(1, math.ceil(table.count / CANDIDATES_PER_BLOCK)),
-    }
-    tasks = task_count(spark, math.prod(blocks.values()), 1)
-
-    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
-        placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks[own])))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        return copied.repartition(tasks, *blocks).groupBy(*blocks)
-
-    pairs = dealt(asked.rows, "query_block", "candidate_block").cogroup(
-        dealt(table.rows, "candidate_block", "query_block")
+    query_blocks = max(1, math.ceil(asked.count / QUERIES_PER_BLOCK))
+    candidate_blocks = max(1, math.ceil(table.count / CANDIDATES_PER_BLOCK))
+    tasks = min(query_blocks * candidate_blocks, _MOST_TASKS)
+
+    def own(blocks: int) -> Column:
+        return F.pmod(F.hash("vec_id"), F.lit(blocks))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def dealt(rows: DataFrame, query_block: Column, candidate_block: Column) -> GroupedData:
+        placed = rows.select("*", query_block.alias("query_block"), candidate_block.alias("candidate_block"))
+        pair = F.col("query_block").cast("long") * candidate_blocks + F.col("candidate_block")
+        numbered = placed.select(*rows.columns, pair.alias("pair"), (pair % tasks).cast("int").alias("task"))
+        return numbered.repartitionById(tasks, "task").groupBy("task", "pair")
+
+    pairs = dealt(asked.rows, own(query_blocks), every(candidate_blocks)).cogroup(
+        dealt(table.rows, every(query_blocks), own(candidate_blocks))
     )
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
