@@ -125,6 +125,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
+def hash_values(values: Strings) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    data, offsets = flat_bytes(values)
+    return hash_spans(data, offsets[:-1], offsets[1:])
+
+
 def vector_slices(vector: np.ndarray) -> pa.RecordBatch:
     """The slices of a vector of longs that are not all zero, as `VECTOR_SLICES`."""
     slices = {start: vector[start : start + _SLICE_LENGTH] for start in range(0, len(vector), _SLICE_LENGTH)}

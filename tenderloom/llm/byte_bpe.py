@@ -8,8 +8,6 @@ heap over their linked bytes. Nothing is shuffled.
 import base64
 import heapq
 from array import array
-from collections.abc import Callable
-from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
+from tenderloom.llm.arrays import binary_array, flat_bytes, hash_values, list_array, offsets_of
 from tenderloom.llm.documents import whole_text, with_results
 from tenderloom.llm.perfect_hash import PerfectHash
 from tenderloom.llm.workers import prepare_workers
@@ -40,7 +38,7 @@ _NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}"
 
 # A worker remembers the merges of this many pre-tokens of up to this many bytes.
-_REMEMBERED, _REMEMBERED_BYTES = 2**18, 48
+_MEMO_SLOTS, _MEMO_BYTES = 2**19, 32
 
 
 class BytePairCodec:
@@ -55,6 +53,7 @@ class BytePairCodec:
         self._ids = np.array(list(ranks.values()), np.int32)
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+        self._memo: list[pa.BinaryArray] | None = None
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
@@ -62,9 +61,6 @@ class BytePairCodec:
         lines = [line.split() for line in Path(path).read_bytes().splitlines() if line]
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_remembered_merge"}
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         has_newer = pc.match_substring_regex(texts, _NEWER).to_pylist()
@@ -90,18 +86,32 @@ class BytePairCodec:
         """The ids of each pre-token, packed as 32-bit integers."""
         places = self._whole_tokens.find(pre_tokens)
         missed = np.flatnonzero(places < 0)
-        remembered = self._remembered_merge
-        merged = [
-            remembered(piece) if len(piece) <= _REMEMBERED_BYTES else _merge(self._ranks, piece)
-            for piece in pre_tokens.take(missed).to_pylist()
-        ]
         whole = binary_array(self._ids.view(np.uint8), 4 * np.arange(len(self._ids) + 1))
-        places[missed] = len(whole) + np.arange(len(missed))
-        return pa.concat_arrays([whole, pa.array(merged, pa.binary())]).take(places)
-
-    @cached_property
-    def _remembered_merge(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_REMEMBERED)(partial(_merge, self._ranks))
+        return _patched(whole, places, missed, self._merge_all(pre_tokens.take(missed)))
+
+    def _merge_all(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        """`_merge` each piece, unless the memo has it. There a newcomer displaces whatever is in its slot."""
+        if self._memo is None:
+            self._memo = [pa.repeat(pa.scalar(b""), _MEMO_SLOTS)] * 2
+        slots = (hash_values(pieces) % _MEMO_SLOTS).view(np.int64)
+        unknown = np.flatnonzero(pc.not_equal(pieces, self._memo[0].take(slots)))
+        new_pieces = pieces.take(unknown)
+        merged = pa.array([_merge(self._ranks, piece) for piece in new_pieces.to_pylist()], pa.binary())
+        encoded = _patched(self._memo[1], slots, unknown, merged)
+
+        short = np.flatnonzero(pc.binary_length(new_pieces).to_numpy() <= _MEMO_BYTES)
+        every_slot, taken = np.arange(_MEMO_SLOTS, dtype=np.int32), slots[unknown[short]]
+        for column, new in enumerate((new_pieces, merged)):
+            self._memo[column] = _patched(self._memo[column], every_slot, taken, new.take(short))
+        pa.default_memory_pool().release_unused()
+        return encoded
+
+
+def _patched(values: pa.Array, places: np.ndarray, replaced: np.ndarray, replacements: pa.Array) -> pa.Array:
+    """The `values` at some places, with `replacements` in the `replaced` positions."""
+    sources = places.copy()
+    sources[replaced] = len(values) + np.arange(len(replaced))
+    return pa.concat_arrays([values, replacements]).take(sources)
 
 
 def _merge(ranks: dict[bytes, int], piece: bytes) -> bytes:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tenderloom.llm.arrays import flat_bytes, hash_spans, offsets_of, scramble
+from tenderloom.llm.arrays import hash_values, offsets_of, scramble
 
 # Displacements are tried this many at a time.
 _TRIES = 64
@@ -17,7 +17,7 @@ class PerfectHash:
     """Sends each of `n` distinct keys to its own slot below `n`, with one probe and no search."""
 
     def __init__(self, keys: pa.BinaryArray) -> None:
-        hashes = _hashes(keys)
+        hashes = hash_values(keys)
         if not len(keys) or len(np.unique(hashes)) < len(keys):
             raise ValueError("a perfect hash needs at least one key, and no key twice")
         self._displacements = _displace(hashes)
@@ -26,7 +26,7 @@ class PerfectHash:
 
     def slots(self, values: pa.Array) -> np.ndarray:
         """The slot of each value. One that is no key gets some key's slot."""
-        hashes, size = _hashes(values), len(self._displacements)
+        hashes, size = hash_values(values), len(self._displacements)
         displacements = self._displacements[hashes % size]
         return np.where(displacements < 0, ~displacements, _slots(hashes, displacements, size))
 
@@ -37,11 +37,6 @@ class PerfectHash:
         return np.where(present, self._key_numbers[slots], -1)
 
 
-def _hashes(values: pa.Array) -> np.ndarray:
-    data, offsets = flat_bytes(values)
-    return hash_spans(data, offsets[:-1], offsets[1:])
-
-
 def _slots(hashes: np.ndarray, displacements: np.ndarray, size: int) -> np.ndarray:
     return (scramble(hashes + displacements.astype(np.uint64)) % size).astype(np.int64)
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tenderloom.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, decode_documents, encode_and_decode, encode_documents
 from tenderloom.llm.perfect_hash import PerfectHash
 from tenderloom.llm.queries import BYTE_PAIR_RANKS, tokenizer_file
-from tests.llm.corpus import documents, in_order, odd_rows, tuples
+from tests.llm.corpus import documents, in_order, odd_rows, prose, tuples
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,13 @@ def test_every_character_is_classed_as_by_tiktoken(codec, library):
     assert [hex(point) for point, text, own in zip(points, texts, ids) if own != library.encode_ordinary(text)] == []
 
 
+def test_pre_tokens_that_displace_each_other_from_the_memo_keep_their_own_ids(ranks, library, monkeypatch):
+    monkeypatch.setattr("tenderloom.llm.byte_bpe._MEMO_SLOTS", 50)
+    forgetful = BytePairCodec(ranks)
+    for seed in (1, 1, 2, 1, 2):
+        assert forgetful.encode(pa.array([prose(seed, 90)])).to_pylist() == [library.encode_ordinary(prose(seed, 90))]
+
+
 def test_odd_documents_make_the_round_trip(spark, codec, library):
     rows = [*odd_rows(), (1, "<|endoftext|>")]
     expected = in_order((id, library.encode_ordinary(text or ""), (text or "").encode()) for id, text in rows)
