@@ -46,7 +46,8 @@ def with_start_price(contracts: DataFrame, details: DataFrame) -> DataFrame:
 def with_start_price_of_few(contracts: DataFrame, details: DataFrame) -> DataFrame:
     """`with_start_price` for a narrow selection: only the answers that it needs are parsed."""
     contracts, needed = materialize_with_keys(contracts, ["purchase_number"])
-    return with_start_price(contracts, lookup(details, needed, ["purchase_number"], "left_semi"))
+    prices = start_prices(lookup(details, needed, ["purchase_number"], "left_semi"))
+    return lookup(contracts, prices, ["purchase_number"], "left")
 
 
 def unchecked_contracts(
