@@ -28,6 +28,9 @@ TRAITS = {
     "price": "array(string(floor(log2(price))))",
 }
 
+# The kinds of trait that have under a hundred values, however many contracts there are.
+_BANDED = ["base", "discount", "term", "price"]
+
 
 def with_outcome(contracts: DataFrame) -> DataFrame:
     """Running, terminated and completed contracts, with `was_terminated`: null while they run."""
@@ -87,10 +90,10 @@ def score_contracts(scorecard: DataFrame, described: DataFrame) -> DataFrame:
     """Each contract's `risk` from its traits, beside its outcome. An unseen value is worth no points."""
     # Points are added as decimals, so that the order of rows cannot change a risk.
     risk = F.expr("1 / (1 + exp(-sum(cast(nvl(points, 0) * share AS decimal(8,6))))) AS risk")
-    traits, is_base = _each_trait(described), F.col("trait") == "base"
-    # Every contract has the base, so its points are applied as a constant instead of being joined.
-    base = traits.where(is_base).withColumn("points", scorecard.where(is_base).select("points").scalar())
-    scored = lookup(traits.where(~is_base), scorecard, ["trait", "value"], "left").unionByName(base)
+    traits, key, is_banded = _each_trait(described), ["trait", "value"], F.col("trait").isin(_BANDED)
+    # A shuffle would send all contracts of a band to one task, so the few points of the bands are broadcast.
+    banded = traits.where(is_banded).join(F.broadcast(scorecard.where(is_banded)), key, "left")
+    scored = lookup(traits.where(~is_banded), scorecard, key, "left").unionByName(banded)
     return scored.groupBy("reg_num", "was_terminated").agg(risk)
 
 

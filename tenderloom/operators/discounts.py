@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tenderloom.functions.lists import distinct_entries, each_distinct
 from tenderloom.functions.numbers import discount, dumping_pct
 from tenderloom.operators.contracts import eligible_contracts, niche_contracts
-from tenderloom.operators.dumping import mean_dumping, start_prices, with_start_price_of_few
+from tenderloom.operators.dumping import join_start_prices, mean_dumping, with_start_price_of_few
 from tenderloom.operators.joins import lookup
 from tenderloom.operators.monitor import watchlist
 from tenderloom.schemas import MARKET_KEY, MONEY, MONEY_TOTAL
@@ -23,7 +23,7 @@ _QUANTILE_ACCURACY = 1_000
 
 def measured_contracts(contracts: DataFrame, details: DataFrame) -> DataFrame:
     """The contracts whose tender has a positive `start_price`, with that price."""
-    return lookup(contracts, start_prices(details).where("start_price > 0"), ["purchase_number"])
+    return join_start_prices(contracts, details).where("start_price > 0")
 
 
 def contract_discounts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:

@@ -27,7 +27,8 @@ def read_start_prices(details: DataFrame) -> DataFrame:
     fields = {f"_price_{n}": DOCUMENT[name].number() for n, name in enumerate(START_PRICE_FIELDS)}
     first_non_zero = F.coalesce(*[nonzero_start_price(F.col(name)) for name in fields])
     parsed = with_document(details, "body").withColumns(fields)
-    return parsed.select("purchase_number", first_non_zero.alias("start_price"))
+    # The one-element `explode` keeps the optimizer from copying all this into a filter on the price.
+    return parsed.select("purchase_number", F.explode(F.array(first_non_zero)).alias("start_price"))
 
 
 def start_prices(details: DataFrame) -> DataFrame:
@@ -35,19 +36,27 @@ def start_prices(details: DataFrame) -> DataFrame:
     return read_start_prices(details).distinct()
 
 
+def join_start_prices(contracts: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to the `start_price` of their tender, by a sorted merge that can spill to disk.
+
+    The planner takes a field of a parsed document for a tiny part of the files that it came from.
+    Left to itself, it would broadcast the prices of tens of millions of tenders to every task.
+    """
+    return lookup(contracts, start_prices(details).hint("merge"), ["purchase_number"], how)
+
+
 def with_start_price(contracts: DataFrame, details: DataFrame) -> DataFrame:
     """Add the `start_price` of each row's tender, null if unknown. Meant for most of a table."""
     # Rows without a tender would all be shuffled to one partition, so they go around the join.
     has_tender = F.isnotnull("purchase_number")
-    priced = lookup(contracts.where(has_tender), start_prices(details), ["purchase_number"], "left")
+    priced = join_start_prices(contracts.where(has_tender), details, "left")
     return priced.unionByName(contracts.where(~has_tender), allowMissingColumns=True)
 
 
 def with_start_price_of_few(contracts: DataFrame, details: DataFrame) -> DataFrame:
     """`with_start_price` for a narrow selection: only the answers that it needs are parsed."""
     contracts, needed = materialize_with_keys(contracts, ["purchase_number"])
-    prices = start_prices(lookup(details, needed, ["purchase_number"], "left_semi"))
-    return lookup(contracts, prices, ["purchase_number"], "left")
+    return join_start_prices(contracts, lookup(details, needed, ["purchase_number"], "left_semi"), "left")
 
 
 def unchecked_contracts(

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderloom.catalog import PLANS
+from tenderloom.models import termination
+from tenderloom.operators.discounts import measured_contracts
+from tenderloom.operators.dumping import start_prices
 from tenderloom.operators.joins import lookup
 from tenderloom.session import changed_settings
 from tests.compare import shared_tables
@@ -94,3 +97,56 @@ def test_the_incremental_refresh_scans_no_month_before_the_first_touched_one(wor
     plans = plans_during(lambda: world.run("incremental_stats_refresh"))
     scans = re.findall(r"FileScan.*contracts.parquet.*", plans)
     assert len(scans) == 2 and "GreaterThanOrEqual(published_at,2025-11-01" in scans[1]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_discount_quantiles",
+        "niche_dumping_census",
+        "predict_termination",
+    ],
+)
+def test_starting_prices_are_not_broadcast_however_small_they_look(world, plans_during, name):
+    world.land("contracts", [{"purchase_number": "P1"}])
+    world.land("purchase_details", [{"purchase_number": "P1", "body": {"max_price": 100_000}}])
+    world.land("target_niches", [{}])
+    world.land("active_purchases", [{}])
+    plans = plans_during(lambda: world.run(name).collect())
+    (parsing,) = [plan for plan in plans.split("== Physical Plan ==") if "parseJson" in plan]
+    assert re.findall(r"(\w+Join) \[purchase_number#.*(?:Inner|LeftOuter)", parsing) == ["SortMergeJoin"]
+
+
+def test_a_filter_on_starting_prices_does_not_read_them_again(world, plan_of):
+    contracts, details = world.store.read("contracts"), world.store.read("purchase_details")
+    reads = plan_of(start_prices(details)).count("variant_get")
+    assert 0 < reads == plan_of(measured_contracts(contracts, details)).count("variant_get")
+
+
+def test_contracts_are_scored_without_gathering_a_band_in_one_task(spark, plan_of):
+    contracts = spark.range(20_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS reg_num",
+        "timestamp'2026-01-15' AS published_at",
+        "false AS was_terminated",
+        "array(string(id)) AS suppliers",
+        "string(id) AS customer",
+        "int(id) AS region_code",
+        "array('A') AS ktru",
+        "50000 AS price",
+        "100000 AS start_price",
+        "date'2026-02-01' AS exe_start",
+        "date'2026-03-01' AS exe_end",
+    )
+    points = [("base", "", -1.0), ("discount", "10", 0.5), ("term", "4", 0.3), ("price", "15", 0.2)]
+    scorecard = spark.createDataFrame(points, "trait string, value string, points double")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with changed_settings(spark, as_if_large):
+        scored = termination.score_contracts(scorecard, termination.with_traits(contracts))
+        assert [row.risk for row in scored.collect()] == [0.5] * 20_000
+    assert "skew=true" not in plan_of(scored)
