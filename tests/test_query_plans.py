@@ -105,6 +105,7 @@ def test_the_incremental_refresh_scans_no_month_before_the_first_touched_one(wor
         "approx_discount_quantiles",
         "niche_dumping_census",
         "predict_termination",
+        "predict_discount",
     ],
 )
 def test_starting_prices_are_not_broadcast_however_small_they_look(world, plans_during, name):
