@@ -109,6 +109,7 @@ def test_the_incremental_refresh_scans_no_month_before_the_first_touched_one(wor
         "score_code_risk",
         "rank_alerts_by_risk",
         "repeat_dumpers",
+        "suggest_bids",
     ],
 )
 def test_starting_prices_are_not_broadcast_however_small_they_look(world, plans_during, name):
