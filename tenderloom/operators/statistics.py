Settle a code's markets after one shuffle in market_win_rates

Symptom: market_win_rates wrote and read 352 MB of shuffle for 48 MB of contracts.
Evidence: Its first aggregate turned 800,000 contracts into 1.67 million rows and 81 MB; eight more exchanges moved those rows again to total the markets and join the totals back.
Fix: Count the codes first, shuffle ordinary ones once by code, and take wins and totals of their monthly and overall markets from one sort. Hot codes keep the aggregates and joins that spread them over tasks; only their short list is broadcast on request.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 873 -> 757 s, shuffle 3.80 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.05 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 338 -> 268 MB; at 6 GB of input CPU 3746 -> 2707 s, shuffle 24.87 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 7.05 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 800 -> 692 s, shuffle 3.80 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.05 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 338 -> 268 MB.

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderloom.functions.lists import distinct_entries, each_classifier, each_distinct, or_empty, prefixes
 from tenderloom.functions.numbers import mean_price
 from tenderloom.functions.times import month_of
 from tenderloom.operators.contracts import pairings
+from tenderloom.operators.hot_keys import gather_unless_hot
 from tenderloom.operators.joins import lookup, narrow_to
 from tenderloom.operators.medians import median_price
 from tenderloom.operators.merge import mark_inserts, upsert
@@ -121,19 +122,55 @@ def price_profile(contracts: DataFrame) -> DataFrame:
 def win_rates(contracts: DataFrame) -> DataFrame:
     """Each supplier's share of the contracts for a code, by region and month and overall (both null).
 
-    A joint contract counts once for the market and once for each of its suppliers. The overall
-    figures are added up from the monthly ones, so the contracts are read once.
+    A joint contract counts once for the market and once for each of its suppliers. All markets of
+    a code are settled in one task, after a single shuffle, unless the code is too large for that.
     """
-    counts = ["wins", "market_contracts"]
-    totals = [F.sum(name).alias(name) for name in counts]
-    totals += [F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")]
+    code = ["classifier_type", "classifier_code"]
     placed = contracts.where("region_code IS NOT NULL AND published_at IS NOT NULL")
-    monthly = materialize(
+    awards = (
         each_distinct(each_classifier(placed), "codes", "classifier_code")
         .select("*", F.posexplode(distinct_entries("suppliers")).alias("position", "inn"))
         .withColumns({"period_month": month_of("published_at"), "price": F.expr("if(price > 0, price, NULL)")})
-        .groupBy(*STATS_KEY, "inn")
-        .agg(
+    )
+    gathered, hot = gather_unless_hot(awards, code)
+    return (
+        _wins_by_sorting(gathered, code)
+        .unionByName(_wins_by_joining(hot, code))
+        .select(*code, "region_code", "period_month", "inn", "market_contracts", "min_price", "max_price", "wins")
+        .withColumn("win_pct", F.expr("100 * wins / market_contracts"))
+    )
+
+
+def _wins_by_sorting(awards: DataFrame, code: list[str]) -> DataFrame:
+    """Wins and market totals from one sort, for awards that are partitioned by code."""
+    both_markets = "stack(2, region_code, period_month, NULL, NULL) AS (region_code, period_month)"
+    by_supplier = Window.partitionBy(*STATS_KEY).orderBy("inn")
+    whole_market = by_supplier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A supplier's awards lie side by side; these are the row numbers of the first and the last.
+    first, last = F.rank().over(by_supplier), F.count("*").over(by_supplier)
+    return (
+        awards.selectExpr(*code, "inn", "position", "price", both_markets)
+        .select(
+            *STATS_KEY,
+            "inn",
+            (last - first + 1).alias("wins"),
+            F.expr("count_if(position = 0)").over(whole_market).alias("market_contracts"),
+            F.min("price").over(whole_market).alias("min_price"),
+            F.max("price").over(whole_market).alias("max_price"),
+            (F.row_number().over(by_supplier) == first).alias("is_first"),
+        )
+        .where("is_first")
+        .drop("is_first")
+    )
+
+
+def _wins_by_joining(awards: DataFrame, code: list[str]) -> DataFrame:
+    """Wins and market totals for codes of any size. The overall figures are added up from the monthly ones."""
+    counts = ["wins", "market_contracts"]
+    totals = [F.sum(name).alias(name) for name in counts]
+    totals += [F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")]
+    monthly = materialize(
+        awards.groupBy(*STATS_KEY, "inn").agg(
             F.expr("count(*) AS wins"),
             F.expr("count_if(position = 0) AS market_contracts"),
             F.expr("min(price) AS min_price"),
@@ -144,14 +181,8 @@ def win_rates(contracts: DataFrame) -> DataFrame:
     def with_market(shares: DataFrame, market: list[str]) -> DataFrame:
         return lookup(shares.select(*market, "inn", "wins"), shares.groupBy(*market).agg(*totals).drop("wins"), market)
 
-    code = ["classifier_type", "classifier_code"]
     overall = with_market(monthly.groupBy(*code, "inn").agg(*totals), code)
-    return (
-        with_market(monthly, STATS_KEY)
-        .unionByName(overall, allowMissingColumns=True)
-        .select(*code, "region_code", "period_month", "inn", "market_contracts", "min_price", "max_price", "wins")
-        .withColumn("win_pct", F.expr("100 * wins / market_contracts"))
-    )
+    return with_market(monthly, STATS_KEY).unionByName(overall, allowMissingColumns=True)
 
 
 def spend_rollup(contracts: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderloom.operators import merge
 from tenderloom.operators.graph import connected_components
+from tenderloom.operators.hot_keys import gather_unless_hot
 from tenderloom.operators.medians import median_price
 from tenderloom.operators.ranking import leader, number_rows
 from tenderloom.operators.sequences import carry_forward, number_stretches
@@ -48,6 +49,15 @@ def test_rows_are_numbered_across_partitions(spark):
     assert values(numbered) == [(n, 999 - n) for n in range(1000)]
 
 
+def test_keys_are_gathered_unless_they_are_hot(spark):
+    rows = spark.range(3000, numPartitions=4).selectExpr("id", "if(id % 5 = 0, -1, nullif(id % 400, 1)) AS key")
+    gathered, hot = (part.withColumn("task", F.spark_partition_id()) for part in gather_unless_hot(rows, ["key"]))
+    assert values(gathered.union(hot), "id", "key") == values(rows)
+    assert set(values(hot, "key", "task")) == {(-1, task) for task in range(4)}
+    places = set(values(gathered, "key", "task"))
+    assert len(places) == len(dict(places)) == 320
+
+
 def test_median_price(spark):
     chance = random.Random(1)
     groups = {size: [chance.randrange(1, 10 ** chance.randrange(1, 20)) for _ in range(size)] for size in range(1, 30)}

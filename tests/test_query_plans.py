@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderloom.catalog import PLANS
 from tenderloom.models import termination
+from tenderloom.operators import statistics
 from tenderloom.operators.discounts import measured_contracts
 from tenderloom.operators.dumping import start_prices
 from tenderloom.operators.joins import lookup
@@ -155,3 +156,20 @@ def test_contracts_are_scored_without_gathering_a_band_in_one_task(spark, plan_o
         scored = termination.score_contracts(scorecard, termination.with_traits(contracts))
         assert [row.risk for row in scored.collect()] == [0.5] * 20_000
     assert "skew=true" not in plan_of(scored)
+
+
+@pytest.fixture
+def shuffles_of(plan_of):
+    """Compute a frame, and give the key columns of each shuffle in the plan that it ended with."""
+
+    def shuffles(frame):
+        assert frame.collect()
+        final = plan_of(frame).split("== Initial Plan ==")[0]
+        return sorted(re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning(.*)", final))
+
+    return shuffles
+
+
+def test_win_rates_of_ordinary_codes_take_one_shuffle(world, many_partitions, shuffles_of):
+    world.land("contracts", [{"ktru": [f"K{n % 100}"], "region_code": n % 3} for n in range(400)])
+    assert shuffles_of(statistics.win_rates(world.store.read("contracts"))) == [["classifier_type", "classifier_code"]]

@@ -61,3 +61,37 @@ def test_the_rollup_counts_a_contract_once_per_node(world):
         ("code", "34.11.2", "10.00"),
         ("group", "34.11", "10.00"),
     ]
+
+
+@pytest.fixture(params=[0, 1000], ids=["hot codes", "ordinary codes"])
+def odd_contracts(request, world):
+    """Contracts with nulls, empty text and repeats, alone or beside a code `Z` that makes theirs look small."""
+    twice = {"reg_num": "twice", "ktru": ["A", None, "A"], "suppliers": [None, "a", "", "a"], "price": "10.01"}
+    rows = [
+        twice,
+        twice,
+        {"suppliers": ["a"], "price": 20, "customer": None},
+        {"suppliers": ["b"], "price": 0, "region_code": 2},
+        {"suppliers": None, "price": 30, "customer": ""},
+        {"ktru": [""], "okpd2": ["A"], "price": None},
+        {"ktru": None, "okpd2": ["A"], "price": 5, "customer": None, "region_code": None},
+        {"ktru": [], "okpd2": [None]},
+        {"published_at": None, "price": -1},
+    ]
+    world.land("contracts", rows + [{"ktru": ["Z"]}] * request.param)
+
+
+def test_win_rates_of_odd_contracts(world, odd_contracts):
+    month = date(2026, 1, 1)
+    assert values(world.run("market_win_rates").where("classifier_code != 'Z'")) == [
+        ("ktru", "", None, None, "s1", 1, None, None, 1, 100),
+        ("ktru", "", 1, month, "s1", 1, None, None, 1, 100),
+        ("ktru", "A", None, None, "", 4, "10.01", "20.00", 2, 50),
+        ("ktru", "A", None, None, "a", 4, "10.01", "20.00", 3, 75),
+        ("ktru", "A", None, None, "b", 4, "10.01", "20.00", 1, 25),
+        ("ktru", "A", 1, month, "", 3, "10.01", "20.00", 2, 200 / 3),
+        ("ktru", "A", 1, month, "a", 3, "10.01", "20.00", 3, 100),
+        ("ktru", "A", 2, month, "b", 1, None, None, 1, 100),
+        ("okpd2", "A", None, None, "s1", 1, None, None, 1, 100),
+        ("okpd2", "A", 1, month, "s1", 1, None, None, 1, 100),
+    ]
