Share one shuffle among all figures of classifier_price_profile

Symptom: classifier_price_profile wrote and read 172 MB of shuffle for 48 MB of contracts.
Evidence: The priced rows were shuffled three times almost unreduced: 73 MB for the customer count, which carried every price measure along, 28 MB for the median's histogram, and 47 MB read by the join to its middle buckets.
Fix: median_price shuffles ordinary codes once by code and takes the median, the price measures and the customer count there. Hot codes keep the histogram, and their middle buckets, at most two each, are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 560 -> 488 s, shuffle 1.71 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.58 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 341 -> 235 MB; at 6 GB of input CPU 1979 -> 1603 s, shuffle 12.03 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 3.50 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 524 -> 520 s, shuffle 1.66 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.58 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 341 -> 235 MB.

@@ -2,21 +2,58 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderloom.functions.numbers import mean_price
+from tenderloom.operators.hot_keys import gather_unless_hot
 from tenderloom.operators.joins import lookup
 
 # Each bucket spans about 3 percent of its prices, so all of `money` fits in 1,500 buckets.
 _BUCKETS_PER_E_FOLD = 32
 
 
-def median_price(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The exact median of a positive `price` per group, in cents with halves up, as `median_price`.
+def median_price(
+    rows: DataFrame, key: Sequence[str], measures: Sequence[Column] = (), **distinct_counts: str
+) -> DataFrame:
+    """The exact median of a positive `price` per non-null key, in cents with halves up, as `median_price`.
+
+    Unless a group is hot, its rows are shuffled only once, and further figures can share that shuffle:
+    `measures` are aggregates, and each of `distinct_counts` counts the distinct non-null values of a column.
+    """
+    keyed = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    gathered, hot = gather_unless_hot(keyed, key)
+    hot_groups = _median_by_histogram(hot, key)
+    if measures or distinct_counts:
+        counts = [F.count_distinct(member).alias(name) for name, member in distinct_counts.items()]
+        hot_groups = hot.groupBy(*key).agg(*measures, *counts).join(hot_groups, list(key))
+    return _median_by_sorting(gathered, key, measures, distinct_counts).unionByName(hot_groups)
+
+
+def _median_by_sorting(
+    rows: DataFrame, key: Sequence[str], measures: Sequence[Column], distinct_counts: dict[str, str]
+) -> DataFrame:
+    """The median and further figures of groups that are small enough to be sorted in one task."""
+    # A sort takes less memory here than `count_distinct`, which holds every measure once per member.
+    for name, member in distinct_counts.items():
+        previous = F.lag(member).over(Window.partitionBy(*key).orderBy(member))
+        rows = rows.withColumn(f"_adds_to_{name}", F.isnotnull(member) & ~previous.eqNullSafe(F.col(member)))
+    counts = [F.count_if(f"_adds_to_{name}").alias(name) for name in distinct_counts]
+
+    group = Window.partitionBy(*key).orderBy("price")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.withColumns({"_rank": F.row_number().over(group), "_size": F.count("*").over(whole_group)})
+    low = F.expr("max(price) FILTER (WHERE _rank = (_size + 1) div 2)")
+    high = F.expr("max(price) FILTER (WHERE _rank = _size div 2 + 1)")
+    return ranked.groupBy(*key).agg(*measures, *counts, mean_price(low + high, F.lit(2)).alias("median_price"))
+
+
+def _median_by_histogram(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The median of a few hot groups.
 
     Spark's own median gathers a group's values in one task. Here a coarse histogram locates the
-    two middle ranks, and only the distinct prices of the buckets that hold them are ever sorted.
+    two middle ranks, and only the distinct prices of the buckets that hold them are ever shuffled.
+    Those buckets, at most two per group, are broadcast.
     """
     bucketed = rows.select(*key, "price", F.floor(F.log("price") * _BUCKETS_PER_E_FOLD).alias("bucket"))
     bucket_key = [*key, "bucket"]
@@ -33,7 +70,7 @@ def median_price(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
     ranked_prices = (
-        lookup(bucketed, middle_buckets, bucket_key)
+        lookup(bucketed, F.broadcast(middle_buckets), bucket_key)
         .groupBy(*bucket_key, "low_rank", "high_rank", "price")
         .count()
         .withColumn("last_rank", F.sum("count").over(Window.partitionBy(*bucket_key).orderBy("price")))

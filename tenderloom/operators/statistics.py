@@ -108,15 +108,16 @@ def price_profile(contracts: DataFrame) -> DataFrame:
     """Each product code's nationwide price range, median, variation and number of buyers."""
     key = ["classifier_type", "classifier_code"]
     priced = each_distinct(each_classifier(contracts.where("price > 0")), "codes", "classifier_code")
-    summary = priced.groupBy(*key).agg(
+    measures = [
         F.count("*").alias("contracts_count"),
-        F.count_distinct("customer").alias("unique_customers"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         mean_price(F.sum("price"), F.count("*")).alias("avg_price"),
         F.expr("stddev_samp(price) * count(*) / sum(price) AS price_variation"),
-    )
-    return summary.join(median_price(priced, key), key).selectExpr("* EXCEPT (price_variation)", "price_variation")
+    ]
+    profile = median_price(priced, key, measures, unique_customers="customer")
+    prices = ["min_price", "max_price", "avg_price", "median_price"]
+    return profile.select(*key, "contracts_count", "unique_customers", *prices, "price_variation")
 
 
 def win_rates(contracts: DataFrame) -> DataFrame:

@@ -69,6 +69,19 @@ def test_median_price(spark):
     }
 
 
+def test_median_price_when_every_group_is_hot(spark):
+    prices = {size: [Decimal(3**n) for n in range(size)] for size in range(1, 7)}
+    prices[0] = [Decimal(7)] * 4
+    rows = [(group, price) for group in prices for price in prices[group]]
+    medians = median_price(spark.createDataFrame(rows, "g int, price decimal(20,2)"), ["g"])
+    assert dict(medians.collect()) == {group: statistics.median(prices[group]) for group in prices}
+
+
+def test_a_null_key_has_no_median(spark):
+    rows = spark.createDataFrame([(None, Decimal(1)), (1, Decimal(2))], "g int, price decimal(20,2)")
+    assert values(median_price(rows, ["g"])) == [(1, "2.00")]
+
+
 def test_connected_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(1).sample([f"n{n}" for n in range(900)], 900)
     chain, hub, ring = nodes[:500], nodes[500:850], nodes[850:]

@@ -173,3 +173,8 @@ def shuffles_of(plan_of):
 def test_win_rates_of_ordinary_codes_take_one_shuffle(world, many_partitions, shuffles_of):
     world.land("contracts", [{"ktru": [f"K{n % 100}"], "region_code": n % 3} for n in range(400)])
     assert shuffles_of(statistics.win_rates(world.store.read("contracts"))) == [["classifier_type", "classifier_code"]]
+
+
+def test_price_profiles_of_ordinary_codes_take_one_shuffle(world, many_partitions, shuffles_of):
+    world.land("contracts", [{"ktru": [f"K{n % 100}"], "price": n + 1, "customer": str(n % 3)} for n in range(400)])
+    assert shuffles_of(world.run("classifier_price_profile")) == [["classifier_type", "classifier_code"]]

@@ -95,3 +95,10 @@ def test_win_rates_of_odd_contracts(world, odd_contracts):
         ("okpd2", "A", None, None, "s1", 1, None, None, 1, 100),
         ("okpd2", "A", 1, month, "s1", 1, None, None, 1, 100),
     ]
+
+
+def test_price_profiles_of_odd_contracts(world, odd_contracts):
+    assert values(world.run("classifier_price_profile").where("classifier_code != 'Z'")) == [
+        ("ktru", "A", 4, 2, "10.01", "30.00", "17.51", "15.01", pytest.approx(0.5466466)),
+        ("okpd2", "A", 1, 0, "5.00", "5.00", "5.00", "5.00", None),
+    ]
