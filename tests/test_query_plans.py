@@ -178,3 +178,8 @@ def test_win_rates_of_ordinary_codes_take_one_shuffle(world, many_partitions, sh
 def test_price_profiles_of_ordinary_codes_take_one_shuffle(world, many_partitions, shuffles_of):
     world.land("contracts", [{"ktru": [f"K{n % 100}"], "price": n + 1, "customer": str(n % 3)} for n in range(400)])
     assert shuffles_of(world.run("classifier_price_profile")) == [["classifier_type", "classifier_code"]]
+
+
+def test_the_rollup_shuffles_no_row_per_node_and_customer(world, many_partitions, shuffles_of):
+    world.land("contracts", [{"okpd2": [f"34.1{n % 5}.{n}"], "customer": str(n % 3)} for n in range(30)])
+    assert shuffles_of(world.run("spend_rollup")) == [["quarter_start", "customer"], ["quarter_start", "tier", "node"]]

@@ -63,6 +63,33 @@ def test_the_rollup_counts_a_contract_once_per_node(world):
     ]
 
 
+def test_the_rollup_of_odd_contracts(world):
+    twice = {"reg_num": "twice", "okpd2": ["34.11.1", None, "34.11.1"], "price": 10, "stage": "ET"}
+    rows = [
+        twice,
+        twice,
+        {"okpd2": ["34.11.2"], "price": -1, "stage": None},
+        {"okpd2": ["34.11.2", ""], "price": None, "customer": None},
+        {"okpd2": None, "price": 100, "customer": ""},
+        {"okpd2": [], "price": 100, "customer": " buyer"},
+        {"okpd2": [None], "price": None, "published_at": "2025-12-31T23:59:59"},
+        {"okpd2": ["99"], "published_at": None},
+    ]
+    world.land("contracts", rows)
+    quarter = date(2026, 1, 1)
+    assert values(world.run("spend_rollup")) == [
+        (date(2025, 10, 1), "all", "", 1, 0, None, 1),
+        (quarter, "all", "", 6, 2, "219.00", 3),
+        (quarter, "class", "", 1, 0, None, 0),
+        (quarter, "class", "34", 4, 2, "19.00", 1),
+        (quarter, "code", "", 1, 0, None, 0),
+        (quarter, "code", "34.11.1", 2, 2, "20.00", 1),
+        (quarter, "code", "34.11.2", 2, 0, "-1.00", 1),
+        (quarter, "group", "", 1, 0, None, 0),
+        (quarter, "group", "34.11", 4, 2, "19.00", 1),
+    ]
+
+
 @pytest.fixture(params=[0, 1000], ids=["hot codes", "ordinary codes"])
 def odd_contracts(request, world):
     """Contracts with nulls, empty text and repeats, alone or beside a code `Z` that makes theirs look small."""
